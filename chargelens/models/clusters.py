@@ -28,15 +28,14 @@ def cluster_providers(features: DataFrame, clusters: int = 8, seed: int = 1) ->
         **{f"mean_{name}": F.avg(name) for name in FEATURES},
         **{f"deviation_{name}": F.stddev_pop(name) for name in FEATURES},
     )
-    if not totals["providers"]:
-        return features.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(0.0)})
-
     scores = [
-        (F.col(name) - totals[f"mean_{name}"]) / totals[f"deviation_{name}"]
-        if totals[f"deviation_{name}"] > _MIN_DEVIATION
-        else F.lit(0.0)
+        (F.col(name) - totals[f"mean_{name}"]) / deviation
         for name in FEATURES
+        if (deviation := totals[f"deviation_{name}"] or 0) > _MIN_DEVIATION
     ]
+    if not scores:
+        return features.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(0.0)})
+
     points = features.withColumn("features", array_to_vector(F.array(*scores)))
     # Seeding draws per partition, so the layout is made to depend on nothing but the data.
     tasks = math.ceil(totals["providers"] / _PROVIDERS_PER_TASK)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens.functions.choosing import last_sorted
+from chargelens.operators.ranking import POSITION, with_position
+from chargelens.storage.scratch import materialize
 
 # Of several versions of a line, the greatest by these columns is current.
 VERSION_ORDER = (
@@ -21,12 +23,19 @@ VERSION_ORDER = (
 def with_ids(rows: DataFrame, name: str) -> DataFrame:
     """Put a unique positive id in front, without a shuffle.
 
-    The ids have gaps, carry no meaning and are fixed once the rows are written. For ids from 1
-    without gaps, at the price of a sort, see `chargelens.operators.ranking.with_position`.
+    The ids have gaps, carry no meaning and are fixed once the rows are written.
     """
     return rows.select((F.monotonically_increasing_id() + 1).alias(name), "*")
 
 
+def with_dense_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 in the order of all their columns, nulls last. This costs a sort."""
+    # A provisional id lets even a flood of equal rows be divided between tasks.
+    told_apart = materialize(with_ids(rows, name))
+    numbered = with_position(told_apart, [*map(F.asc_nulls_last, rows.columns), name])
+    return numbered.select(F.col(POSITION).alias(name), *rows.columns)
+
+
 def fact_columns(lines: DataFrame, *also: str) -> DataFrame:
     """The keys, place and measures of each line. Equal lines stay separate rows."""
     return lines.select(*c.LINE_IDENTITY, *c.MEASURES, *also)

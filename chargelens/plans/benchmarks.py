@@ -7,11 +7,10 @@ from chargelens.analysis import distributions, releases
 from chargelens.operators import peers
 from chargelens.operators.standardize import loadable_lines
 from chargelens.operators.star import with_providers
-from chargelens.plans.inputs import eligible_facts
+from chargelens.plans.inputs import eligible_facts, working_copy
 from chargelens.schema import BENCHMARKS
 from chargelens.sources.tables import DataFolder
 from chargelens.warehouse.maintenance import refresh_benchmarks
-from chargelens.warehouse.store import Warehouse
 
 
 def benchmarks_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +26,7 @@ def benchmarks_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stale benchmarks of a working copy with those of its facts and providers."""
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.adopt(DataFolder(spark, data_dir).stored_paths())
+    warehouse = working_copy(DataFolder(spark, data_dir))
     return refresh_benchmarks(warehouse)[BENCHMARKS].drop(c.COMPUTED_AT)
 
 

@@ -2,22 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.plans.inputs import eligible_facts, markup_anomalies, scored_facts
+from chargelens.plans.inputs import (
+    eligible_facts,
+    markup_anomalies,
+    scored_facts,
+    stored_snapshot,
+    working_copy,
+)
 from chargelens.quality import constraints, coverage, definitions, integrity
 from chargelens.schema import DIMENSION_KEYS, GEOGRAPHY
 from chargelens.sources.tables import DataFolder
 from chargelens.warehouse import diagnostics
 from chargelens.warehouse.maintenance import reconcile
-from chargelens.warehouse.store import Snapshot, Warehouse
+from chargelens.warehouse.store import Warehouse
 from chargelens.warehouse.views import registered_objects
 
 
 def diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole health check: legacy names, counts, specialties, orphans and benchmark coverage."""
     data = DataFolder(spark, data_dir)
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.adopt(data.stored_paths())
-    return diagnostics.diagnose(spark, warehouse.folder, definitions=data.definitions)
+    return diagnostics.diagnose(spark, working_copy(data).folder, definitions=data.definitions)
 
 
 def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +35,19 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and status of each stored table, without reconciling anything."""
-    return diagnostics.run_checks(spark, diagnostics.table_checks(_as_stored(spark, data_dir)))
+    snapshot = stored_snapshot(DataFolder(spark, data_dir))
+    return diagnostics.run_checks(spark, diagnostics.table_checks(snapshot))
 
 
 def view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and status of each scoring view, against the benchmarks as they are stored."""
-    return diagnostics.run_checks(spark, diagnostics.view_checks(_as_stored(spark, data_dir)))
+    snapshot = stored_snapshot(DataFolder(spark, data_dir))
+    return diagnostics.run_checks(spark, diagnostics.view_checks(snapshot))
+
+
+def benchmark_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many peer groups are stored, with a warning if no markup could be scored."""
+    return coverage.benchmark_presence(DataFolder(spark, data_dir).benchmarks)
 
 
 def top_specialties(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -98,7 +109,3 @@ def legacy_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_name_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object that uses a legacy column name or depends on one that does, at any depth."""
     return definitions.legacy_name_impact(DataFolder(spark, data_dir).definitions)
-
-
-def _as_stored(spark: SparkSession, data_dir: str) -> Snapshot:
-    return Snapshot(spark, 0, DataFolder(spark, data_dir).stored_paths())

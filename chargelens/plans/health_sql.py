@@ -75,6 +75,10 @@ FROM ({_VIEWS_WITHOUT_BENCHMARKS}
       WHERE stored_count >= 10 AND markup > stored_ratio * 1.2)
 """
 
+BENCHMARK_PRESENCE = """
+SELECT count(*) AS benchmark_groups, if(count(*) > 0, 'OK', 'WARN') AS status FROM stored_benchmarks
+"""
+
 DIAGNOSTICS_REPORT = f"""
 WITH {ELIGIBLE},
 warnings(check_name, subject, n) AS (

@@ -4,6 +4,19 @@ from pyspark.sql import DataFrame
 
 from chargelens.operators import peers, scoring
 from chargelens.sources.tables import DataFolder
+from chargelens.warehouse.store import Snapshot, Warehouse
+
+
+def stored_snapshot(data: DataFolder) -> Snapshot:
+    """The five stored tables, for reading as a warehouse."""
+    return Snapshot(data.spark, 0, data.stored_paths())
+
+
+def working_copy(data: DataFolder) -> Warehouse:
+    """A warehouse in scratch that starts out as the stored tables, without copying their files."""
+    warehouse = Warehouse.in_scratch(data.spark)
+    warehouse.adopt(data.stored_paths())
+    return warehouse
 
 
 def eligible_facts(data: DataFolder) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
-from chargelens.operators import dimensions, facts, star
+from chargelens.operators import dimensions, facts
 from chargelens.operators.standardize import loadable_lines
+from chargelens.plans.inputs import stored_snapshot, working_copy
 from chargelens.schema import DIMENSION_KEYS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
 from chargelens.sources.tables import DataFolder
 from chargelens.storage.scratch import materialize, scratch_path
-from chargelens.warehouse.export import read_export, write_export
+from chargelens.warehouse.export import export_warehouse, read_export
 from chargelens.warehouse.load import contents, load_changes, load_release
 from chargelens.warehouse.load_downloads import load_downloads, load_from_catalogs
 from chargelens.warehouse.load_states import load_each_state
@@ -32,8 +33,8 @@ def warehouse_load(
 def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest release on top of the stored warehouse, and account for each table's rows."""
     data = DataFolder(spark, data_dir)
-    warehouse = Warehouse.in_scratch(spark)
-    before = warehouse.adopt(data.stored_paths())
+    warehouse = working_copy(data)
+    before = warehouse.snapshot()
     return load_changes(before, load_release(data.raw_lines, warehouse, ALL_STATES))
 
 
@@ -87,9 +88,8 @@ def geography_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the facts of a working copy with the latest release's lines."""
     data = DataFolder(spark, data_dir)
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.adopt(data.stored_paths())
-    return warehouse.replace_table(FACTS, facts.build_facts(loadable_lines(data.raw_lines)))[FACTS]
+    reloaded = facts.build_facts(loadable_lines(data.raw_lines))
+    return working_copy(data).replace_table(FACTS, reloaded)[FACTS]
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +101,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the facts with their dimensions and stored baselines as one wide table, by state."""
-    data = DataFolder(spark, data_dir)
-    wide = star.flatten(data.facts, data.providers, data.procedures, data.geography, data.benchmarks)
     folder = scratch_path(spark, "export")
-    write_export(wide, folder)
+    export_warehouse(stored_snapshot(DataFolder(spark, data_dir)), folder)
     return read_export(spark, folder)
 
 

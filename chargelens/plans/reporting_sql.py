@@ -37,6 +37,8 @@ SELECT row_number() OVER (ORDER BY {WORST_FIRST})::INT AS memo_rank,
 FROM scored WHERE flagged QUALIFY memo_rank <= 10
 """
 
+MEMO_NAMES = f"SELECT fact_id, memo_name FROM ({MEMOS_WITHOUT_TEXT})"
+
 WORKLIST_WITHOUT_SUMMARIES = f"""
 WITH {SCORED}
 SELECT fact_id, row_number() OVER (ORDER BY {WORST_FIRST}) AS anomaly_rank,

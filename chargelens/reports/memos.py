@@ -20,7 +20,7 @@ from chargelens.scope import Scope
 from chargelens.storage import files
 from chargelens.storage.files import locate_in_task
 from chargelens.storage.scratch import materialize_and_measure
-from chargelens.warehouse.store import find_warehouse
+from chargelens.warehouse.store import DEFAULT_ROOT, find_warehouse
 from chargelens.warehouse.views import billing_elasticity_anomalies
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def report_warehouse(
     folder: str | None = None,
     scope: Scope | str | None = None,
     *,
-    root: str = "warehouses",
+    root: str = DEFAULT_ROOT,
     **options,
 ) -> DataFrame:
     """`write_memos`, with its ``options``, for the warehouse in ``folder`` or that of ``scope``."""

@@ -24,7 +24,7 @@ from chargelens.schema import BENCHMARKS, FACTS, PROVIDERS, TABLE_SCHEMAS
 from chargelens.scope import Scope
 from chargelens.session import run_together
 from chargelens.warehouse.maintenance import complete_tables
-from chargelens.warehouse.store import Snapshot, Warehouse, find_warehouse
+from chargelens.warehouse.store import DEFAULT_ROOT, Snapshot, Warehouse, find_warehouse
 from chargelens.warehouse.views import VIEWS
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def diagnose(
     folder: str | None = None,
     state: Scope | str | None = None,
     *,
-    root: str = "warehouses",
+    root: str = DEFAULT_ROOT,
     definitions: DataFrame | None = None,
 ) -> DataFrame:
     """Check the warehouse in ``folder`` or that of ``state``; see `find_warehouse`.

@@ -5,21 +5,25 @@ from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens.errors import WarehouseNotFound
+from chargelens.operators.star import flatten
+from chargelens.schema import BENCHMARKS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS
 from chargelens.scope import STATE_CODE
 from chargelens.storage.versions import VersionedFolder
+from chargelens.warehouse.store import Snapshot
 
 _DIVISION = "state"
 
 
-def write_export(rows: DataFrame, folder: str) -> None:
-    """Publish ``rows`` in place of the folder's previous export, which is served until then.
+def export_warehouse(snapshot: Snapshot, folder: str) -> str:
+    """Publish the flattened facts in place of the previous export, and return their Parquet folder.
 
     Rows without a two-letter state go to the folder 'UNKNOWN'. The state column stays in the files
-    as well, because folder names cannot tell null from empty. Nothing is shuffled, so the largest
-    state is written by as many tasks as read it.
+    as well, because folder names cannot tell null from empty. Nothing is shuffled by state, so the
+    largest state is written by as many tasks as read it.
     """
-    export = VersionedFolder(rows.sparkSession, folder)
+    export = VersionedFolder(snapshot.spark, folder)
     version = export.latest_version() + 1
+    rows = flatten(*(snapshot[name] for name in (FACTS, PROVIDERS, PROCEDURES, GEOGRAPHY, BENCHMARKS)))
     state = F.col(c.STATE)
     divided = rows.withColumn(
         _DIVISION, F.when(state.rlike(rf"\A{STATE_CODE}\z"), state).otherwise(c.UNKNOWN)
@@ -27,6 +31,7 @@ def write_export(rows: DataFrame, folder: str) -> None:
     path = export.new_data_path("export")
     divided.write.parquet(path, partitionBy=_DIVISION)
     export.publish(version, {"path": export.relative(path), "columns": divided.schema.toDDL()})
+    return path
 
 
 def read_export(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

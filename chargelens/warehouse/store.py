@@ -19,6 +19,8 @@ from chargelens.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+DEFAULT_ROOT = "warehouses"
+
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The warehouse table ``name`` as stored at ``path``."""
@@ -137,7 +139,7 @@ def find_warehouse(
     spark: SparkSession,
     folder: str | None = None,
     scope: Scope | str | None = None,
-    root: str = "warehouses",
+    root: str = DEFAULT_ROOT,
 ) -> Warehouse:
     """The warehouse in ``folder``, or that of ``scope`` under ``root``, or the newest there."""
     if folder is not None and scope is not None:
