@@ -11,7 +11,7 @@ from chargelens.frames import grain
 from chargelens.functions.numbers import percent, ratio_if_positive, total_if
 from chargelens.operators.clipping import clipped_means
 from chargelens.operators.joins import lookup, lookup_summary
-from chargelens.operators.medians import exact_medians
+from chargelens.operators.medians import medians_and_spreads
 from chargelens.operators.ranking import GROUP_ROWS, RANK, with_descending_rank
 from chargelens.operators.star import with_state
 from chargelens.rules import MARKUP_RULE, UPCODING_RULE
@@ -41,12 +41,12 @@ def robust_outliers(
 ) -> DataFrame:
     """The markups far above their peers' exact median, in units of the median absolute deviation."""
     lines = materialize_if_large(eligible.select(c.FACT_ID, c.NPI, *c.PEER_KEY, c.MARKUP))
-    medians = exact_medians(lines, c.MARKUP, c.PEER_KEY).toDF(*c.PEER_KEY, "peer_median", "peer_count")
-    centred = lookup(lines, medians.where(F.col("peer_count") >= min_peers), c.PEER_KEY)
+    groups = medians_and_spreads(lines, c.MARKUP, c.PEER_KEY, min_rows=min_peers).toDF(
+        *c.PEER_KEY, "peer_count", "peer_median", "peer_mad"
+    )
     offset = F.col(c.MARKUP) - F.col("peer_median")
-    spreads = exact_medians(centred.withColumn("distance", F.abs(offset)), "distance", c.PEER_KEY)
     return (
-        lookup(centred, spreads.withColumnRenamed("median", "peer_mad"), c.PEER_KEY)
+        lookup_summary(lines, groups, c.PEER_KEY)
         .withColumn("robust_z", ratio_if_positive(offset * _MAD_SCALE, F.col("peer_mad")))
         .where(F.col("robust_z") > min_z)
         .select(*lines.columns, "peer_median", "peer_mad", "robust_z", "peer_count")

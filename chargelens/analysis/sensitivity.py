@@ -34,11 +34,14 @@ def threshold_sweep(
     if len(settings) > 63:
         raise ValueError("A sweep takes at most 63 combinations of margin and peer count.")
     bits = [1 << index for index in range(len(settings))]
-    compared = (F.col(c.MARKUP), F.col(c.BASELINE), F.col(c.PEER_COUNT))
-    verdicts = sum(
-        MarkupRule(peers, (100 + margin) / 100).fires(*compared).cast("long") * bit
-        for bit, (margin, peers) in zip(bits, settings)
+    high_enough = sum(
+        (F.col(c.MARKUP) > F.col(c.BASELINE) * ((100 + margin) / 100)).cast("long") * bit
+        for bit, margin in zip(bits[:: len(min_peers)], margins_pct)
     )
+    many_enough = sum(
+        (F.col(c.PEER_COUNT) >= peers).cast("long") * bit for bit, peers in zip(bits, min_peers)
+    )
+    verdicts = high_enough * many_enough
     flagged = (
         score_markups(eligible)
         .select(c.NPI, *c.PEER_KEY, verdicts.alias("verdicts"))

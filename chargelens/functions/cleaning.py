@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
+# Nearly all cells look like this. They need no cleaning and cannot overflow.
+_PLAIN_INTEGER = r"\A[0-9]{1,9}+\z"
+_PLAIN_DECIMAL = r"\A[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
+
 
 def clean_text(text: Column | str) -> Column:
     """Trim spaces, but not tabs or no-break spaces; what is then empty becomes null."""
@@ -15,24 +19,38 @@ def clean_text(text: Column | str) -> Column:
 
 
 def clean_number(text: Column | str, data_type: T.DataType, *, strict: bool = False) -> Column:
-    """Read a numeral that may be padded with spaces and hold commas.
+    """Read an int or a double from a numeral that may be padded with spaces and hold commas.
 
     A blank is null. So is anything but a finite numeral that fits ``data_type``, unless ``strict``
     makes that fail the job. Neither outcome depends on the session's ANSI setting.
     """
-    numeral = F.replace(F.trim(text), F.lit(","))
-    value = numeral.try_cast(data_type)
-    if isinstance(data_type, T.IntegralType):
-        readable = numeral.rlike(_INTEGER) & value.isNotNull()
-    else:
-        readable = numeral.rlike(_DECIMAL) & (F.abs(value) < float("inf"))
-    number = F.when(readable, value)
+    cell = F.col(text) if isinstance(text, str) else text
+    number = F.when(_is_plain(cell, data_type), cell.try_cast(data_type)).when(
+        _is_numeral(cell, data_type), _bare(cell).try_cast(data_type)
+    )
     if strict:
-        complaint = F.concat(F.lit(f"Not a readable {data_type.simpleString()}: "), text)
-        return number.when(F.trim(text) != "", F.raise_error(complaint))
+        complaint = F.concat(F.lit(f"Not a readable {data_type.simpleString()}: "), cell)
+        return number.when(F.trim(cell) != "", F.raise_error(complaint))
     return number
 
 
 def is_malformed(text: Column | str, data_type: T.DataType) -> Column:
     """Whether the cell holds something that `clean_number` cannot read. Never null."""
-    return clean_text(text).isNotNull() & clean_number(text, data_type).isNull()
+    is_absent = clean_text(text).isNull()
+    return ~(_is_plain(text, data_type) | is_absent | _is_numeral(text, data_type))
+
+
+def _bare(text: Column | str) -> Column:
+    return F.replace(F.trim(text), F.lit(","))
+
+
+def _is_plain(text: Column | str, data_type: T.DataType) -> Column:
+    pattern = _PLAIN_INTEGER if isinstance(data_type, T.IntegerType) else _PLAIN_DECIMAL
+    return F.rlike(text, F.lit(pattern))
+
+
+def _is_numeral(text: Column | str, data_type: T.DataType) -> Column:
+    numeral = _bare(text)
+    if isinstance(data_type, T.IntegerType):
+        return numeral.rlike(_INTEGER) & numeral.try_cast(data_type).isNotNull()
+    return numeral.rlike(_DECIMAL) & (F.abs(numeral.try_cast(data_type)) < float("inf"))

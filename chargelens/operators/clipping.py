@@ -1,16 +1,25 @@
 """Means that are cleared of outliers, by removing far values until none is left."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.frames import union_all
+from chargelens.operators.groups import MAX_GATHERED, split_by_size
 from chargelens.operators.joins import lookup
 from chargelens.storage.scratch import materialize_and_measure, materialize_if_large
 
+_OUTCOME = {
+    "all_rows": "long",
+    "plain_mean": "double",
+    "kept_rows": "long",
+    "clipped_mean": "double",
+    "clippings": "int",
+}
 # Keeps a value that lies exactly on the limit from being removed by rounding.
 _SLACK = 1e-9
 
@@ -22,78 +31,60 @@ def clipped_means(
     *,
     min_rows: int = 1,
     deviations: float = 3.0,
-    max_cells: int = 100_000,
+    max_gathered: int = MAX_GATHERED,
 ) -> DataFrame:
     """Per group of at least ``min_rows``: its count and mean before and after clipping.
 
     One clipping removes every value more than ``deviations`` population standard deviations from
     the mean; ``clippings`` counts those that removed something.
-
-    What remains of a group is always a range of values, so rows are only filtered, never rewritten.
-    Each pass sums up a group in at most ``max_cells`` cells: one per distinct value, which settles
-    it at once, or a single one if it is larger, which advances it by one clipping.
     """
-    values = materialize_if_large(rows.select(*within, F.col(value).alias("_value")))
-    pending = materialize_if_large(
-        values.groupBy(*within)
-        .agg(
-            F.count("*").alias("all_rows"),
-            F.avg("_value").alias("plain_mean"),
-            F.min("_value").alias("low"),
-            F.max("_value").alias("high"),
-        )
-        .where(F.col("all_rows") >= min_rows)
-        .withColumns({"kept_rows": F.col("all_rows"), "clippings": F.lit(0)})
-    )
-    carried = [*within, "all_rows", "plain_mean", "clippings"]
-    cell = F.when(F.col("kept_rows") <= max_cells, F.col("_value"))
-    figures = F.array(*(stat("_value") for stat in (F.min, F.max, F.count, F.avg, F.var_pop)))
-    settled = []
-    while True:
-        clipped = (
-            lookup(values, pending, within)
-            .where(F.col("_value").between(F.col("low"), F.col("high")))
-            .groupBy(*carried, cell)
-            .agg(figures.alias("cell"))
-            .groupBy(*carried)
-            .agg(F.collect_list("cell").alias("cells"))
-            .select(*carried, _clip_column("cells", deviations).alias("outcome"))
-            .select(*carried, "outcome.*")
-            .withColumn("clippings", F.col("clippings") + F.col("made"))
-        )
-        groups, totals = materialize_and_measure(clipped, open=F.count_if(~F.col("is_final")))
-        settled.append(groups.where("is_final"))
-        if not totals["open"]:
-            return union_all(settled).select(
-                *within, "all_rows", "plain_mean", "kept_rows", "clipped_mean", "clippings"
-            )
-        pending = groups.where(~F.col("is_final"))
+    rows = materialize_if_large(rows.select(*within, value))
+    small, large = split_by_size(rows, value, within, min_rows, max_gathered)
 
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _OUTCOME.items()))
+    def clip_each(groups: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_clip(values, deviations) for values in groups], columns=list(_OUTCOME))
 
-def _clip_column(cells: str, deviations: float) -> Column:
-    outcome = "made int, is_final boolean, kept_rows long, clipped_mean double, low double, high double"
+    outcomes = [small.select(*within, clip_each("values").alias("it")).select(*within, "it.*")]
+    if large is not None:
+        outcomes += _clip_in_passes(large, within, deviations)
+    return union_all(outcomes)
 
-    @F.pandas_udf(outcome)
-    def clip_groups(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(np.stack(group), deviations) for group in groups])
 
-    return clip_groups(cells)
+def _clip(values: np.ndarray, deviations: float) -> tuple[int, float, int, float, int]:
+    kept, clippings = values, 0
+    while (is_far := np.abs(kept - kept.mean()) > deviations * kept.std() + _SLACK).any():
+        kept, clippings = kept[~is_far], clippings + 1
+    return len(values), values.mean(), len(kept), kept.mean(), clippings
 
 
-def _clip(cells: np.ndarray, deviations: float) -> tuple[int, bool, int, float, float, float]:
-    """Clip cells of (min, max, count, mean, variance) until nothing is far or a limit splits one."""
-    made = 0
-    while True:
-        lowest, highest, counts, means, variances = cells.T
-        mean = np.average(means, weights=counts)
-        variance = np.average(variances + (means - mean) ** 2, weights=counts)
-        reach = deviations * np.sqrt(variance) + _SLACK
-        low, high = max(lowest.min(), mean - reach), min(highest.max(), mean + reach)
-        has_far_values = (lowest < low) | (highest > high)
-        if not has_far_values.any():
-            return made, True, int(counts.sum()), mean, low, high
-        made += 1
-        has_near_values = (highest >= low) & (lowest <= high)
-        if (has_far_values & has_near_values).any():
-            return made, False, int(counts.sum()), mean, low, high
-        cells = cells[has_near_values]
+def _clip_in_passes(values: DataFrame, within: Sequence[str], deviations: float) -> Iterator[DataFrame]:
+    """The groups that each pass settles.
+
+    What remains of a group is always a range of values. So a pass filters the rows instead of
+    rewriting them, and shuffles only a few figures per group.
+    """
+    reach = F.stddev_pop("value") * deviations + _SLACK
+    low, high = F.avg("value") - reach, F.avg("value") + reach
+    figures = [
+        F.count("*").alias("kept_rows"),
+        F.avg("value").alias("clipped_mean"),
+        ((F.min("value") < low) | (F.max("value") > high)).alias("has_far_values"),
+        F.greatest(F.min("value"), low).alias("low"),
+        F.least(F.max("value"), high).alias("high"),
+    ]
+    groups = values.groupBy(*within).agg(
+        F.count("*").alias("all_rows"), F.avg("value").alias("plain_mean"), *figures
+    )
+    is_open = F.col("has_far_values") & ~F.isnan("low")
+    for clippings in count():
+        groups, totals = materialize_and_measure(groups, open=F.count_if(is_open))
+        yield groups.where(~is_open).withColumn("clippings", F.lit(clippings)).select(*within, *_OUTCOME)
+        if not totals["open"]:
+            return
+        groups = (
+            lookup(values, groups.where(is_open), within)
+            .where(F.col("value").between(F.col("low"), F.col("high")))
+            .groupBy(*within, "all_rows", "plain_mean")
+            .agg(*figures)
+        )

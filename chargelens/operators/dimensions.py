@@ -19,7 +19,7 @@ IS_NEW = "is_new"
 def build_providers(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per NPI, with all attributes from the one line that sorts first by them."""
     return (
-        lines.groupBy(*within, c.NPI)
+        lines.groupBy(c.NPI, *within)
         .agg(first_sorted(*c.PROVIDER_ATTRIBUTES).alias("line"))
         .select(*within, c.NPI, *(f"line.{name}" for name in c.PROVIDER_ATTRIBUTES))
     )

@@ -1,4 +1,4 @@
-"""Exact medians of groups of any size, without sorting the rows or gathering a group."""
+"""Exact medians of groups of any size. A large group is neither sorted nor gathered."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.frames import union_all
+from chargelens.operators.groups import MAX_GATHERED, split_by_size
 from chargelens.operators.joins import lookup
 from chargelens.storage.scratch import materialize_and_measure, materialize_if_large
 
@@ -14,29 +15,66 @@ _COARSE_BINS_PER_UNIT = 32
 _FINE_BINS = 65_536
 
 
-def exact_medians(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
-    """``median`` and ``group_rows`` of each group; an even count takes the mean of the two middles.
+def medians_and_spreads(
+    rows: DataFrame,
+    value: str,
+    within: Sequence[str],
+    *,
+    min_rows: int = 1,
+    max_gathered: int = MAX_GATHERED,
+) -> DataFrame:
+    """Per group of at least ``min_rows``: ``group_rows``, ``median`` and ``spread``.
 
-    A histogram finds the bin that holds a group's middle, and that bin is split again until the
-    middle values are known. ``value`` and ``within`` hold no nulls.
+    The spread is the median distance from the median. An even count takes the mean of the two
+    middle values.
     """
-    values = rows.select(*within, F.col(value).alias("_value")).where(~F.isnan("_value"))
+    small, large = split_by_size(rows, value, within, min_rows, max_gathered)
+    distances = F.sort_array(F.transform("values", lambda one: F.abs(one - F.col("median"))))
+    found = (
+        small.withColumn("median", _middle("values"))
+        .withColumn("values", distances)
+        .select(
+            *within,
+            F.size("values").cast("long").alias("group_rows"),
+            "median",
+            _middle("values").alias("spread"),
+        )
+    )
+    if large is None:
+        return found
+    medians = _medians_by_histograms(large, within)
+    distance = F.abs(F.col("value") - F.col("median")).alias("value")
+    spreads = _medians_by_histograms(lookup(large, medians, within).select(*within, distance), within)
+    return found.unionByName(
+        medians.join(spreads.select(*within, F.col("median").alias("spread")), list(within))
+    )
+
+
+def _middle(sorted_values: str) -> Column:
+    size = F.size(sorted_values)
+    lower, upper = (F.get(sorted_values, F.shiftright(end, 1)) for end in (size - 1, size))
+    return (lower + upper) / 2
+
+
+def _medians_by_histograms(values: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Find the bin that holds each group's middle, and split it until the middle values are known."""
+    values = values.where(~F.isnan("value"))
     candidates = values.withColumns({"below": F.lit(0), "group_rows": F.lit(None).cast("long")})
-    bin_number = F.floor(F.asinh("_value") * _COARSE_BINS_PER_UNIT)
+    bin_number = F.floor(F.asinh("value") * _COARSE_BINS_PER_UNIT)
     found = []
     while True:
         brackets, totals = materialize_and_measure(
             _middle_bins(candidates, within, bin_number), open=F.count_if(F.isnull("median"))
         )
-        found.append(brackets.where(F.isnotnull("median")).select(*within, "median", "group_rows"))
+        found.append(brackets.where(F.isnotnull("median")).select(*within, "group_rows", "median"))
         if not totals["open"]:
             return union_all(found)
 
         low, high = F.col("low"), F.col("high")
         bracketed = lookup(values, brackets.where(F.isnull("median")), within)
-        candidates = materialize_if_large(bracketed.where(F.col("_value").between(low, high)))
-        values = candidates.select(*within, "_value")
-        bin_number = F.floor((F.col("_value") - low) / (high - low) * _FINE_BINS)
+        candidates = materialize_if_large(bracketed.where(F.col("value").between(low, high)))
+        values = candidates.select(*within, "value")
+        bin_number = F.floor((F.col("value") - low) / (high - low) * _FINE_BINS)
 
 
 def _middle_bins(candidates: DataFrame, within: Sequence[str], bin_number: Column) -> DataFrame:
@@ -45,7 +83,7 @@ def _middle_bins(candidates: DataFrame, within: Sequence[str], bin_number: Colum
     rows, below, size = F.col("rows"), F.col("below"), F.col("group_rows")
     bins = (
         candidates.groupBy(*within, "below", "group_rows", bin_number.alias("bin"))
-        .agg(F.count("*").alias("rows"), F.min("_value").alias("low"), F.max("_value").alias("high"))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
         .withColumns(
             {
                 "below": below + F.sum(rows).over(group.orderBy("bin")) - rows,

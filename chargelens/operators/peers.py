@@ -13,6 +13,7 @@ from chargelens import columns as c
 from chargelens.functions.numbers import round_half_away
 from chargelens.operators.facts import with_ids
 from chargelens.operators.star import with_providers
+from chargelens.session import built_once
 
 AMOUNT_DECIMALS = 4
 BASELINE_DECIMALS = 6
@@ -44,16 +45,8 @@ def benchmarks(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     The markup is a mean of ratios, not a ratio of means. The specialty is each line's own.
     """
-    return (
-        eligible_lines(lines)
-        .groupBy(*within, *c.PEER_KEY)
-        .agg(
-            round_half_away(F.avg(c.SUBMITTED), AMOUNT_DECIMALS).alias(c.PEER_SUBMITTED),
-            round_half_away(F.avg(c.ALLOWED), AMOUNT_DECIMALS).alias(c.PEER_ALLOWED),
-            round_half_away(F.avg(c.PAYMENT), AMOUNT_DECIMALS).alias(c.PEER_PAYMENT),
-            *_baseline_and_size(),
-        )
-    )
+    groups = eligible_lines(lines).groupBy(*within, *c.PEER_KEY)
+    return groups.agg(*_mean_amounts(), *_baseline_and_size())
 
 
 def benchmarks_from_star(facts: DataFrame, providers: DataFrame) -> DataFrame:
@@ -94,6 +87,13 @@ def peer_stats(lines: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _mean_amounts() -> list[Column]:
+    means = {c.PEER_SUBMITTED: c.SUBMITTED, c.PEER_ALLOWED: c.ALLOWED, c.PEER_PAYMENT: c.PAYMENT}
+    return [round_half_away(F.avg(means[name]), AMOUNT_DECIMALS).alias(name) for name in means]
+
+
+@built_once
 def _baseline_and_size() -> list[Column]:
     return [
         round_half_away(F.avg(c.MARKUP), BASELINE_DECIMALS).alias(c.BASELINE),

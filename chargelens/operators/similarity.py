@@ -19,7 +19,7 @@ from chargelens.storage.scratch import materialize, materialize_and_measure, mat
 
 
 def similar_sets(
-    sets: DataFrame, threshold: Fraction, *, tile_rows: int = 256, row_cost: float = 32
+    sets: DataFrame, threshold: Fraction, *, tile_rows: int = 1024, row_cost: float = 128
 ) -> DataFrame:
     """All pairs of ``sets`` (unique ``id``, distinct ``items``) at or above the Jaccard threshold.
 
@@ -37,13 +37,16 @@ def similar_sets(
 
 
 def _rarest_first(originals: DataFrame) -> DataFrame:
-    """Each ``set`` with an empty ``path`` and all its items, rarest first, as ``rest``."""
+    """Each ``set`` with an empty ``path`` and all its items: rarest first, and hashed to 64 ``bits``."""
     about_set = F.struct("original", "copies", F.size("items").alias("size"))
     items = originals.select(about_set.alias("set"), F.explode("items").alias("item"))
     return (
         lookup_summary(items, items.groupBy("item").count(), ["item"])
         .groupBy("set")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("rest"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("rest"),
+            F.bit_or(F.expr("shiftleft(1L, pmod(hash(item), 64))")).alias("bits"),
+        )
         .withColumn("path", F.slice("rest", 1, 0))
     )
 
@@ -59,6 +62,7 @@ def _final_buckets(crowded: DataFrame, threshold: Fraction, row_cost: float) ->
         rows = materialize(
             crowded.select("*", F.posexplode(next_items).alias("skipped", "item")).select(
                 "set",
+                "bits",
                 F.array_append("path", F.col("item")).alias("path"),
                 F.slice("rest", F.col("skipped") + 2, F.size("rest")).alias("rest"),
             )
@@ -96,6 +100,7 @@ def _matches_in_buckets(buckets: DataFrame, threshold: Fraction, tile_rows: int)
         return buckets.select(
             "path",
             F.col("set").alias(own),
+            F.col("bits").alias(f"bits_{own}"),
             F.col("rest").alias(f"rest_{own}"),
             own_tile.alias(f"tile_{own}"),
             any_tile.alias(f"tile_{other}"),
@@ -105,7 +110,9 @@ def _matches_in_buckets(buckets: DataFrame, threshold: Fraction, tile_rows: int)
         union = F.col("a.size") + F.col("b.size") - overlap
         return overlap * threshold.denominator >= union * threshold.numerator
 
-    at_most = F.size("path") + F.least(F.size("rest_a"), F.size("rest_b"))
+    # Each bit that differs proves an item unshared, which rules out most pairs at almost no cost.
+    unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    at_most = F.shiftright(F.col("a.size") + F.col("b.size") - unshared, 1)
     # This is the whole overlap in the bucket of the pair's first common items, and less elsewhere.
     shared = F.size("path") + F.size(F.array_intersect("rest_a", "rest_b"))
     return (

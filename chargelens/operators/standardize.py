@@ -13,6 +13,7 @@ from chargelens.functions.cleaning import clean_number, clean_text, is_malformed
 from chargelens.functions.legacy_names import CURRENT_NAMES
 from chargelens.schema import STANDARD_FIELDS, header_positions, schema_of
 from chargelens.scope import ALL_STATES, Scope
+from chargelens.session import built_once
 
 _MEASURE_TYPES = {field.name: field.dataType for field in schema_of(*c.MEASURES)}
 
@@ -34,30 +35,22 @@ _BAD_NUMBER_REASONS = {
 def resolve_aliases(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` and the fifteen standard fields as uncleaned text, null if absent."""
     positions = header_positions(raw.columns)
+    sources = {name: f"_{raw.columns.index(name)}" for name in keep}
+    for field in STANDARD_FIELDS:
+        sources[field] = f"string(_{positions[field]})" if field in positions else "string(NULL)"
     # Columns are addressed by position because headers may repeat or differ only in case.
     numbered = raw.toDF(*(f"_{position}" for position in range(len(raw.columns))))
-
-    def source(field: str) -> Column:
-        return F.col(f"_{positions[field]}") if field in positions else F.lit(None)
-
-    return numbered.select(
-        *(F.col(f"_{raw.columns.index(name)}").alias(name) for name in keep),
-        *(source(field).cast("string").alias(field) for field in STANDARD_FIELDS),
-    )
+    return numbered.selectExpr(*(f"{source} AS `{name}`" for name, source in sources.items()))
 
 
 def clean_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`resolve_aliases` with every field trimmed and the state upper-cased; numbers stay text."""
-    cleaned = {field: clean_text(field) for field in STANDARD_FIELDS if field not in c.MEASURES}
-    cleaned[c.STATE] = F.upper(cleaned[c.STATE])
-    return resolve_aliases(raw, keep).withColumns(cleaned)
+    """`resolve_aliases` with text trimmed and the state upper-cased; the measures stay as text."""
+    return resolve_aliases(raw, keep).withColumns(_cleaned_text())
 
 
 def type_measures(fields: DataFrame, *, strict: bool = False) -> DataFrame:
     """Turn the five measures into numbers. A malformed one is null, or an error if ``strict``."""
-    return fields.withColumns(
-        {name: clean_number(name, kind, strict=strict) for name, kind in _MEASURE_TYPES.items()}
-    )
+    return fields.withColumns(_typed_measures(strict))
 
 
 def standardize(raw: DataFrame, keep: Sequence[str] = (), *, strict: bool = False) -> DataFrame:
@@ -76,6 +69,7 @@ def has_keys() -> Column:
     return F.isnotnull(c.NPI) & F.isnotnull(c.CODE) & F.isnotnull(c.ZIP)
 
 
+@built_once
 def is_loadable(scope: Scope | str = ALL_STATES) -> Column:
     """Whether a load of ``scope`` takes a cleaned line."""
     return in_scope(scope) & has_keys()
@@ -113,8 +107,8 @@ def rejected_lines(raw: DataFrame, *, check_numbers: bool = True) -> DataFrame:
             for field, reason in _BAD_NUMBER_REASONS.items()
             if field in cells
         }
-    reasons = F.concat_ws(",", *(F.when(fault, reason) for reason, fault in faults.items()))
-    return raw.where(reasons != "").withColumn("reasons", F.split(reasons, ","))
+    reasons = F.array_compact(F.array(*(F.when(fault, reason) for reason, fault in faults.items())))
+    return raw.withColumn("reasons", reasons).where(F.size("reasons") > 0)
 
 
 def canonical_columns(table: DataFrame) -> DataFrame:
@@ -125,3 +119,14 @@ def canonical_columns(table: DataFrame) -> DataFrame:
         if current and current.lower() not in (taken.lower() for taken in names):
             names[position] = current
     return table.toDF(*names)
+
+
+@built_once
+def _cleaned_text() -> dict[str, Column]:
+    cleaned = {field: clean_text(field) for field in STANDARD_FIELDS if field not in c.MEASURES}
+    return cleaned | {c.STATE: F.upper(cleaned[c.STATE])}
+
+
+@built_once
+def _typed_measures(strict: bool) -> dict[str, Column]:
+    return {name: clean_number(name, kind, strict=strict) for name, kind in _MEASURE_TYPES.items()}

@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
-from chargelens.sources.tables import (
-    DOWNLOAD_SCHEMA,
-    DOWNLOADS,
-    RAW_LINE_SCHEMA,
-    RAW_LINES,
-    DataFolder,
-)
+from chargelens.sources.tables import DOWNLOADS, RAW_LINES, DataFolder
 from chargelens.storage.scratch import scratch_path
 from chargelens.streaming.ingest import DownloadIngest, LineIngest, ResendFilter
-from chargelens.streaming.job import StreamJob
 from chargelens.streaming.monitors import DailyIntake, MarkupAlerts, UpcodingMonitor
 from chargelens.streaming.tables import LatestLines, ProviderRegistry, RunningBenchmarks
 
@@ -21,21 +14,21 @@ from chargelens.streaming.tables import LatestLines, ProviderRegistry, RunningBe
 def stream_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving lines into a table exactly once, setting aside those without keys."""
     job = LineIngest(spark, scratch_path(spark, "line-ingest"))
-    _replay_raw_lines(job, data_dir)
+    job.replay(DataFolder(spark, data_dir).path(RAW_LINES))
     return job.daily_outcomes()
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the lines of newly downloaded files, skipping contents that were already loaded."""
     job = DownloadIngest(spark, scratch_path(spark, "download-ingest"))
-    job.replay(DataFolder(spark, data_dir).path(DOWNLOADS), DOWNLOAD_SCHEMA)
+    job.replay(DataFolder(spark, data_dir).path(DOWNLOADS))
     return job.state_totals()
 
 
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that are sent more than once, while letting true corrections through."""
     job = ResendFilter(spark, scratch_path(spark, "resend-filter"))
-    _replay_raw_lines(job, data_dir)
+    job.replay(DataFolder(spark, data_dir).path(RAW_LINES))
     as_received = ("rndrng_npi", c.CODE, "rndrng_prvdr_zip5", c.PLACE, c.SERVICES, "avg_sbmtd_chrg")
     return job.deliveries().select(*as_received, F.to_date(c.PUBLISHED_AT).alias("published_day"))
 
@@ -44,14 +37,14 @@ def stream_provider_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each unknown provider as first seen, never changing a stored one."""
     stored = DataFolder(spark, data_dir).providers
     job = ProviderRegistry(spark, scratch_path(spark, "provider-registry"), stored)
-    _replay_raw_lines(job, data_dir)
+    job.replay(DataFolder(spark, data_dir).path(RAW_LINES))
     return job.registered()
 
 
 def stream_latest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current version of every line while corrections arrive late and out of order."""
     job = LatestLines(spark, scratch_path(spark, "latest-lines"))
-    _replay_raw_lines(job, data_dir)
+    job.replay(DataFolder(spark, data_dir).path(RAW_LINES))
     measures = (c.SERVICES, c.SUBMITTED, c.ALLOWED, c.PAYMENT)
     return job.table.read().select(*c.LINE_IDENTITY, *measures, "rows_seen")
 
@@ -59,7 +52,7 @@ def stream_latest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep peer benchmarks current as lines arrive, without rereading earlier ones."""
     job = RunningBenchmarks(spark, scratch_path(spark, "running-benchmarks"))
-    _replay_raw_lines(job, data_dir)
+    job.replay(DataFolder(spark, data_dir).path(RAW_LINES))
     return job.table.read()
 
 
@@ -67,23 +60,19 @@ def stream_markup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving lines against the stored benchmarks, and raise a markup alert at once."""
     data = DataFolder(spark, data_dir)
     job = MarkupAlerts(spark, scratch_path(spark, "markup-alerts"), data.providers, data.benchmarks)
-    _replay_raw_lines(job, data_dir)
+    job.replay(DataFolder(spark, data_dir).path(RAW_LINES))
     return job.alerts()
 
 
 def stream_upcoding_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Note when the upcoding rule first fired on each provider, and whether it still does."""
     job = UpcodingMonitor(spark, scratch_path(spark, "upcoding-monitor"))
-    _replay_raw_lines(job, data_dir)
+    job.replay(DataFolder(spark, data_dir).path(RAW_LINES))
     return job.watch_list()
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all, late and keyless lines by publication day and state, revising days as rows come."""
     job = DailyIntake(spark, scratch_path(spark, "daily-intake"))
-    _replay_raw_lines(job, data_dir)
+    job.replay(DataFolder(spark, data_dir).path(RAW_LINES))
     return job.table.read()
-
-
-def _replay_raw_lines(job: StreamJob, data_dir: str) -> None:
-    job.replay(DataFolder(job.spark, data_dir).path(RAW_LINES), RAW_LINE_SCHEMA)

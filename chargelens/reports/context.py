@@ -10,6 +10,7 @@ from chargelens import columns as c
 from chargelens.frames import record
 from chargelens.functions.cleaning import clean_text
 from chargelens.functions.formatting import dollars, joined_name, multiple, shown
+from chargelens.session import built_once
 
 # Pairs of the least points and the label that they earn; fewer points are 'LOW'.
 RISK_TIERS = ((35, "HIGH"), (20, "MEDIUM"))
@@ -50,6 +51,7 @@ def audit_context(anomalies: DataFrame, tiers: Sequence[tuple[int, str]] = RISK_
     return anomalies.select(c.FACT_ID, *context_columns(tiers))
 
 
+@built_once
 def display_values() -> dict[str, Column]:
     """The anomaly's values as every report words them. None is null."""
     return {

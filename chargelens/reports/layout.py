@@ -12,6 +12,7 @@ from chargelens.frames import fan_out, record
 from chargelens.functions.formatting import latin1_text, shown
 from chargelens.reports.context import display_values
 from chargelens.rules import ESCALATION_FACTOR, MARKUP_RULE
+from chargelens.session import built_once
 
 TITLE = "Billing audit memo"
 
@@ -48,6 +49,7 @@ def memo_fields(anomalies: DataFrame) -> DataFrame:
     return anomalies.select(c.FACT_ID, fan_out(fields))
 
 
+@built_once
 def memo_sections() -> Column:
     """A whole memo of an anomaly that has a narrative: headings, each with (label, value) rows."""
     sections = []

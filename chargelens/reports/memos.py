@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from chargelens import columns as c
 from chargelens.operators.ranking import POSITION
 from chargelens.operators.scoring import top_anomalies
-from chargelens.reports import layout, pdf, worklist
+from chargelens.reports import layout, worklist
 from chargelens.reports.narratives import with_template_narrative
+from chargelens.reports.pdf import render_page
 from chargelens.scope import Scope
 from chargelens.storage import files
 from chargelens.storage.files import locate_in_task
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 FORMATS = ("txt", "pdf")
 
 _MEMOS_PER_TASK = 1000
+_PDF_NOTICE = "Confidential. A statistical outlier is not proof of wrongdoing."
 
 
 def report_warehouse(
@@ -73,7 +75,7 @@ def write_memos(
     memos = _compose(narrate(reported), scope, run_time).withColumn(
         "file_name", F.concat("memo_name", F.lit(f".{file_format}"))
     )
-    render = partial(_as_pdf, run_time=run_time) if file_format == "pdf" else _as_text
+    render = _pdf_renderer(run_time) if file_format == "pdf" else _as_text
     saved = memos.mapInArrow(
         partial(_save_files, folder=reports_folder, render=render),
         T.StructType([*memos.schema, T.StructField("file_bytes", T.LongType())]),
@@ -108,10 +110,14 @@ def _as_text(memo: dict) -> bytes:
     return memo["memo_text"].encode("latin-1")
 
 
-def _as_pdf(memo: dict, run_time: datetime) -> bytes:
-    subtitle = f"{memo['memo_name']}    {layout.date_line(run_time)}"
-    footer = f"Confidential. A statistical outlier is not proof of wrongdoing. {run_time:%F %R}"
-    return pdf.render_page(layout.TITLE, subtitle, memo["sections"], f"{footer}    Page 1 of 1")
+def _pdf_renderer(run_time: datetime) -> Callable[[dict], bytes]:
+    title, date_line = layout.TITLE, layout.date_line(run_time)
+    footer = f"{_PDF_NOTICE}    Written {run_time:%Y-%m-%d %H:%M}    Page 1 of 1"
+
+    def as_pdf(memo: dict) -> bytes:
+        return render_page(title, f"{memo['memo_name']}    {date_line}", memo["sections"], footer)
+
+    return as_pdf
 
 
 def _save_files(

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
@@ -27,6 +28,15 @@ def session_builder(app_name: str = "chargelens") -> SparkSession.Builder:
     )
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Reuse the column expressions that ``build`` returns for as long as the Spark context lives.
+
+    Building a long expression takes thousands of calls to the JVM, which short jobs do notice.
+    """
+    cached = cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def run_together(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster.
 

@@ -53,24 +53,24 @@ def file_records(downloads: DataFrame) -> DataFrame:
     appears too, with ``is_record`` false, so a bad file is reported instead of failing the job.
     """
     blocks = _unpack(downloads, with_text=True).repartition("file_id", "block_no")
-    about_file = ("file_id", "member_name", "status")
-    lines = F.array_remove(F.split("text", "\n"), "")
-    records = blocks.select(*about_file, "positions", F.explode_outer(lines).alias("line"))
-    split = records.withColumn("fields", _fields(F.col("line")))
-    return split.select(
-        *about_file,
-        F.isnotnull("line").alias("is_record"),
-        *(
-            _unquoted(F.get("fields", F.get("positions", index))).alias(field)
-            for index, field in enumerate(STANDARD_FIELDS)
-        ),
+    records = F.transform(F.array_remove(F.split("text", "\n"), ""), _fields)
+    picks = ", ".join(f"get(record, positions[{n}]) AS {name}" for n, name in enumerate(STANDARD_FIELDS))
+    return (
+        blocks.withColumn("records", records)
+        .selectExpr(
+            "file_id",
+            "member_name",
+            "status",
+            f"inline_outer(transform(records, record -> struct(true AS is_record, {picks})))",
+        )
+        .fillna({"is_record": False})
     )
 
 
 def _fields(line: Column) -> Column:
     # `from_csv` needs one column count for all rows, and here every file has its own.
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(field: Column) -> Column:

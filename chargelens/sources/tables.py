@@ -53,6 +53,12 @@ CATALOG_SCHEMA = "catalog_id bigint, fetched_at timestamp_ntz, catalog_json stri
 DEFINITION_SCHEMA = "object_name string, object_kind string, sql_text string"
 
 
+def raw_schema_for(*fields: str) -> T.StructType:
+    """The part of the raw layout that holds the four keys and these standard fields or timestamps."""
+    wanted = {schema.ACCEPTED_HEADERS.get(name, [name])[0] for name in (*c.REQUIRED, *fields)}
+    return T.StructType([field for field in RAW_LINE_SCHEMA if field.name in wanted])
+
+
 class DataFolder:
     """Lazy scans of the tables in one folder. Nothing here is ever written to."""
 

@@ -22,6 +22,8 @@ _TIMES = (c.PUBLISHED_AT, c.RECEIVED_AT)
 class LineIngest(StreamJob):
     """Cleans arriving lines into one table, and sets those without keys aside in another."""
 
+    FEED_SCHEMA = RAW_LINE_SCHEMA
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {
             "clean": self._append_to("clean", loadable_lines(feed, keep=_TIMES)),
@@ -49,6 +51,8 @@ class LineIngest(StreamJob):
 class DownloadIngest(StreamJob):
     """Appends the loadable lines of arriving downloads, skipping contents that it has seen."""
 
+    FEED_SCHEMA = "file_id bigint, file_bytes binary"
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         unseen = drop_repeats(feed.select("file_id", "file_bytes"), F.col("file_bytes"))
         lines = loadable_lines(file_records(unseen), keep=["file_id"])
@@ -74,6 +78,8 @@ class DownloadIngest(StreamJob):
 class ResendFilter(StreamJob):
     """Passes each delivery on once. Rows are one delivery if they differ only in their arrival."""
 
+    FEED_SCHEMA = RAW_LINE_SCHEMA
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         # As JSON, nulls differ from empty text and a value cannot run into its neighbour.
         cells = (F.col(name).cast("string") for name in feed.columns if name != c.RECEIVED_AT)

@@ -22,18 +22,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_FILES_PER_CUT_BATCH = 4
+_MAX_ROWS_PER_CUT_FILE = 100_000
 _MAX_TRIAL_FILES = 64
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream. No file is too old to be read."""
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(folder)
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder, and resumes from there."""
 
+    # The columns that the job reads from its feed.
+    FEED_SCHEMA: StructType | str
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
@@ -42,6 +40,11 @@ class StreamJob(ABC):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's sinks, by a name under which each one's progress is saved."""
 
+    def read_feed(self, folder: str, **options) -> DataFrame:
+        """The Parquet files that land in ``folder``, as a stream. No file is too old to be read."""
+        reader = self.spark.readStream.schema(self.FEED_SCHEMA)
+        return reader.options(maxFileAge="36500d", **options).parquet(folder)
+
     def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is that of `DataStreamWriter.trigger`."""
         queries = []
@@ -61,25 +64,25 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def replay(self, table: str, schema: StructType | str, batches: int = 3) -> None:
+    def replay(self, table: str, batches: int = 3) -> None:
         """Backfill a new job from the whole Parquet ``table``, in about that many ``batches``.
 
         The first batch is a run of its own. So a job that cannot resume from its saved progress
         fails at once, and not at its first restart hours later.
         """
-        stored = self.spark.read.schema(schema).parquet(table)
+        stored = self.spark.read.schema(self.FEED_SCHEMA).parquet(table)
         if len(stored.inputFiles()) < batches:
             # A batch takes whole files, so a table in too few is first cut into more.
             table = scratch_path(self.spark, "feed")
-            rows_per_file = math.ceil(stored.count() / (batches * _FILES_PER_CUT_BATCH))
+            rows_per_file = min(math.ceil(stored.count() / (batches * 3)), _MAX_ROWS_PER_CUT_FILE)
             stored.write.option("maxRecordsPerFile", rows_per_file).parquet(table)
-            stored = self.spark.read.schema(schema).parquet(table)
+            stored = self.spark.read.schema(self.FEED_SCHEMA).parquet(table)
 
         names = sorted(posixpath.basename(unquote(uri)) for uri in stored.inputFiles())
         per_batch = math.ceil(len(names) / batches)
         trial = ",".join(map(escape_glob, names[: min(per_batch, _MAX_TRIAL_FILES)]))
-        self.catch_up(read_feed(self.spark, table, schema, pathGlobFilter=f"{{{trial}}}"))
-        self.catch_up(read_feed(self.spark, table, schema, maxFilesPerTrigger=per_batch))
+        self.catch_up(self.read_feed(table, pathGlobFilter=f"{{{trial}}}"))
+        self.catch_up(self.read_feed(table, maxFilesPerTrigger=per_batch))
 
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's file sink, whose own log makes each batch appear exactly once."""

@@ -9,6 +9,7 @@ from chargelens.operators import peers, scoring
 from chargelens.operators.joins import lookup
 from chargelens.operators.standardize import clean_fields, is_loadable, loadable_lines
 from chargelens.rules import MARKUP_RULE, UPCODING_RULE, MarkupRule, UpcodingRule
+from chargelens.sources.tables import raw_schema_for
 from chargelens.streaming.job import StreamJob
 from chargelens.streaming.keyed_table import KeyedTable
 
@@ -25,6 +26,8 @@ class MarkupAlerts(StreamJob):
     A known provider's stored specialty counts, even if null; an unknown one's is the line's own.
     """
 
+    FEED_SCHEMA = raw_schema_for(c.SPECIALTY, c.SUBMITTED, c.ALLOWED, c.RECEIVED_AT)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -69,6 +72,8 @@ class UpcodingMonitor(StreamJob):
     Volumes are kept per provider and day, so a late row can still move or undo a first flag.
     """
 
+    FEED_SCHEMA = raw_schema_for(c.SERVICES, c.RECEIVED_AT)
+
     def __init__(
         self, spark: SparkSession, folder: str, rule: UpcodingRule = UPCODING_RULE
     ) -> None:
@@ -108,6 +113,8 @@ class UpcodingMonitor(StreamJob):
 class DailyIntake(StreamJob):
     """Counts lines, late lines and lines without keys per publication day and state."""
 
+    FEED_SCHEMA = raw_schema_for(c.PUBLISHED_AT, c.RECEIVED_AT)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/days", ["published_day", "state"])

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from chargelens import columns as c
 from chargelens.functions.choosing import first_sorted
 from chargelens.operators import peers
-from chargelens.operators.facts import current_versions
+from chargelens.operators.facts import VERSION_ORDER, current_versions
 from chargelens.operators.standardize import loadable_lines
+from chargelens.sources.tables import raw_schema_for
 from chargelens.streaming.job import StreamJob
 from chargelens.streaming.keyed_table import KeyedTable
 
@@ -20,6 +21,8 @@ from chargelens.streaming.keyed_table import KeyedTable
 class LatestLines(StreamJob):
     """Keeps the current version of every service line. A late older version never replaces it."""
 
+    FEED_SCHEMA = raw_schema_for(c.PLACE, *VERSION_ORDER)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/lines", c.LINE_IDENTITY)
@@ -32,6 +35,8 @@ class LatestLines(StreamJob):
 class RunningBenchmarks(StreamJob):
     """Keeps peer benchmarks current from running sums, without rereading earlier lines."""
 
+    FEED_SCHEMA = raw_schema_for(c.SPECIALTY, c.SUBMITTED, c.ALLOWED, c.PAYMENT)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/benchmarks", c.PEER_KEY)
@@ -46,6 +51,8 @@ class ProviderRegistry(StreamJob):
     Stored providers never change, and have no ``first_seen_day``.
     """
 
+    FEED_SCHEMA = raw_schema_for(*c.PROVIDER_ATTRIBUTES, c.RECEIVED_AT)
+
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame) -> None:
         super().__init__(spark, folder)
         self.stored = stored

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chargelens.operators.clipping import clipped_means
 from chargelens.operators.graphs import connected_components, nearest_roots
 from chargelens.operators.joins import lookup
-from chargelens.operators.medians import exact_medians
+from chargelens.operators.medians import medians_and_spreads
 from chargelens.operators.ranking import with_descending_rank, with_position
 from chargelens.operators.similarity import similar_sets
 from tests.builders import table
@@ -35,7 +35,7 @@ def groups() -> dict[str, list[float]]:
         "hot": [choose.lognormvariate(1, 0.8) for _ in range(900)] + [1e9, -40.0],
         "mostly tied": [2.5] * 700 + [choose.uniform(0, 5) for _ in range(99)],
         "nearly equal": [3 + step * 1e-13 for step in range(300)] + [3.05],
-        "far apart": [-1e300, 1e-300, 0.0, -0.0, 5.0, 1e300][1:5] * 3,
+        "far apart": [1e-300, 0.0, -0.0, 5.0] * 3,
         "on the limit": [1.0] * 9 + [7.0],
         "": [4.0],
         "pair": [1.0, 100.0],
@@ -82,21 +82,27 @@ def test_ties_share_a_rank_across_slices(spark, many_tasks, groups):
     assert_same_rows(ranked.collect(), expected)
 
 
-def test_medians_are_exact(spark, groups):
-    medians = exact_medians(table(spark, rows_of(groups), VALUES), "value", ["kind"])
-    expected = [(kind, statistics.median(values), len(values)) for kind, values in groups.items()]
-    assert sorted(medians.collect()) == sorted(expected)
+@pytest.mark.parametrize("max_gathered", [0, 300, 100_000])
+def test_medians_and_spreads_are_exact(spark, groups, max_gathered):
+    rows = table(spark, rows_of(groups), VALUES)
+    found = medians_and_spreads(rows, "value", ["kind"], max_gathered=max_gathered)
+    expected = []
+    for kind, values in groups.items():
+        median = statistics.median(values)
+        spread = statistics.median(abs(value - median) for value in values)
+        expected.append((kind, len(values), median, spread))
+    assert sorted(found.collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_cells", [1, 880, 100_000])
-def test_clipping_repeats_until_nothing_is_far(spark, groups, max_cells):
+@pytest.mark.parametrize("max_gathered", [0, 880, 100_000])
+def test_clipping_repeats_until_nothing_is_far(spark, groups, max_gathered):
     def clip(values, clippings=0):
         mean, reach = statistics.fmean(values), 3 * statistics.pstdev(values) + 1e-9
         near = [value for value in values if abs(value - mean) <= reach]
         return (len(values), mean, clippings) if near == values else clip(near, clippings + 1)
 
     rows = table(spark, rows_of(groups), VALUES)
-    clipped = clipped_means(rows, "value", ["kind"], min_rows=10, max_cells=max_cells)
+    clipped = clipped_means(rows, "value", ["kind"], min_rows=10, max_gathered=max_gathered)
     expected = [
         (kind, len(values), statistics.fmean(values), *clip(values))
         for kind, values in groups.items()

@@ -7,9 +7,8 @@ import pytest
 
 from chargelens import columns as c
 from chargelens.schema import BENCHMARKS, TABLE_SCHEMAS
-from chargelens.sources.tables import RAW_LINE_SCHEMA
 from chargelens.streaming.ingest import LineIngest, ResendFilter
-from chargelens.streaming.job import StreamJob, read_feed
+from chargelens.streaming.job import StreamJob
 from chargelens.streaming.keyed_table import KeyedTable
 from chargelens.streaming.monitors import DailyIntake, MarkupAlerts, UpcodingMonitor
 from chargelens.streaming.tables import LatestLines, ProviderRegistry, RunningBenchmarks
@@ -22,12 +21,12 @@ def march(day: int) -> datetime:
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(tmp_path):
     """Land some lines and run a job until it has caught up with them."""
 
     def run(job: StreamJob, *lines: dict) -> None:
         deliver(tmp_path / "inbox", lines)
-        job.catch_up(read_feed(spark, str(tmp_path / "inbox"), RAW_LINE_SCHEMA))
+        job.catch_up(job.read_feed(str(tmp_path / "inbox")))
 
     return run
 
@@ -146,7 +145,7 @@ def test_a_table_of_many_files_is_replayed_in_place_in_several_batches(spark, tm
     for number in range(7):
         deliver(tmp_path / "table", [raw_line(npi=str(number))])
     job = LineIngest(spark, tmp_path / "job")
-    job.replay(str(tmp_path / "table"), RAW_LINE_SCHEMA)
+    job.replay(str(tmp_path / "table"))
     assert job.clean().count() == 7
     assert len(list((tmp_path / "job/progress/clean/commits").glob("[0-9]*"))) == 3
 
