@@ -142,11 +142,13 @@ def markup_against_others(eligible: DataFrame, rule: MarkupRule = MARKUP_RULE) -
     unlike = sum(F.coalesce(F.sum("alike").over(frame), F.lit(0)) for frame in (smaller, larger))
     magnitudes = (
         own.groupBy(*c.PEER_KEY, "magnitude")
-        .agg(F.sum("markups").alias("alike"), F.sum("lines").alias("peers"))
-        .withColumns({"unlike": unlike, "peers": F.sum("peers").over(group)})
+        .agg(F.sum("markups").alias("alike"), F.sum("lines").alias("alike_lines"))
+        .withColumns({"unlike": unlike, "peers": F.sum("alike_lines").over(group)})
     )
     other_lines = F.col("peers") - F.col("lines")
-    other_markups = F.col("unlike") + (F.col("alike") - F.col("markups"))
+    is_alone = F.col("alike_lines") == F.col("lines")
+    others_alike = F.when(is_alone, 0.0).otherwise(F.col("alike") - F.col("markups"))
+    other_markups = F.col("unlike") + others_alike
     baselines = lookup_summary(own, magnitudes, [*c.PEER_KEY, "magnitude"]).select(
         *c.PEER_KEY,
         c.NPI,

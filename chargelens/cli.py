@@ -16,10 +16,12 @@ from chargelens.plans.index import all_jobs
 from chargelens.reports.hosted_model import HostedModel
 from chargelens.reports.memos import FORMATS, report_warehouse
 from chargelens.reports.narratives import with_model_narrative, with_template_narrative
+from chargelens.schema import BENCHMARKS, PROVIDERS
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
 from chargelens.session import session_builder
 from chargelens.sources.catalog import EXTRACT_TITLE
 from chargelens.sources.fetch import fetch_extract
+from chargelens.streaming import ingest, monitors, tables
 from chargelens.warehouse.diagnostics import diagnose
 from chargelens.warehouse.export import export_warehouse
 from chargelens.warehouse.load import contents, load_release
@@ -31,6 +33,19 @@ log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 50
 
+# The streaming jobs, each with the warehouse tables that it is given.
+_STREAMS = {
+    "lines": (ingest.LineIngest, ()),
+    "downloads": (ingest.DownloadIngest, ()),
+    "resends": (ingest.ResendFilter, ()),
+    "latest": (tables.LatestLines, ()),
+    "benchmarks": (tables.RunningBenchmarks, ()),
+    "providers": (tables.ProviderRegistry, (PROVIDERS,)),
+    "alerts": (monitors.MarkupAlerts, (PROVIDERS, BENCHMARKS)),
+    "upcoding": (monitors.UpcodingMonitor, ()),
+    "intake": (monitors.DailyIntake, ()),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if a health check could not run, and 2 for a refusal."""
@@ -100,6 +115,25 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(all_jobs()[options.name](spark, options.data), options)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start or resume a streaming job over the Parquet files that land in a folder."""
+    job_type, needed = _STREAMS[options.name]
+    snapshot = _existing(spark, options).snapshot() if needed else None
+    job = job_type(spark, options.folder, *(snapshot[name] for name in needed))
+    feed = job.read_feed(options.feed, maxFilesPerTrigger=options.files_per_batch)
+    if options.every:
+        job.start(feed, processingTime=options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(feed)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the data folders that a warehouse's newest versions no longer need."""
+    for path in _existing(spark, options).unused_paths(options.keep_versions):
+        print(path)
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | str | list[str]:
     if options.catalog:
         return fetch_extract(
@@ -171,6 +205,8 @@ def _parser() -> argparse.ArgumentParser:
     job = add(_job, _output_argument)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
     job.add_argument("--data", required=True, metavar="FOLDER", help="folder of the input tables")
+    add(_stream, _stream_arguments, _warehouse_arguments)
+    add(_unused, _warehouse_arguments).add_argument("--keep-versions", type=int, default=2)
     return parser
 
 
@@ -203,5 +239,13 @@ def _memo_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--use-model", action="store_true", help="let a hosted model draft narratives")
 
 
+def _stream_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=list(_STREAMS))
+    parser.add_argument("--feed", required=True, metavar="FOLDER", help="where files land")
+    parser.add_argument("--folder", required=True, help="for the job's tables and progress")
+    parser.add_argument("--files-per-batch", type=int, default=1000)
+    parser.add_argument("--every", help="such as '1 minute'; default: catch up and stop")
+
+
 def _output_argument(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")

@@ -12,7 +12,8 @@ from chargelens.operators.joins import lookup_summary
 from chargelens.operators.profiles import FEATURES
 from chargelens.storage.scratch import materialize_and_measure
 
-_PROVIDERS_PER_TASK = 100_000
+_MIN_TASKS = 8
+_PROVIDERS_PER_TASK = 1_000_000
 # A feature that varies by less than this is constant, apart from rounding.
 _MIN_DEVIATION = 1e-12
 
@@ -38,13 +39,11 @@ def cluster_providers(features: DataFrame, clusters: int = 8, seed: int = 1) ->
 
     points = features.withColumn("features", array_to_vector(F.array(*scores)))
     # Seeding draws per partition, so the layout is made to depend on nothing but the data.
-    tasks = math.ceil(totals["providers"] / _PROVIDERS_PER_TASK)
+    tasks = max(_MIN_TASKS, math.ceil(totals["providers"] / _PROVIDERS_PER_TASK))
     arranged = points.repartition(tasks, c.NPI).sortWithinPartitions(c.NPI)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(
-        arranged
-    )
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster_id")
 
-    assigned = model.transform(points).drop("features")
+    assigned = k_means.fit(arranged).transform(points).drop("features")
     centres = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, scores)).alias("centre"))
     distance = sum((score - F.col("centre")[axis]) ** 2 for axis, score in enumerate(scores))
     return lookup_summary(assigned, centres, ["cluster_id"]).select(

@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
-from chargelens.storage.scratch import is_small, materialize_and_measure, materialize_if_large
+from chargelens.storage.scratch import (
+    broadcast_limit,
+    is_small,
+    materialize_and_measure,
+    materialize_if_large,
+    source_bytes,
+)
 
 _SLOTS_PER_TASK = 32
 _SHARES_PER_TASK = 4
@@ -42,28 +48,37 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """Shuffle-join, spreading every overloaded key over tasks in proportion to its rows.
 
     Load is counted per hash slot rather than per key, so the counts are bounded by the number of
-    tasks whatever the data. The salt comes from a row's content, so a retried task repeats it.
+    tasks whatever the data.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The rows need no sorting if each task's part of the table fits in memory.
+    strategy = "shuffle_hash" if source_bytes(table) <= broadcast_limit(spark) * tasks else "merge"
+
     slot = F.pmod(F.xxhash64(*keys), F.lit(tasks * _SLOTS_PER_TASK))
     loads, totals = materialize_and_measure(
         rows.groupBy(slot.alias("_slot")).count(), rows=F.sum("count"), heaviest=F.max("count")
     )
     share = max(1.0, (totals["rows"] or 0) / (tasks * _SHARES_PER_TASK))
     if (totals["heaviest"] or 0) <= share:
-        return rows.join(table, list(keys), how)
+        return rows.join(table.hint(strategy), list(keys), how)
 
     hot_slots = loads.where(F.col("count") > share).select(
         "_slot", F.ceil(F.col("count") / share).alias("_ways")
     )
     ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         slotted = side.withColumn("_slot", slot).join(F.broadcast(hot_slots), "_slot", "left")
         return slotted.select(*side.columns, salt.alias("_salt"))
 
+    spread = salted(rows, F.pmod(_row_hash(rows), ways))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that differs even among exact copies, yet is the same when a lost task is retried."""
     # Hashing only the id of a fact leaves its other columns free to be pruned from the scan.
     content = [c.FACT_ID] if c.FACT_ID in rows.columns else rows.columns
-    spread = salted(rows, F.pmod(F.xxhash64(*content), ways))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return F.xxhash64(*content, F.spark_partition_id())

@@ -37,7 +37,7 @@ def eligible_lines(lines: DataFrame) -> DataFrame:
 
 def eligible_facts(facts: DataFrame, providers: DataFrame) -> DataFrame:
     """`eligible_lines` of a warehouse, where the specialty is the provider's."""
-    return eligible_lines(with_providers(facts, providers))
+    return with_providers(priced_lines(facts), providers.where(F.isnotnull(c.SPECIALTY)))
 
 
 def benchmarks(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:

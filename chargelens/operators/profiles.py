@@ -17,7 +17,7 @@ def code_sets(facts: DataFrame) -> DataFrame:
 def with_log_markup(facts: DataFrame) -> DataFrame:
     """The facts with positive submitted and allowed amounts, and the logarithm of their markup."""
     charged = facts.where((F.col(c.SUBMITTED) > 0) & (F.col(c.ALLOWED) > 0))
-    return charged.withColumn("log_markup", F.ln(c.SUBMITTED) - F.ln(c.ALLOWED))
+    return charged.withColumn("log_markup", F.ln(markup()))
 
 
 def billing_features(facts: DataFrame) -> DataFrame:

@@ -68,21 +68,22 @@ FROM service_lines_raw WHERE len(reasons) > 0
 """
 
 RAW_COLUMN_PROFILE = f"""
-WITH cells AS (
+WITH texts AS (SELECT * EXCLUDE (published_at, received_at) FROM service_lines_raw),
+cells AS (
     SELECT column_name, cell, {text("cell")} AS filled,
            count(filled) OVER (PARTITION BY column_name, filled) AS alike
-    FROM (SELECT * EXCLUDE (published_at, received_at) FROM service_lines_raw)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
+    FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
 SELECT column_name,
-       count(*) - count(cell) AS null_rows,
+       count(alike) - count(cell) AS null_rows,
        count(cell) - count(filled) AS blank_rows,
        count(filled) AS filled_rows,
        count(*) FILTER (filled <> cell) AS padded_rows,
        count(DISTINCT filled) AS distinct_values,
        max(length(filled))::INT AS max_length,
        first(filled ORDER BY alike DESC, filled) AS top_value,
-       max(alike) AS top_rows
-FROM cells GROUP BY column_name
+       coalesce(max(alike), 0) AS top_rows
+FROM (DESCRIBE service_lines_raw) LEFT JOIN cells USING (column_name)
+WHERE column_type = 'VARCHAR' GROUP BY column_name
 """
 
 DIMENSION_CONFLICTS = f"""

@@ -124,8 +124,11 @@ judged(constraint_name, violates) AS (
                   FROM stored_procedures d WHERE d.hcpcs_cd = f.hcpcs_cd) FROM stored_facts f
     UNION ALL SELECT 'fk_geography', f.rndrg_prvdr_zip5 IS NOT NULL AND NOT EXISTS (
                   FROM stored_geography d WHERE d.rndrg_prvdr_zip5 = f.rndrg_prvdr_zip5)
-              FROM stored_facts f)
-SELECT constraint_name, count(*) AS rows_checked, count(*) FILTER (violates) AS violations,
+              FROM stored_facts f
+    UNION ALL SELECT unnest(['pk_providers', 'pk_procedures', 'pk_geography', 'pk_facts',
+                             'pk_benchmarks', 'unique_peer_key', 'not_null_benchmarks',
+                             'not_null_facts', 'fk_provider', 'fk_procedure', 'fk_geography']), NULL)
+SELECT constraint_name, count(violates) AS rows_checked, count(*) FILTER (violates) AS violations,
        violations = 0 AS passed
 FROM judged GROUP BY 1
 """

@@ -9,12 +9,13 @@ from chargelens import columns as c
 from chargelens.audit import run_audit
 from chargelens.functions import formatting
 from chargelens.operators.scoring import top_anomalies
-from chargelens.plans.inputs import markup_anomalies
+from chargelens.plans.inputs import markup_anomalies, working_copy
 from chargelens.reports import context, layout, narratives, worklist
 from chargelens.reports.hosted_model import HostedModel
-from chargelens.reports.memos import write_memos
+from chargelens.reports.memos import report_warehouse
 from chargelens.sources.tables import DataFolder
 from chargelens.storage.scratch import materialize, scratch_path
+from chargelens.warehouse.maintenance import refresh_benchmarks
 from chargelens.warehouse.store import Warehouse
 
 # Memo names hold the time of the run. These defaults let a rerun give the same names.
@@ -126,6 +127,6 @@ def latin1_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_memos(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    # The stored tables record no scope.
-    anomalies = markup_anomalies(DataFolder(spark, data_dir))
-    return write_memos(anomalies, scratch_path(spark, "reports"), scope=None, **options)
+    warehouse = working_copy(DataFolder(spark, data_dir))
+    refresh_benchmarks(warehouse)
+    return report_warehouse(spark, scratch_path(spark, "reports"), warehouse.folder, **options)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens.errors import ConstraintViolation, SchemaMismatch
-from chargelens.frames import fan_out, record, union_all
-from chargelens.functions.numbers import total, total_if
+from chargelens.frames import fan_out, record, status_table, union_all
+from chargelens.functions.numbers import total
+from chargelens.operators.joins import lookup_summary
 from chargelens.schema import (
     BENCHMARKS,
     DIMENSION_KEYS,
@@ -18,22 +19,29 @@ from chargelens.schema import (
     PROVIDERS,
     TABLE_SCHEMAS,
 )
-
-# The names of each dimension's primary key and of the foreign key that points to it.
-_KEY_CONSTRAINTS = {
-    PROVIDERS: ("pk_providers", "fk_provider"),
-    PROCEDURES: ("pk_procedures", "fk_procedure"),
-    GEOGRAPHY: ("pk_geography", "fk_geography"),
+from chargelens.session import built_once
+from chargelens.storage.scratch import is_small
+
+_PRIMARY_KEYS = {
+    PROVIDERS: "pk_providers",
+    PROCEDURES: "pk_procedures",
+    GEOGRAPHY: "pk_geography",
+    FACTS: "pk_facts",
+    BENCHMARKS: "pk_benchmarks",
 }
+_FOREIGN_KEYS = {PROVIDERS: "fk_provider", PROCEDURES: "fk_procedure", GEOGRAPHY: "fk_geography"}
+_NOT_NULL = {FACTS: "not_null_facts", BENCHMARKS: "not_null_benchmarks"}
+_UNIQUE_PEER_KEY = "unique_peer_key"
+_ALL = (*_PRIMARY_KEYS.values(), *_FOREIGN_KEYS.values(), *_NOT_NULL.values(), _UNIQUE_PEER_KEY)
 
 
 def check_schema(name: str, table: DataFrame) -> None:
     """Raise `SchemaMismatch` unless ``table`` has the columns and types of the table ``name``."""
-    expected = {(field.name, field.dataType.simpleString()) for field in TABLE_SCHEMAS[name]}
+    wanted = {(field.name, field.dataType.simpleString()) for field in TABLE_SCHEMAS[name]}
     found = set(table.dtypes)
-    if found != expected:
+    if found != wanted:
         raise SchemaMismatch(
-            f"{name} lacks {sorted(expected - found)} and should not have {sorted(found - expected)}."
+            f"{name} lacks {sorted(wanted - found)} and should not have {sorted(found - wanted)}."
         )
 
 
@@ -42,15 +50,22 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name in TABLE_SCHEMAS:
         check_schema(name, tables[name])
     facts, benchmarks = tables[FACTS], tables[BENCHMARKS]
-    counts = union_all(
-        [
-            _dimension_keys(tables),
-            _primary_key_and_required(facts, c.FACT_ID, list(DIMENSION_KEYS.values()), "facts"),
-            _primary_key_and_required(benchmarks, c.BENCHMARK_ID, c.PEER_KEY, "benchmarks"),
-            _unique_peer_key(benchmarks),
-        ]
+    tallies = [
+        status_table(facts.sparkSession, zip(_ALL), "constraint_name string"),
+        _dimension_keys(tables),
+        facts.select(_nulls(FACTS, c.FACT_ID, *DIMENSION_KEYS.values())),
+        benchmarks.select(_nulls(BENCHMARKS, c.BENCHMARK_ID, *c.PEER_KEY)),
+        _shared(_suspect_ids(facts), [c.FACT_ID], _PRIMARY_KEYS[FACTS]),
+        _shared(benchmarks, [c.BENCHMARK_ID], _PRIMARY_KEYS[BENCHMARKS]),
+        benchmarks.selectExpr(f"'{_UNIQUE_PEER_KEY}' AS constraint_name", "1 AS checked"),
+        _shared(benchmarks, c.PEER_KEY, _UNIQUE_PEER_KEY),
+    ]
+    return (
+        union_all(tallies)
+        .groupBy("constraint_name")
+        .agg(total("checked").alias("rows_checked"), total("broken").alias("violations"))
+        .withColumn("passed", F.col("violations") == 0)
     )
-    return counts.withColumn("passed", F.col("violations") == 0)
 
 
 def enforce_constraints(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -62,11 +77,7 @@ def enforce_constraints(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     broken = [f"{name} ({row.violations} rows)" for name, row in outcomes.items() if not row.passed]
     if broken:
         raise ConstraintViolation(f"The tables violate {', '.join(broken)}.")
-    return {
-        name.removeprefix("pk_"): row.rows_checked
-        for name, row in outcomes.items()
-        if name.startswith("pk_")
-    }
+    return {name: outcomes[key].rows_checked for name, key in _PRIMARY_KEYS.items()}
 
 
 def _dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,59 +85,61 @@ def _dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Counting each key's uses and definitions side by side replaces three joins of the facts.
     """
-    uses = tables[FACTS].select(
-        fan_out(
-            record(dimension=name, key=F.col(key), uses=1) for name, key in DIMENSION_KEYS.items()
-        )
-    )
-    definitions = [
-        tables[name].select(fan_out([record(dimension=name, key=F.col(key), rows=1)]))
+    names = {
+        name: f"'{_PRIMARY_KEYS[name]}' AS pk, '{_FOREIGN_KEYS[name]}' AS fk, {key} AS key"
         for name, key in DIMENSION_KEYS.items()
+    }
+    uses = ", ".join(f"struct({fields}, 1 AS uses, 0 AS rows)" for fields in names.values())
+    mentions = [tables[FACTS].selectExpr(f"inline(array({uses}))")] + [
+        tables[name].selectExpr(f"inline(array(struct({fields}, 0 AS uses, 1 AS rows)))")
+        for name, fields in names.items()
     ]
-    keys = (
-        union_all([uses, *definitions])
-        .groupBy("dimension", "key")
-        .agg(total("uses").alias("uses"), total("rows").alias("rows"))
+    return (
+        union_all(mentions)
+        .groupBy("key", "pk", "fk")
+        .agg(F.sum("uses").alias("uses"), F.sum("rows").alias("rows"))
+        .select(_key_verdicts())
     )
-    rows, used = F.col("rows"), F.col("uses")
-    not_unique = F.isnull("key") | (rows > 1)
-    dangling = F.isnotnull("key") & (rows == 0)
-    outcomes = []
-    for name, (primary, foreign) in _KEY_CONSTRAINTS.items():
-        here = F.col("dimension") == name
-        outcomes.append(_outcome(primary, total_if(here, rows), total_if(here & not_unique, rows)))
-        outcomes.append(_outcome(foreign, total_if(here, used), total_if(here & dangling, used)))
-    return _report(keys, outcomes)
-
-
-def _primary_key_and_required(
-    table: DataFrame, key: str, required: Sequence[str], label: str
-) -> DataFrame:
-    lacks_value = F.greatest(*(F.isnull(name) for name in required))
-    keys = table.groupBy(key).agg(
-        F.count("*").alias("rows"), F.count_if(lacks_value).alias("incomplete")
-    )
-    rows = F.col("rows")
-    return _report(
-        keys,
+
+
+@built_once
+def _key_verdicts() -> Column:
+    rows, uses = F.col("rows"), F.col("uses")
+    not_unique = F.when(F.isnull("key") | (rows > 1), rows)
+    dangling = F.when(F.isnotnull("key") & (rows == 0), uses)
+    return fan_out(
         [
-            _outcome(f"pk_{label}", total(rows), total_if(F.isnull(key) | (rows > 1), rows)),
-            _outcome(f"not_null_{label}", total(rows), total("incomplete")),
-        ],
+            record(constraint_name=F.col("pk"), checked=rows, broken=not_unique),
+            record(constraint_name=F.col("fk"), checked=uses, broken=dangling),
+        ]
     )
 
 
-def _unique_peer_key(benchmarks: DataFrame) -> DataFrame:
-    rows = F.col("count")
-    shared = F.isnotnull(c.SPECIALTY) & F.isnotnull(c.CODE) & (rows > 1)
-    outcome = _outcome("unique_peer_key", total(rows), total_if(shared, rows))
-    return _report(benchmarks.groupBy(*c.PEER_KEY).count(), [outcome])
+@built_once
+def _nulls(name: str, key: str, *required: str) -> Column:
+    lacking = {
+        _PRIMARY_KEYS[name]: F.isnull(key),
+        _NOT_NULL[name]: F.greatest(*map(F.isnull, required)),
+    }
+    return fan_out(
+        record(constraint_name=constraint, checked=1, broken=is_null.cast("int"))
+        for constraint, is_null in lacking.items()
+    )
 
 
-def _outcome(name: str, rows_checked: Column, violations: Column) -> Column:
-    return record(constraint_name=name, rows_checked=rows_checked, violations=violations)
+def _shared(table: DataFrame, keys: Sequence[str], constraint: str) -> DataFrame:
+    repeated = table.select(*keys).dropna().groupBy(*keys).count().where("count > 1")
+    return repeated.selectExpr(f"'{constraint}' AS constraint_name", "count AS broken")
 
 
-def _report(keys: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
-    """One row per outcome, even if there are no keys."""
-    return keys.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+def _suspect_ids(facts: DataFrame) -> DataFrame:
+    """The facts that may share an id, found without shuffling every id.
+
+    Neighbouring ids set the bits of one word. A word with as many bits as rows holds no repeat.
+    """
+    if is_small(facts):
+        return facts
+    ids = facts.select(c.FACT_ID, F.shiftright(c.FACT_ID, 6).alias("word"))
+    bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({c.FACT_ID} & 63))")))
+    words = ids.groupBy("word").agg((F.count("*") > bits).alias("has_repeat"))
+    return lookup_summary(ids, words.where("has_repeat"), ["word"], "left_semi")

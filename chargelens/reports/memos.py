@@ -39,12 +39,16 @@ def report_warehouse(
     scope: Scope | str | None = None,
     *,
     root: str = DEFAULT_ROOT,
+    limit: int = 10,
+    run_time: datetime | None = None,
     **options,
 ) -> DataFrame:
-    """`write_memos`, with its ``options``, for the warehouse in ``folder`` or that of ``scope``."""
+    """`write_memos` for the warehouse in ``folder`` or that of ``scope``; see `find_warehouse`."""
     snapshot = find_warehouse(spark, folder, scope, root).snapshot()
     anomalies = billing_elasticity_anomalies(snapshot)
-    return write_memos(anomalies, reports_folder, snapshot.scope, **options)
+    return write_memos(
+        anomalies, reports_folder, snapshot.scope, limit=limit, run_time=run_time, **options
+    )
 
 
 def write_memos(

@@ -44,12 +44,16 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads fits in ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether all that ``frame`` reads is within the `broadcast_limit`.
 
     This bounds a frame made by filters, aggregates and many-to-one joins, none of which adds rows.
     """
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return source_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return source_bytes(frame) <= broadcast_limit(frame.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def source_bytes(frame: DataFrame) -> int:

@@ -50,6 +50,18 @@ class VersionedFolder:
         if not files.rename_if_absent(self.spark, draft, self._manifest_path(version)):
             raise ConcurrentUpdate(f"Version {version} of {self.folder} is already published.")
 
+    def unused_paths(self, keep_versions: int) -> list[str]:
+        """The data that none of the newest versions names: superseded, abandoned or being written.
+
+        Nothing is ever deleted here. Whoever knows that no writer and no older reader is at work
+        can hand these paths to the storage's own expiry.
+        """
+        latest = self.latest_version()
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        manifests = json.dumps([self.manifest(version) for version in kept])
+        paths = (f"data/{name}" for name in files.names_in(self.spark, f"{self.folder}/data"))
+        return [self.absolute(path) for path in paths if json.dumps(path) not in manifests]
+
     def relative(self, path: str) -> str:
         """How manifests name a qualified ``path``; own data is relative, so the folder can move."""
         return path.removeprefix(f"{self.folder}/")

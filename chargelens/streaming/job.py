@@ -3,7 +3,7 @@
 import math
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from chargelens.storage.files import escape_glob
-from chargelens.storage.scratch import scratch_path
+from chargelens.storage.scratch import scratch_path, source_bytes
 
 # State grows with the keys seen, so it is kept on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_STATE_PARTITION = 8 << 20
 _MAX_ROWS_PER_CUT_FILE = 100_000
 _MAX_TRIAL_FILES = 64
 
@@ -35,6 +37,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
+        # Spark settings for the job's queries only. What the session sets itself is left alone.
+        self.settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
 
     @abstractmethod
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -48,7 +52,7 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is that of `DataStreamWriter.trigger`."""
         queries = []
-        with _state_settings(self.spark):
+        with _configured(self.spark, self.settings):
             for name, writer in self.writers(feed).items():
                 triggered = writer.trigger(**trigger) if trigger else writer
                 queries.append(triggered.start(checkpointLocation=f"{self.folder}/progress/{name}"))
@@ -78,6 +82,11 @@ class StreamJob(ABC):
             stored.write.option("maxRecordsPerFile", rows_per_file).parquet(table)
             stored = self.spark.read.schema(self.FEED_SCHEMA).parquet(table)
 
+        # Every batch commits every state partition, so a small table gets only one for each core.
+        cores = self.spark.sparkContext.defaultParallelism
+        needed = max(cores, source_bytes(stored) // _BYTES_PER_STATE_PARTITION)
+        self.settings.setdefault(_PARTITIONS, str(min(needed, int(self.spark.conf.get(_PARTITIONS)))))
+
         names = sorted(posixpath.basename(unquote(uri)) for uri in stored.inputFiles())
         per_batch = math.ceil(len(names) / batches)
         trial = ",".join(map(escape_glob, names[: min(per_batch, _MAX_TRIAL_FILES)]))
@@ -93,13 +102,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A query copies them when it starts."""
-    open_keys = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for a moment. A query copies the session's settings when it starts."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

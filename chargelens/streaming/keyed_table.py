@@ -52,6 +52,10 @@ class KeyedTable:
         changes = aggregate.writeStream.outputMode("update")
         return changes.foreachBatch(lambda rows, batch_id: self.upsert(rows))
 
+    def unused_paths(self, keep_versions: int = 2) -> list[str]:
+        """See `VersionedFolder.unused_paths`."""
+        return self._versions.unused_paths(keep_versions)
+
     def _compacted(self, layers: list[dict], columns: str) -> list[dict]:
         """If there are too many layers, merge from the oldest that the newer ones outweigh.
 

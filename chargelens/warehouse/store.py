@@ -134,6 +134,10 @@ class Warehouse:
         base = self.snapshot()
         return self.publish(base, {name: self.write_table(name, table)})
 
+    def unused_paths(self, keep_versions: int = 2) -> list[str]:
+        """See `VersionedFolder.unused_paths`."""
+        return self._versions.unused_paths(keep_versions)
+
 
 def find_warehouse(
     spark: SparkSession,

@@ -4,7 +4,7 @@ import pytest
 
 from chargelens.cli import main
 from chargelens.warehouse.export import read_export
-from tests.builders import archive
+from tests.builders import archive, deliver, raw_line
 
 EXTRACT = (
     b"Rndrng_NPI,Rndrng_Prvdr_Type,HCPCS_Cd,Rndrng_Prvdr_Zip5,Rndrng_Prvdr_State_Abrvtn,"
@@ -36,6 +36,13 @@ def test_from_an_archive_to_memos(spark, tmp_path, capsys):
     assert run("export", "--to", f"{tmp_path}/export") == 0
     assert read_export(spark, f"{tmp_path}/export", "FL").count() == 9
 
+    deliver(tmp_path / "feed", [raw_line(npi="01", submitted="400"), raw_line(npi="01")])
+    assert run("stream", "alerts", "--feed", f"{tmp_path}/feed", "--folder", f"{tmp_path}/job") == 0
+    assert spark.read.parquet(f"{tmp_path}/job/alerts").select("markup").collect() == [(4.0,)]
+
+    assert run("reconcile") == run("unused", "--keep-versions", "1") == 0
+    assert "/data/dim_benchmarks-" in capsys.readouterr().out
+
     elsewhere = ("--warehouse", f"{tmp_path}/warehouses/fl_ga", "--states", "all")
     assert run("load", "--files", f"{tmp_path}/release.zip", *elsewhere) == 2
 

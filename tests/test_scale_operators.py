@@ -64,6 +64,13 @@ def test_salted_lookup_spreads_a_hot_key(spark, nothing_is_small, many_tasks):
     assert max(Counter(tasks).values()) < 8000 / 4
 
 
+def test_salted_lookup_spreads_exact_copies(spark, nothing_is_small, many_tasks):
+    rows = spark.range(8000, numPartitions=40).select((F.col("id") % 2 * F.col("id")).alias("key"))
+    other = table(spark, [(n,) for n in range(8000)], "key long")
+    tasks = lookup(rows, other, ["key"]).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 8000 and max(Counter(tasks).values()) < 8000 / 3
+
+
 def test_positions_run_through_all_slices(spark, many_tasks, groups):
     rows = rows_of(groups)
     placed = with_position(table(spark, rows, VALUES), [F.desc("value"), "id"])

@@ -150,6 +150,13 @@ def test_a_table_of_many_files_is_replayed_in_place_in_several_batches(spark, tm
     assert len(list((tmp_path / "job/progress/clean/commits").glob("[0-9]*"))) == 3
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, tmp_path):
+    before = spark.conf.getAll
+    feed(RunningBenchmarks(spark, tmp_path / "job"), raw_line())
+    assert "RocksDB" in (tmp_path / "job/progress/benchmarks/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_keyed_table_merges_its_layers_but_spares_a_large_base(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3)
     expected = {key: key for key in range(5000)}

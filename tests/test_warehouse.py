@@ -54,6 +54,8 @@ def test_a_reload_keeps_dimension_rows_and_replaces_the_rest(spark, warehouse, t
     assert abs(datetime.now(timezone.utc) - stamp) < timedelta(minutes=10)
 
     assert first[FACTS].count() == warehouse.snapshot(1)[FACTS].count() == 2
+    assert warehouse.unused_paths(keep_versions=2) == []
+    assert warehouse.unused_paths(keep_versions=1) == sorted(first.paths.values())
     shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")
     copied = Warehouse(spark, tmp_path / "copy").snapshot()
     assert copied.scope == Scope.of("FL") and "/copy/" in copied.paths[FACTS]
@@ -68,6 +70,8 @@ def test_a_failed_load_changes_nothing_and_needs_no_clean_up(spark, warehouse, t
     bad_elsewhere = raw_table(spark, raw_line(), raw_line(state="NC", allowed="$5"))
     after = load_release(bad_elsewhere, warehouse, "FL", strict=True)
     assert (after.version, after[FACTS].select(c.NPI).collect()) == (2, [("0000000001",)])
+    leftovers = warehouse.unused_paths()
+    assert leftovers and not set(leftovers) & set(after.paths.values())
 
 
 def test_broken_keys_are_not_published(spark, warehouse, tmp_path):
@@ -181,7 +185,9 @@ def test_checks_go_on_when_reconciling_fails(spark, warehouse, tmp_path):
     assert (findings[FACTS], findings["rows"], findings["Heart"]) == ("ERROR", "ERROR", "OK")
 
 
-def test_every_constraint_notices_its_violation(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_constraint_notices_its_violation(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rows = {
         PROVIDERS: [{c.NPI: "1"}, {c.NPI: "1"}, {c.NPI: None}, {c.NPI: ""}],
         PROCEDURES: [("99213", None), (None, None)],
