@@ -20,11 +20,14 @@ from chargelens.schema import BENCHMARKS, PROVIDERS
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
 from chargelens.session import session_builder
 from chargelens.sources.catalog import EXTRACT_TITLE
+from chargelens.sources.extracts import read_extracts
 from chargelens.sources.fetch import fetch_extract
+from chargelens.storage.scratch import materialize
 from chargelens.streaming import ingest, monitors, tables
 from chargelens.warehouse.diagnostics import diagnose
 from chargelens.warehouse.export import export_warehouse
 from chargelens.warehouse.load import contents, load_release
+from chargelens.warehouse.load_states import load_each_state
 from chargelens.warehouse.maintenance import reconcile
 from chargelens.warehouse.store import DEFAULT_ROOT, Warehouse, find_warehouse
 from chargelens.warehouse.views import register_views, registered_objects
@@ -66,6 +69,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     contents(load_release(source, warehouse, options.states, strict=options.strict)).show()
 
 
+def _load_states(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load each state into a warehouse of its own, refusing those with a malformed number."""
+    source = _source(spark, options)
+    raw = source if isinstance(source, DataFrame) else materialize(read_extracts(spark, source))
+    load_each_state(raw, options.root).orderBy("state").show(26 * 26)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load, reconcile and check a warehouse, and write memos, in one go."""
     audit = run_audit(
@@ -187,19 +197,21 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(command, *option_groups) -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
-        subparser = commands.add_parser(command.__name__[1:], help=summary, description=summary)
+        name = command.__name__.strip("_").replace("_", "-")
+        subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         for add_options in option_groups:
             add_options(subparser)
         return subparser
 
-    add(_load, _load_arguments)
+    add(_load, _source_arguments, _load_arguments)
+    add(_load_states, _source_arguments).add_argument("--root", default=DEFAULT_ROOT, metavar="FOLDER")
     add(_reconcile, _warehouse_arguments)
     add(_diagnose, _warehouse_arguments).add_argument(
         "--definitions", metavar="PATH", help="Parquet table of SQL to scan for legacy names"
     )
     add(_report, _warehouse_arguments, _memo_arguments)
-    add(_audit, _load_arguments, _memo_arguments)
+    add(_audit, _source_arguments, _load_arguments, _memo_arguments)
     add(_export, _warehouse_arguments).add_argument("--to", required=True, metavar="FOLDER")
     add(_sql, _warehouse_arguments, _output_argument).add_argument("statement")
     job = add(_job, _output_argument)
@@ -210,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _load_arguments(parser: argparse.ArgumentParser) -> None:
+def _source_arguments(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", nargs="+", metavar="PATH", help="CSV files or ZIP archives")
     source.add_argument("--table", metavar="PATH", help="an all-text Parquet table")
@@ -218,6 +230,9 @@ def _load_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--title", default=EXTRACT_TITLE, help="the extract's title in the catalog")
     parser.add_argument("--downloads", default="downloads", metavar="FOLDER")
     parser.add_argument("--force-download", action="store_true", help="ignore an earlier download")
+
+
+def _load_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--states", type=_scope, default=DEFAULT_SCOPE, help="'FL, GA' or 'all'")
     parser.add_argument("--strict", action="store_true", help="fail on a malformed number")
     parser.add_argument("--warehouse", metavar="FOLDER", help="default: the scope's under --root")

@@ -6,13 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
-from chargelens.storage.scratch import (
-    broadcast_limit,
-    is_small,
-    materialize_and_measure,
-    materialize_if_large,
-    source_bytes,
-)
+from chargelens.session import broadcast_limit, shuffle_partitions
+from chargelens.storage.scratch import is_small, materialize_and_measure, materialize_if_large, source_bytes
 
 _SLOTS_PER_TASK = 32
 _SHARES_PER_TASK = 4
@@ -51,7 +46,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     tasks whatever the data.
     """
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     # The rows need no sorting if each task's part of the table fits in memory.
     strategy = "shuffle_hash" if source_bytes(table) <= broadcast_limit(spark) * tasks else "merge"
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chargelens.frames import union_all
 from chargelens.operators.joins import lookup, lookup_summary
+from chargelens.session import shuffle_partitions
 from chargelens.storage.scratch import materialize, materialize_and_measure, materialize_if_large
 
 
@@ -116,8 +117,7 @@ def _matches_in_buckets(buckets: DataFrame, threshold: Fraction, tile_rows: int)
     # This is the whole overlap in the bucket of the pair's first common items, and less elsewhere.
     shared = F.size("path") + F.size(F.array_intersect("rest_a", "rest_b"))
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["path", "tile_a", "tile_b"])
+        _join_tiles(side("a", "b"), side("b", "a"), ["path", "tile_a", "tile_b"], "inner")
         .where((F.col("a.original") < F.col("b.original")) & suffices(at_most) & suffices(shared))
         .groupBy("a", "b")
         .agg(F.max(shared).alias("shared"))
@@ -139,7 +139,7 @@ def _with_copies(
         tiled = pairs.select(
             "*", f"{side}.original", _all_tiles(F.col(f"{side}.copies"), tile_rows).alias("tile")
         )
-        pairs = tiled.join(copies.hint("merge"), ["original", "tile"], "left").select(
+        pairs = _join_tiles(tiled, copies, ["original", "tile"], "left").select(
             *pairs.columns, F.coalesce("id", "original").alias(f"id_{side}")
         )
     union = F.col("a.size") + F.col("b.size") - F.col("shared")
@@ -153,6 +153,12 @@ def _with_copies(
     )
 
 
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Tiles are much more work than their size suggests, so Spark must not merge or broadcast them."""
+    tasks = shuffle_partitions(left.sparkSession)
+    return left.join(right.repartition(tasks, *keys).hint("merge"), keys, how)
+
+
 def _tile_of(row_id: str, rows: Column, tile_rows: int) -> Column:
     return F.pmod(F.xxhash64(row_id), F.ceil(rows / tile_rows))
 

@@ -1,7 +1,10 @@
 """Jobs that check the stored warehouse and the SQL definitions built on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chargelens.frames import union_all
+from chargelens.operators.peers import benchmarks_from_star
 from chargelens.plans.inputs import (
     eligible_facts,
     markup_anomalies,
@@ -46,8 +49,13 @@ def view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many peer groups are stored, with a warning if no markup could be scored."""
-    return coverage.benchmark_presence(DataFolder(spark, data_dir).benchmarks)
+    """How many peer groups are stored and how many a refresh would give; none is a warning."""
+    data = DataFolder(spark, data_dir)
+    tables = {"stored": data.benchmarks, "refreshed": benchmarks_from_star(data.facts, data.providers)}
+    return union_all(
+        coverage.benchmark_presence(table).select(F.lit(label).alias("benchmarks"), "*")
+        for label, table in tables.items()
+    )
 
 
 def top_specialties(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

@@ -75,8 +75,10 @@ FROM ({_VIEWS_WITHOUT_BENCHMARKS}
       WHERE stored_count >= 10 AND markup > stored_ratio * 1.2)
 """
 
-BENCHMARK_PRESENCE = """
-SELECT count(*) AS benchmark_groups, if(count(*) > 0, 'OK', 'WARN') AS status FROM stored_benchmarks
+BENCHMARK_PRESENCE = f"""
+SELECT *, if(benchmark_groups > 0, 'OK', 'WARN') AS status
+FROM (SELECT 'stored' AS benchmarks, count(*) AS benchmark_groups FROM stored_benchmarks
+      UNION ALL SELECT 'refreshed', count(*) FROM ({BENCHMARKS_FROM_STAR}))
 """
 
 DIAGNOSTICS_REPORT = f"""

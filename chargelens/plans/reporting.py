@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chargelens import columns as c
 from chargelens.audit import run_audit
 from chargelens.functions import formatting
-from chargelens.operators.scoring import top_anomalies
 from chargelens.plans.inputs import markup_anomalies, working_copy
 from chargelens.reports import context, layout, narratives, worklist
 from chargelens.reports.hosted_model import HostedModel
@@ -59,18 +58,14 @@ def anomaly_worklist(
     return worklist.worklist(markup_anomalies(DataFolder(spark, data_dir)), None, run_time)
 
 
-def anomaly_summary(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The highest markup anomalies in one line each, for a look at them without writing memos."""
-    top = top_anomalies(markup_anomalies(DataFolder(spark, data_dir)), limit)
-    return top.select(c.FACT_ID, worklist.summary().alias("summary"))
+def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every markup anomaly in one line, for a look at them without writing memos."""
+    return anomaly_worklist(spark, data_dir).select(c.FACT_ID, "summary")
 
 
-def memo_names(
-    spark: SparkSession, data_dir: str, limit: int = 10, run_time: datetime = MEMO_TIME
-) -> DataFrame:
-    """The names that a batch of memos would get, without writing it."""
-    top = top_anomalies(markup_anomalies(DataFolder(spark, data_dir)), limit)
-    return top.select(c.FACT_ID, worklist.memo_name(None, run_time).alias("memo_name"))
+def memo_names(spark: SparkSession, data_dir: str, run_time: datetime = MEMO_TIME) -> DataFrame:
+    """The name under which a batch of memos would file each anomaly."""
+    return anomaly_worklist(spark, data_dir, run_time).select(c.FACT_ID, "memo_name")
 
 
 def audit_context(spark: SparkSession, data_dir: str) -> DataFrame:

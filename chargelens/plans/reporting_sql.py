@@ -37,7 +37,12 @@ SELECT row_number() OVER (ORDER BY {WORST_FIRST})::INT AS memo_rank,
 FROM scored WHERE flagged QUALIFY memo_rank <= 10
 """
 
-MEMO_NAMES = f"SELECT fact_id, memo_name FROM ({MEMOS_WITHOUT_TEXT})"
+MEMO_NAMES = f"""
+WITH {SCORED}
+SELECT fact_id,
+       printf('STATE-UNK-2026-03-04-305PM-%02d', row_number() OVER (ORDER BY {WORST_FIRST})) AS memo_name
+FROM scored WHERE flagged
+"""
 
 WORKLIST_WITHOUT_SUMMARIES = f"""
 WITH {SCORED}

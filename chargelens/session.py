@@ -28,13 +28,30 @@ def session_builder(app_name: str = "chargelens") -> SparkSession.Builder:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
     """Reuse the column expressions that ``build`` returns for as long as the Spark context lives.
 
     Building a long expression takes thousands of calls to the JVM, which short jobs do notice.
     """
-    cached = cache(lambda context, *arguments: build(*arguments))
-    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+    @cache
+    def build_for(context: SparkContext, *arguments, **options) -> Result:
+        return build(*arguments, **options)
+
+    @wraps(build)
+    def reuse(*arguments, **options) -> Result:
+        return build_for(SparkContext.getOrCreate(), *arguments, **options)
+
+    return reuse
 
 
 def run_together(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:

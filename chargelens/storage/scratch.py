@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chargelens.errors import ChargeLensError
+from chargelens.session import broadcast_limit
 from chargelens.storage import files
 
 
@@ -51,11 +52,6 @@ def is_small(frame: DataFrame) -> bool:
     return source_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def source_bytes(frame: DataFrame) -> int:
     """The stored size of the distinct tables that ``frame`` reads. No job is run."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves().iterator()

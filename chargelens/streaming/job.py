@@ -2,6 +2,7 @@
 
 import math
 import posixpath
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from chargelens.session import shuffle_partitions
 from chargelens.storage.files import escape_glob
 from chargelens.storage.scratch import scratch_path, source_bytes
 
@@ -22,10 +24,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_STATE_PARTITION = 8 << 20
+_CUT_FILES_PER_BATCH = 3
 _MAX_ROWS_PER_CUT_FILE = 100_000
 _MAX_TRIAL_FILES = 64
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -52,7 +55,7 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is that of `DataStreamWriter.trigger`."""
         queries = []
-        with _configured(self.spark, self.settings):
+        with _STARTING, _configured(self.spark, self.settings):
             for name, writer in self.writers(feed).items():
                 triggered = writer.trigger(**trigger) if trigger else writer
                 queries.append(triggered.start(checkpointLocation=f"{self.folder}/progress/{name}"))
@@ -74,18 +77,14 @@ class StreamJob(ABC):
         The first batch is a run of its own. So a job that cannot resume from its saved progress
         fails at once, and not at its first restart hours later.
         """
+        table = self._in_enough_files(table, batches)
         stored = self.spark.read.schema(self.FEED_SCHEMA).parquet(table)
-        if len(stored.inputFiles()) < batches:
-            # A batch takes whole files, so a table in too few is first cut into more.
-            table = scratch_path(self.spark, "feed")
-            rows_per_file = min(math.ceil(stored.count() / (batches * 3)), _MAX_ROWS_PER_CUT_FILE)
-            stored.write.option("maxRecordsPerFile", rows_per_file).parquet(table)
-            stored = self.spark.read.schema(self.FEED_SCHEMA).parquet(table)
 
         # Every batch commits every state partition, so a small table gets only one for each core.
         cores = self.spark.sparkContext.defaultParallelism
         needed = max(cores, source_bytes(stored) // _BYTES_PER_STATE_PARTITION)
-        self.settings.setdefault(_PARTITIONS, str(min(needed, int(self.spark.conf.get(_PARTITIONS)))))
+        partitions = min(needed, shuffle_partitions(self.spark))
+        self.settings.setdefault("spark.sql.shuffle.partitions", str(partitions))
 
         names = sorted(posixpath.basename(unquote(uri)) for uri in stored.inputFiles())
         per_batch = math.ceil(len(names) / batches)
@@ -93,6 +92,16 @@ class StreamJob(ABC):
         self.catch_up(self.read_feed(table, pathGlobFilter=f"{{{trial}}}"))
         self.catch_up(self.read_feed(table, maxFilesPerTrigger=per_batch))
 
+    def _in_enough_files(self, table: str, batches: int) -> str:
+        """A batch takes whole files, so a table that has too few is first cut into more."""
+        stored = self.spark.read.schema(self.FEED_SCHEMA).parquet(table)
+        if len(stored.inputFiles()) >= batches:
+            return table
+        rows_per_file = math.ceil(stored.count() / (batches * _CUT_FILES_PER_BATCH))
+        path = scratch_path(self.spark, "feed")
+        stored.write.option("maxRecordsPerFile", min(rows_per_file, _MAX_ROWS_PER_CUT_FILE)).parquet(path)
+        return path
+
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's file sink, whose own log makes each batch appear exactly once."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")

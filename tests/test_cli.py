@@ -1,5 +1,7 @@
 """The commands, one after another on a made-up extract, as an operator would run them."""
 
+import re
+
 import pytest
 
 from chargelens.cli import main
@@ -47,9 +49,15 @@ def test_from_an_archive_to_memos(spark, tmp_path, capsys):
     assert run("load", "--files", f"{tmp_path}/release.zip", *elsewhere) == 2
 
 
+def test_a_warehouse_for_each_state(spark, tmp_path):
+    (tmp_path / "release.csv").write_bytes(EXTRACT + b"04,Heart,99213,27601,NC,$5,100\n")
+    assert main(["load-states", "--files", f"{tmp_path}/release.csv", "--root", f"{tmp_path}/all"]) == 0
+    assert sorted(path.parent.name for path in tmp_path.glob("all/*/manifests")) == ["fl", "ga"]
+
+
 def test_a_ready_made_job_by_name(spark, data_dir, capsys):
     assert main(["job", "anomaly_summary", "--data", data_dir]) == 0
-    assert "10/10 [HIGH]" in capsys.readouterr().out
+    assert len(re.findall(r"\|\d+/\d+ \[HIGH\]", capsys.readouterr().out)) == 50
 
 
 @pytest.mark.parametrize(

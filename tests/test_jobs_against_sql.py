@@ -9,6 +9,7 @@ from chargelens import columns as c
 from chargelens.plans import benchmarks_sql, loading_sql, reporting_sql
 from chargelens.plans.index import all_jobs
 from tests.comparing import assert_matches_sql
+from tests.odd_tables import write_odd_tables
 
 JOBS = all_jobs()
 
@@ -23,6 +24,15 @@ PARTLY_STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
+def is_analysis(name: str) -> bool:
+    return JOBS[name].__module__.endswith((".benchmarks", ".scoring", ".targeting", ".history"))
+
+
 def sql_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
     if importlib.util.find_spec(module):
@@ -35,6 +45,11 @@ def test_job_equals_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if is_analysis(name) and sql_of(name)])
+def test_analysis_equals_its_sql_on_odd_tables(spark, odd_dir, name):
+    assert_matches_sql(JOBS[name](spark, odd_dir), sql_of(name), odd_dir)
+
+
 @pytest.mark.parametrize("name", PARTLY_STATED)
 def test_job_equals_its_sql_in_the_fixed_columns(spark, data_dir, name):
     free_column, sql = PARTLY_STATED[name]
