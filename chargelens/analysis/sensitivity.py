@@ -34,27 +34,17 @@ def threshold_sweep(
     if len(settings) > 63:
         raise ValueError("A sweep takes at most 63 combinations of margin and peer count.")
     bits = [1 << index for index in range(len(settings))]
-    high_enough = sum(
-        (F.col(c.MARKUP) > F.col(c.BASELINE) * ((100 + margin) / 100)).cast("long") * bit
-        for bit, margin in zip(bits[:: len(min_peers)], margins_pct)
-    )
-    many_enough = sum(
-        (F.col(c.PEER_COUNT) >= peers).cast("long") * bit for bit, peers in zip(bits, min_peers)
-    )
-    verdicts = high_enough * many_enough
     flagged = (
         score_markups(eligible)
-        .select(c.NPI, *c.PEER_KEY, verdicts.alias("verdicts"))
+        .select(c.NPI, *c.PEER_KEY, _verdict_bits(margins_pct, min_peers).alias("verdicts"))
         .where(F.col("verdicts") != 0)
     )
-    is_provider = F.grouping(c.NPI) == 0
-    units = flagged.groupingSets(
-        [[c.NPI], list(c.PEER_KEY), ["verdicts"]], c.NPI, *c.PEER_KEY, "verdicts"
-    ).agg(
+    # One row per provider, per peer group and per pattern of verdicts, with what it counts as.
+    units = flagged.groupingSets([[c.NPI], list(c.PEER_KEY), ["verdicts"]], *flagged.columns).agg(
         F.bit_or("verdicts").alias("fired"),
+        F.when(F.grouping(c.NPI) == 0, 1).alias("providers"),
+        F.when(F.grouping(c.CODE) == 0, 1).alias("groups"),
         F.when(F.grouping("verdicts") == 0, F.count("*")).alias("lines"),
-        is_provider.cast("int").alias("providers"),
-        (F.grouping(c.CODE) == 0).cast("int").alias("groups"),
     )
     counts = (
         units.withColumn("bit", F.explode(F.lit(bits)))
@@ -132,41 +122,61 @@ def markup_against_others(eligible: DataFrame, rule: MarkupRule = MARKUP_RULE) -
     lines = materialize_if_large(eligible.select(c.FACT_ID, c.NPI, *c.PEER_KEY, c.MARKUP))
     own = materialize_if_large(_markup_sums(lines, [*c.PEER_KEY, c.NPI]))
 
-    # Subtracting a provider's huge sum from the group's would leave only rounding error. So sums
-    # are kept by order of magnitude, and a provider's is only taken from those of its own order.
+    def stands_out(markup: str) -> Column:
+        return rule.fires(F.col(markup), F.col("others_baseline"), F.col("other_lines"))
+
+    suspects = (
+        _baselines_of_others(own)
+        .where(stands_out("highest"))
+        .select(*c.PEER_KEY, c.NPI, "baseline", "peers", "others_baseline", "other_lines")
+    )
+    masked = ~rule.fires(F.col(c.MARKUP), F.col("baseline"), F.col("peers"))
+    return (
+        lookup_summary(lines, suspects, [*c.PEER_KEY, c.NPI])
+        .where(stands_out(c.MARKUP))
+        .select(*lines.columns, "others_baseline", "other_lines", masked.alias("masked"))
+    )
+
+
+def _verdict_bits(margins_pct: Sequence[int], min_peers: Sequence[int]) -> Column:
+    """A bit for each margin and peer count, in that order, under which a scored line is flagged.
+
+    The product copies the bits of the peer counts that are met into the place of each margin passed.
+    """
+    markup, baseline, peers = F.col(c.MARKUP), F.col(c.BASELINE), F.col(c.PEER_COUNT)
+    margins_passed = sum(
+        (markup > baseline * ((100 + margin) / 100)).cast("long") * (1 << index * len(min_peers))
+        for index, margin in enumerate(margins_pct)
+    )
+    counts_met = sum((peers >= least).cast("long") * (1 << index) for index, least in enumerate(min_peers))
+    return margins_passed * counts_met
+
+
+def _baselines_of_others(own: DataFrame) -> DataFrame:
+    """Add to each provider's `_markup_sums` in a peer group the mean of the others, and of all.
+
+    Subtracting a provider's huge sum from the group's would leave only rounding error. So sums are
+    kept by order of magnitude, and a provider's is only taken from those of its own order.
+    """
     own = own.withColumn("magnitude", F.floor(F.log1p(F.abs("markups"))))
     group = Window.partitionBy(*c.PEER_KEY)
-    by_magnitude = group.orderBy("magnitude")
-    smaller = by_magnitude.rowsBetween(Window.unboundedPreceding, -1)
-    larger = by_magnitude.rowsBetween(1, Window.unboundedFollowing)
+    smaller = group.orderBy("magnitude").rowsBetween(Window.unboundedPreceding, -1)
+    larger = group.orderBy("magnitude").rowsBetween(1, Window.unboundedFollowing)
     unlike = sum(F.coalesce(F.sum("alike").over(frame), F.lit(0)) for frame in (smaller, larger))
     magnitudes = (
         own.groupBy(*c.PEER_KEY, "magnitude")
         .agg(F.sum("markups").alias("alike"), F.sum("lines").alias("alike_lines"))
         .withColumns({"unlike": unlike, "peers": F.sum("alike_lines").over(group)})
     )
-    other_lines = F.col("peers") - F.col("lines")
     is_alone = F.col("alike_lines") == F.col("lines")
     others_alike = F.when(is_alone, 0.0).otherwise(F.col("alike") - F.col("markups"))
-    other_markups = F.col("unlike") + others_alike
-    baselines = lookup_summary(own, magnitudes, [*c.PEER_KEY, "magnitude"]).select(
-        *c.PEER_KEY,
-        c.NPI,
-        "highest",
-        "peers",
-        _baseline(F.col("alike") + F.col("unlike"), F.col("peers")).alias("baseline"),
-        F.try_divide(other_markups, other_lines).alias("others_baseline"),
-        other_lines.alias("other_lines"),
-    )
-
-    def stands_out(markup: str) -> Column:
-        return rule.fires(F.col(markup), F.col("others_baseline"), F.col("other_lines"))
-
-    masked = ~rule.fires(F.col(c.MARKUP), F.col("baseline"), F.col("peers"))
-    return (
-        lookup_summary(lines, baselines.where(stands_out("highest")), [*c.PEER_KEY, c.NPI])
-        .where(stands_out(c.MARKUP))
-        .select(*lines.columns, "others_baseline", "other_lines", masked.alias("masked"))
+    other_lines = F.col("peers") - F.col("lines")
+    return lookup_summary(own, magnitudes, [*c.PEER_KEY, "magnitude"]).withColumns(
+        {
+            "baseline": _baseline(F.col("alike") + F.col("unlike"), F.col("peers")),
+            "others_baseline": F.try_divide(F.col("unlike") + others_alike, other_lines),
+            "other_lines": other_lines,
+        }
     )
 
 

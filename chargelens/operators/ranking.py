@@ -24,6 +24,8 @@ def with_position(
 
     ``order`` should leave no ties between rows that differ. The ``within`` columns hold no nulls.
     """
+    if not within:
+        return with_position(rows.withColumn("_all", F.lit(True)), order, ["_all"]).drop("_all")
     return _positions_in_slices(rows, order, within).drop("_slice")
 
 
@@ -51,13 +53,14 @@ def with_descending_rank(
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows with ``position`` and ``group_rows``, the number returned.
 
-    Each task keeps its own best rows, so only the returned ones are numbered together.
+    Each task keeps its own best rows. Only the returned ones meet in the partition that numbers them.
     """
+    returned = Window.partitionBy(F.spark_partition_id())
     return (
         rows.orderBy(*order)
         .limit(limit)
-        .withColumn(POSITION, F.row_number().over(Window.orderBy(*order)))
-        .withColumn(GROUP_ROWS, F.count("*").over(Window.partitionBy()))
+        .withColumn(POSITION, F.row_number().over(returned.orderBy(*order)))
+        .withColumn(GROUP_ROWS, F.count("*").over(returned))
     )
 
 

@@ -18,6 +18,8 @@ from chargelens.operators.joins import lookup, lookup_summary
 from chargelens.session import shuffle_partitions
 from chargelens.storage.scratch import materialize, materialize_and_measure, materialize_if_large
 
+_LEAST_SAVING = 0.2
+
 
 def similar_sets(
     sets: DataFrame, threshold: Fraction, *, tile_rows: int = 1024, row_cost: float = 128
@@ -54,10 +56,10 @@ def _rarest_first(originals: DataFrame) -> DataFrame:
 
 def _final_buckets(crowded: DataFrame, threshold: Fraction, row_cost: float) -> DataFrame:
     """The rows of all buckets that are not worth splitting, with their ``bucket_rows``."""
-    needed = F.ceil(F.col("set.size") * threshold.numerator / threshold.denominator)
-    depth = F.size("path")
+    needed = F.ceil(F.col("set.size") * threshold.numerator / threshold.denominator).cast("int")
+    missing = needed - F.size("path")
     # Skipping more items than these would leave too few to reach the needed overlap.
-    next_items = F.slice("rest", 1, (depth + F.size("rest") - needed + 1).cast("int"))
+    next_items = F.slice("rest", 1, F.size("rest") - missing + 1)
     final = []
     while True:
         rows = materialize(
@@ -68,24 +70,8 @@ def _final_buckets(crowded: DataFrame, threshold: Fraction, row_cost: float) ->
                 F.slice("rest", F.col("skipped") + 2, F.size("rest")).alias("rest"),
             )
         )
-        children = (
-            rows.select("path", (depth < needed).alias("needs_more"), F.posexplode_outer(next_items))
-            .groupBy("path", "col")
-            .agg(
-                F.count("*").cast("double").alias("rows"),
-                F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("firsts"),
-                F.bool_and("needs_more").alias("needs_more"),
-            )
-        )
-        bucket_rows = F.sum("firsts")
-        split_cost = F.sum(F.col("rows") * (F.col("rows") + row_cost))
-        worth_splitting = F.bool_and("needs_more") & (split_cost < F.pow(bucket_rows, 2) * 0.8)
-        plan = children.groupBy("path").agg(
-            bucket_rows.alias("bucket_rows"), worth_splitting.alias("split")
-        )
-        plan, totals = materialize_and_measure(
-            plan.where(F.col("bucket_rows") > 1), splits=F.count_if("split")
-        )
+        options = rows.select("path", missing.alias("missing"), next_items.alias("next_items"))
+        plan, totals = materialize_and_measure(_split_plan(options, row_cost), splits=F.count_if("split"))
         planned = lookup(rows, plan, ["path"])
         final.append(planned.where(~F.col("split")))
         if not totals["splits"]:
@@ -93,6 +79,27 @@ def _final_buckets(crowded: DataFrame, threshold: Fraction, row_cost: float) ->
         crowded = planned.where("split")
 
 
+def _split_plan(options: DataFrame, row_cost: float) -> DataFrame:
+    """Per bucket of two sets or more: ``bucket_rows``, and whether a ``split`` is safe and saves work."""
+    parts = (
+        options.select("path", "missing", F.posexplode_outer("next_items").alias("place", "item"))
+        .groupBy("path", "item")
+        .agg(
+            F.count("*").cast("double").alias("rows"),
+            # A set has a row in several parts, and is counted in the first.
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("sets"),
+            F.min("missing").alias("missing"),
+        )
+    )
+    sets = F.sum("sets")
+    cost_when_split = F.sum(F.col("rows") * (F.col("rows") + row_cost))
+    # Sets for which the path alone is overlap enough need not share a further item.
+    is_safe = F.min("missing") > 0
+    split = is_safe & (cost_when_split < F.pow(sets, 2) * (1 - _LEAST_SAVING))
+    buckets = parts.groupBy("path").agg(sets.alias("bucket_rows"), split.alias("split"))
+    return buckets.where(F.col("bucket_rows") > 1)
+
+
 def _matches_in_buckets(buckets: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
     own_tile = _tile_of("set.original", F.col("bucket_rows"), tile_rows)
     any_tile = _all_tiles(F.col("bucket_rows"), tile_rows)
@@ -107,13 +114,14 @@ def _matches_in_buckets(buckets: DataFrame, threshold: Fraction, tile_rows: int)
             any_tile.alias(f"tile_{other}"),
         )
 
+    sizes = F.col("a.size") + F.col("b.size")
+
     def suffices(overlap: Column) -> Column:
-        union = F.col("a.size") + F.col("b.size") - overlap
-        return overlap * threshold.denominator >= union * threshold.numerator
+        return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
     # Each bit that differs proves an item unshared, which rules out most pairs at almost no cost.
     unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
-    at_most = F.shiftright(F.col("a.size") + F.col("b.size") - unshared, 1)
+    at_most = F.shiftright(sizes - unshared, 1)
     # This is the whole overlap in the bucket of the pair's first common items, and less elsewhere.
     shared = F.size("path") + F.size(F.array_intersect("rest_a", "rest_b"))
     return (

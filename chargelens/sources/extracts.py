@@ -4,17 +4,19 @@ import io
 import shutil
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chargelens.errors import UnusableSource
+from chargelens.frames import union_all
 from chargelens.operators.standardize import resolve_aliases
-from chargelens.schema import missing_keys
+from chargelens.schema import header_positions, missing_keys
 from chargelens.sources.archives import BLOCK_BYTES, DAMAGE, open_csv, read_headers
 from chargelens.storage.files import escape_glob, locate_in_task, make_folder
 from chargelens.storage.scratch import scratch_path
@@ -53,11 +55,16 @@ def read_extracts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
             problem = f"no header for {', '.join(missing_keys(headers))}"
         if problem:
             raise UnusableSource(f"Cannot load {min(csv_paths)}: {problem}.")
-        positional = ", ".join(f"_{position} string" for position in range(len(headers)))
         patterns = [escape_glob(path) for path in csv_paths]
-        scan = spark.read.options(**CSV_DIALECT).csv(patterns, schema=positional)
-        scans.append(resolve_aliases(scan.toDF(*headers)))
-    return reduce(DataFrame.unionByName, scans)
+        scans.append(spark.read.options(**CSV_DIALECT).csv(patterns, schema=_text_schema(headers)))
+    return union_all(map(resolve_aliases, scans))
+
+
+def _text_schema(headers: Sequence[str]) -> StructType:
+    """Only the headers that feed a field keep their names, since the others may repeat or be empty."""
+    used = set(header_positions(headers).values())
+    names = (name if position in used else f"_{position}" for position, name in enumerate(headers))
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
