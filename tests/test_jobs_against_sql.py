@@ -2,6 +2,8 @@
 
 import importlib
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -13,24 +15,24 @@ from tests.odd_tables import write_odd_tables
 
 JOBS = all_jobs()
 
-# Jobs with columns that SQL cannot state: meaningless ids and free wording.
+# Jobs with a column that SQL cannot state: a meaningless id or free wording.
 PARTLY_STATED = {
-    "fact_reload": (c.FACT_ID, loading_sql.RELOADED_FACTS_WITHOUT_IDS),
-    "benchmark_refresh": (c.BENCHMARK_ID, benchmarks_sql.BENCHMARKS_FROM_STAR),
-    "memo_batch": ("memo_text", reporting_sql.MEMOS_WITHOUT_TEXT),
-    "anomaly_worklist": ("summary", reporting_sql.WORKLIST_WITHOUT_SUMMARIES),
-    "audit_narrative": ("narrative", reporting_sql.NARRATIVE_FIGURES),
-    "memo_fields": ("label", reporting_sql.MEMO_FIELDS_WITHOUT_LABELS),
+    "fact_reload": (loading_sql.RELOADED_FACTS_WITHOUT_IDS, c.FACT_ID),
+    "benchmark_refresh": (benchmarks_sql.BENCHMARKS_FROM_STAR, c.BENCHMARK_ID),
+    "memo_batch": (reporting_sql.MEMOS_WITHOUT_TEXT, "memo_text"),
+    "anomaly_worklist": (reporting_sql.WORKLIST_WITHOUT_SUMMARIES, "summary"),
+    "audit_narrative": (reporting_sql.NARRATIVE_FIGURES, "narrative"),
+    "memo_fields": (reporting_sql.MEMO_FIELDS_WITHOUT_LABELS, "label"),
 }
-
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
-
-
-def is_analysis(name: str) -> bool:
-    return JOBS[name].__module__.endswith((".benchmarks", ".scoring", ".targeting", ".history"))
+# These are run again with broadcasts off, to take the paths that they take on large tables.
+WITH_LARGE_JOINS = (
+    "billing_elasticity_anomalies",
+    "provider_peer_benchmark",
+    "markup_against_other_providers",
+    "peer_percentile_ranks",
+    "duplicate_facts",
+    "stream_markup_alerts",
+)
 
 
 def sql_of(name: str) -> str | None:
@@ -40,31 +42,37 @@ def sql_of(name: str) -> str | None:
     return None
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if is_analysis(name) and sql_of(name)])
-def test_analysis_equals_its_sql_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), sql_of(name), odd_dir)
+def is_analysis(name: str) -> bool:
+    return JOBS[name].__module__.endswith((".benchmarks", ".scoring", ".targeting", ".history"))
 
 
-@pytest.mark.parametrize("name", PARTLY_STATED)
-def test_job_equals_its_sql_in_the_fixed_columns(spark, data_dir, name):
-    free_column, sql = PARTLY_STATED[name]
-    assert_matches_sql(JOBS[name](spark, data_dir).drop(free_column), sql, data_dir)
+STATED = [name for name in JOBS if name in PARTLY_STATED or sql_of(name)]
+CASES = [
+    *((name, "sample") for name in STATED),
+    *((name, "odd") for name in STATED if is_analysis(name)),
+    *((name, "unbroadcast") for name in WITH_LARGE_JOINS),
+]
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "billing_elasticity_anomalies",
-        "provider_peer_benchmark",
-        "markup_against_other_providers",
-        "duplicate_facts",
-        "stream_markup_alerts",
-    ],
-)
-def test_job_gives_the_same_when_nothing_can_be_broadcast(spark, data_dir, nothing_is_small, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, several running at a time: on small tables a job mostly waits."""
+    odd_dir = write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+    def compare(name: str, variant: str) -> None:
+        session = spark.newSession()
+        if variant == "unbroadcast":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        folder = odd_dir if variant == "odd" else data_dir
+        sql, *free_columns = PARTLY_STATED.get(name) or [sql_of(name)]
+        assert_matches_sql(JOBS[name](session, folder).drop(*free_columns), sql, folder)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_equals_its_sql(comparisons, case):
+    comparisons[case].result()
