@@ -45,8 +45,8 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = DataFolder(spark, data_dir).raw_lines
     quarantine = materialize(standardize.rejected_lines(raw), "quarantine")
     positions = header_positions(raw.columns)
-    judged = [raw.columns[positions[name]] for name in c.REQUIRED + c.MEASURES if name in positions]
-    return quarantine.select(*judged, "reasons")
+    checked = [raw.columns[positions[name]] for name in c.REQUIRED + c.MEASURES if name in positions]
+    return quarantine.select(*checked, "reasons")
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

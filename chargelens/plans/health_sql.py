@@ -112,7 +112,7 @@ WITH keyed(constraint_name, id) AS (
     UNION ALL SELECT 'pk_geography', rndrg_prvdr_zip5 FROM stored_geography
     UNION ALL SELECT 'pk_facts', fact_id::VARCHAR FROM stored_facts
     UNION ALL SELECT 'pk_benchmarks', benchmark_id::VARCHAR FROM stored_benchmarks),
-judged(constraint_name, violates) AS (
+checked(constraint_name, violates) AS (
     SELECT constraint_name, count(id) OVER (PARTITION BY constraint_name, id) <> 1 FROM keyed
     UNION ALL SELECT 'unique_peer_key', count(rndrg_prvdr_type || hcpcs_cd)
                      OVER (PARTITION BY rndrg_prvdr_type, hcpcs_cd) > 1 FROM stored_benchmarks
@@ -132,7 +132,7 @@ judged(constraint_name, violates) AS (
                              'not_null_facts', 'fk_provider', 'fk_procedure', 'fk_geography']), NULL)
 SELECT constraint_name, count(violates) AS rows_checked, count(*) FILTER (violates) AS violations,
        violations = 0 AS passed
-FROM judged GROUP BY 1
+FROM checked GROUP BY 1
 """
 
 ORPHAN_FACTS = f"""

@@ -5,6 +5,7 @@ import shutil
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from os import PathLike
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -111,4 +112,4 @@ def _inspect_file(path: str, staging: str) -> dict:
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
-    return [paths] if isinstance(paths, str) else [str(path) for path in paths]
+    return [str(paths)] if isinstance(paths, (str, PathLike)) else [str(path) for path in paths]

@@ -92,7 +92,7 @@ class UpcodingMonitor(StreamJob):
         return self._verdicts.read().where(F.isnotnull("first_flagged_day"))
 
     def _reassess(self, changed_days: DataFrame, batch_id: int) -> None:
-        """Judge anew only the providers that this batch has touched."""
+        """Reassess only the providers that this batch has touched."""
         touched = self._days.upsert(changed_days).select(c.NPI)
         so_far = Window.partitionBy(c.NPI).orderBy("day")
         top_visits, all_visits = F.sum(c.TOP_VISITS), F.sum(c.ALL_VISITS)

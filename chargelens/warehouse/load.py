@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -49,8 +48,7 @@ def load_release(
     scope = Scope.of(scope)
     warehouse.snapshot_to_load(scope)
     if isinstance(source, DataFrame):
-        if absent := missing_keys(source.columns):
-            raise UnusableSource(f"The extract has no header for {', '.join(absent)}.")
+        require_key_headers(source)
         # Each table scans only its own columns, which costs less than staging all of them.
         lines = loadable_lines(source, scope, strict=strict)
     else:
@@ -59,6 +57,12 @@ def load_release(
     return load_lines(lines, warehouse, scope)
 
 
+def require_key_headers(raw: DataFrame) -> None:
+    """Refuse an extract of which no line could be loaded, since that would empty the facts."""
+    if absent := missing_keys(raw.columns):
+        raise UnusableSource(f"The extract has no header for {', '.join(absent)}.")
+
+
 def load_lines(lines: DataFrame, warehouse: Warehouse, scope: Scope) -> Snapshot:
     """Write the five tables from `loadable_lines`, test their keys and publish them together."""
     spark = warehouse.spark
@@ -98,10 +102,7 @@ def run_load_requests(raw: DataFrame, requests: Sequence[tuple[str, str]]) -> Da
 
 
 def build_tables(
-    lines: DataFrame,
-    stored: Mapping[str, DataFrame],
-    within: Sequence[str] = (),
-    computed_at: datetime | None = None,
+    lines: DataFrame, stored: Mapping[str, DataFrame], within: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """The five tables after loading ``lines`` on top of whichever dimensions are ``stored``."""
     tables = {
@@ -109,7 +110,7 @@ def build_tables(
         PROCEDURES: dimensions.build_procedures(lines, within),
         GEOGRAPHY: dimensions.build_geography(lines, within),
         FACTS: build_facts(lines, *within),
-        BENCHMARKS: peers.as_benchmark_table(peers.benchmarks(lines, within), computed_at),
+        BENCHMARKS: peers.as_benchmark_table(peers.benchmarks(lines, within)),
     }
     for name, dimension in stored.items():
         merged = dimensions.insert_new(dimension, tables[name], [*within, DIMENSION_KEYS[name]])

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargelens.errors import UnusableSource
 from chargelens.operators.joins import lookup_summary
 from chargelens.operators.standardize import is_loadable, standardize
+from chargelens.schema import FACTS
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
 from chargelens.sources.catalog import EXTRACT_TITLE, find_download
 from chargelens.sources.downloads import LOADED, file_records
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import materialize, materialize_and_measure
 from chargelens.warehouse.load import load_lines
 from chargelens.warehouse.store import Warehouse
 
@@ -16,13 +18,20 @@ from chargelens.warehouse.store import Warehouse
 def load_downloads(
     downloads: DataFrame, warehouse: Warehouse, scope: Scope | str = ALL_STATES
 ) -> DataFrame:
-    """Load all usable files as one release; return each file's status, records and facts."""
+    """Load all usable files as one release; return each file's status, records and facts.
+
+    If none is usable, a warehouse that has facts keeps them, and `UnusableSource` is raised.
+    """
     scope = Scope.of(scope)
-    warehouse.snapshot_to_load(scope)
-    records = materialize(
-        standardize(file_records(downloads), keep=("file_id", "member_name", "status", "is_record"))
+    base = warehouse.snapshot_to_load(scope)
+    is_usable = F.col("status") == LOADED
+    records, totals = materialize_and_measure(
+        standardize(file_records(downloads), keep=("file_id", "member_name", "status", "is_record")),
+        usable=F.count_if(is_usable),
     )
-    becomes_fact = (F.col("status") == LOADED) & is_loadable(scope)
+    if FACTS in base and not totals["usable"]:
+        raise UnusableSource("None of the downloads can be loaded.")
+    becomes_fact = is_usable & is_loadable(scope)
     load_lines(records.where(becomes_fact), warehouse, scope)
     return records.groupBy("file_id", "member_name", "status").agg(
         F.count_if("is_record").alias("records"), F.count_if(becomes_fact).alias("facts")

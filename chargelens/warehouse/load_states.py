@@ -19,7 +19,7 @@ from chargelens.schema import BENCHMARKS, DIMENSION_KEYS, FACTS, PROVIDERS
 from chargelens.scope import STATE_CODE, Scope
 from chargelens.session import run_together
 from chargelens.storage import files
-from chargelens.warehouse.load import build_tables
+from chargelens.warehouse.load import build_tables, require_key_headers
 from chargelens.warehouse.store import Warehouse
 
 _REPORTED_TABLES = {PROVIDERS: "providers", FACTS: "facts", BENCHMARKS: "benchmark_groups"}
@@ -31,6 +31,7 @@ def load_each_state(raw: DataFrame, root: str) -> DataFrame:
     One malformed number refuses its state, for which nothing is then published, and affects no
     other. Returns each state's verdict and the size of what was written for it.
     """
+    require_key_headers(raw)
     is_state = F.col(c.STATE).rlike(rf"\A{STATE_CODE}\z")
     fields = clean_fields(raw).where(has_keys() & is_state).withColumn("state", F.col(c.STATE))
     # There are at most 26 x 26 of these.

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chargelens import columns as c
+from chargelens.errors import UnusableSource
 from chargelens.plans import extracts, extracts_sql, loading, streams
 from chargelens.schema import ACCEPTED_HEADERS, FACTS
 from chargelens.sources.catalog import EXTRACT_TITLE
@@ -121,13 +122,16 @@ def test_every_record_is_read_under_its_own_header(spark, folder):
 
 def test_bad_files_are_logged_and_the_rest_is_loaded(spark, folder, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    outcomes = load_downloads(DataFolder(spark, folder).downloads, warehouse).collect()
+    downloads = DataFolder(spark, folder).downloads
+    outcomes = load_downloads(downloads, warehouse).collect()
     expected = [
         (file.file_id, file.member, file.status, len(file.lines), len(file.facts()))
         for file in read_all(folder)
     ]
     assert_same_rows(outcomes, expected)
     assert {row.status for row in outcomes} == {"loaded", "missing_header", "no_csv", "unreadable"}
+    with pytest.raises(UnusableSource):
+        load_downloads(downloads.where("length(file_bytes) = 0"), warehouse)
     assert warehouse.snapshot()[FACTS].count() == sum(row.facts for row in outcomes)
 
 

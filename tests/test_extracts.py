@@ -40,7 +40,7 @@ def test_files_and_archives_of_several_layouts_read_as_one(spark, tmp_path):
     (tmp_path / "packed.csv").write_bytes(
         archive({"a.txt": b"", "b/LINES.CSV": SHORT_HEADER + b'B,"x,""y""\\",02,GA,9\r\n\r\nC\r\n'})
     )
-    lines = read_extracts(spark, str(tmp_path)).select(*c.REQUIRED)
+    lines = read_extracts(spark, tmp_path).select(*c.REQUIRED)
     assert_same_rows(
         lines.collect(), [("01", "A", "00501", "FL"), ("02", "B", "9", "GA"), (None, "C", None, None)]
     )

@@ -2,6 +2,7 @@ import io
 import json
 import re
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,15 @@ def test_the_hosted_model_speaks_chat_completions(monkeypatch):
     assert calls[0].get_header("Authorization") == "Bearer not-a-key"
     assert json.loads(calls[0].data)["messages"][-1] == {"role": "user", "content": "{}"}
     assert "not-a-key" not in repr(model)
+
+
+def test_the_hosted_model_can_be_called_from_tasks(anomalies, tmp_path):
+    # A file with a made-up reply stands in for the endpoint, and the key is made up too.
+    reply = tmp_path / "reply.json"
+    reply.write_text(json.dumps({"choices": [{"message": {"content": "A draft — in “quotes”."}}]}))
+    model = hosted_model.HostedModel(reply.as_uri(), "made-up", "not-a-key")
+    narrate = partial(narratives.with_model_narrative, model=model)
+    for memo in write_memos(anomalies, tmp_path / "memos", None, narrate=narrate).collect():
+        assert 'Finding: A draft - in "quotes".' in memo.memo_text
+        assert "Source: ai" in memo.memo_text and "Model: made-up" in memo.memo_text
+    assert len(list((tmp_path / "memos").iterdir())) == 2
