@@ -24,7 +24,7 @@ _QUANTILES = {"markup_p50": 0.5, "markup_p90": 0.9, "markup_p99": 0.99}
 
 def percentile_ranks(eligible: DataFrame) -> DataFrame:
     """Every line's exact rank among its peers, and the share of them whose markup is no higher."""
-    lines = materialize_if_large(eligible.select(c.FACT_ID, *c.PEER_KEY, c.MARKUP))
+    lines = eligible.select(c.FACT_ID, *c.PEER_KEY, c.MARKUP)
     peer_count = F.col(GROUP_ROWS)
     return with_descending_rank(lines, c.MARKUP, c.FACT_ID, c.PEER_KEY).select(
         c.FACT_ID,
@@ -76,7 +76,7 @@ def approx_distinct_providers(facts: DataFrame, geography: DataFrame) -> DataFra
     """
     sketches = (
         with_state(facts, geography, c.UNKNOWN)
-        .groupBy("state", c.CODE)
+        .groupBy(c.CODE, "state")
         # Hashed first because the sketch would ignore an empty string.
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg(F.xxhash64(c.NPI), 14).alias("sketch"))
     )

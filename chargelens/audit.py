@@ -37,7 +37,7 @@ def run_audit(
     spark = warehouse.spark
     load_release(source, warehouse, scope, strict=strict)
     snapshot = reconcile(warehouse)
-    anomalies = billing_elasticity_anomalies(snapshot)
+    anomalies = snapshot.view(billing_elasticity_anomalies)
     steps = {
         "health": lambda: run_checks(spark, health_checks(snapshot)),
         "memos": lambda: write_memos(anomalies, reports_folder, snapshot.scope, **memo_options),

@@ -3,34 +3,38 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.audit import run_audit
-from chargelens.errors import ChargeLensError
+from chargelens.errors import ChargeLensError, first_line
 from chargelens.plans.index import all_jobs
 from chargelens.reports.hosted_model import HostedModel
 from chargelens.reports.memos import FORMATS, report_warehouse
 from chargelens.reports.narratives import with_model_narrative, with_template_narrative
 from chargelens.schema import BENCHMARKS, PROVIDERS
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
-from chargelens.session import session_builder
+from chargelens.session import local_session_builder, session_builder
 from chargelens.sources.catalog import EXTRACT_TITLE
 from chargelens.sources.extracts import read_extracts
 from chargelens.sources.fetch import fetch_extract
+from chargelens.sources.tables import DOWNLOAD_SCHEMA
 from chargelens.storage.scratch import materialize
 from chargelens.streaming import ingest, monitors, tables
 from chargelens.warehouse.diagnostics import diagnose
 from chargelens.warehouse.export import export_warehouse
-from chargelens.warehouse.load import contents, load_release
+from chargelens.warehouse.load import contents, load_release, merge_release
+from chargelens.warehouse.load_downloads import load_downloads
 from chargelens.warehouse.load_states import load_each_state
 from chargelens.warehouse.maintenance import reconcile
 from chargelens.warehouse.store import DEFAULT_ROOT, Warehouse, find_warehouse
-from chargelens.warehouse.views import register_views, registered_objects
+from chargelens.warehouse.views import registered_objects, run_sql
 
 log = logging.getLogger(__name__)
 
@@ -51,14 +55,17 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if a health check could not run, and 2 for a refusal."""
+    """Run one command and return its status.
+
+    That is 1 if a health check could not run, and 2 if a request, path, statement or value is refused.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chargelens").setLevel(logging.INFO)
     try:
-        return options.command(session_builder().getOrCreate(), options) or 0
-    except ChargeLensError as error:
-        log.error("%s", error)
+        return options.command(_session(), options) or 0
+    except (ChargeLensError, AnalysisException, SparkRuntimeException) as error:
+        log.error("%s", first_line(error))
         return 2
 
 
@@ -76,6 +83,17 @@ def _load_states(spark: SparkSession, options: argparse.Namespace) -> None:
     load_each_state(raw, options.root).orderBy("state").show(26 * 26)
 
 
+def _load_downloads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a table of downloaded files as one release, reporting the bad ones instead of failing."""
+    downloads = spark.read.schema(DOWNLOAD_SCHEMA).parquet(options.table)
+    _deliver(load_downloads(downloads, _target(spark, options), options.states), options)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply new and corrected lines to a warehouse, keeping the facts that they don't mention."""
+    contents(merge_release(spark.read.parquet(options.table), _existing(spark, options))).show()
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load, reconcile and check a warehouse, and write memos, in one go."""
     audit = run_audit(
@@ -116,13 +134,13 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over a warehouse's five tables and three scoring views."""
-    register_views(_existing(spark, options).snapshot())
-    _deliver(spark.sql(options.statement), options)
+    _deliver(run_sql(_existing(spark, options).snapshot(), options.statement), options)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one of the ready-made jobs over a folder of Parquet tables."""
-    _deliver(all_jobs()[options.name](spark, options.data), options)
+    """Run one of the ready-made jobs over a warehouse or a folder of Parquet tables."""
+    folder = options.data or _existing(spark, options).folder
+    _deliver(all_jobs()[options.name](spark, folder), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -144,6 +162,13 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
         print(path)
 
 
+def _session() -> SparkSession:
+    """The session that is already running, or that spark-submit describes, or else a local one."""
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    builder = session_builder() if is_submitted else local_session_builder().config("spark.log.level", "OFF")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | str | list[str]:
     if options.catalog:
         return fetch_extract(
@@ -204,19 +229,23 @@ def _parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    add(_load, _source_arguments, _load_arguments)
+    add(_load, _source_arguments, _target_arguments, _strict_argument)
     add(_load_states, _source_arguments).add_argument("--root", default=DEFAULT_ROOT, metavar="FOLDER")
+    add(_load_downloads, _target_arguments, _output_argument).add_argument(
+        "--table", required=True, metavar="PATH", help="Parquet table of file_id and file_bytes"
+    )
+    add(_merge, _warehouse_arguments).add_argument(
+        "--table", required=True, metavar="PATH", help="Parquet table of raw lines with their timestamps"
+    )
     add(_reconcile, _warehouse_arguments)
     add(_diagnose, _warehouse_arguments).add_argument(
         "--definitions", metavar="PATH", help="Parquet table of SQL to scan for legacy names"
     )
     add(_report, _warehouse_arguments, _memo_arguments)
-    add(_audit, _source_arguments, _load_arguments, _memo_arguments)
+    add(_audit, _source_arguments, _target_arguments, _strict_argument, _memo_arguments)
     add(_export, _warehouse_arguments).add_argument("--to", required=True, metavar="FOLDER")
     add(_sql, _warehouse_arguments, _output_argument).add_argument("statement")
-    job = add(_job, _output_argument)
-    job.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
-    job.add_argument("--data", required=True, metavar="FOLDER", help="folder of the input tables")
+    add(_job, _job_arguments, _output_argument)
     add(_stream, _stream_arguments, _warehouse_arguments)
     add(_unused, _warehouse_arguments).add_argument("--keep-versions", type=int, default=2)
     return parser
@@ -232,20 +261,30 @@ def _source_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--force-download", action="store_true", help="ignore an earlier download")
 
 
-def _load_arguments(parser: argparse.ArgumentParser) -> None:
+def _target_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--states", type=_scope, default=DEFAULT_SCOPE, help="'FL, GA' or 'all'")
-    parser.add_argument("--strict", action="store_true", help="fail on a malformed number")
     parser.add_argument("--warehouse", metavar="FOLDER", help="default: the scope's under --root")
     parser.add_argument("--root", default=DEFAULT_ROOT, metavar="FOLDER")
 
 
-def _warehouse_arguments(parser: argparse.ArgumentParser) -> None:
+def _strict_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail on a malformed number")
+
+
+def _warehouse_arguments(parser: argparse.ArgumentParser, *, or_data: bool = False) -> None:
     which = parser.add_mutually_exclusive_group()
     which.add_argument("--warehouse", metavar="FOLDER", help="default: the newest under --root")
     which.add_argument("--states", type=_scope, help="take this scope's warehouse under --root")
+    if or_data:
+        which.add_argument("--data", metavar="FOLDER", help="take a folder of input tables instead")
     parser.add_argument("--root", default=DEFAULT_ROOT, metavar="FOLDER")
 
 
+def _job_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
+    _warehouse_arguments(parser, or_data=True)
+
+
 def _memo_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--reports", default="reports", metavar="FOLDER")
     parser.add_argument("--limit", type=int, default=10, help="number of memos")

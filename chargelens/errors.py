@@ -31,3 +31,8 @@ class WarehouseNotFound(ChargeLensError):
 
 class ConcurrentUpdate(ChargeLensError):
     """Another writer published first; run the job again on top of its version."""
+
+
+def first_line(error: Exception) -> str:
+    """What went wrong, without the plan or the Java stack that Spark appends."""
+    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]

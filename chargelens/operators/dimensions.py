@@ -5,13 +5,14 @@ order of the lines nor on repeats. ``within`` builds a separate dimension for ea
 further columns, such as one per state.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens.functions.choosing import first_sorted
+from chargelens.schema import DIMENSION_KEYS, GEOGRAPHY, PROCEDURES, PROVIDERS
 
 IS_NEW = "is_new"
 
@@ -43,6 +44,20 @@ def insert_new(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
+def build_dimensions(
+    lines: DataFrame, stored: Mapping[str, DataFrame], within: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """The three dimensions by table name: those ``stored``, if any, with the new keys of ``lines``."""
+    tables = {
+        PROVIDERS: build_providers(lines, within),
+        PROCEDURES: build_procedures(lines, within),
+        GEOGRAPHY: build_geography(lines, within),
+    }
+    for name, dimension in stored.items():
+        tables[name] = insert_new(dimension, tables[name], [*within, DIMENSION_KEYS[name]]).drop(IS_NEW)
+    return tables
+
+
 def _first_value(lines: DataFrame, keys: Sequence[str], attribute: str) -> DataFrame:
     # A minimum over text makes Spark sort its input, so the many repeats are hashed away first.
     variants = lines.select(*keys, attribute).distinct()

@@ -1,12 +1,13 @@
 """Building and merging the fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens.functions.choosing import last_sorted
 from chargelens.operators.ranking import POSITION, with_position
-from chargelens.storage.scratch import materialize
+
+MERGE_ACTION = "merge_action"
 
 # Of several versions of a line, the greatest by these columns is current.
 VERSION_ORDER = (
@@ -30,9 +31,9 @@ def with_ids(rows: DataFrame, name: str) -> DataFrame:
 
 def with_dense_ids(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows from 1 in the order of all their columns, nulls last. This costs a sort."""
-    # A provisional id lets even a flood of equal rows be divided between tasks.
-    told_apart = materialize(with_ids(rows, name))
-    numbered = with_position(told_apart, [*map(F.asc_nulls_last, rows.columns), name])
+    # Telling equal rows apart by the task that read them lets even a flood of them be divided.
+    told_apart = rows.withColumn("_reader", F.spark_partition_id())
+    numbered = with_position(told_apart, [*map(F.asc_nulls_last, rows.columns), "_reader"])
     return numbered.select(F.col(POSITION).alias(name), *rows.columns)
 
 
@@ -49,7 +50,7 @@ def build_facts(lines: DataFrame, *also: str) -> DataFrame:
 def current_versions(lines: DataFrame) -> DataFrame:
     """The current version of each line of a batch or stream, and ``rows_seen`` of all versions."""
     return (
-        lines.groupBy(*c.LINE_IDENTITY)
+        _by_identity(lines)
         .agg(last_sorted(*VERSION_ORDER).alias("current"), F.count("*").alias("rows_seen"))
         .select(*c.LINE_IDENTITY, "current.*", "rows_seen")
     )
@@ -65,13 +66,9 @@ def upsert_facts(facts: DataFrame, lines: DataFrame) -> DataFrame:
     candidates = fact_columns(facts, c.FACT_ID).unionByName(
         fact_columns(lines, c.PUBLISHED_AT, c.RECEIVED_AT), allowMissingColumns=True
     )
-    merged = (
-        candidates.withColumn("incoming", F.isnull(c.FACT_ID))
-        .groupBy(*c.LINE_IDENTITY)
-        .agg(
-            last_sorted("incoming", c.FACT_ID, *VERSION_ORDER).alias("winner"),
-            F.bool_and("incoming").alias("unknown"),
-        )
+    merged = _by_identity(candidates.withColumn("incoming", F.isnull(c.FACT_ID))).agg(
+        last_sorted("incoming", c.FACT_ID, *VERSION_ORDER).alias("winner"),
+        F.bool_and("incoming").alias("unknown"),
     )
     action = (
         F.when(F.col("unknown"), "inserted")
@@ -80,5 +77,10 @@ def upsert_facts(facts: DataFrame, lines: DataFrame) -> DataFrame:
     )
     measures = (f"winner.{name}" for name in c.MEASURES)
     return with_ids(
-        merged.select(*c.LINE_IDENTITY, *measures, action.alias("merge_action")), c.FACT_ID
+        merged.select(*c.LINE_IDENTITY, *measures, action.alias(MERGE_ACTION)), c.FACT_ID
     )
+
+
+def _by_identity(lines: DataFrame) -> GroupedData:
+    # Choosing a whole row makes Spark sort by the keys. A hash in front spares it comparing their text.
+    return lines.groupBy(F.hash(*c.LINE_IDENTITY).alias("_hash"), *c.LINE_IDENTITY)

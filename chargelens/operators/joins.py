@@ -74,6 +74,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 def _row_hash(rows: DataFrame) -> Column:
     """A hash that differs even among exact copies, yet is the same when a lost task is retried."""
-    # Hashing only the id of a fact leaves its other columns free to be pruned from the scan.
-    content = [c.FACT_ID] if c.FACT_ID in rows.columns else rows.columns
-    return F.xxhash64(*content, F.spark_partition_id())
+    if c.FACT_ID in rows.columns:
+        # The id is enough, and leaves later filters and projections free to reach the scan.
+        return F.xxhash64(c.FACT_ID)
+    return F.xxhash64(*rows.columns, F.spark_partition_id())

@@ -68,6 +68,11 @@ def as_benchmark_table(groups: DataFrame, computed_at: datetime | None = None) -
     return with_ids(groups, c.BENCHMARK_ID).withColumn(c.COMPUTED_AT, stamp)
 
 
+def star_benchmark_table(facts: DataFrame, providers: DataFrame) -> DataFrame:
+    """`benchmarks_from_star`, ready to be stored."""
+    return as_benchmark_table(benchmarks_from_star(facts, providers))
+
+
 def peer_stats(lines: DataFrame) -> DataFrame:
     """Unrounded mean allowed amount, payment and services per peer group, for the variance score.
 

@@ -26,7 +26,7 @@ def with_position(
     """
     if not within:
         return with_position(rows.withColumn("_all", F.lit(True)), order, ["_all"]).drop("_all")
-    return _positions_in_slices(rows, order, within).drop("_slice")
+    return _positions_in_slices(rows, order, within).select(*rows.columns, POSITION, GROUP_ROWS)
 
 
 def with_descending_rank(
@@ -37,12 +37,11 @@ def with_descending_rank(
     The unique ``row_id`` lets even a run of equal values be cut into slices. Such a run ends every
     slice but its last, so the slices' final values are all it takes to find where it began.
     """
-    placed = _positions_in_slices(rows, [F.desc(value), row_id], within)
+    placed = _positions_in_slices(rows, [F.desc(value), row_id], within, F.min(value).alias("_final"))
     final_runs = (
-        placed.groupBy("_slice", *within)
-        .agg(F.min(F.struct(value, POSITION)).alias("run"))
-        .groupBy(*within, F.col("run")[value].alias(value))
-        .agg(F.min(F.col("run")[POSITION]).alias("_run_start"))
+        placed.where(F.col(value) == F.col("_final"))
+        .groupBy(*within, value)
+        .agg(F.min(POSITION).alias("_run_start"))
     )
     start_in_slice = F.min(POSITION).over(Window.partitionBy("_slice", *within, value))
     return lookup_summary(placed, final_runs, [*within, value], "left").select(
@@ -65,8 +64,9 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> Data
 
 
 def _positions_in_slices(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str], *figures: Column
 ) -> DataFrame:
+    """Add ``_slice``, position and group size, and ``figures`` over the group's part of that slice."""
     # Written out because the offsets and the rows must come from the very same slicing.
     sliced = materialize(
         rows.repartitionByRange(*within, *order)
@@ -77,14 +77,8 @@ def _positions_in_slices(
     earlier_rows = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     offsets = (
         sliced.groupBy("_slice", *within)
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(
-            "_slice",
-            *within,
-            (earlier_rows + 1 - F.col("_first")).alias("_offset"),
-            F.sum("_rows").over(group).alias(GROUP_ROWS),
-        )
-    )
-    return lookup_summary(sliced, offsets, ["_slice", *within]).select(
-        *rows.columns, "_slice", (F.col("_serial") + F.col("_offset")).alias(POSITION), GROUP_ROWS
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"), *figures)
+        .withColumns({"_offset": earlier_rows + 1 - F.col("_first"), GROUP_ROWS: F.sum("_rows").over(group)})
     )
+    placed = lookup_summary(sliced, offsets, ["_slice", *within])
+    return placed.withColumn(POSITION, F.col("_serial") + F.col("_offset"))

@@ -108,7 +108,7 @@ def rejected_lines(raw: DataFrame, *, check_numbers: bool = True) -> DataFrame:
             if field in cells
         }
     reasons = F.array_compact(F.array(*(F.when(fault, reason) for reason, fault in faults.items())))
-    return raw.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    return raw.where(F.greatest(*faults.values())).withColumn("reasons", reasons)
 
 
 def canonical_columns(table: DataFrame) -> DataFrame:

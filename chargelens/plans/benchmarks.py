@@ -7,9 +7,8 @@ from chargelens.analysis import distributions, releases
 from chargelens.operators import peers
 from chargelens.operators.standardize import loadable_lines
 from chargelens.operators.star import with_providers
-from chargelens.plans.inputs import eligible_facts, working_copy
+from chargelens.plans.inputs import DataFolder, eligible_facts, working_copy
 from chargelens.schema import BENCHMARKS
-from chargelens.sources.tables import DataFolder
 from chargelens.warehouse.maintenance import refresh_benchmarks
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens import columns as c
 from chargelens.operators import standardize
+from chargelens.plans.inputs import DataFolder
 from chargelens.quality import profiling
 from chargelens.schema import header_positions
 from chargelens.scope import DEFAULT_SCOPE, Scope
 from chargelens.sources import catalog, downloads
-from chargelens.sources.tables import DataFolder
 from chargelens.storage.scratch import materialize
 
 

@@ -5,16 +5,9 @@ from pyspark.sql import functions as F
 
 from chargelens.frames import union_all
 from chargelens.operators.peers import benchmarks_from_star
-from chargelens.plans.inputs import (
-    eligible_facts,
-    markup_anomalies,
-    scored_facts,
-    stored_snapshot,
-    working_copy,
-)
+from chargelens.plans.inputs import DataFolder, eligible_facts, markup_anomalies, scored_facts, working_copy
 from chargelens.quality import constraints, coverage, definitions, integrity
 from chargelens.schema import DIMENSION_KEYS, GEOGRAPHY
-from chargelens.sources.tables import DataFolder
 from chargelens.warehouse import diagnostics
 from chargelens.warehouse.maintenance import reconcile
 from chargelens.warehouse.store import Warehouse
@@ -29,7 +22,7 @@ def diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile, twice, a warehouse that lacks geography and views; list what SQL users then see."""
-    paths = DataFolder(spark, data_dir).stored_paths()
+    paths = DataFolder(spark, data_dir).stored.paths
     warehouse = Warehouse.in_scratch(spark)
     warehouse.adopt({name: path for name, path in paths.items() if name != GEOGRAPHY})
     reconcile(warehouse)
@@ -38,13 +31,13 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and status of each stored table, without reconciling anything."""
-    snapshot = stored_snapshot(DataFolder(spark, data_dir))
+    snapshot = DataFolder(spark, data_dir).stored
     return diagnostics.run_checks(spark, diagnostics.table_checks(snapshot))
 
 
 def view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and status of each scoring view, against the benchmarks as they are stored."""
-    snapshot = stored_snapshot(DataFolder(spark, data_dir))
+    snapshot = DataFolder(spark, data_dir).stored
     return diagnostics.run_checks(spark, diagnostics.view_checks(snapshot))
 
 
@@ -71,14 +64,14 @@ def sample_fact_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables against the warehouse's types, keys and required columns."""
     # Read without a declared schema, since the stored types are part of what is checked.
-    paths = DataFolder(spark, data_dir).stored_paths()
+    paths = DataFolder(spark, data_dir).stored.paths
     return constraints.check_constraints({name: spark.read.parquet(paths[name]) for name in paths})
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider, procedure and ZIP keys that facts use but the dimensions lack."""
     data = DataFolder(spark, data_dir)
-    return integrity.orphan_keys(data.facts, {name: data.stored(name) for name in DIMENSION_KEYS})
+    return integrity.orphan_keys(data.facts, {name: data.stored[name] for name in DIMENSION_KEYS})
 
 
 def duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:

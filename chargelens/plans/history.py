@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargelens.analysis import releases
 from chargelens.operators.standardize import loadable_lines
 from chargelens.operators.star import with_providers
-from chargelens.sources.tables import DataFolder
+from chargelens.plans.inputs import DataFolder
 from chargelens.storage.scratch import materialize
 
 

@@ -1,22 +1,90 @@
-"""The steps that many jobs start with."""
+"""The tables that jobs read, and the steps that many of them start with."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.operators import peers, scoring
-from chargelens.sources.tables import DataFolder
+from chargelens.schema import BENCHMARKS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS
+from chargelens.sources import tables
 from chargelens.warehouse.store import Snapshot, Warehouse
 
 
-def stored_snapshot(data: DataFolder) -> Snapshot:
-    """The five stored tables, for reading as a warehouse."""
-    return Snapshot(data.spark, 0, data.stored_paths())
+class DataFolder:
+    """Lazy scans of the tables in one folder, each stored as ``<name>.parquet`` (a file or a folder).
+
+    The folder may also be a warehouse, whose newest version then supplies the five stored tables.
+    Nothing here is ever written to.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder)
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    @cached_property
+    def raw_lines(self) -> DataFrame:
+        """The latest extract as text, under whichever headers it has."""
+        return self.spark.read.parquet(self.path(tables.RAW_LINES))
+
+    @cached_property
+    def legacy_lines(self) -> DataFrame:
+        """An old extract as text, under whichever headers it has."""
+        return self.spark.read.parquet(self.path(tables.LEGACY_LINES))
+
+    @cached_property
+    def downloads(self) -> DataFrame:
+        """Downloaded CSV files and ZIP archives, byte for byte."""
+        return self._read(tables.DOWNLOADS, tables.DOWNLOAD_SCHEMA)
+
+    @cached_property
+    def catalogs(self) -> DataFrame:
+        """Snapshots of the publisher's JSON catalog."""
+        return self._read(tables.CATALOGS, tables.CATALOG_SCHEMA)
+
+    @cached_property
+    def definitions(self) -> DataFrame:
+        """The SQL text of analysts' tables, views and indexes."""
+        return self._read(tables.DEFINITIONS, tables.DEFINITION_SCHEMA)
+
+    @cached_property
+    def stored(self) -> Snapshot:
+        """The five tables that an earlier load left."""
+        published = Warehouse(self.spark, self.folder).snapshot()
+        if published.version:
+            return published
+        paths = {name: self.path(table) for name, table in tables.STORED_TABLES.items()}
+        return Snapshot(self.spark, 0, paths)
+
+    @cached_property
+    def providers(self) -> DataFrame:
+        return self.stored[PROVIDERS]
+
+    @cached_property
+    def procedures(self) -> DataFrame:
+        return self.stored[PROCEDURES]
+
+    @cached_property
+    def geography(self) -> DataFrame:
+        return self.stored[GEOGRAPHY]
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self.stored[FACTS]
+
+    @cached_property
+    def benchmarks(self) -> DataFrame:
+        return self.stored[BENCHMARKS]
+
+    def _read(self, table: str, columns: str) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(self.path(table))
 
 
 def working_copy(data: DataFolder) -> Warehouse:
-    """A warehouse in scratch that starts out as the stored tables, without copying their files."""
-    warehouse = Warehouse.in_scratch(data.spark)
-    warehouse.adopt(data.stored_paths())
-    return warehouse
+    """A warehouse in scratch that starts out as the stored tables."""
+    return Warehouse.working_copy(data.stored)
 
 
 def eligible_facts(data: DataFolder) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from chargelens import columns as c
 from chargelens.operators import dimensions, facts
 from chargelens.operators.standardize import loadable_lines
-from chargelens.plans.inputs import stored_snapshot, working_copy
+from chargelens.plans.inputs import DataFolder, working_copy
 from chargelens.schema import DIMENSION_KEYS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
-from chargelens.sources.tables import DataFolder
 from chargelens.storage.scratch import materialize, scratch_path
 from chargelens.warehouse.export import export_warehouse, read_export
 from chargelens.warehouse.load import contents, load_changes, load_release
@@ -102,11 +101,11 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the facts with their dimensions and stored baselines as one wide table, by state."""
     folder = scratch_path(spark, "export")
-    export_warehouse(stored_snapshot(DataFolder(spark, data_dir)), folder)
+    export_warehouse(DataFolder(spark, data_dir).stored, folder)
     return read_export(spark, folder)
 
 
 def _insert_new(data: DataFolder, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     offered = build(loadable_lines(data.raw_lines))
-    merged = dimensions.insert_new(data.stored(name), offered, [DIMENSION_KEYS[name]])
+    merged = dimensions.insert_new(data.stored[name], offered, [DIMENSION_KEYS[name]])
     return materialize(merged, name)

@@ -12,7 +12,7 @@ from chargelens.models.outliers import outlier_scores
 from chargelens.models.specialties import PREDICTED, SpecialtyModel
 from chargelens.operators.profiles import billing_features, code_sets, with_log_markup
 from chargelens.operators.star import with_providers, with_state
-from chargelens.sources.tables import DataFolder
+from chargelens.plans.inputs import DataFolder
 from chargelens.storage.scratch import materialize
 
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from chargelens import columns as c
 from chargelens.audit import run_audit
 from chargelens.functions import formatting
-from chargelens.plans.inputs import markup_anomalies, working_copy
+from chargelens.plans.inputs import DataFolder, markup_anomalies, working_copy
 from chargelens.reports import context, layout, narratives, worklist
 from chargelens.reports.hosted_model import HostedModel
 from chargelens.reports.memos import report_warehouse
-from chargelens.sources.tables import DataFolder
 from chargelens.storage.scratch import materialize, scratch_path
 from chargelens.warehouse.maintenance import refresh_benchmarks
 from chargelens.warehouse.store import Warehouse

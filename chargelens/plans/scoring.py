@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.analysis import distributions, sensitivity
 from chargelens.operators import scoring
-from chargelens.plans.inputs import eligible_facts, markup_anomalies
-from chargelens.sources.tables import DataFolder
+from chargelens.plans.inputs import DataFolder, eligible_facts, markup_anomalies
 
 
 def billing_elasticity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

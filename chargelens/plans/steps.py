@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens import columns as c
 from chargelens.operators import dimensions, facts, peers, scoring, standardize, star
+from chargelens.plans.inputs import DataFolder
 from chargelens.scope import DEFAULT_SCOPE, Scope
-from chargelens.sources.tables import DataFolder
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

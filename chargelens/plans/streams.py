@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
-from chargelens.sources.tables import DOWNLOADS, RAW_LINES, DataFolder
+from chargelens.plans.inputs import DataFolder
+from chargelens.sources.tables import DOWNLOADS, RAW_LINES
 from chargelens.storage.scratch import scratch_path
 from chargelens.streaming.ingest import DownloadIngest, LineIngest, ResendFilter
 from chargelens.streaming.monitors import DailyIntake, MarkupAlerts, UpcodingMonitor

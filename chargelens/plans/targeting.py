@@ -7,8 +7,7 @@ from chargelens.analysis import relations, targeting
 from chargelens.operators import scoring
 from chargelens.operators.ranking import GROUP_ROWS, POSITION
 from chargelens.operators.standardize import clean_fields
-from chargelens.plans.inputs import markup_anomalies, scored_facts
-from chargelens.sources.tables import DataFolder
+from chargelens.plans.inputs import DataFolder, markup_anomalies, scored_facts
 
 
 def top_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

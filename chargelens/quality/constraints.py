@@ -55,7 +55,7 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         _dimension_keys(tables),
         facts.select(_nulls(FACTS, c.FACT_ID, *DIMENSION_KEYS.values())),
         benchmarks.select(_nulls(BENCHMARKS, c.BENCHMARK_ID, *c.PEER_KEY)),
-        _shared(_suspect_ids(facts), [c.FACT_ID], _PRIMARY_KEYS[FACTS]),
+        _shared(_suspect_ids(facts), ["id"], _PRIMARY_KEYS[FACTS]),
         _shared(benchmarks, [c.BENCHMARK_ID], _PRIMARY_KEYS[BENCHMARKS]),
         benchmarks.selectExpr(f"'{_UNIQUE_PEER_KEY}' AS constraint_name", "1 AS checked"),
         _shared(benchmarks, c.PEER_KEY, _UNIQUE_PEER_KEY),
@@ -85,32 +85,31 @@ def _dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Counting each key's uses and definitions side by side replaces three joins of the facts.
     """
-    names = {
-        name: f"'{_PRIMARY_KEYS[name]}' AS pk, '{_FOREIGN_KEYS[name]}' AS fk, {key} AS key"
-        for name, key in DIMENSION_KEYS.items()
-    }
-    uses = ", ".join(f"struct({fields}, 1 AS uses, 0 AS rows)" for fields in names.values())
-    mentions = [tables[FACTS].selectExpr(f"inline(array({uses}))")] + [
-        tables[name].selectExpr(f"inline(array(struct({fields}, 0 AS uses, 1 AS rows)))")
-        for name, fields in names.items()
+    used = F.posexplode(F.array(*DIMENSION_KEYS.values())).alias("dimension", "key")
+    mentions = [tables[FACTS].select(used, F.lit(True).alias("is_use"))] + [
+        tables[name].selectExpr(f"{number} AS dimension", f"{key} AS key", "false AS is_use")
+        for number, (name, key) in enumerate(DIMENSION_KEYS.items())
     ]
     return (
         union_all(mentions)
-        .groupBy("key", "pk", "fk")
-        .agg(F.sum("uses").alias("uses"), F.sum("rows").alias("rows"))
+        .groupBy("dimension", "key")
+        .agg(F.count_if("is_use").alias("uses"), F.count_if(~F.col("is_use")).alias("rows"))
         .select(_key_verdicts())
     )
 
 
 @built_once
 def _key_verdicts() -> Column:
+    def of_dimension(constraints: Mapping[str, str]) -> Column:
+        return F.get(F.lit([constraints[name] for name in DIMENSION_KEYS]), "dimension")
+
     rows, uses = F.col("rows"), F.col("uses")
     not_unique = F.when(F.isnull("key") | (rows > 1), rows)
     dangling = F.when(F.isnotnull("key") & (rows == 0), uses)
     return fan_out(
         [
-            record(constraint_name=F.col("pk"), checked=rows, broken=not_unique),
-            record(constraint_name=F.col("fk"), checked=uses, broken=dangling),
+            record(constraint_name=of_dimension(_PRIMARY_KEYS), checked=rows, broken=not_unique),
+            record(constraint_name=of_dimension(_FOREIGN_KEYS), checked=uses, broken=dangling),
         ]
     )
 
@@ -133,13 +132,13 @@ def _shared(table: DataFrame, keys: Sequence[str], constraint: str) -> DataFrame
 
 
 def _suspect_ids(facts: DataFrame) -> DataFrame:
-    """The facts that may share an id, found without shuffling every id.
+    """The ``id`` of each fact that may share it with another, found without shuffling every id.
 
     Neighbouring ids set the bits of one word. A word with as many bits as rows holds no repeat.
     """
-    if is_small(facts):
-        return facts
-    ids = facts.select(c.FACT_ID, F.shiftright(c.FACT_ID, 6).alias("word"))
-    bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({c.FACT_ID} & 63))")))
+    ids = facts.select(F.col(c.FACT_ID).alias("id"), F.shiftright(c.FACT_ID, 6).alias("word"))
+    if is_small(ids):
+        return ids
+    bits = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(id & 63))")))
     words = ids.groupBy("word").agg((F.count("*") > bits).alias("has_repeat"))
     return lookup_summary(ids, words.where("has_repeat"), ["word"], "left_semi")

@@ -60,7 +60,8 @@ def dimension_conflicts(lines: DataFrame) -> DataFrame:
         claims.where(F.isnotnull("value"))
         .groupBy("attribute", "key_value", "value")
         .count()
-        .groupBy("attribute", "key_value")
+        # Spark sorts for this aggregate, which is quickest with the most telling key in front.
+        .groupBy("key_value", "attribute")
         .agg(
             F.count("*").alias("distinct_values"),
             F.sum("count").alias("lines"),
@@ -68,6 +69,7 @@ def dimension_conflicts(lines: DataFrame) -> DataFrame:
             F.max("count").alias("top_lines"),
         )
         .where(F.col("distinct_values") > 1)
+        .select("attribute", "key_value", "distinct_values", "lines", "top_value", "top_lines")
     )
 
 

@@ -1,5 +1,6 @@
 """Session settings, and running independent Spark jobs side by side."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, wraps
@@ -12,6 +13,7 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 16
+_LOCAL_TASK_ATTEMPTS = 2
 
 
 def session_builder(app_name: str = "chargelens") -> SparkSession.Builder:
@@ -28,6 +30,20 @@ def session_builder(app_name: str = "chargelens") -> SparkSession.Builder:
     )
 
 
+def local_session_builder(app_name: str = "chargelens", cores: int | None = None) -> SparkSession.Builder:
+    """`session_builder` sized for one machine, by default all its cores, and without Spark's web page."""
+    cores = cores or os.cpu_count()
+    return (
+        session_builder(app_name)
+        .master(f"local[{cores},{_LOCAL_TASK_ATTEMPTS}]")
+        .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.driver.memory", f"{max(2, cores)}g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,8 +1,5 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
+"""The names and layouts of the input tables."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chargelens import columns as c
@@ -57,70 +54,3 @@ def raw_schema_for(*fields: str) -> T.StructType:
     """The part of the raw layout that holds the four keys and these standard fields or timestamps."""
     wanted = {schema.ACCEPTED_HEADERS.get(name, [name])[0] for name in (*c.REQUIRED, *fields)}
     return T.StructType([field for field in RAW_LINE_SCHEMA if field.name in wanted])
-
-
-class DataFolder:
-    """Lazy scans of the tables in one folder. Nothing here is ever written to."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = str(folder)
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
-    def stored_paths(self) -> dict[str, str]:
-        """The paths of the five stored tables, by their names in the warehouse."""
-        return {name: self.path(table) for name, table in STORED_TABLES.items()}
-
-    @cached_property
-    def raw_lines(self) -> DataFrame:
-        """The latest extract as text, under whichever headers it has."""
-        return self.spark.read.parquet(self.path(RAW_LINES))
-
-    @cached_property
-    def legacy_lines(self) -> DataFrame:
-        """An old extract as text, under whichever headers it has."""
-        return self.spark.read.parquet(self.path(LEGACY_LINES))
-
-    @cached_property
-    def downloads(self) -> DataFrame:
-        """Downloaded CSV files and ZIP archives, byte for byte."""
-        return self._read(DOWNLOADS, DOWNLOAD_SCHEMA)
-
-    @cached_property
-    def catalogs(self) -> DataFrame:
-        """Snapshots of the publisher's JSON catalog."""
-        return self._read(CATALOGS, CATALOG_SCHEMA)
-
-    @cached_property
-    def definitions(self) -> DataFrame:
-        """The SQL text of analysts' tables, views and indexes."""
-        return self._read(DEFINITIONS, DEFINITION_SCHEMA)
-
-    @cached_property
-    def providers(self) -> DataFrame:
-        return self.stored(schema.PROVIDERS)
-
-    @cached_property
-    def procedures(self) -> DataFrame:
-        return self.stored(schema.PROCEDURES)
-
-    @cached_property
-    def geography(self) -> DataFrame:
-        return self.stored(schema.GEOGRAPHY)
-
-    @cached_property
-    def facts(self) -> DataFrame:
-        return self.stored(schema.FACTS)
-
-    @cached_property
-    def benchmarks(self) -> DataFrame:
-        return self.stored(schema.BENCHMARKS)
-
-    def stored(self, name: str) -> DataFrame:
-        """The stored table that the warehouse calls ``name``."""
-        return self._read(STORED_TABLES[name], schema.TABLE_SCHEMAS[name])
-
-    def _read(self, table: str, columns: T.StructType | str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(self.path(table))

@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelens import columns as c
-from chargelens.errors import ChargeLensError
+from chargelens.errors import ChargeLensError, first_line
 from chargelens.frames import status_table
 from chargelens.operators import peers, scoring
 from chargelens.quality import coverage, integrity
@@ -50,7 +50,7 @@ class Check:
         try:
             return self.run()
         except _READ_FAILURES as error:
-            log.error("A check could not be completed: %s", _first_line(error))
+            log.error("A check could not be completed: %s", first_line(error))
             return [Finding(name, subject, None, "ERROR") for name, subject in self.subjects]
 
 
@@ -70,12 +70,11 @@ def diagnose(
     original = find_warehouse(spark, folder, state, root).snapshot()
     findings = [] if definitions is None else legacy_name_check(definitions)()
 
-    working_copy = Warehouse.in_scratch(spark)
-    snapshot = working_copy.adopt(original.paths, original.scope)
     try:
-        snapshot = complete_tables(working_copy)
+        snapshot = complete_tables(Warehouse.working_copy(original))
     except _READ_FAILURES as error:
-        log.error("Checking the tables as stored, since reconciling failed: %s", _first_line(error))
+        snapshot = original
+        log.error("Checking the tables as stored, since reconciling failed: %s", first_line(error))
     return _report(spark, findings + _run(spark, health_checks(snapshot)))
 
 
@@ -115,7 +114,7 @@ def view_checks(snapshot: Snapshot) -> list[Check]:
     """The row count of each scoring view: 'OK' or 'ZERO'."""
 
     def count(subject: str) -> list[Finding]:
-        rows = VIEWS[f"v_{subject}"](snapshot).count()
+        rows = snapshot.view(VIEWS[f"v_{subject}"]).count()
         return [Finding("view_rows", subject, rows, "OK" if rows else "ZERO")]
 
     subjects = [name.removeprefix("v_") for name in VIEWS]
@@ -175,7 +174,3 @@ def _report(spark: SparkSession, findings: list[Finding]) -> DataFrame:
         log.log(level, "%s %s: %s [%s]", *finding)
     columns = "check_name string, subject string, value double, status string"
     return status_table(spark, findings, columns)
-
-
-def _first_line(error: Exception) -> str:
-    return str(getattr(error, "java_exception", error)).partition("\n")[0]

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from chargelens import columns as c
 from chargelens.errors import InvalidScope, ScopeMismatch, UnusableSource
 from chargelens.frames import fan_out, record, status_table, union_all
 from chargelens.functions.numbers import total
-from chargelens.operators import dimensions, peers
-from chargelens.operators.facts import build_facts
+from chargelens.operators import peers
+from chargelens.operators.dimensions import build_dimensions
+from chargelens.operators.facts import MERGE_ACTION, build_facts, upsert_facts
 from chargelens.operators.standardize import loadable_lines
 from chargelens.quality.constraints import enforce_constraints
 from chargelens.schema import (
@@ -24,8 +24,7 @@ from chargelens.schema import (
     PROVIDERS,
     missing_keys,
 )
-from chargelens.scope import DEFAULT_SCOPE, Scope
-from chargelens.session import run_together
+from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
 from chargelens.sources.extracts import read_extracts
 from chargelens.storage.scratch import materialize
 from chargelens.warehouse.store import Snapshot, Warehouse, read_table
@@ -65,17 +64,31 @@ def require_key_headers(raw: DataFrame) -> None:
 
 def load_lines(lines: DataFrame, warehouse: Warehouse, scope: Scope) -> Snapshot:
     """Write the five tables from `loadable_lines`, test their keys and publish them together."""
-    spark = warehouse.spark
     base = warehouse.snapshot_to_load(scope)
-    stored = {name: base[name] for name in DIMENSION_KEYS if name in base}
-    writes = {
-        name: partial(warehouse.write_table, name, table)
-        for name, table in build_tables(lines, stored).items()
-    }
-    paths = run_together(spark, writes)
-    rows = enforce_constraints({name: read_table(spark, name, paths[name]) for name in paths})
-    log.info("Loaded %s: %s", scope, ", ".join(f"{name} {count:,}" for name, count in rows.items()))
-    return warehouse.publish(base, paths, scope)
+    paths = warehouse.write_tables(build_tables(lines, _dimensions_of(base)))
+    return _test_and_publish(warehouse, base, paths, scope)
+
+
+def merge_release(raw: DataFrame, warehouse: Warehouse) -> Snapshot:
+    """Apply an all-text table of new and corrected lines, keeping the facts that it doesn't mention.
+
+    Only lines in the warehouse's scope count; see `upsert_facts` for which version of a line wins.
+    Kept facts have no specialty of their own, so the new benchmarks go by the providers'.
+    """
+    times = (c.PUBLISHED_AT, c.RECEIVED_AT)
+    require_key_headers(raw)
+    if not set(times) <= set(raw.columns):
+        raise UnusableSource(f"Versions of a line cannot be ordered without {' and '.join(times)}.")
+    spark = warehouse.spark
+    base = warehouse.snapshot()
+    scope = base.scope or ALL_STATES
+    lines = loadable_lines(raw, scope, keep=times)
+
+    merged = upsert_facts(base[FACTS], lines).drop(MERGE_ACTION)
+    paths = warehouse.write_tables(build_dimensions(lines, _dimensions_of(base)) | {FACTS: merged})
+    facts, providers = (read_table(spark, name, paths[name]) for name in (FACTS, PROVIDERS))
+    paths[BENCHMARKS] = warehouse.write_table(BENCHMARKS, peers.star_benchmark_table(facts, providers))
+    return _test_and_publish(warehouse, base, paths, scope)
 
 
 def run_load_requests(raw: DataFrame, requests: Sequence[tuple[str, str]]) -> DataFrame:
@@ -105,17 +118,10 @@ def build_tables(
     lines: DataFrame, stored: Mapping[str, DataFrame], within: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """The five tables after loading ``lines`` on top of whichever dimensions are ``stored``."""
-    tables = {
-        PROVIDERS: dimensions.build_providers(lines, within),
-        PROCEDURES: dimensions.build_procedures(lines, within),
-        GEOGRAPHY: dimensions.build_geography(lines, within),
+    return build_dimensions(lines, stored, within) | {
         FACTS: build_facts(lines, *within),
         BENCHMARKS: peers.as_benchmark_table(peers.benchmarks(lines, within)),
     }
-    for name, dimension in stored.items():
-        merged = dimensions.insert_new(dimension, tables[name], [*within, DIMENSION_KEYS[name]])
-        tables[name] = merged.drop(dimensions.IS_NEW)
-    return tables
 
 
 def contents(snapshot: Snapshot) -> DataFrame:
@@ -169,3 +175,15 @@ def load_changes(before: Snapshot, after: Snapshot) -> DataFrame:
         removed.alias("rows_removed"),
         rows_after.alias("rows_after"),
     )
+
+
+def _dimensions_of(snapshot: Snapshot) -> dict[str, DataFrame]:
+    return {name: snapshot[name] for name in DIMENSION_KEYS if name in snapshot}
+
+
+def _test_and_publish(
+    warehouse: Warehouse, base: Snapshot, paths: Mapping[str, str], scope: Scope
+) -> Snapshot:
+    rows = enforce_constraints({name: read_table(base.spark, name, paths[name]) for name in paths})
+    log.info("Loaded %s: %s", scope, ", ".join(f"{name} {count:,}" for name, count in rows.items()))
+    return warehouse.publish(base, paths, scope)

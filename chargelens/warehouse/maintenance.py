@@ -1,13 +1,10 @@
 """Bringing a warehouse's derived objects up to date. Facts and dimensions are never rewritten."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.operators import peers
 from chargelens.schema import BENCHMARKS, FACTS, PROVIDERS, TABLE_SCHEMAS
-from chargelens.session import run_together
 from chargelens.warehouse.store import Snapshot, Warehouse
 from chargelens.warehouse.views import register_views
 
@@ -15,7 +12,7 @@ from chargelens.warehouse.views import register_views
 def refresh_benchmarks(warehouse: Warehouse) -> Snapshot:
     """Replace the benchmarks with those of the facts, grouped by the providers' specialties."""
     base = warehouse.snapshot()
-    fresh = _benchmark_table(base[FACTS], base[PROVIDERS])
+    fresh = peers.star_benchmark_table(base[FACTS], base[PROVIDERS])
     return warehouse.publish(base, {BENCHMARKS: warehouse.write_table(BENCHMARKS, fresh)})
 
 
@@ -24,9 +21,8 @@ def complete_tables(warehouse: Warehouse) -> Snapshot:
     base = warehouse.snapshot()
     changed = {name: _empty_table(warehouse, name) for name in TABLE_SCHEMAS if name not in base}
     facts, providers = (base[name] if name in base else changed[name] for name in (FACTS, PROVIDERS))
-    changed[BENCHMARKS] = _benchmark_table(facts, providers)
-    writes = {name: partial(warehouse.write_table, name, table) for name, table in changed.items()}
-    return warehouse.publish(base, run_together(warehouse.spark, writes))
+    changed[BENCHMARKS] = peers.star_benchmark_table(facts, providers)
+    return warehouse.publish(base, warehouse.write_tables(changed))
 
 
 def reconcile(warehouse: Warehouse) -> Snapshot:
@@ -36,10 +32,6 @@ def reconcile(warehouse: Warehouse) -> Snapshot:
     return snapshot
 
 
-def _benchmark_table(facts: DataFrame, providers: DataFrame) -> DataFrame:
-    return peers.as_benchmark_table(peers.benchmarks_from_star(facts, providers))
-
-
 def _empty_table(warehouse: Warehouse, name: str) -> DataFrame:
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in TABLE_SCHEMAS[name])
     return warehouse.spark.range(0).select(*columns)

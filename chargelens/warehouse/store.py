@@ -1,9 +1,10 @@
 """A warehouse folder, in which the five tables and their scope are published together."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from chargelens.frames import union_all
 from chargelens.quality.constraints import check_schema
 from chargelens.schema import TABLE_SCHEMAS
 from chargelens.scope import Scope
+from chargelens.session import run_together
 from chargelens.storage import files
 from chargelens.storage.scratch import scratch_path
 from chargelens.storage.versions import VersionedFolder
@@ -31,7 +33,7 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 class Snapshot:
     """One version of a warehouse. It never changes, so all reads from it agree with each other.
 
-    Version 0, without tables or scope, is a warehouse that nothing has been published to.
+    Version 0 has not been published: it is an empty warehouse, or tables that lie outside of one.
     """
 
     spark: SparkSession
@@ -39,6 +41,7 @@ class Snapshot:
     paths: Mapping[str, str]
     scope: Scope | None = None
     published_at: datetime | None = None
+    _views: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __contains__(self, name: str) -> bool:
         return name in self.paths
@@ -48,6 +51,12 @@ class Snapshot:
             raise WarehouseNotFound(f"The warehouse has no table {name}.")
         return read_table(self.spark, name, self.paths[name])
 
+    def view(self, define: Callable[["Snapshot"], DataFrame]) -> DataFrame:
+        """The view that ``define`` builds, shared by all its users: on large tables that runs jobs."""
+        if define not in self._views:
+            self._views[define] = define(self)
+        return self._views[define]
+
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of the five tables; a missing one has no rows."""
         return union_all(
@@ -59,7 +68,7 @@ class Snapshot:
 
 
 class Warehouse:
-    """Readers take a `snapshot`. A writer calls `write_table` and then `publish`."""
+    """Readers take a `snapshot`. A writer calls `write_tables` and then `publish`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -76,6 +85,13 @@ class Warehouse:
         """An empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    @classmethod
+    def working_copy(cls, original: Snapshot) -> "Warehouse":
+        """A warehouse in scratch that starts out as ``original``, without copying its files."""
+        warehouse = cls.in_scratch(original.spark)
+        warehouse.adopt(original.paths, original.scope)
+        return warehouse
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the newest."""
         if version is None:
@@ -105,6 +121,11 @@ class Warehouse:
         table.write.parquet(path)
         return path
 
+    def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """`write_table` for several tables at once."""
+        writes = {name: partial(self.write_table, name, table) for name, table in tables.items()}
+        return run_together(self.spark, writes)
+
     def publish(
         self, base: Snapshot, paths: Mapping[str, str], scope: Scope | None = None
     ) -> Snapshot:
@@ -163,7 +184,9 @@ def find_warehouse(
         if (published_at := Warehouse(spark, f"{root}/{name}").snapshot().published_at)
     }
     if published and not wanted:
-        return Warehouse(spark, f"{root}/{max(published, key=published.get)}")
+        newest = max(published, key=published.get)
+        log.info("Taking the newest of the %d warehouses under %s: %s", len(published), root, newest)
+        return Warehouse(spark, f"{root}/{newest}")
     raise WarehouseNotFound(
         f"There is no warehouse in {wanted.folder if wanted else root}. "
         f"Warehouses under {root}: {', '.join(published) or 'none'}."

@@ -1,12 +1,13 @@
 """The three scoring views over a snapshot of the warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens.frames import union_all
+from chargelens.functions.legacy_names import canonical_text
 from chargelens.functions.numbers import total
 from chargelens.operators import scoring
 from chargelens.schema import BENCHMARKS, FACTS, PROCEDURES, PROVIDERS, TABLE_SCHEMAS
@@ -36,12 +37,19 @@ VIEWS: dict[str, Callable[[Snapshot], DataFrame]] = {
 _POINTS_COLUMNS = dict(zip(VIEWS, (c.MARKUP_POINTS, c.UPCODING_POINTS, c.VARIANCE_POINTS)))
 
 
-def register_views(snapshot: Snapshot) -> None:
-    """Let `spark.sql` in this session find the snapshot's five tables and three views by name."""
+def register_views(snapshot: Snapshot, views: Iterable[str] = VIEWS) -> None:
+    """Let `spark.sql` in this session find the snapshot's five tables and its ``views`` by name."""
     for name in TABLE_SCHEMAS:
         snapshot[name].createOrReplaceTempView(name)
-    for name, view in VIEWS.items():
-        view(snapshot).createOrReplaceTempView(name)
+    for name in views:
+        snapshot.view(VIEWS[name]).createOrReplaceTempView(name)
+
+
+def run_sql(snapshot: Snapshot, statement: str) -> DataFrame:
+    """Run Spark SQL over the snapshot's tables and views. It may still use legacy column names."""
+    spark = snapshot.spark
+    register_views(snapshot, [name for name in VIEWS if name in statement.lower()])
+    return spark.sql(spark.range(1).select(canonical_text(F.lit(statement))).first()[0])
 
 
 def registered_objects(snapshot: Snapshot) -> DataFrame:

@@ -5,20 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chargelens.session import session_builder
+from chargelens.session import local_session_builder
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = (
-        session_builder("chargelens-tests")
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .getOrCreate()
-    )
+    builder = local_session_builder("chargelens-tests", cores=8)
+    session = builder.config("spark.sql.ui.retainedExecutions", "10").getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from chargelens import columns as c
 from chargelens.cli import main
+from chargelens.schema import FACTS
+from chargelens.sources.tables import DOWNLOAD_SCHEMA
 from chargelens.warehouse.export import read_export
-from tests.builders import archive, deliver, raw_line
+from chargelens.warehouse.store import Warehouse
+from tests.builders import archive, deliver, raw_line, write_parquet
 
 EXTRACT = (
     b"Rndrng_NPI,Rndrng_Prvdr_Type,HCPCS_Cd,Rndrng_Prvdr_Zip5,Rndrng_Prvdr_State_Abrvtn,"
@@ -31,10 +35,13 @@ def test_from_an_archive_to_memos(spark, tmp_path, capsys):
     assert run("report", "--reports", f"{tmp_path}/memos", "--run-time", "2026-01-02T09:30") == 0
     assert [path.name for path in (tmp_path / "memos").iterdir()] == ["FL-GA-2026-01-02-930AM-01.pdf"]
 
-    statement = "SELECT Rndrg_Npi FROM v_billing_elasticity_anomalies"
+    statement = "SELECT Rndrg_Npi FROM v_billing_elasticity_anomalies WHERE Rndrng_Prvdr_Type = 'Heart'"
     assert run("sql", statement, "--output", f"{tmp_path}/flagged") == 0
     assert spark.read.parquet(f"{tmp_path}/flagged").collect() == [("02",)]
 
+    assert run("job", "memo_batch", "--output", f"{tmp_path}/batch") == 0
+    assert spark.read.parquet(f"{tmp_path}/batch").first().memo_name.startswith("FL-GA-")
+
     assert run("export", "--to", f"{tmp_path}/export") == 0
     assert read_export(spark, f"{tmp_path}/export", "FL").count() == 9
 
@@ -55,6 +62,35 @@ def test_a_warehouse_for_each_state(spark, tmp_path):
     assert sorted(path.parent.name for path in tmp_path.glob("all/*/manifests")) == ["fl", "ga"]
 
 
+def test_downloads_are_loaded_and_then_corrected(spark, tmp_path):
+    files = [{"file_id": 1, "file_bytes": EXTRACT}, {"file_id": 2, "file_bytes": archive({})}]
+    downloads = write_parquet(tmp_path / "downloads.parquet", files, DOWNLOAD_SCHEMA)
+    where = ("--warehouse", f"{tmp_path}/warehouse")
+    assert main(["load-downloads", "--table", downloads, "--output", f"{tmp_path}/log", *where]) == 0
+    log = spark.read.parquet(f"{tmp_path}/log").select("status", "facts")
+    assert sorted(log.collect()) == [("loaded", 10), ("no_csv", 0)]
+
+    deliver(tmp_path / "corrections", [raw_line(npi="02", zip="30301", place=None, submitted="210")])
+    assert main(["merge", "--table", f"{tmp_path}/corrections", *where]) == 0
+    facts = Warehouse(spark, where[1]).snapshot()[FACTS]
+    assert sorted(facts.select(c.NPI, c.SUBMITTED).collect()) == [("01", 200.0), ("02", 210.0)]
+
+
+def test_mistakes_end_in_one_line_and_status_two(spark, tmp_path, caplog):
+    def refusal(*arguments: str) -> str:
+        assert main([*arguments, "--root", f"{tmp_path}/warehouses"]) == 2
+        assert "\n" not in caplog.messages[-1]
+        return caplog.messages[-1]
+
+    deliver(tmp_path / "release", [raw_line(services="$5")])
+    load = ("load", "--table", f"{tmp_path}/release")
+    assert "Path does not exist" in refusal("load", "--table", f"{tmp_path}/mistyped")
+    assert "in tot_srvcs: $5" in refusal(*load, "--strict")
+    assert main([*load, "--root", f"{tmp_path}/warehouses"]) == 0
+    assert "no_such_column" in refusal("sql", "SELECT no_such_column FROM dim_providers")
+    assert "service_lines_raw" in refusal("job", "standardize_lines")
+
+
 def test_a_ready_made_job_by_name(spark, data_dir, capsys):
     assert main(["job", "anomaly_summary", "--data", data_dir]) == 0
     assert len(re.findall(r"\|\d+/\d+ \[HIGH\]", capsys.readouterr().out)) == 50
@@ -62,7 +98,11 @@ def test_a_ready_made_job_by_name(spark, data_dir, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["diagnose", "--warehouse", "a", "--states", "FL"], ["load", "--files", "a", "--states", "FLA"]],
+    [
+        ["diagnose", "--warehouse", "a", "--states", "FL"],
+        ["job", "peer_stats", "--data", "a", "--states", "FL"],
+        ["load", "--files", "a", "--states", "FLA"],
+    ],
 )
 def test_contradictory_or_malformed_options_are_refused(arguments):
     with pytest.raises(SystemExit) as refusal:

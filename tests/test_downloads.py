@@ -13,9 +13,10 @@ import pytest
 from chargelens import columns as c
 from chargelens.errors import UnusableSource
 from chargelens.plans import extracts, extracts_sql, loading, streams
+from chargelens.plans.inputs import DataFolder
 from chargelens.schema import ACCEPTED_HEADERS, FACTS
 from chargelens.sources.catalog import EXTRACT_TITLE
-from chargelens.sources.tables import DOWNLOAD_SCHEMA, DataFolder
+from chargelens.sources.tables import DOWNLOAD_SCHEMA
 from chargelens.warehouse.load_downloads import load_downloads
 from chargelens.warehouse.store import Warehouse
 from tests.builders import archive, write_parquet

@@ -15,7 +15,7 @@ from chargelens.scope import ALL_STATES, Scope
 from chargelens.storage.files import locate_in_task
 from chargelens.warehouse.diagnostics import diagnose
 from chargelens.warehouse.export import export_warehouse, read_export
-from chargelens.warehouse.load import load_release, run_load_requests
+from chargelens.warehouse.load import load_release, merge_release, run_load_requests
 from chargelens.warehouse.load_states import load_each_state
 from chargelens.warehouse.maintenance import reconcile
 from chargelens.warehouse.store import Warehouse, find_warehouse
@@ -233,6 +233,27 @@ def test_an_upsert_takes_the_latest_version_whole(spark):
     )
 
 
+def test_a_merge_keeps_unmentioned_facts_and_the_scope(spark, warehouse):
+    load_release(raw_table(spark, raw_line(npi="kept"), raw_line(npi="known")), warehouse, "FL")
+    changes = raw_table(
+        spark,
+        raw_line(npi="known", submitted="500", specialty="Skin"),
+        raw_line(npi="new", code="X", zip="2"),
+        raw_line(npi="elsewhere", state="NC"),
+    )
+    with pytest.raises(errors.UnusableSource, match=c.PUBLISHED_AT):
+        merge_release(changes.drop(c.PUBLISHED_AT), warehouse)
+
+    for version in (2, 3):
+        merged = merge_release(changes, warehouse)
+        assert (merged.version, merged.scope) == (version, Scope.of("FL"))
+        charges = dict(merged[FACTS].select(c.NPI, c.SUBMITTED).collect())
+        assert charges == {"kept": 200, "known": 500, "new": 200}
+        baselines = merged[BENCHMARKS].select(*c.PEER_KEY, c.BASELINE)
+        assert sorted(baselines.collect()) == [("Heart", "99213", 3.5), ("Heart", "X", 2.0)]
+    assert dict(merged.row_counts().collect()) == dict(zip(TABLE_SCHEMAS, (3, 2, 2, 3, 2)))
+
+
 def test_an_export_keeps_odd_states_and_is_replaced_by_a_rerun(spark, warehouse, tmp_path):
     states = {"1": "FL", "2": "", "3": None, "4": "é/=.."}
     paths = stored(
