@@ -1,15 +1,19 @@
-"""Where to send auditors. ``scored`` is always the output of `scoring.score_markups`."""
+"""Where to send auditors.
+
+``scored`` is always the output of `scoring.score_markups`. Where only flagged rows matter, that of
+`scoring.flagged_facts` gives the same for less.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
-from chargelens.frames import grain, union_all
+from chargelens.frames import grain
 from chargelens.functions.numbers import percent, ratio_if_positive, total, total_if
 from chargelens.operators import peers, scoring
 from chargelens.operators.joins import lookup_summary
 from chargelens.operators.ranking import GROUP_ROWS, POSITION, with_position
-from chargelens.operators.star import with_procedures, with_providers, with_state
+from chargelens.operators.star import with_providers, with_state
 from chargelens.rules import ESCALATION_FACTOR, MARKUP_RULE, UPCODING_RULE
 from chargelens.storage.scratch import materialize_if_large
 
@@ -68,28 +72,20 @@ def provider_risk_profile(facts: DataFrame, providers: DataFrame, procedures: Da
     lines = materialize_if_large(
         with_providers(facts, providers).select(c.FACT_ID, c.NPI, *c.PEER_KEY, *measures)
     )
-    marked_up = scoring.score_markups(peers.eligible_lines(lines)).where(c.FLAGGED)
-    upcoded = scoring.visit_volumes(lines).where(
-        UPCODING_RULE.fires(F.col(c.TOP_VISITS), F.col(c.ALL_VISITS))
-    )
-    overshooting = scoring.score_variance(
-        with_procedures(scoring.with_peer_stats(lines), procedures)
-    ).where(F.col(c.VARIANCE_POINTS) > 0)
-    signals = union_all(
-        [
-            lines.select(c.NPI, F.lit(1).alias("fact")),
-            marked_up.select(c.NPI, F.lit(MARKUP_RULE.points).alias("elasticity")),
-            upcoded.select(c.NPI, F.lit(UPCODING_RULE.points).alias("upcoding")),
-            overshooting.select(c.NPI, F.col(c.VARIANCE_POINTS).alias("variance")),
-        ]
-    )
-    scores = signals.groupBy(c.NPI).agg(
-        F.count("fact").alias("fact_rows"),
-        F.count("elasticity").alias("elasticity_lines"),
-        F.max("elasticity").alias("elasticity_points"),
-        F.max("upcoding").alias("upcoding_points"),
-        F.count("variance").alias("variance_lines"),
-        F.max("variance").alias("variance_points"),
+    baselines = materialize_if_large(peers.baselines(peers.eligible_lines(lines)))
+    # Only the lines of listed procedures earn variance points.
+    means = peers.peer_stats(lines).join(procedures, c.CODE, "left_semi")
+    markup = ratio_if_positive(F.col(c.SUBMITTED), F.col(c.ALLOWED))
+    marked = scoring.score_markups(lines.withColumn(c.MARKUP, markup), baselines)
+    scored = scoring.score_variance(lookup_summary(marked, means, c.PEER_KEY, "left"))
+
+    scores = scored.groupBy(c.NPI).agg(
+        F.count("*").alias("fact_rows"),
+        F.count_if(c.FLAGGED).alias("elasticity_lines"),
+        F.when(F.bool_or(c.FLAGGED), MARKUP_RULE.points).alias("elasticity_points"),
+        F.when(UPCODING_RULE.fires(*scoring.visit_totals()), UPCODING_RULE.points).alias("upcoding_points"),
+        F.count_if(F.col(c.VARIANCE_POINTS) > 0).alias("variance_lines"),
+        F.max(c.VARIANCE_POINTS).alias("variance_points"),
     )
     rules = ("elasticity", "upcoding", "variance")
     rules_hit = sum((F.col(f"{rule}_points") > 0).cast("int") for rule in rules)

@@ -29,8 +29,8 @@ def clean_number(text: Column | str, data_type: T.DataType, *, strict: bool = Fa
         _is_numeral(cell, data_type), _bare(cell).try_cast(data_type)
     )
     if strict:
-        where = f" in {text}" if isinstance(text, str) else ""
-        complaint = F.concat(F.lit(f"Not a readable {data_type.simpleString()}{where}: "), cell)
+        where = f" (in {text})" if isinstance(text, str) else ""
+        complaint = F.concat(F.lit(f"Not a readable {data_type.simpleString()}: "), cell, F.lit(where))
         return number.when(F.trim(cell) != "", F.raise_error(complaint))
     return number
 

@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
-from chargelens.functions.numbers import round_half_away, total, total_if
+from chargelens.functions.numbers import round_half_away, total_if
 from chargelens.operators import peers
-from chargelens.operators.joins import lookup_summary
+from chargelens.operators.joins import lookup, lookup_summary
 from chargelens.operators.ranking import top_rows
 from chargelens.operators.star import with_benchmarks, with_procedures, with_providers
-from chargelens.rules import (
-    MARKUP_RULE,
-    UPCODING_RULE,
-    VARIANCE_RULE,
-    MarkupRule,
-    UpcodingRule,
-    VarianceRule,
-)
+from chargelens.rules import MARKUP_RULE, UPCODING_RULE, VARIANCE_RULE, MarkupRule, UpcodingRule, VarianceRule
+from chargelens.storage.scratch import is_small, materialize
 
 _PROVIDER_COLUMNS = (c.NPI, c.LAST_NAME, c.FIRST_NAME, c.SPECIALTY)
 
@@ -43,6 +37,21 @@ def score_markups(
     return compared.withColumn(c.FLAGGED, F.coalesce(fires, F.lit(False)))
 
 
+def flagged_facts(
+    facts: DataFrame,
+    providers: DataFrame,
+    benchmarks: DataFrame | None = None,
+    rule: MarkupRule = MARKUP_RULE,
+) -> DataFrame:
+    """The rows of `score_markups` that are flagged, for the facts of a warehouse."""
+    if not is_small(providers):
+        # Finding a fact's specialty then takes a shuffle, which most facts can be spared.
+        if benchmarks is None:
+            benchmarks = materialize(peers.baselines(peers.eligible_facts(facts, providers)))
+        facts = _flagged_in_some_specialty(facts, benchmarks, rule)
+    return score_markups(peers.eligible_facts(facts, providers), benchmarks, rule).where(c.FLAGGED)
+
+
 def shown_ratios() -> list[Column]:
     """A scored line's markup and baseline as reports show them. The rule tests the unrounded one."""
     return [
@@ -58,8 +67,7 @@ def markup_anomalies(
     rule: MarkupRule = MARKUP_RULE,
 ) -> DataFrame:
     """The facts that the markup rule flags, against stored ``benchmarks`` or fresh baselines."""
-    scored = score_markups(peers.eligible_facts(facts, providers), benchmarks, rule)
-    return scored.where(c.FLAGGED).select(
+    return flagged_facts(facts, providers, benchmarks, rule).select(
         c.FACT_ID,
         *_PROVIDER_COLUMNS,
         c.CODE,
@@ -81,19 +89,19 @@ def top_anomalies(anomalies: DataFrame, limit: int = 10) -> DataFrame:
     return top_rows(anomalies, worst_first(), limit)
 
 
+def visit_totals(rule: UpcodingRule = UPCODING_RULE) -> tuple[Column, Column]:
+    """Two aggregates: the services on the top visit level, and those on all levels."""
+    code, services = F.col(c.CODE), F.col(c.SERVICES)
+    return total_if(code == rule.visit_codes[-1], services), total_if(code.isin(*rule.visit_codes), services)
+
+
 def visit_volumes(
     lines: DataFrame, by: Sequence[str] = (c.NPI,), rule: UpcodingRule = UPCODING_RULE
 ) -> DataFrame:
-    """Services on the top visit level and on all levels, of a batch or a stream."""
-    code = F.col(c.CODE)
-    return (
-        lines.where(code.isin(*rule.visit_codes))
-        .groupBy(*by)
-        .agg(
-            total_if(code == rule.visit_codes[-1], F.col(c.SERVICES)).alias(c.TOP_VISITS),
-            total(c.SERVICES).alias(c.ALL_VISITS),
-        )
-    )
+    """The `visit_totals` of a batch or a stream, for each value of ``by`` that has a visit line."""
+    top_visits, all_visits = visit_totals(rule)
+    visits = lines.where(F.col(c.CODE).isin(*rule.visit_codes))
+    return visits.groupBy(*by).agg(top_visits.alias(c.TOP_VISITS), all_visits.alias(c.ALL_VISITS))
 
 
 def upcoding_anomalies(
@@ -162,3 +170,15 @@ def peer_variance(
 ) -> DataFrame:
     """`peer_deltas` of a warehouse with their points. Lines that score 0 stay."""
     return score_variance(peer_deltas(with_providers(facts, providers), procedures), rule)
+
+
+def _flagged_in_some_specialty(facts: DataFrame, benchmarks: DataFrame, rule: MarkupRule) -> DataFrame:
+    """Leave out the facts that stay within even the lowest limit that any specialty has for their code."""
+    limits = materialize(
+        benchmarks.where(F.col(c.PEER_COUNT) >= rule.min_peers)
+        .groupBy(c.CODE)
+        .agg(F.min(rule.limit(F.col(c.BASELINE))).alias("_limit"))
+    )
+    if not is_small(limits):
+        return facts
+    return lookup(facts, limits, [c.CODE]).where(peers.markup() > F.col("_limit")).drop("_limit")

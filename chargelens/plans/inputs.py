@@ -97,6 +97,11 @@ def scored_facts(data: DataFolder) -> DataFrame:
     return scoring.score_markups(eligible_facts(data))
 
 
+def flagged_facts(data: DataFolder) -> DataFrame:
+    """The `scored_facts` that are flagged."""
+    return scoring.flagged_facts(data.facts, data.providers)
+
+
 def markup_anomalies(data: DataFolder) -> DataFrame:
-    """The stored facts that the markup rule flags against fresh baselines."""
+    """The `flagged_facts` as reports show them."""
     return scoring.markup_anomalies(data.facts, data.providers)

@@ -7,7 +7,7 @@ from chargelens.analysis import relations, targeting
 from chargelens.operators import scoring
 from chargelens.operators.ranking import GROUP_ROWS, POSITION
 from chargelens.operators.standardize import clean_fields
-from chargelens.plans.inputs import DataFolder, markup_anomalies, scored_facts
+from chargelens.plans.inputs import DataFolder, flagged_facts, markup_anomalies, scored_facts
 
 
 def top_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -19,17 +19,17 @@ def top_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFr
 def top_anomalies_by_state(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Each state's highest markup anomalies, measured against national peers."""
     data = DataFolder(spark, data_dir)
-    return targeting.top_anomalies_by_state(scored_facts(data), data.geography, limit)
+    return targeting.top_anomalies_by_state(flagged_facts(data), data.geography, limit)
 
 
 def escalation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers to escalate at once: those with a markup over 40% above its baseline."""
-    return targeting.escalation_queue(scored_facts(DataFolder(spark, data_dir)))
+    return targeting.escalation_queue(flagged_facts(DataFolder(spark, data_dir)))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A repeatable random 5% of each specialty's flagged providers, for the next record audit."""
-    return targeting.audit_sample(scored_facts(DataFolder(spark, data_dir)), seed=seed)
+    return targeting.audit_sample(flagged_facts(DataFolder(spark, data_dir)), seed=seed)
 
 
 def provider_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,13 @@ class MarkupRule:
     factor: float = 1.2
     points: int = 35
 
+    def limit(self, baseline: Column) -> Column:
+        """The highest markup that passes."""
+        return baseline * self.factor
+
     def fires(self, markup: Column, baseline: Column, peers: Column) -> Column:
         """Null where the baseline or the peer count is not known."""
-        return (peers >= self.min_peers) & (markup > baseline * self.factor)
+        return (peers >= self.min_peers) & (markup > self.limit(baseline))
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,6 @@ def local_session_builder(app_name: str = "chargelens", cores: int | None = None
         .master(f"local[{cores},{_LOCAL_TASK_ATTEMPTS}]")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.driver.memory", f"{max(2, cores)}g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens.errors import InvalidScope, ScopeMismatch, UnusableSource
-from chargelens.frames import fan_out, record, status_table, union_all
+from chargelens.frames import status_table, union_all
 from chargelens.functions.numbers import total
 from chargelens.operators import peers
 from chargelens.operators.dimensions import build_dimensions
@@ -157,12 +157,12 @@ def contents(snapshot: Snapshot) -> DataFrame:
 def load_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per table, the rows that the load between two snapshots offered, added and removed."""
     # Every loaded line became a fact, so the facts' keys are those offered to the dimensions.
-    keys = fan_out(record(table_name=name, key=F.col(key)) for name, key in DIMENSION_KEYS.items())
+    keys = after[FACTS].select(F.posexplode(F.array(*DIMENSION_KEYS.values())).alias("dimension", "key"))
     counts = union_all(
         [
             before.row_counts().withColumnRenamed("row_count", "before"),
             after.row_counts().withColumnRenamed("row_count", "after"),
-            after[FACTS].select(keys).distinct(),
+            keys.distinct().withColumn("table_name", F.get(F.lit(list(DIMENSION_KEYS)), "dimension")),
         ]
     )
     rows_before, rows_after = F.max("before"), F.max("after")

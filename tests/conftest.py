@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chargelens.session import local_session_builder
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,11 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

@@ -19,6 +19,8 @@ ZIPS = ["00501", "501", "30301", "27601", "", "ABCDE"]
 STATES = ["FL", "FL", " fl", "GA", "ga", "NC", "ZZ", "FLA", "UNKNOWN", "", None]
 PLACES = ["O", "O", "F", "", " ", None]
 JUNK = [None, "", " ", "$5", "NaN", "1e999", "12.0", "1,200", "+3", "2.5E+01", "-0", "5d", ","]
+OBJECTS = ["two words", "é_1", "𝐀", "", *(f"v{number}" for number in range(80))]
+MENTIONS = ["Rndrng_Npi", "[Rndrng_Prvdr_Crdntls]", "Rndrng_Npi2", "éRndrng_Npi", "rndrng_npi", "V1"]
 
 
 def write_odd_tables(folder: Path, seed: int) -> str:
@@ -103,4 +105,8 @@ def write_odd_tables(folder: Path, seed: int) -> str:
     ]
     columns = StructType([StructField(name, StringType()) for name in short_headers])
     write_parquet(folder / f"{tables.LEGACY_LINES}.parquet", legacy, columns)
+
+    texts = [None] + [",\n".join(choose.choices(OBJECTS + MENTIONS * 2, k=2)) for _ in OBJECTS[1:]]
+    definitions = [(name, "view", text) for name, text in zip(reversed(OBJECTS), texts)]
+    write_parquet(folder / f"{tables.DEFINITIONS}.parquet", definitions, tables.DEFINITION_SCHEMA)
     return str(folder)

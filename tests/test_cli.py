@@ -85,7 +85,7 @@ def test_mistakes_end_in_one_line_and_status_two(spark, tmp_path, caplog):
     deliver(tmp_path / "release", [raw_line(services="$5")])
     load = ("load", "--table", f"{tmp_path}/release")
     assert "Path does not exist" in refusal("load", "--table", f"{tmp_path}/mistyped")
-    assert "in tot_srvcs: $5" in refusal(*load, "--strict")
+    assert "$5 (in tot_srvcs)" in refusal(*load, "--strict")
     assert main([*load, "--root", f"{tmp_path}/warehouses"]) == 0
     assert "no_such_column" in refusal("sql", "SELECT no_such_column FROM dim_providers")
     assert "service_lines_raw" in refusal("job", "standardize_lines")

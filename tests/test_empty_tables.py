@@ -1,7 +1,7 @@
 """Every ready-made job on tables that have their columns but no rows, as on a first day."""
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
@@ -9,6 +9,7 @@ from chargelens.plans.index import all_jobs
 from chargelens.schema import STANDARD_FIELDS, TABLE_SCHEMAS
 from chargelens.sources import tables
 from tests.builders import write_parquet
+from tests.overlapping import run_selected_cases
 
 JOBS = all_jobs()
 LAYOUTS = {
@@ -40,16 +41,9 @@ def results(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
     folder = tmp_path_factory.mktemp("empty")
     for table, columns in LAYOUTS.items():
         write_parquet(folder / f"{table}.parquet", [], columns)
+    yield from run_selected_cases(request, lambda name: JOBS[name](spark.newSession(), str(folder)).collect())
 
-    def run(name: str) -> list:
-        return JOBS[name](spark.newSession(), str(folder)).collect()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.parent is request.node]
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_without_rows(results, name):
-    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("case", JOBS)
+def test_job_copes_without_rows(results, case):
+    assert len(results[case].result()) == FIXED_ROWS.get(case, 0)

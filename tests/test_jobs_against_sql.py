@@ -3,15 +3,17 @@
 import importlib
 import importlib.util
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from chargelens import columns as c
 from chargelens.plans import benchmarks_sql, loading_sql, reporting_sql
 from chargelens.plans.index import all_jobs
+from chargelens.plans.inputs import DataFolder
+from chargelens.storage.scratch import source_bytes
 from tests.comparing import assert_matches_sql
-from tests.odd_tables import write_odd_tables
+from tests.overlapping import run_selected_cases
 
 JOBS = all_jobs()
 
@@ -31,8 +33,11 @@ WITH_LARGE_JOINS = (
     "markup_against_other_providers",
     "peer_percentile_ranks",
     "duplicate_facts",
+    "provider_risk_profile",
     "stream_markup_alerts",
 )
+# And these with a limit that only the providers exceed, so that facts are screened before the join.
+WITH_SCREENING = ("billing_elasticity_anomalies", "escalation_queue", "view_counts")
 
 
 def sql_of(name: str) -> str | None:
@@ -47,30 +52,28 @@ def is_analysis(name: str) -> bool:
 
 
 STATED = [name for name in JOBS if name in PARTLY_STATED or sql_of(name)]
+# Each case names the job, the tables and what may be broadcast.
 CASES = [
-    *((name, "sample") for name in STATED),
-    *((name, "odd") for name in STATED if is_analysis(name)),
-    *((name, "unbroadcast") for name in WITH_LARGE_JOINS),
+    *((name, "sample", "default") for name in STATED),
+    *((name, "odd", "default") for name in STATED if is_analysis(name)),
+    *((name, "sample", "nothing") for name in WITH_LARGE_JOINS),
+    *((name, tables, "summaries") for name in WITH_SCREENING for tables in ("sample", "odd")),
 ]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
-    """The selected cases, several running at a time: on small tables a job mostly waits."""
-    odd_dir = write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
-
-    def compare(name: str, variant: str) -> None:
+def comparisons(request, spark, data_dir, odd_dir) -> Iterator[dict[tuple, Future]]:
+    def compare(case: tuple[str, str, str]) -> None:
+        name, tables, broadcasts = case
         session = spark.newSession()
-        if variant == "unbroadcast":
-            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        folder = odd_dir if variant == "odd" else data_dir
+        folder = odd_dir if tables == "odd" else data_dir
+        limits = {"nothing": -1, "summaries": source_bytes(DataFolder(session, folder).providers) - 1}
+        if broadcasts in limits:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", limits[broadcasts])
         sql, *free_columns = PARTLY_STATED.get(name) or [sql_of(name)]
         assert_matches_sql(JOBS[name](session, folder).drop(*free_columns), sql, folder)
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.parent is request.node]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_selected_cases(request, compare)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

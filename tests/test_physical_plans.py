@@ -10,7 +10,9 @@ from chargelens import columns as c
 from chargelens.errors import ChargeLensError
 from chargelens.plans import extracts, scoring, targeting
 from chargelens.plans.index import all_jobs
+from chargelens.plans.inputs import DataFolder
 from chargelens.storage import scratch
+from chargelens.storage.scratch import source_bytes
 
 
 @pytest.fixture
@@ -46,6 +48,13 @@ def test_providers_are_shuffled_once_they_outgrow_the_broadcast_limit(plan_of, n
     assert c.PAYMENT not in plan
 
 
+def test_facts_are_screened_before_they_are_shuffled_to_their_providers(spark, data_dir, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", source_bytes(DataFolder(spark, data_dir).providers) - 1)
+    scoring.billing_elasticity_anomalies(spark, data_dir).explain()
+    _, below_first_shuffle = capsys.readouterr().out.split(f"Exchange hashpartitioning({c.NPI}", 1)
+    assert re.search(r"BroadcastHashJoin \[hcpcs_cd.* > _limit", below_first_shuffle)
+
+
 def test_top_rows_per_state_are_cut_before_the_shuffle(plan_of):
     plan = plan_of(targeting.top_anomalies_by_state)
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .* Partial", plan)
