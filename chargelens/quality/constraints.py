@@ -1,8 +1,10 @@
 """The keys and types of the warehouse. Parquet enforces none, so they are tested on the data."""
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
@@ -19,7 +21,7 @@ from chargelens.schema import (
     PROVIDERS,
     TABLE_SCHEMAS,
 )
-from chargelens.session import built_once
+from chargelens.session import built_once, run_together
 from chargelens.storage.scratch import is_small
 
 _PRIMARY_KEYS = {
@@ -47,25 +49,9 @@ def check_schema(name: str, table: DataFrame) -> None:
 
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per primary, unique, not-null and foreign key: rows checked and rows violating it."""
-    for name in TABLE_SCHEMAS:
-        check_schema(name, tables[name])
-    facts, benchmarks = tables[FACTS], tables[BENCHMARKS]
-    tallies = [
-        status_table(facts.sparkSession, zip(_ALL), "constraint_name string"),
-        _dimension_keys(tables),
-        facts.select(_nulls(FACTS, c.FACT_ID, *DIMENSION_KEYS.values())),
-        benchmarks.select(_nulls(BENCHMARKS, c.BENCHMARK_ID, *c.PEER_KEY)),
-        _shared(_suspect_ids(facts), ["id"], _PRIMARY_KEYS[FACTS]),
-        _shared(benchmarks, [c.BENCHMARK_ID], _PRIMARY_KEYS[BENCHMARKS]),
-        benchmarks.selectExpr(f"'{_UNIQUE_PEER_KEY}' AS constraint_name", "1 AS checked"),
-        _shared(benchmarks, c.PEER_KEY, _UNIQUE_PEER_KEY),
-    ]
-    return (
-        union_all(tallies)
-        .groupBy("constraint_name")
-        .agg(total("checked").alias("rows_checked"), total("broken").alias("violations"))
-        .withColumn("passed", F.col("violations") == 0)
-    )
+    every_constraint = status_table(tables[FACTS].sparkSession, zip(_ALL), "constraint_name string")
+    tallies = union_all([every_constraint, *(tally() for tally in _tallies(tables))])
+    return _summed(tallies).withColumn("passed", F.col("violations") == 0)
 
 
 def enforce_constraints(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -73,11 +59,38 @@ def enforce_constraints(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
     Returns the tables' row counts, which the check has found anyway.
     """
-    outcomes = {row.constraint_name: row for row in check_constraints(tables).collect()}
-    broken = [f"{name} ({row.violations} rows)" for name, row in outcomes.items() if not row.passed]
-    if broken:
+
+    def run(tally: Callable[[], DataFrame]) -> list[Row]:
+        return _summed(tally()).collect()
+
+    jobs = {number: partial(run, tally) for number, tally in enumerate(_tallies(tables))}
+    checked, violations = Counter(), Counter()
+    for sums in run_together(tables[FACTS].sparkSession, jobs).values():
+        checked.update({row.constraint_name: row.rows_checked for row in sums})
+        violations.update({row.constraint_name: row.violations for row in sums})
+    if broken := [f"{name} ({rows} rows)" for name, rows in violations.items() if rows]:
         raise ConstraintViolation(f"The tables violate {', '.join(broken)}.")
-    return {name: outcomes[key].rows_checked for name, key in _PRIMARY_KEYS.items()}
+    return {name: checked[key] for name, key in _PRIMARY_KEYS.items()}
+
+
+def _tallies(tables: Mapping[str, DataFrame]) -> list[Callable[[], DataFrame]]:
+    """The check's independent parts. Each gives ``constraint_name``, ``checked`` and ``broken``."""
+    for name in TABLE_SCHEMAS:
+        check_schema(name, tables[name])
+    facts, benchmarks = tables[FACTS], tables[BENCHMARKS]
+    return [
+        lambda: _dimension_keys(tables),
+        lambda: _nulls(facts, FACTS, list(DIMENSION_KEYS.values())),
+        lambda: _shared_ids(_suspect_ids(facts), FACTS),
+        lambda: _nulls(benchmarks, BENCHMARKS, c.PEER_KEY),
+        lambda: _shared_ids(benchmarks.select(F.col(c.BENCHMARK_ID).alias("id")), BENCHMARKS),
+        lambda: _shared_peer_keys(benchmarks),
+    ]
+
+
+def _summed(tallies: DataFrame) -> DataFrame:
+    sums = total("checked").alias("rows_checked"), total("broken").alias("violations")
+    return tallies.groupBy("constraint_name").agg(*sums)
 
 
 def _dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -114,21 +127,30 @@ def _key_verdicts() -> Column:
     )
 
 
-@built_once
-def _nulls(name: str, key: str, *required: str) -> Column:
+def _nulls(table: DataFrame, name: str, required: Sequence[str]) -> DataFrame:
+    """All rows of the table, and those that lack their id or a ``required`` value."""
     lacking = {
-        _PRIMARY_KEYS[name]: F.isnull(key),
+        _PRIMARY_KEYS[name]: F.isnull(TABLE_SCHEMAS[name].names[0]),
         _NOT_NULL[name]: F.greatest(*map(F.isnull, required)),
     }
-    return fan_out(
-        record(constraint_name=constraint, checked=1, broken=is_null.cast("int"))
+    tallies = (
+        record(constraint_name=constraint, checked=F.count("*"), broken=F.count_if(is_null))
         for constraint, is_null in lacking.items()
     )
+    return table.agg(fan_out(tallies))
+
+
+def _shared_ids(ids: DataFrame, name: str) -> DataFrame:
+    repeated = ids.groupBy("id").count().where("id IS NOT NULL AND count > 1")
+    tally = record(constraint_name=_PRIMARY_KEYS[name], checked=0, broken=F.col("count"))
+    return repeated.select(fan_out([tally]))
 
 
-def _shared(table: DataFrame, keys: Sequence[str], constraint: str) -> DataFrame:
-    repeated = table.select(*keys).dropna().groupBy(*keys).count().where("count > 1")
-    return repeated.selectExpr(f"'{constraint}' AS constraint_name", "count AS broken")
+def _shared_peer_keys(benchmarks: DataFrame) -> DataFrame:
+    rows = F.col("count")
+    shared = F.when(F.isnotnull(c.SPECIALTY) & F.isnotnull(c.CODE) & (rows > 1), rows)
+    tally = record(constraint_name=_UNIQUE_PEER_KEY, checked=rows, broken=shared)
+    return benchmarks.groupBy(*c.PEER_KEY).count().select(fan_out([tally]))
 
 
 def _suspect_ids(facts: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -9,7 +10,7 @@ from chargelens import columns as c
 from chargelens import errors
 from chargelens.operators.facts import upsert_facts
 from chargelens.operators.standardize import loadable_lines
-from chargelens.quality.constraints import check_constraints
+from chargelens.quality.constraints import check_constraints, enforce_constraints
 from chargelens.schema import BENCHMARKS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS, TABLE_SCHEMAS
 from chargelens.scope import ALL_STATES, Scope
 from chargelens.storage.files import locate_in_task
@@ -209,6 +210,11 @@ def test_every_constraint_notices_its_violation(spark, configure, broadcast_limi
         "fk_procedure": (3, 1),
         "fk_geography": (3, 2),
     }
+    with pytest.raises(errors.ConstraintViolation) as refusal:
+        enforce_constraints(tables)
+    named = dict(re.findall(r"(\w+) \((\d+) rows", str(refusal.value)))
+    assert named == {row[0]: str(row[2]) for row in check_constraints(tables).collect() if not row.passed}
+
     retyped = tables[FACTS].withColumn(c.ZIP, F.col(c.ZIP).cast("int"))
     with pytest.raises(errors.SchemaMismatch, match=c.ZIP):
         check_constraints(tables | {FACTS: retyped})
