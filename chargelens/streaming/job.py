@@ -28,6 +28,7 @@ _BYTES_PER_STATE_PARTITION = 8 << 20
 _CUT_FILES_PER_BATCH = 3
 _MAX_ROWS_PER_CUT_FILE = 100_000
 _MAX_TRIAL_FILES = 64
+_MAX_FILES_PER_BATCH = 4096
 _STARTING = threading.Lock()
 
 
@@ -74,6 +75,7 @@ class StreamJob(ABC):
     def replay(self, table: str, batches: int = 3) -> None:
         """Backfill a new job from the whole Parquet ``table``, in about that many ``batches``.
 
+        A huge table takes more of them, so that a failure repeats only a bounded part of the work.
         The first batch is a run of its own. So a job that cannot resume from its saved progress
         fails at once, and not at its first restart hours later.
         """
@@ -87,7 +89,7 @@ class StreamJob(ABC):
         self.settings.setdefault("spark.sql.shuffle.partitions", str(partitions))
 
         names = sorted(posixpath.basename(unquote(uri)) for uri in stored.inputFiles())
-        per_batch = math.ceil(len(names) / batches)
+        per_batch = min(math.ceil(len(names) / batches), _MAX_FILES_PER_BATCH)
         trial = ",".join(map(escape_glob, names[: min(per_batch, _MAX_TRIAL_FILES)]))
         self.catch_up(self.read_feed(table, pathGlobFilter=f"{{{trial}}}"))
         self.catch_up(self.read_feed(table, maxFilesPerTrigger=per_batch))
