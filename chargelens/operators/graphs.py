@@ -5,30 +5,35 @@ written to shared storage, which keeps plans short and survives the loss of exec
 """
 
 from itertools import count
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.frames import fan_out, record, union_all
 from chargelens.operators.joins import lookup, lookup_summary
+from chargelens.session import shuffle_partitions
 from chargelens.storage.scratch import materialize, materialize_and_measure, materialize_if_large
 
+_EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node linked to another; a component is named by a member.
 
     Each pass merges every node into a nearby one with a lower hash. That shrinks the graph by a
     constant factor whatever its shape, so even a long chain takes a logarithmic number of passes
-    and all of them together cost a few times the first.
+    and all of them together cost a few times the first. The number of tasks shrinks with the graph.
     """
-    merges = []
+    merges, tasks = [], shuffle_partitions(edges.sparkSession)
     for seed in count():
         ends = (F.least("node", "target").alias("node"), F.greatest("node", "target").alias("target"))
         links = edges.where(F.col("node") != F.col("target")).select(*ends).distinct()
-        edges, totals = materialize_and_measure(links, edges=F.count("*"))
+        edges, totals = materialize_and_measure(links.coalesce(tasks), edges=F.count("*"))
         if not totals["edges"]:
             break
-        merges.append(materialize(_choose_leaders(edges, seed)))
+        tasks = ceil(totals["edges"] / _EDGES_PER_TASK)
+        merges.append(materialize(_choose_leaders(edges, seed, tasks).coalesce(tasks)))
         edges = _follow(_follow(edges, "node", merges[-1]), "target", merges[-1])
 
     if not merges:
@@ -68,7 +73,7 @@ def nearest_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int, tasks: int) -> DataFrame:
     def priority(name: str) -> Column:
         return record(hash=F.xxhash64(F.lit(seed), name), node=F.col(name))
 
@@ -77,6 +82,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         edges.select(F.explode(F.array("node", "target")).alias("end"), lower.alias("lower"))
         .groupBy(F.col("end").alias("node"))
         .agg(F.min("lower")["node"].alias("leader"))
+        .coalesce(tasks)
     )
     return _follow(_follow(nearest, "leader", nearest), "leader", nearest)
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargelens import columns as c
 from chargelens.session import broadcast_limit, shuffle_partitions
@@ -77,4 +78,5 @@ def _row_hash(rows: DataFrame) -> Column:
     if c.FACT_ID in rows.columns:
         # The id is enough, and leaves later filters and projections free to reach the scan.
         return F.xxhash64(c.FACT_ID)
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    return F.xxhash64(*plain, F.spark_partition_id())
