@@ -36,7 +36,7 @@ def clipped_means(
     """Per group of at least ``min_rows``: its count and mean before and after clipping.
 
     One clipping removes every value more than ``deviations`` population standard deviations from
-    the mean; ``clippings`` counts those that removed something.
+    the mean; ``clippings`` counts those that removed something. Null, NaN and infinite values take no part.
     """
     rows = materialize_if_large(rows.select(*within, value))
     small, large = split_by_size(rows, value, within, min_rows, max_gathered)

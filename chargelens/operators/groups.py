@@ -25,10 +25,10 @@ def split_by_size(
 ) -> GroupedValues:
     """Count the groups, and gather only those found to have at most ``max_gathered`` rows.
 
-    Groups under ``min_rows`` are left out. ``large`` is None if there is no larger group.
-    ``value`` and ``within`` hold no nulls.
+    Only finite values count, whatever the size of their group. Groups under ``min_rows`` are left out, as
+    are those with a null in ``within``. ``large`` is None if there is no larger group.
     """
-    values = rows.select(*within, F.col(value).alias("value"))
+    values = rows.select(*within, F.col(value).alias("value")).where(F.abs("value") < float("inf"))
     is_large = F.col("count") > max_gathered
     sizes, totals = materialize_and_measure(
         values.groupBy(*within).count().where(F.col("count") >= min_rows), large=F.count_if(is_large)

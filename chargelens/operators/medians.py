@@ -26,7 +26,7 @@ def medians_and_spreads(
     """Per group of at least ``min_rows``: ``group_rows``, ``median`` and ``spread``.
 
     The spread is the median distance from the median. An even count takes the mean of the two
-    middle values.
+    middle values. Null, NaN and infinite values take no part.
     """
     small, large = split_by_size(rows, value, within, min_rows, max_gathered)
     distances = F.sort_array(F.transform("values", lambda one: F.abs(one - F.col("median"))))
@@ -58,7 +58,6 @@ def _middle(sorted_values: str) -> Column:
 
 def _medians_by_histograms(values: DataFrame, within: Sequence[str]) -> DataFrame:
     """Find the bin that holds each group's middle, and split it until the middle values are known."""
-    values = values.where(~F.isnan("value"))
     candidates = values.withColumns({"below": F.lit(0), "group_rows": F.lit(None).cast("long")})
     bin_number = F.floor(F.asinh("value") * _COARSE_BINS_PER_UNIT)
     found = []

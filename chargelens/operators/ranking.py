@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargelens.operators.groups import MAX_GATHERED
 from chargelens.operators.joins import lookup_summary
 from chargelens.storage.scratch import materialize
 
@@ -49,18 +50,21 @@ def with_descending_rank(
     )
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, order: Sequence[Column | str], limit: int, max_gathered: int = MAX_GATHERED
+) -> DataFrame:
     """The first ``limit`` rows with ``position`` and ``group_rows``, the number returned.
 
-    Each task keeps its own best rows. Only the returned ones meet in the partition that numbers them.
+    Each task keeps its own best rows, and only the returned ones meet in the task that numbers them.
+    If those could be more than ``max_gathered``, all rows are numbered by `with_position` instead.
     """
-    returned = Window.partitionBy(F.spark_partition_id())
-    return (
-        rows.orderBy(*order)
-        .limit(limit)
-        .withColumn(POSITION, F.row_number().over(returned.orderBy(*order)))
-        .withColumn(GROUP_ROWS, F.count("*").over(returned))
-    )
+    if limit > max_gathered:
+        first = with_position(rows, order).where(F.col(POSITION) <= limit)
+        numbers = F.col(POSITION).cast("int"), F.least(GROUP_ROWS, F.lit(limit))
+    else:
+        first = rows.orderBy(*order).limit(limit)
+        numbers = F.row_number().over(Window.orderBy(*order)), F.count("*").over(Window.partitionBy())
+    return first.withColumns(dict(zip((POSITION, GROUP_ROWS), numbers)))
 
 
 def _positions_in_slices(
