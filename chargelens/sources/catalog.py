@@ -8,7 +8,8 @@ EXTRACT_TITLE = "Practitioner Services - by Provider and Procedure"
 # The usable formats, best first: an archive is the smaller download.
 _FORMATS = ("ZIP", "CSV")
 _DISTRIBUTION = "struct<format: string, downloadURL: string>"
-_CATALOG = f"struct<dataset: array<struct<title: string, distribution: array<{_DISTRIBUTION}>>>>"
+_DATASET = f"struct<title: string, distribution: array<{_DISTRIBUTION}>>"
+_SEALED_CATALOG = f"struct<dataset: array<{_DATASET}>, _seal: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -47,14 +48,16 @@ def find_download(catalogs: DataFrame, title: str = EXTRACT_TITLE) -> DataFrame:
 def _parsed(text: str) -> Column:
     """The catalog, or null unless the text is exactly one whole JSON object.
 
-    Spark keeps what it can of cut-off JSON and ignores trailing text. So the text is put in an
-    envelope, whose seal the parser only reaches by reading all of it.
+    Spark keeps what it can of cut-off JSON and ignores trailing text. So the text is put in a list, before
+    a seal that the parser only reaches by reading all of it. The seal is the text's own digest, which
+    no text can contain.
     """
-    envelope = F.concat(F.lit('{"body": ['), text, F.lit('], "sealed": true}'))
-    opened = F.from_json(envelope, f"body array<{_CATALOG}>, sealed boolean", _STRICT_JSON)
+    seal = F.sha2(text, 256)
+    envelope = F.concat(F.lit("["), text, F.lit(', {"_seal": "'), seal, F.lit('"}]'))
+    opened = F.from_json(envelope, f"array<{_SEALED_CATALOG}>", _STRICT_JSON)
     # Passing through a one-element array lets the checks share a single parse.
-    whole = F.filter(F.array(opened), lambda it: it["sealed"] & (F.size(it["body"]) == 1))
-    return F.get(F.get(whole, 0)["body"], 0)
+    whole = F.filter(F.array(opened), lambda it: (F.size(it) == 2) & (F.get(it, 1)["_seal"] == seal))
+    return F.get(F.get(whole, 0), 0)
 
 
 def _best(distributions: Column) -> Column:

@@ -19,6 +19,7 @@ from chargelens.frames import union_all
 from chargelens.operators.standardize import resolve_aliases
 from chargelens.schema import header_positions, missing_keys
 from chargelens.sources.archives import BLOCK_BYTES, DAMAGE, open_csv, read_headers
+from chargelens.storage.faults import StoredFile, storage_faults
 from chargelens.storage.files import escape_glob, locate_in_task, make_folder
 from chargelens.storage.scratch import scratch_path
 
@@ -92,7 +93,7 @@ def _inspect_files(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[
 def _inspect_file(path: str, staging: str) -> dict:
     """Where the file's CSV text lies, extracted if need be, and its headers."""
     system, inner_path = locate_in_task(path)
-    with io.BufferedReader(system.open_input_file(inner_path)) as source:
+    with io.BufferedReader(StoredFile(system.open_input_file(inner_path))) as source:
         try:
             body, member_name = open_csv(source)
             if body is None:
@@ -103,7 +104,9 @@ def _inspect_file(path: str, staging: str) -> dict:
                 # Every attempt has a file of its own, so a retried task cannot disturb another.
                 extracted = f"{staging}/{uuid.uuid4().hex}.csv"
                 target_system, target_path = locate_in_task(extracted)
-                with target_system.open_output_stream(target_path) as target:
+                with storage_faults():
+                    target = StoredFile(target_system.open_output_stream(target_path))
+                with target:
                     shutil.copyfileobj(body, target, BLOCK_BYTES)
                 return {"path": extracted, "headers": headers}
         except DAMAGE as error:

@@ -107,3 +107,11 @@ def test_an_extract_is_fetched_once_unless_forced(spark, tmp_path):
     catalog.write_text(json.dumps({"dataset": [dataset("wanted", ("CSV", "ftp://host.example/x"))]}))
     with pytest.raises(UnusableSource, match="unsafe"):
         fetch()
+
+
+def test_a_catalog_cannot_pass_for_whole_by_what_follows_it(spark):
+    whole = json.dumps({"dataset": [dataset(EXTRACT_TITLE, ("CSV", "a.csv"))]})
+    endings = ['], "x": [', '], "sealed": true} junk', "]", ', {"_seal": "0"}]', ', {"x": [0', ", {}"]
+    texts = catalogs(spark, whole, *(whole + ending for ending in endings))
+    accepted = find_download(texts).where("is_whole OR download_url IS NOT NULL")
+    assert accepted.collect() == [(0, True, "a.csv")]
