@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chargelens.frames import fan_out, record, union_all
 from chargelens.operators.joins import lookup, lookup_summary
 from chargelens.session import shuffle_partitions
-from chargelens.storage.scratch import materialize, materialize_and_measure, materialize_if_large
+from chargelens.storage.scratch import materialize, materialize_and_measure, materialize_if_large, release
 
 _EDGES_PER_TASK = 200_000
 
@@ -25,19 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor whatever its shape, so even a long chain takes a logarithmic number of passes
     and all of them together cost a few times the first. The number of tasks shrinks with the graph.
     """
-    merges, tasks = [], shuffle_partitions(edges.sparkSession)
+    merges, tasks, previous = [], shuffle_partitions(edges.sparkSession), []
     for seed in count():
         ends = (F.least("node", "target").alias("node"), F.greatest("node", "target").alias("target"))
         links = edges.where(F.col("node") != F.col("target")).select(*ends).distinct()
-        edges, totals = materialize_and_measure(links.coalesce(tasks), edges=F.count("*"))
+        graph, totals = materialize_and_measure(links.coalesce(tasks), edges=F.count("*"))
+        release(*previous)
         if not totals["edges"]:
             break
-        tasks = ceil(totals["edges"] / _EDGES_PER_TASK)
-        merges.append(materialize(_choose_leaders(edges, seed, tasks).coalesce(tasks)))
-        edges = _follow(_follow(edges, "node", merges[-1]), "target", merges[-1])
+        tasks, previous = ceil(totals["edges"] / _EDGES_PER_TASK), [graph]
+        merges.append(_choose_leaders(graph, seed, tasks))
+        edges = _follow(_follow(graph, "node", merges[-1]), "target", merges[-1])
 
     if not merges:
-        return edges.toDF("node", "component")
+        return graph.toDF("node", "component")
     leaders = merges.pop()
     while merges:
         leaders = materialize_if_large(_follow(merges.pop(), "leader", leaders))
@@ -63,11 +64,13 @@ def nearest_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     # No shortest route is longer than this, whereas routes around a cycle would double forever.
     longest = totals["open"]
     while totals["open"] and totals["improved"]:
+        previous = routes
         routes, totals = materialize_and_measure(
-            _extend(routes).where(F.col("steps") <= longest),
+            _extend(previous).where(F.col("steps") <= longest),
             open=F.count("target"),
             improved=F.count_if(F.isnull("target") & F.col("is_new")),
         )
+        release(previous)
     return routes.where(F.isnull("target")).select(
         "node", F.col("steps").cast("int").alias("depth"), "root"
     )
@@ -84,7 +87,9 @@ def _choose_leaders(edges: DataFrame, seed: int, tasks: int) -> DataFrame:
         .agg(F.min("lower")["node"].alias("leader"))
         .coalesce(tasks)
     )
-    return _follow(_follow(nearest, "leader", nearest), "leader", nearest)
+    leaders = materialize(_follow(_follow(nearest, "leader", nearest), "leader", nearest).coalesce(tasks))
+    release(nearest)
+    return leaders
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """A many-to-one join that stays balanced at any size and with any skew."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,66 +10,113 @@ from pyspark.sql import types as T
 
 from chargelens import columns as c
 from chargelens.session import broadcast_limit, shuffle_partitions
-from chargelens.storage.scratch import is_small, materialize_and_measure, materialize_if_large, source_bytes
+from chargelens.storage.scratch import (
+    is_small,
+    materialize,
+    materialize_and_measure,
+    materialize_if_large,
+    source_bytes,
+)
 
 _SLOTS_PER_TASK = 32
 _SHARES_PER_TASK = 4
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+class Skew:
+    """For each of some sets of keys, which values have so many ``rows`` that they would overload a task.
+
+    All are counted in one scan, when a join first has to shuffle. They then serve every join of these rows,
+    or of rows that derive from them, whose keys include one of the sets. A ``lazy`` one runs no job of its
+    own: the count becomes part of the join's plan, and is repeated whenever that plan is run.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str], lazy: bool = False) -> None:
+        self.rows, self.key_sets, self.lazy = rows, key_sets, lazy
+
+    def for_join(self, keys: Sequence[str]) -> tuple[Column, DataFrame | None]:
+        """A row's slot, and each overloaded ``_slot`` with the ``_ways`` to spread it; None if none is."""
+        number = next(number for number, own in enumerate(self.key_sets) if set(own) <= set(keys))
+        loads, totals = self._loads
+        loads, load = loads.where(F.col("_set") == number), F.col("count")
+        shares = shuffle_partitions(self.rows.sparkSession) * _SHARES_PER_TASK
+        if self.lazy:
+            share = F.greatest(F.lit(1.0), loads.agg(F.sum(load)).scalar() / shares)
+        else:
+            share = max(1.0, (totals["rows"] or 0) / shares)
+            if (totals[f"heaviest_{number}"] or 0) <= share:
+                return self._slots[number], None
+        hot_slots = loads.where(load > share).select("_slot", F.ceil(load / share).alias("_ways"))
+        return self._slots[number], hot_slots
+
+    @cached_property
+    def _slots(self) -> list[Column]:
+        """Load is counted per hash slot, so the counts are bounded by the number of tasks."""
+        slots = F.lit(shuffle_partitions(self.rows.sparkSession) * _SLOTS_PER_TASK)
+        return [F.pmod(F.xxhash64(*keys), slots) for keys in self.key_sets]
+
+    @cached_property
+    def _loads(self) -> tuple[DataFrame, dict[str, Any]]:
+        loads = self.rows.select(F.posexplode(F.array(*self._slots)).alias("_set", "_slot"))
+        loads = loads.groupBy("_set", "_slot").count()
+        if self.lazy:
+            return loads, {}
+        heaviest = {
+            f"heaviest_{number}": F.max(F.when(F.col("_set") == number, F.col("count")))
+            for number in range(len(self.key_sets))
+        }
+        return materialize_and_measure(loads, rows=F.sum("count") / len(self.key_sets), **heaviest)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", skew: Skew | None = None
+) -> DataFrame:
     """Join ``rows`` to a stored ``table`` in which ``keys`` are unique. Null keys never match.
 
-    The table is broadcast only if its files are within the session's broadcast threshold.
-    Beyond that both sides are shuffled, with hot keys salted. A stream cannot be searched for hot
-    keys beforehand, and leaves them to adaptive execution.
+    The table is broadcast only if its files are within the session's broadcast threshold. Beyond that
+    both sides are shuffled, and the hot keys of ``skew``, by default those of the rows, are salted.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(table, list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    return _salted_join(rows, table, keys, how, skew or Skew(rows, keys))
 
 
 def lookup_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", skew: Skew | None = None
 ) -> DataFrame:
-    """`lookup` in an aggregate, which is computed first if that is needed to learn its size.
+    """`lookup` in an aggregate, which is first computed to learn its size unless ``skew`` is lazy.
 
     Use this in place of a window over a group, which would send the whole group to one task.
     """
-    return lookup(rows, materialize_if_large(summary), keys, how)
+    return lookup(rows, summary if skew and skew.lazy else materialize_if_large(summary), keys, how, skew)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle-join, spreading every overloaded key over tasks in proportion to its rows.
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stand-in for a large ``table`` in a `lookup` by one ``batch``: only the rows that the batch needs.
 
-    Load is counted per hash slot rather than per key, so the counts are bounded by the number of
-    tasks whatever the data.
+    As long as the batch's distinct keys can be broadcast, the table is scanned but not shuffled.
     """
+    if is_small(table):
+        return table
+    return materialize(lookup_summary(table, batch.select(*keys).distinct(), keys, "left_semi"))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, skew: Skew) -> DataFrame:
+    """Shuffle-join, spreading every overloaded key over tasks in proportion to its rows."""
     spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
     # The rows need no sorting if each task's part of the table fits in memory.
-    strategy = "shuffle_hash" if source_bytes(table) <= broadcast_limit(spark) * tasks else "merge"
-
-    slot = F.pmod(F.xxhash64(*keys), F.lit(tasks * _SLOTS_PER_TASK))
-    loads, totals = materialize_and_measure(
-        rows.groupBy(slot.alias("_slot")).count(), rows=F.sum("count"), heaviest=F.max("count")
-    )
-    share = max(1.0, (totals["rows"] or 0) / (tasks * _SHARES_PER_TASK))
-    if (totals["heaviest"] or 0) <= share:
+    fits = source_bytes(table) <= broadcast_limit(spark) * shuffle_partitions(spark)
+    strategy = "shuffle_hash" if fits else "merge"
+    slot, hot_slots = skew.for_join(keys)
+    if hot_slots is None:
         return rows.join(table.hint(strategy), list(keys), how)
 
-    hot_slots = loads.where(F.col("count") > share).select(
-        "_slot", F.ceil(F.col("count") / share).alias("_ways")
-    )
-    ways = F.coalesce("_ways", F.lit(1))
-
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         slotted = side.withColumn("_slot", slot).join(F.broadcast(hot_slots), "_slot", "left")
         return slotted.select(*side.columns, salt.alias("_salt"))
 
+    ways = F.coalesce("_ways", F.lit(1))
     spread = salted(rows, F.pmod(_row_hash(rows), ways))
     copies = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")

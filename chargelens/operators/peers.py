@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chargelens import columns as c
 from chargelens.functions.numbers import round_half_away
 from chargelens.operators.facts import with_ids
+from chargelens.operators.joins import Skew
 from chargelens.operators.star import with_providers
 from chargelens.session import built_once
 
@@ -24,10 +25,19 @@ def markup() -> Column:
     return F.try_divide(c.SUBMITTED, c.ALLOWED)
 
 
+def is_priced() -> Column:
+    """Whether a line has a submitted charge and a positive allowed amount."""
+    return F.isnotnull(c.SUBMITTED) & (F.col(c.ALLOWED) > 0)
+
+
+def is_variance_peer() -> Column:
+    """Whether a line has the three measures of `peer_stats`."""
+    return F.isnotnull(c.ALLOWED) & F.isnotnull(c.PAYMENT) & F.isnotnull(c.SERVICES)
+
+
 def priced_lines(lines: DataFrame) -> DataFrame:
-    """The lines with a submitted charge and a positive allowed amount, and their ``markup``."""
-    priced = lines.where(F.isnotnull(c.SUBMITTED) & (F.col(c.ALLOWED) > 0))
-    return priced.withColumn(c.MARKUP, markup())
+    """The lines that are priced, and their ``markup``."""
+    return lines.where(is_priced()).withColumn(c.MARKUP, markup())
 
 
 def eligible_lines(lines: DataFrame) -> DataFrame:
@@ -35,9 +45,9 @@ def eligible_lines(lines: DataFrame) -> DataFrame:
     return priced_lines(lines).where(F.isnotnull(c.SPECIALTY))
 
 
-def eligible_facts(facts: DataFrame, providers: DataFrame) -> DataFrame:
+def eligible_facts(facts: DataFrame, providers: DataFrame, skew: Skew | None = None) -> DataFrame:
     """`eligible_lines` of a warehouse, where the specialty is the provider's."""
-    return with_providers(priced_lines(facts), providers.where(F.isnotnull(c.SPECIALTY)))
+    return with_providers(priced_lines(facts), providers.where(F.isnotnull(c.SPECIALTY)), skew=skew)
 
 
 def benchmarks(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -45,8 +55,12 @@ def benchmarks(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     The markup is a mean of ratios, not a ratio of means. The specialty is each line's own.
     """
-    groups = eligible_lines(lines).groupBy(*within, *c.PEER_KEY)
-    return groups.agg(*_mean_amounts(), *_baseline_and_size())
+    return eligible_lines(lines).groupBy(*within, *c.PEER_KEY).agg(*benchmark_figures())
+
+
+def benchmark_figures() -> list[Column]:
+    """The aggregates of `benchmarks`. A line whose amounts and markup are all null counts in none."""
+    return [*_mean_amounts(), *_baseline_and_size()]
 
 
 def benchmarks_from_star(facts: DataFrame, providers: DataFrame) -> DataFrame:
@@ -79,9 +93,8 @@ def peer_stats(lines: DataFrame) -> DataFrame:
     These peers are not those of `benchmarks`: all three measures must be present, zero and
     negative ones count, and the submitted charge plays no role.
     """
-    complete = F.isnotnull(c.ALLOWED) & F.isnotnull(c.PAYMENT) & F.isnotnull(c.SERVICES)
     return (
-        lines.where(complete)
+        lines.where(is_variance_peer())
         .groupBy(*c.PEER_KEY)
         .agg(
             F.avg(c.ALLOWED).alias(c.PEER_ALLOWED),
@@ -102,5 +115,5 @@ def _mean_amounts() -> list[Column]:
 def _baseline_and_size() -> list[Column]:
     return [
         round_half_away(F.avg(c.MARKUP), BASELINE_DECIMALS).alias(c.BASELINE),
-        F.count("*").alias(c.PEER_COUNT),
+        F.count(c.MARKUP).alias(c.PEER_COUNT),
     ]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from chargelens import columns as c
 from chargelens.functions.numbers import round_half_away, total_if
 from chargelens.operators import peers
-from chargelens.operators.joins import lookup, lookup_summary
+from chargelens.operators.joins import Skew, lookup, lookup_summary
 from chargelens.operators.ranking import top_rows
 from chargelens.operators.star import with_benchmarks, with_procedures, with_providers
 from chargelens.rules import MARKUP_RULE, UPCODING_RULE, VARIANCE_RULE, MarkupRule, UpcodingRule, VarianceRule
-from chargelens.storage.scratch import is_small, materialize
+from chargelens.storage.scratch import is_small, materialize, materialize_if_large
 
 _PROVIDER_COLUMNS = (c.NPI, c.LAST_NAME, c.FIRST_NAME, c.SPECIALTY)
 
@@ -22,6 +22,7 @@ def score_markups(
     benchmarks: DataFrame | None = None,
     rule: MarkupRule = MARKUP_RULE,
     within: Sequence[str] = (),
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Give every eligible line its peers' baseline and count, and the verdict ``flagged``.
 
@@ -30,9 +31,9 @@ def score_markups(
     """
     if benchmarks is None:
         fresh = peers.baselines(eligible, within)
-        compared = lookup_summary(eligible, fresh, [*within, *c.PEER_KEY])
+        compared = lookup_summary(eligible, fresh, [*within, *c.PEER_KEY], skew=skew)
     else:
-        compared = with_benchmarks(eligible, benchmarks, "left")
+        compared = with_benchmarks(eligible, benchmarks, "left", skew)
     fires = rule.fires(F.col(c.MARKUP), F.col(c.BASELINE), F.col(c.PEER_COUNT))
     return compared.withColumn(c.FLAGGED, F.coalesce(fires, F.lit(False)))
 
@@ -42,14 +43,22 @@ def flagged_facts(
     providers: DataFrame,
     benchmarks: DataFrame | None = None,
     rule: MarkupRule = MARKUP_RULE,
+    *,
+    lazy: bool = False,
 ) -> DataFrame:
-    """The rows of `score_markups` that are flagged, for the facts of a warehouse."""
+    """The rows of `score_markups` that are flagged, for the facts of a warehouse.
+
+    On large tables this first runs jobs that make the plan cheaper, unless it is to be ``lazy``.
+    """
+    skew = Skew(facts, [c.NPI], [c.CODE], lazy=lazy)
     if not is_small(providers):
         # Finding a fact's specialty then takes a shuffle, which most facts can be spared.
-        if benchmarks is None:
-            benchmarks = materialize(peers.baselines(peers.eligible_facts(facts, providers)))
-        facts = _flagged_in_some_specialty(facts, benchmarks, rule)
-    return score_markups(peers.eligible_facts(facts, providers), benchmarks, rule).where(c.FLAGGED)
+        if benchmarks is None and not lazy:
+            benchmarks = materialize(peers.baselines(peers.eligible_facts(facts, providers, skew)))
+        if benchmarks is not None:
+            facts = _flagged_in_some_specialty(facts, benchmarks, rule, lazy)
+    eligible = peers.eligible_facts(facts, providers, skew)
+    return score_markups(eligible, benchmarks, rule, skew=skew).where(c.FLAGGED)
 
 
 def shown_ratios() -> list[Column]:
@@ -65,9 +74,11 @@ def markup_anomalies(
     providers: DataFrame,
     benchmarks: DataFrame | None = None,
     rule: MarkupRule = MARKUP_RULE,
+    *,
+    lazy: bool = False,
 ) -> DataFrame:
-    """The facts that the markup rule flags, against stored ``benchmarks`` or fresh baselines."""
-    return flagged_facts(facts, providers, benchmarks, rule).select(
+    """The `flagged_facts` as reports show them, against stored ``benchmarks`` or fresh baselines."""
+    return flagged_facts(facts, providers, benchmarks, rule, lazy=lazy).select(
         c.FACT_ID,
         *_PROVIDER_COLUMNS,
         c.CODE,
@@ -120,12 +131,12 @@ def upcoding_anomalies(
     )
 
 
-def with_peer_stats(lines: DataFrame) -> DataFrame:
+def with_peer_stats(lines: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Join lines to their group's `peer_stats`, even those that are not peers themselves."""
-    return lookup_summary(lines, peers.peer_stats(lines), c.PEER_KEY)
+    return lookup_summary(lines, peers.peer_stats(lines), c.PEER_KEY, skew=skew)
 
 
-def peer_deltas(lines: DataFrame, procedures: DataFrame) -> DataFrame:
+def peer_deltas(lines: DataFrame, procedures: DataFrame, skew: Skew | None = None) -> DataFrame:
     """How far each line's allowed amount and payment lie from its peers' means.
 
     ``lines`` are facts with their providers. A line whose code is not in ``procedures`` still counts
@@ -138,7 +149,7 @@ def peer_deltas(lines: DataFrame, procedures: DataFrame) -> DataFrame:
         percentage = F.try_divide(delta, mean) * 100
         deltas.append(round_half_away(delta, 2).alias(f"{label}_amt_delta_vs_peer"))
         percentages.append(round_half_away(percentage, 2).alias(f"{label}_amt_pct_vs_peer"))
-    return with_procedures(with_peer_stats(lines), procedures).select(
+    return with_procedures(with_peer_stats(lines, skew), procedures, skew=skew).select(
         c.FACT_ID,
         *_PROVIDER_COLUMNS,
         c.CODE,
@@ -167,18 +178,29 @@ def peer_variance(
     providers: DataFrame,
     procedures: DataFrame,
     rule: VarianceRule = VARIANCE_RULE,
+    *,
+    lazy: bool = False,
 ) -> DataFrame:
-    """`peer_deltas` of a warehouse with their points. Lines that score 0 stay."""
-    return score_variance(peer_deltas(with_providers(facts, providers), procedures), rule)
+    """`peer_deltas` of a warehouse with their points. Lines that score 0 stay.
 
+    On large tables the peers' means are computed at once, so that they can be broadcast, unless ``lazy``.
+    """
+    skew = Skew(facts, [c.NPI], [c.CODE], lazy=lazy)
+    lines = with_providers(facts, providers, skew=skew)
+    return score_variance(peer_deltas(lines, procedures, skew), rule)
 
-def _flagged_in_some_specialty(facts: DataFrame, benchmarks: DataFrame, rule: MarkupRule) -> DataFrame:
+
+def _flagged_in_some_specialty(
+    facts: DataFrame, benchmarks: DataFrame, rule: MarkupRule, lazy: bool
+) -> DataFrame:
     """Leave out the facts that stay within even the lowest limit that any specialty has for their code."""
-    limits = materialize(
+    limits = (
         benchmarks.where(F.col(c.PEER_COUNT) >= rule.min_peers)
         .groupBy(c.CODE)
         .agg(F.min(rule.limit(F.col(c.BASELINE))).alias("_limit"))
     )
+    if not lazy:
+        limits = materialize_if_large(limits)
     if not is_small(limits):
         return facts
     return lookup(facts, limits, [c.CODE]).where(peers.markup() > F.col("_limit")).drop("_limit")

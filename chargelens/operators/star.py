@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
-from chargelens.operators.joins import lookup
+from chargelens.operators.joins import Skew, lookup
 
 
-def with_providers(rows: DataFrame, providers: DataFrame, how: str = "inner") -> DataFrame:
+def with_providers(
+    rows: DataFrame, providers: DataFrame, how: str = "inner", skew: Skew | None = None
+) -> DataFrame:
     """Add the provider's attributes. By default a row without a provider drops."""
-    return lookup(rows, providers, [c.NPI], how)
+    return lookup(rows, providers, [c.NPI], how, skew)
 
 
-def with_procedures(rows: DataFrame, procedures: DataFrame, how: str = "inner") -> DataFrame:
+def with_procedures(
+    rows: DataFrame, procedures: DataFrame, how: str = "inner", skew: Skew | None = None
+) -> DataFrame:
     """Add the procedure's description. By default a row with an unlisted code drops."""
-    return lookup(rows, procedures, [c.CODE], how)
+    return lookup(rows, procedures, [c.CODE], how, skew)
 
 
 def with_state(rows: DataFrame, geography: DataFrame, unknown: str | None = None) -> DataFrame:
@@ -24,9 +28,11 @@ def with_state(rows: DataFrame, geography: DataFrame, unknown: str | None = None
     return located.withColumn("state", F.coalesce("state", F.lit(unknown)))
 
 
-def with_benchmarks(rows: DataFrame, benchmarks: DataFrame, how: str = "inner") -> DataFrame:
+def with_benchmarks(
+    rows: DataFrame, benchmarks: DataFrame, how: str = "inner", skew: Skew | None = None
+) -> DataFrame:
     """Add the stored baseline and size of the row's peer group. A null specialty has none."""
-    return lookup(rows, benchmarks.select(*c.PEER_KEY, c.BASELINE, c.PEER_COUNT), c.PEER_KEY, how)
+    return lookup(rows, benchmarks.select(*c.PEER_KEY, c.BASELINE, c.PEER_COUNT), c.PEER_KEY, how, skew)
 
 
 def flatten(

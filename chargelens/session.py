@@ -43,6 +43,15 @@ def local_session_builder(app_name: str = "chargelens", cores: int | None = None
     )
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, but without any of its views."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -3,17 +3,19 @@
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from its root, so that it means the same on every machine."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -22,27 +24,35 @@ def escape_glob(path: str) -> str:
     return path.translate({ord(character): f"\\{character}" for character in "\\*?[]{},"})
 
 
+def read_parquet(
+    spark: SparkSession, *paths: str, schema: StructType | str | None = None, **options
+) -> DataFrame:
+    """The Parquet table at exactly these paths, whatever characters they hold."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*map(escape_glob, paths), **options)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder``, which must be new, and have it removed when the application ends."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
@@ -50,7 +60,7 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -64,7 +74,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file; an existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)
@@ -74,8 +84,8 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def rename_if_absent(spark: SparkSession, source: str, target: str) -> bool:
     """Give ``source`` the name ``target`` unless that name is taken; say whether it was done."""
-    system, location = _locate(spark, target)
-    return not system.exists(location) and system.rename(_locate(spark, source)[1], location)
+    system, location = locate(spark, target)
+    return not system.exists(location) and system.rename(locate(spark, source)[1], location)
 
 
 def locate_in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -6,8 +6,11 @@ Each application works in a folder of its own, which is removed when the applica
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +18,9 @@ from chargelens.errors import ChargeLensError
 from chargelens.session import broadcast_limit
 from chargelens.storage import files
 
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_OF_THIS_CALL: ContextVar[list[DataFrame]] = ContextVar("tables_of_this_call")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path on shared storage that lasts as long as the application."""
@@ -26,7 +32,40 @@ def materialize(frame: DataFrame, name: str = "table") -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, name)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = files.read_parquet(spark, path, schema=frame.schema)
+    _WRITTEN[stored] = path
+    _OF_THIS_CALL.get([]).append(stored)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that nothing will read again. Any but a result of `materialize` is ignored."""
+    for table in tables:
+        if path := _WRITTEN.pop(table, None):
+            system, location = files.locate(table.sparkSession, path)
+            system.delete(location, True)
+
+
+def releasing_scratch(step: Callable[..., None]) -> Callable[..., None]:
+    """``step``, followed by a `release` of all that it has materialized. For the batches of a stream."""
+
+    def run(*arguments: Any) -> None:
+        token = _OF_THIS_CALL.set([])
+        try:
+            step(*arguments)
+        finally:
+            release(*_OF_THIS_CALL.get())
+            _OF_THIS_CALL.reset(token)
+
+    return run
+
+
+def keep(frame: DataFrame, destination: str | None, name: str = "table") -> DataFrame:
+    """Write ``frame`` to the new folder ``destination`` and return its scan; by default, `materialize`."""
+    if destination is None:
+        return materialize(frame, name)
+    frame.write.parquet(str(destination))
+    return files.read_parquet(frame.sparkSession, str(destination), schema=frame.schema)
 
 
 def materialize_and_measure(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -69,8 +108,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ChargeLensError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chargelens-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @cache

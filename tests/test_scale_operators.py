@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from chargelens.operators.clipping import clipped_means
 from chargelens.operators.graphs import connected_components, nearest_roots
-from chargelens.operators.joins import lookup
+from chargelens.operators.joins import Skew, lookup
 from chargelens.operators.medians import medians_and_spreads
-from chargelens.operators.ranking import with_descending_rank, with_position
+from chargelens.operators.ranking import top_rows, with_descending_rank, with_position
 from chargelens.operators.similarity import similar_sets
 from tests.builders import table
 from tests.comparing import assert_same_rows
@@ -57,11 +57,13 @@ def test_salted_lookup_equals_a_plain_join(spark, nothing_is_small, how):
     assert_same_rows(found.collect(), rows.join(other, "key", how).collect())
 
 
-def test_salted_lookup_spreads_a_hot_key(spark, nothing_is_small, many_tasks):
+@pytest.mark.parametrize("lazy", [False, True])
+def test_salted_lookup_spreads_a_hot_key(spark, nothing_is_small, many_tasks, lazy):
     rows = table(spark, [(n, n if n % 2 else 0) for n in range(8000)], "id long, key long")
     other = table(spark, [(n,) for n in range(8000)], "key long")
-    tasks = lookup(rows, other, ["key"]).select(F.spark_partition_id()).collect()
-    assert max(Counter(tasks).values()) < 8000 / 4
+    joined = lookup(rows, other, ["key"], skew=Skew(rows, ["key"], lazy=lazy))
+    tasks = joined.select(F.spark_partition_id()).collect()
+    assert len(tasks) == 8000 and max(Counter(tasks).values()) < 8000 / 4
 
 
 def test_salted_lookup_spreads_exact_copies(spark, nothing_is_small, many_tasks):
@@ -119,6 +121,22 @@ def test_clipping_repeats_until_nothing_is_far(spark, groups, max_gathered):
     assert_same_rows(clipped.collect(), expected)
 
 
+@pytest.mark.parametrize("max_gathered", [0, 100_000])
+def test_only_finite_values_count_in_groups_of_any_size(spark, max_gathered):
+    values = [1.0, 2.0, 3.0, 4.0, 5.0, None, *map(float, ["nan", "nan", "inf", "-inf"])]
+    rows = table(spark, rows_of({"mixed": values, "unusable": values[5:]}), VALUES)
+    options = {"value": "value", "within": ["kind"], "max_gathered": max_gathered}
+    assert medians_and_spreads(rows, **options).collect() == [("mixed", 5, 3, 1)]
+    assert clipped_means(rows, **options).collect() == [("mixed", 5, 3, 5, 3, 0)]
+
+
+@pytest.mark.parametrize("limit, max_gathered", [(10, 100), (5, 100), (10, 2), (5, 2)])
+def test_top_rows_are_numbered_once_whatever_the_limit(spark, limit, max_gathered):
+    returned = min(limit, 8)
+    top = top_rows(spark.range(0, 8, 1, 4), ["id"], limit, max_gathered)
+    assert sorted(top.collect()) == [(number, number + 1, returned) for number in range(returned)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     choose = random.Random(2)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(400)]
