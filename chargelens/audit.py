@@ -10,8 +10,9 @@ from chargelens.scope import DEFAULT_SCOPE, Scope
 from chargelens.session import run_together
 from chargelens.warehouse.diagnostics import health_checks, run_checks
 from chargelens.warehouse.load import load_release
-from chargelens.warehouse.maintenance import reconcile
-from chargelens.warehouse.store import Snapshot, Warehouse
+from chargelens.warehouse.maintenance import complete_tables
+from chargelens.warehouse.snapshot import Snapshot
+from chargelens.warehouse.store import Warehouse
 from chargelens.warehouse.views import billing_elasticity_anomalies
 
 
@@ -28,6 +29,7 @@ def run_audit(
     scope: Scope | str = DEFAULT_SCOPE,
     *,
     strict: bool = False,
+    allow_empty: bool = True,
     **memo_options,
 ) -> Audit:
     """Load ``source``, reconcile and check the warehouse, and write memos on its top anomalies.
@@ -35,9 +37,9 @@ def run_audit(
     The checks and the memos read the same published version. See `write_memos` for the options.
     """
     spark = warehouse.spark
-    load_release(source, warehouse, scope, strict=strict)
-    snapshot = reconcile(warehouse)
-    anomalies = snapshot.view(billing_elasticity_anomalies)
+    load_release(source, warehouse, scope, strict=strict, allow_empty=allow_empty)
+    snapshot = complete_tables(warehouse, for_checks=True)
+    anomalies = billing_elasticity_anomalies(snapshot)
     steps = {
         "health": lambda: run_checks(spark, health_checks(snapshot)),
         "memos": lambda: write_memos(anomalies, reports_folder, snapshot.scope, **memo_options),

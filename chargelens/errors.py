@@ -1,5 +1,10 @@
 """The failures that a caller can do something about."""
 
+from collections.abc import Mapping
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class ChargeLensError(Exception):
     """Base class of the library's own errors."""
@@ -22,7 +27,17 @@ class SchemaMismatch(ChargeLensError):
 
 
 class ConstraintViolation(ChargeLensError):
-    """Tables break a key of the warehouse and were not published."""
+    """Tables break a key of the warehouse and were not published.
+
+    ``violations`` has the rows that break each constraint, and ``rows`` counts each of those once.
+    """
+
+    def __init__(self, violations: Mapping[str, int], rows: int) -> None:
+        super().__init__(violations, rows)
+        self.violations, self.rows = violations, rows
+
+    def __str__(self) -> str:
+        return f"The tables violate {describe_violations(self.violations)}."
 
 
 class WarehouseNotFound(ChargeLensError):
@@ -33,6 +48,14 @@ class ConcurrentUpdate(ChargeLensError):
     """Another writer published first; run the job again on top of its version."""
 
 
+# What reading a missing, damaged or mistyped table raises.
+READ_FAILURES = (PySparkException, Py4JJavaError, ChargeLensError)
+
+
+def describe_violations(violations: Mapping[str, int]) -> str:
+    return ", ".join(f"{name} ({rows} rows)" for name, rows in violations.items())
+
+
 def first_line(error: Exception) -> str:
     """What went wrong, without the plan or the Java stack that Spark appends."""
     return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]

@@ -1,17 +1,22 @@
 """Jobs that check the stored warehouse and the SQL definitions built on it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelens.frames import union_all
+from chargelens.frames import status_table, union_all
 from chargelens.operators.peers import benchmarks_from_star
 from chargelens.plans.inputs import DataFolder, eligible_facts, markup_anomalies, scored_facts, working_copy
 from chargelens.quality import constraints, coverage, definitions, integrity
 from chargelens.schema import DIMENSION_KEYS, GEOGRAPHY
-from chargelens.warehouse import diagnostics
-from chargelens.warehouse.maintenance import reconcile
+from chargelens.scope import ALL_STATES
+from chargelens.session import sibling_session
+from chargelens.storage.files import read_parquet
+from chargelens.warehouse import diagnostics, views
+from chargelens.warehouse.load import load_release
+from chargelens.warehouse.maintenance import reconcile, refresh_benchmarks
 from chargelens.warehouse.store import Warehouse
-from chargelens.warehouse.views import registered_objects
 
 
 def diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +27,28 @@ def diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile, twice, a warehouse that lacks geography and views; list what SQL users then see."""
-    paths = DataFolder(spark, data_dir).stored.paths
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.adopt({name: path for name, path in paths.items() if name != GEOGRAPHY})
+    stored = DataFolder(spark, data_dir).stored
+    paths = {name: path for name, path in stored.paths.items() if name != GEOGRAPHY}
+    warehouse = Warehouse.working_copy(replace(stored, paths=paths, views={}))
     reconcile(warehouse)
-    return registered_objects(reconcile(warehouse))
+    return views.registered_objects(reconcile(warehouse))
+
+
+def stored_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the views once; total what a new session finds in them at first, after a refresh and a reload."""
+    data = DataFolder(spark, data_dir)
+    warehouse = working_copy(data)
+    phases = {
+        "stored": lambda: views.store_views(warehouse),
+        "refreshed": lambda: refresh_benchmarks(warehouse),
+        "reloaded": lambda: load_release(data.raw_lines, warehouse, ALL_STATES),
+    }
+    rows = []
+    for phase, change in phases.items():
+        change()
+        totals = views.view_totals(views.open_warehouse(sibling_session(spark), warehouse.folder))
+        rows += [(phase, *row) for row in totals.collect()]
+    return status_table(spark, rows, f"phase string, {totals.schema.toDDL()}")
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +86,9 @@ def sample_fact_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables against the warehouse's types, keys and required columns."""
     # Read without a declared schema, since the stored types are part of what is checked.
-    paths = DataFolder(spark, data_dir).stored.paths
-    return constraints.check_constraints({name: spark.read.parquet(paths[name]) for name in paths})
+    stored = DataFolder(spark, data_dir).stored
+    tables = {name: read_parquet(spark, *stored.locations(name)) for name in stored.paths}
+    return constraints.check_constraints(tables)
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +117,7 @@ def anomaly_benchmark_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def fairness_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored benchmarks cover every scorable fact and every current anomaly."""
     data = DataFolder(spark, data_dir)
-    return coverage.fairness(scored_facts(data), data.benchmarks)
+    return coverage.fairness(scored_facts(data), data.benchmarks).drop("anomaly_rows")
 
 
 def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:

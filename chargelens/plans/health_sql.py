@@ -1,7 +1,8 @@
 """The results of `chargelens.plans.health` in DuckDB's SQL."""
 
-from chargelens.plans.benchmarks_sql import BENCHMARKS_FROM_STAR
+from chargelens.plans.benchmarks_sql import BENCHMARKS_FROM_LINES, BENCHMARKS_FROM_STAR
 from chargelens.plans.common_sql import ELIGIBLE, FACTS, SCORED, STORED_GROUPS
+from chargelens.plans.loading_sql import PROCEDURE_INSERT_NEW, PROVIDER_INSERT_NEW, RELOADED_FACTS_WITHOUT_IDS
 from chargelens.plans.scoring_sql import (
     BILLING_ELASTICITY_ANOMALIES,
     EM_UPCODING_ANOMALIES,
@@ -186,3 +187,29 @@ SELECT (SELECT count(*) FROM stored_groups) AS benchmark_groups,
        unmatched_rows = 0 AND anomaly_gap = 0 AS passed
 FROM scored LEFT JOIN stored_groups USING (specialty, code)
 """
+
+_VIEW_TOTALS = f"""
+SELECT 'v_billing_elasticity_anomalies' AS view_name, count(*) AS row_count,
+       count(DISTINCT npi) AS providers, 35 * count(*) AS total_points
+FROM (WITH {ELIGIBLE}, {STORED_GROUPS}
+      FROM eligible JOIN stored_groups USING (specialty, code)
+      WHERE stored_count >= 10 AND markup > stored_ratio * 1.2)
+UNION ALL SELECT 'v_em_upcoding_anomalies', count(*), count(DISTINCT rndrg_npi), 30 * count(*)
+FROM ({EM_UPCODING_ANOMALIES})
+UNION ALL SELECT 'v_provider_peer_benchmark', count(*), count(DISTINCT rndrg_npi),
+                 coalesce(sum(benchmark_variance_risk_points), 0)::BIGINT
+FROM ({PROVIDER_PEER_BENCHMARK})"""
+
+STORED_VIEWS = f"""
+WITH refreshed AS ({BENCHMARKS_FROM_STAR}),
+all_providers AS (SELECT * EXCLUDE (is_new) FROM ({PROVIDER_INSERT_NEW})),
+all_procedures AS (SELECT * EXCLUDE (is_new) FROM ({PROCEDURE_INSERT_NEW}))
+SELECT 'stored' AS phase, * FROM ({_VIEW_TOTALS})
+UNION ALL SELECT 'refreshed', * FROM (WITH stored_benchmarks AS (SELECT 0 AS benchmark_id, * FROM refreshed)
+                                      FROM ({_VIEW_TOTALS}))
+UNION ALL SELECT 'reloaded', * FROM (
+    WITH stored_providers AS (FROM all_providers), stored_procedures AS (FROM all_procedures),
+    stored_facts AS (SELECT 0 AS fact_id, * FROM ({RELOADED_FACTS_WITHOUT_IDS})),
+    stored_benchmarks AS (SELECT 0 AS benchmark_id, * FROM ({BENCHMARKS_FROM_LINES}))
+    FROM ({_VIEW_TOTALS}))
+"""

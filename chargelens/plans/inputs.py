@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chargelens.operators import peers, scoring
 from chargelens.schema import BENCHMARKS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS
 from chargelens.sources import tables
-from chargelens.warehouse.store import Snapshot, Warehouse
+from chargelens.storage.files import read_parquet
+from chargelens.storage.scratch import scratch_path
+from chargelens.warehouse.snapshot import Snapshot
+from chargelens.warehouse.store import Warehouse
 
 
 class DataFolder:
@@ -27,12 +30,12 @@ class DataFolder:
     @cached_property
     def raw_lines(self) -> DataFrame:
         """The latest extract as text, under whichever headers it has."""
-        return self.spark.read.parquet(self.path(tables.RAW_LINES))
+        return read_parquet(self.spark, self.path(tables.RAW_LINES))
 
     @cached_property
     def legacy_lines(self) -> DataFrame:
         """An old extract as text, under whichever headers it has."""
-        return self.spark.read.parquet(self.path(tables.LEGACY_LINES))
+        return read_parquet(self.spark, self.path(tables.LEGACY_LINES))
 
     @cached_property
     def downloads(self) -> DataFrame:
@@ -49,6 +52,11 @@ class DataFolder:
         """The SQL text of analysts' tables, views and indexes."""
         return self._read(tables.DEFINITIONS, tables.DEFINITION_SCHEMA)
 
+    @cached_property
+    def replies(self) -> DataFrame:
+        """What a hosted model answered, or why it didn't, when it was asked about a provider and a code."""
+        return self._read(tables.REPLIES, tables.REPLY_SCHEMA)
+
     @cached_property
     def stored(self) -> Snapshot:
         """The five tables that an earlier load left."""
@@ -79,12 +87,17 @@ class DataFolder:
         return self.stored[BENCHMARKS]
 
     def _read(self, table: str, columns: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(self.path(table))
+        return read_parquet(self.spark, self.path(table), schema=columns)
+
+
+def output_folder(spark: SparkSession, destination: str | None, purpose: str) -> str:
+    """Where a job writes: the ``destination`` that its caller wants to keep, or else scratch."""
+    return str(destination or scratch_path(spark, purpose))
 
 
-def working_copy(data: DataFolder) -> Warehouse:
-    """A warehouse in scratch that starts out as the stored tables."""
-    return Warehouse.working_copy(data.stored)
+def working_copy(data: DataFolder, destination: str | None = None) -> Warehouse:
+    """A new warehouse that starts out as the stored tables, and shares the files that it doesn't replace."""
+    return Warehouse.working_copy(data.stored, destination)
 
 
 def eligible_facts(data: DataFolder) -> DataFrame:

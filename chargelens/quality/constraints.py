@@ -1,8 +1,10 @@
 """The keys and types of the warehouse. Parquet enforces none, so they are tested on the data."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,10 +35,19 @@ _PRIMARY_KEYS = {
 }
 _FOREIGN_KEYS = {PROVIDERS: "fk_provider", PROCEDURES: "fk_procedure", GEOGRAPHY: "fk_geography"}
 _NOT_NULL = {FACTS: "not_null_facts", BENCHMARKS: "not_null_benchmarks"}
+_REQUIRED = {FACTS: list(DIMENSION_KEYS.values()), BENCHMARKS: list(c.PEER_KEY)}
 _UNIQUE_PEER_KEY = "unique_peer_key"
 _ALL = (*_PRIMARY_KEYS.values(), *_FOREIGN_KEYS.values(), *_NOT_NULL.values(), _UNIQUE_PEER_KEY)
 
 
+class KeyReport(NamedTuple):
+    """The rows that violate each broken constraint, each table's rows, and the facts' keys per dimension."""
+
+    violations: dict[str, int]
+    rows: dict[str, int]
+    used_keys: dict[str, int]
+
+
 def check_schema(name: str, table: DataFrame) -> None:
     """Raise `SchemaMismatch` unless ``table`` has the columns and types of the table ``name``."""
     wanted = {(field.name, field.dataType.simpleString()) for field in TABLE_SCHEMAS[name]}
@@ -54,43 +65,76 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _summed(tallies).withColumn("passed", F.col("violations") == 0)
 
 
-def enforce_constraints(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Raise `ConstraintViolation` if any of the eleven `check_constraints` fails.
-
-    Returns the tables' row counts, which the check has found anyway.
-    """
+def examine_keys(tables: Mapping[str, DataFrame], changed: Collection[str] = TABLE_SCHEMAS) -> KeyReport:
+    """Run the parts of `check_constraints` that concern the ``changed`` tables, side by side."""
 
     def run(tally: Callable[[], DataFrame]) -> list[Row]:
-        return _summed(tally()).collect()
+        # A foreign key has a row of figures for each of its values.
+        keys = F.count_if((F.col("checked") > 0) & F.col("constraint_name").isin(*_FOREIGN_KEYS.values()))
+        return _summed(tally(), keys.alias("keys")).collect()
+
+    jobs = {number: partial(run, tally) for number, tally in enumerate(_tallies(tables, changed))}
+    checked, violations, keys = Counter(), Counter(), Counter()
+    for name, *sums in chain.from_iterable(run_together(tables[FACTS].sparkSession, jobs).values()):
+        for counter, amount in zip((checked, violations, keys), sums):
+            counter[name] += amount
+    return KeyReport(
+        {name: violations[name] for name in _ALL if violations[name]},
+        {name: checked[_PRIMARY_KEYS[name]] for name in changed},
+        {name: keys[constraint] for name, constraint in _FOREIGN_KEYS.items()},
+    )
+
+
+def enforce_constraints(tables: Mapping[str, DataFrame]) -> KeyReport:
+    """`examine_keys`, raising `ConstraintViolation` if any of the eleven constraints is broken."""
+    report = examine_keys(tables)
+    if report.violations:
+        rows = sum(_unsound_rows(tables, name, report) for name in TABLE_SCHEMAS)
+        raise ConstraintViolation(report.violations, rows)
+    return report
+
+
+def _unsound_rows(tables: Mapping[str, DataFrame], name: str, report: KeyReport) -> int:
+    """How many rows of the table ``name`` break at least one constraint. Only broken ones are tested."""
+    table = sound = tables[name]
+    identifier = TABLE_SCHEMAS[name].names[:1]
+
+    def unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return lookup_summary(rows, table.groupBy(*keys).count().where("count > 1"), keys, "left_anti")
 
-    jobs = {number: partial(run, tally) for number, tally in enumerate(_tallies(tables))}
-    checked, violations = Counter(), Counter()
-    for sums in run_together(tables[FACTS].sparkSession, jobs).values():
-        checked.update({row.constraint_name: row.rows_checked for row in sums})
-        violations.update({row.constraint_name: row.violations for row in sums})
-    if broken := [f"{name} ({rows} rows)" for name, rows in violations.items() if rows]:
-        raise ConstraintViolation(f"The tables violate {', '.join(broken)}.")
-    return {name: checked[key] for name, key in _PRIMARY_KEYS.items()}
+    if _PRIMARY_KEYS[name] in report.violations:
+        sound = unique(sound.dropna(subset=identifier), identifier)
+    if _NOT_NULL.get(name) in report.violations:
+        sound = sound.dropna(subset=_REQUIRED[name])
+    if name == BENCHMARKS and _UNIQUE_PEER_KEY in report.violations:
+        sound = unique(sound, c.PEER_KEY)
+    for dimension, key in DIMENSION_KEYS.items():
+        if name == FACTS and _FOREIGN_KEYS[dimension] in report.violations:
+            sound = lookup_summary(sound, tables[dimension].select(key).distinct(), [key], "left_semi")
+    return 0 if sound is table else report.rows[name] - sound.count()
 
 
-def _tallies(tables: Mapping[str, DataFrame]) -> list[Callable[[], DataFrame]]:
+def _tallies(
+    tables: Mapping[str, DataFrame], changed: Collection[str] = TABLE_SCHEMAS
+) -> list[Callable[[], DataFrame]]:
     """The check's independent parts. Each gives ``constraint_name``, ``checked`` and ``broken``."""
     for name in TABLE_SCHEMAS:
         check_schema(name, tables[name])
     facts, benchmarks = tables[FACTS], tables[BENCHMARKS]
-    return [
-        lambda: _dimension_keys(tables),
-        lambda: _nulls(facts, FACTS, list(DIMENSION_KEYS.values())),
-        lambda: _shared_ids(_suspect_ids(facts), FACTS),
-        lambda: _nulls(benchmarks, BENCHMARKS, c.PEER_KEY),
-        lambda: _shared_ids(benchmarks.select(F.col(c.BENCHMARK_ID).alias("id")), BENCHMARKS),
-        lambda: _shared_peer_keys(benchmarks),
+    parts = [
+        ({FACTS, *DIMENSION_KEYS}, lambda: _dimension_keys(tables)),
+        ({FACTS}, lambda: _nulls(facts, FACTS)),
+        ({FACTS}, lambda: _shared_ids(_suspect_ids(facts), FACTS)),
+        ({BENCHMARKS}, lambda: _nulls(benchmarks, BENCHMARKS)),
+        ({BENCHMARKS}, lambda: _shared_ids(benchmarks.select(F.col(c.BENCHMARK_ID).alias("id")), BENCHMARKS)),
+        ({BENCHMARKS}, lambda: _shared_peer_keys(benchmarks)),
     ]
+    return [tally for concerned, tally in parts if concerned.intersection(changed)]
 
 
-def _summed(tallies: DataFrame) -> DataFrame:
+def _summed(tallies: DataFrame, *more: Column) -> DataFrame:
     sums = total("checked").alias("rows_checked"), total("broken").alias("violations")
-    return tallies.groupBy("constraint_name").agg(*sums)
+    return tallies.groupBy("constraint_name").agg(*sums, *more)
 
 
 def _dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -127,11 +171,11 @@ def _key_verdicts() -> Column:
     )
 
 
-def _nulls(table: DataFrame, name: str, required: Sequence[str]) -> DataFrame:
-    """All rows of the table, and those that lack their id or a ``required`` value."""
+def _nulls(table: DataFrame, name: str) -> DataFrame:
+    """All rows of the table, and those that lack their id or a required value."""
     lacking = {
         _PRIMARY_KEYS[name]: F.isnull(TABLE_SCHEMAS[name].names[0]),
-        _NOT_NULL[name]: F.greatest(*map(F.isnull, required)),
+        _NOT_NULL[name]: F.greatest(*map(F.isnull, _REQUIRED[name])),
     }
     tallies = (
         record(constraint_name=constraint, checked=F.count("*"), broken=F.count_if(is_null))

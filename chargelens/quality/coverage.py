@@ -41,7 +41,8 @@ def benchmark_presence(benchmarks: DataFrame) -> DataFrame:
 def fairness(scored: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """One row that has ``passed`` if benchmarks cover all scorable lines and all flagged ones.
 
-    ``scored`` is the output of `chargelens.operators.scoring.score_markups`.
+    ``scored`` is the output of `chargelens.operators.scoring.score_markups`. The last column,
+    ``anomaly_rows``, counts its flagged lines.
     """
     groups = scored.groupBy(*c.PEER_KEY).agg(
         F.count_if(_has_specialty()).alias("lines"), F.count_if(c.FLAGGED).alias("anomalies")
@@ -55,6 +56,7 @@ def fairness(scored: DataFrame, benchmarks: DataFrame) -> DataFrame:
         percent(covered, lines).alias("coverage_pct"),
         gap.alias("anomaly_gap"),
         ((lines == covered) & (gap == 0)).alias("passed"),
+        total("anomalies").alias("anomaly_rows"),
     )
     stored_groups = benchmarks.agg(F.count("*")).scalar()
     return verdict.select(stored_groups.alias("benchmark_groups"), "*")

@@ -36,18 +36,6 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     )
 
 
-def orphan_summary(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """One row: all facts, those whose ``key`` the dimension lacks, and their percentage."""
-    listed = dimension.select(key, F.lit(True).alias("listed"))
-    facts_per_key = facts.groupBy(key).count().join(listed, key, "left")
-    orphaned = total_if(F.isnull("listed"), F.col("count"))
-    return facts_per_key.agg(
-        total("count").alias("fact_rows"),
-        orphaned.alias("orphan_rows"),
-        percent(orphaned, total("count")).alias("orphan_pct"),
-    )
-
-
 def duplicate_facts(facts: DataFrame) -> DataFrame:
     """The lines stored more than once, in how many ``versions``, and the services they inflate.
 

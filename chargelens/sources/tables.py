@@ -10,6 +10,7 @@ LEGACY_LINES = "service_lines_legacy"
 DOWNLOADS = "source_files"
 CATALOGS = "catalog_docs"
 DEFINITIONS = "schema_objects"
+REPLIES = "model_replies"
 
 # Where an earlier load left each table of the warehouse.
 STORED_TABLES = {
@@ -48,6 +49,9 @@ RAW_LINE_SCHEMA = T.StructType(
 DOWNLOAD_SCHEMA = "file_id bigint, download_url string, fetched_at timestamp_ntz, file_bytes binary"
 CATALOG_SCHEMA = "catalog_id bigint, fetched_at timestamp_ntz, catalog_json string"
 DEFINITION_SCHEMA = "object_name string, object_kind string, sql_text string"
+REPLY_SCHEMA = (
+    f"reply_id bigint, model string, {c.NPI} string, {c.CODE} string, reply_text string, error_message string"
+)
 
 
 def raw_schema_for(*fields: str) -> T.StructType:

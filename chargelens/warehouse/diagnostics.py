@@ -1,7 +1,7 @@
 """The health check of a warehouse.
 
-Each check is a Spark job of its own that ends in a few findings. They run side by side, and one that
-cannot read its tables reports 'ERROR' without stopping the others.
+Each check ends in a few findings. They run side by side, and one that cannot read its tables reports
+'ERROR' without stopping the others. All that need the facts' specialties share one `census`.
 """
 
 import logging
@@ -10,27 +10,22 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from chargelens import columns as c
-from chargelens.errors import ChargeLensError, first_line
+from chargelens.errors import READ_FAILURES, first_line
 from chargelens.frames import status_table
-from chargelens.operators import peers, scoring
+from chargelens.operators import scoring
 from chargelens.quality import coverage, integrity
 from chargelens.quality.definitions import find_legacy_names
-from chargelens.schema import BENCHMARKS, FACTS, PROVIDERS, TABLE_SCHEMAS
+from chargelens.schema import BENCHMARKS, FACTS, PROCEDURES, PROVIDERS, TABLE_SCHEMAS
 from chargelens.scope import Scope
 from chargelens.session import run_together
-from chargelens.warehouse.maintenance import complete_tables
-from chargelens.warehouse.store import DEFAULT_ROOT, Snapshot, Warehouse, find_warehouse
-from chargelens.warehouse.views import VIEWS
+from chargelens.warehouse.maintenance import census, complete_tables
+from chargelens.warehouse.snapshot import Snapshot
+from chargelens.warehouse.store import DEFAULT_ROOT, Warehouse, find_warehouse
 
 log = logging.getLogger(__name__)
 
-_READ_FAILURES = (PySparkException, Py4JJavaError, ChargeLensError)
-
 
 class Finding(NamedTuple):
     check_name: str
@@ -49,7 +44,7 @@ class Check:
     def __call__(self) -> list[Finding]:
         try:
             return self.run()
-        except _READ_FAILURES as error:
+        except READ_FAILURES as error:
             log.error("A check could not be completed: %s", first_line(error))
             return [Finding(name, subject, None, "ERROR") for name, subject in self.subjects]
 
@@ -71,8 +66,8 @@ def diagnose(
     findings = [] if definitions is None else legacy_name_check(definitions)()
 
     try:
-        snapshot = complete_tables(Warehouse.working_copy(original))
-    except _READ_FAILURES as error:
+        snapshot = complete_tables(Warehouse.working_copy(original), for_checks=True)
+    except READ_FAILURES as error:
         snapshot = original
         log.error("Checking the tables as stored, since reconciling failed: %s", first_line(error))
     return _report(spark, findings + _run(spark, health_checks(snapshot)))
@@ -99,10 +94,11 @@ def health_checks(snapshot: Snapshot) -> list[Check]:
 
 
 def table_checks(snapshot: Snapshot) -> list[Check]:
-    """The row count of each table: 'OK' or 'EMPTY'."""
+    """The row count of each table: 'OK' or 'EMPTY', or 'ERROR' if its stored columns aren't right."""
 
     def count(name: str) -> list[Finding]:
-        rows = snapshot[name].count()
+        snapshot.check_columns(name, every_file=True)
+        rows = snapshot.scan(name).count()
         if name == BENCHMARKS and not rows:
             log.warning("There are no benchmarks, so no markup can be scored.")
         return [Finding("table_rows", name, rows, "OK" if rows else "EMPTY")]
@@ -111,14 +107,18 @@ def table_checks(snapshot: Snapshot) -> list[Check]:
 
 
 def view_checks(snapshot: Snapshot) -> list[Check]:
-    """The row count of each scoring view: 'OK' or 'ZERO'."""
+    """The row count of each standard scoring view: 'OK' or 'ZERO'."""
+    counters = {
+        "billing_elasticity_anomalies": lambda: _markup_verdict(snapshot).anomaly_rows,
+        "em_upcoding_anomalies": partial(_upcoding_rows, snapshot),
+        "provider_peer_benchmark": lambda: census(snapshot).variance_rows(snapshot[PROCEDURES]),
+    }
 
     def count(subject: str) -> list[Finding]:
-        rows = snapshot.view(VIEWS[f"v_{subject}"]).count()
+        rows = counters[subject]()
         return [Finding("view_rows", subject, rows, "OK" if rows else "ZERO")]
 
-    subjects = [name.removeprefix("v_") for name in VIEWS]
-    return [Check(partial(count, subject), (("view_rows", subject),)) for subject in subjects]
+    return [Check(partial(count, subject), (("view_rows", subject),)) for subject in counters]
 
 
 def legacy_name_check(definitions: DataFrame) -> Check:
@@ -140,18 +140,26 @@ def _top_specialties(snapshot: Snapshot) -> list[Finding]:
     return [Finding("top_specialty", specialty, count, "OK") for specialty, count in largest]
 
 
+def _upcoding_rows(snapshot: Snapshot) -> int:
+    return scoring.upcoding_anomalies(snapshot[FACTS], snapshot[PROVIDERS]).count()
+
+
 def _orphans(snapshot: Snapshot) -> list[Finding]:
-    summary = integrity.orphan_summary(snapshot[FACTS], snapshot[PROVIDERS], c.NPI).first()
-    return [
-        _expect_none("orphans", "rows", summary.orphan_rows),
-        _expect_none("orphans", "percent", summary.orphan_pct),
-    ]
+    summary = census(snapshot).orphans().first().asDict()
+    return [_expect_none("orphans", subject, value) for subject, value in summary.items()]
+
+
+def _markup_verdict(snapshot: Snapshot) -> Row:
+    return snapshot.derived(_score_census, FACTS, PROVIDERS, BENCHMARKS)
+
+
+def _score_census(snapshot: Snapshot) -> Row:
+    scored = scoring.score_markups(census(snapshot).eligible(), snapshot[BENCHMARKS])
+    return coverage.fairness(scored, snapshot[BENCHMARKS]).first()
 
 
 def _fairness(snapshot: Snapshot) -> list[Finding]:
-    benchmarks = snapshot[BENCHMARKS]
-    eligible = peers.eligible_facts(snapshot[FACTS], snapshot[PROVIDERS])
-    verdict = coverage.fairness(scoring.score_markups(eligible, benchmarks), benchmarks).first()
+    verdict = _markup_verdict(snapshot)
     return [
         Finding("coverage", "eligible", verdict.eligible_rows, "OK"),
         _expect_none("fairness", "unmatched", verdict.unmatched_rows),

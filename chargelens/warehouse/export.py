@@ -8,8 +8,9 @@ from chargelens.errors import WarehouseNotFound
 from chargelens.operators.star import flatten
 from chargelens.schema import BENCHMARKS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS
 from chargelens.scope import STATE_CODE
+from chargelens.storage.files import read_parquet
 from chargelens.storage.versions import VersionedFolder
-from chargelens.warehouse.store import Snapshot
+from chargelens.warehouse.snapshot import Snapshot
 
 _DIVISION = "state"
 
@@ -41,5 +42,5 @@ def read_export(spark: SparkSession, folder: str, state: str | None = None) -> D
     if not version:
         raise WarehouseNotFound(f"Nothing has been exported to {folder}.")
     manifest = export.manifest(version)
-    rows = spark.read.schema(manifest["columns"]).parquet(export.absolute(manifest["path"]))
+    rows = read_parquet(spark, export.absolute(manifest["path"]), schema=manifest["columns"])
     return (rows if state is None else rows.where(F.col(_DIVISION) == state)).drop(_DIVISION)

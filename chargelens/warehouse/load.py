@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from chargelens.schema import (
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
 from chargelens.sources.extracts import read_extracts
 from chargelens.storage.scratch import materialize
-from chargelens.warehouse.store import Snapshot, Warehouse, read_table
+from chargelens.warehouse.snapshot import Snapshot
+from chargelens.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +40,13 @@ def load_release(
     scope: Scope | str = DEFAULT_SCOPE,
     *,
     strict: bool = False,
+    allow_empty: bool = True,
 ) -> Snapshot:
     """Load the lines in ``scope`` of an all-text table, or of CSV files and ZIP archives.
 
     The scope and the headers are checked before anything is written. A malformed number becomes
-    null, or fails the load if ``strict``. A load that fails at any point changes nothing.
+    null, or fails the load if ``strict``. A release without a loadable line gives a warning, or
+    `UnusableSource` unless ``allow_empty``. A load that fails at any point changes nothing.
     """
     scope = Scope.of(scope)
     warehouse.snapshot_to_load(scope)
@@ -53,7 +57,7 @@ def load_release(
     else:
         text = read_extracts(warehouse.spark, source)
         lines = materialize(loadable_lines(text, scope, strict=strict))
-    return load_lines(lines, warehouse, scope)
+    return load_lines(lines, warehouse, scope, allow_empty=allow_empty)
 
 
 def require_key_headers(raw: DataFrame) -> None:
@@ -62,11 +66,11 @@ def require_key_headers(raw: DataFrame) -> None:
         raise UnusableSource(f"The extract has no header for {', '.join(absent)}.")
 
 
-def load_lines(lines: DataFrame, warehouse: Warehouse, scope: Scope) -> Snapshot:
+def load_lines(lines: DataFrame, warehouse: Warehouse, scope: Scope, *, allow_empty: bool = True) -> Snapshot:
     """Write the five tables from `loadable_lines`, test their keys and publish them together."""
     base = warehouse.snapshot_to_load(scope)
     paths = warehouse.write_tables(build_tables(lines, _dimensions_of(base)))
-    return _test_and_publish(warehouse, base, paths, scope)
+    return _test_and_publish(warehouse, base.with_tables(paths), scope, allow_empty)
 
 
 def merge_release(raw: DataFrame, warehouse: Warehouse) -> Snapshot:
@@ -79,16 +83,15 @@ def merge_release(raw: DataFrame, warehouse: Warehouse) -> Snapshot:
     require_key_headers(raw)
     if not set(times) <= set(raw.columns):
         raise UnusableSource(f"Versions of a line cannot be ordered without {' and '.join(times)}.")
-    spark = warehouse.spark
     base = warehouse.snapshot()
     scope = base.scope or ALL_STATES
     lines = loadable_lines(raw, scope, keep=times)
 
     merged = upsert_facts(base[FACTS], lines).drop(MERGE_ACTION)
     paths = warehouse.write_tables(build_dimensions(lines, _dimensions_of(base)) | {FACTS: merged})
-    facts, providers = (read_table(spark, name, paths[name]) for name in (FACTS, PROVIDERS))
-    paths[BENCHMARKS] = warehouse.write_table(BENCHMARKS, peers.star_benchmark_table(facts, providers))
-    return _test_and_publish(warehouse, base, paths, scope)
+    draft = base.with_tables(paths)
+    benchmarks = warehouse.write_table(BENCHMARKS, peers.star_benchmark_table(draft[FACTS], draft[PROVIDERS]))
+    return _test_and_publish(warehouse, draft.with_tables({BENCHMARKS: benchmarks}), scope, allow_empty=True)
 
 
 def run_load_requests(raw: DataFrame, requests: Sequence[tuple[str, str]]) -> DataFrame:
@@ -156,13 +159,11 @@ def contents(snapshot: Snapshot) -> DataFrame:
 
 def load_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per table, the rows that the load between two snapshots offered, added and removed."""
-    # Every loaded line became a fact, so the facts' keys are those offered to the dimensions.
-    keys = after[FACTS].select(F.posexplode(F.array(*DIMENSION_KEYS.values())).alias("dimension", "key"))
     counts = union_all(
         [
             before.row_counts().withColumnRenamed("row_count", "before"),
             after.row_counts().withColumnRenamed("row_count", "after"),
-            keys.distinct().withColumn("table_name", F.get(F.lit(list(DIMENSION_KEYS)), "dimension")),
+            status_table(after.spark, after.offered_keys.items(), "table_name string, keys bigint"),
         ]
     )
     rows_before, rows_after = F.max("before"), F.max("after")
@@ -170,7 +171,7 @@ def load_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     removed = F.when(is_replaced, rows_before).otherwise(0)
     return counts.groupBy("table_name").agg(
         rows_before.alias("rows_before"),
-        F.when(is_replaced, rows_after).otherwise(F.count("key")).alias("rows_offered"),
+        F.when(is_replaced, rows_after).otherwise(F.max("keys")).alias("rows_offered"),
         (rows_after - rows_before + removed).alias("rows_added"),
         removed.alias("rows_removed"),
         rows_after.alias("rows_after"),
@@ -181,9 +182,12 @@ def _dimensions_of(snapshot: Snapshot) -> dict[str, DataFrame]:
     return {name: snapshot[name] for name in DIMENSION_KEYS if name in snapshot}
 
 
-def _test_and_publish(
-    warehouse: Warehouse, base: Snapshot, paths: Mapping[str, str], scope: Scope
-) -> Snapshot:
-    rows = enforce_constraints({name: read_table(base.spark, name, paths[name]) for name in paths})
-    log.info("Loaded %s: %s", scope, ", ".join(f"{name} {count:,}" for name, count in rows.items()))
-    return warehouse.publish(base, paths, scope)
+def _test_and_publish(warehouse: Warehouse, draft: Snapshot, scope: Scope, allow_empty: bool) -> Snapshot:
+    report = enforce_constraints(draft.tables())
+    if not report.rows[FACTS]:
+        if not allow_empty:
+            raise UnusableSource(f"The release has no loadable line for {scope}, and would leave no facts.")
+        log.warning("The release has no loadable line for %s; %s now has no facts.", scope, warehouse.folder)
+    log.info("Loaded %s: %s", scope, ", ".join(f"{name} {count:,}" for name, count in report.rows.items()))
+    # Every loaded line became a fact, so the facts' keys are those that the dimensions were offered.
+    return warehouse.commit(replace(draft, scope=scope, offered_keys=report.used_keys))

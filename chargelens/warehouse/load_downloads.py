@@ -16,7 +16,7 @@ from chargelens.warehouse.store import Warehouse
 
 
 def load_downloads(
-    downloads: DataFrame, warehouse: Warehouse, scope: Scope | str = ALL_STATES
+    downloads: DataFrame, warehouse: Warehouse, scope: Scope | str = ALL_STATES, *, allow_empty: bool = True
 ) -> DataFrame:
     """Load all usable files as one release; return each file's status, records and facts.
 
@@ -32,7 +32,7 @@ def load_downloads(
     if FACTS in base and not totals["usable"]:
         raise UnusableSource("None of the downloads can be loaded.")
     becomes_fact = is_usable & is_loadable(scope)
-    load_lines(records.where(becomes_fact), warehouse, scope)
+    load_lines(records.where(becomes_fact), warehouse, scope, allow_empty=allow_empty)
     return records.groupBy("file_id", "member_name", "status").agg(
         F.count_if("is_record").alias("records"), F.count_if(becomes_fact).alias("facts")
     )

@@ -1,12 +1,16 @@
 """A warehouse for every state from one national extract, without a pass over it for each."""
 
+import logging
 import uuid
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
+from chargelens.errors import describe_violations
 from chargelens.frames import status_table, union_all
 from chargelens.functions.numbers import total
 from chargelens.operators.standardize import (
@@ -15,6 +19,7 @@ from chargelens.operators.standardize import (
     malformed_measure_count,
     type_measures,
 )
+from chargelens.quality.constraints import examine_keys
 from chargelens.schema import BENCHMARKS, DIMENSION_KEYS, FACTS, PROVIDERS
 from chargelens.scope import STATE_CODE, Scope
 from chargelens.session import run_together
@@ -22,14 +27,16 @@ from chargelens.storage import files
 from chargelens.warehouse.load import build_tables, require_key_headers
 from chargelens.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 _REPORTED_TABLES = {PROVIDERS: "providers", FACTS: "facts", BENCHMARKS: "benchmark_groups"}
 
 
 def load_each_state(raw: DataFrame, root: str) -> DataFrame:
     """Load every two-letter state into its own warehouse under ``root``, strictly.
 
-    One malformed number refuses its state, for which nothing is then published, and affects no
-    other. Returns each state's verdict and the size of what was written for it.
+    One malformed number or broken key refuses its state, for which nothing is then published, and
+    affects no other. Returns each state's verdict and the size of what was published for it.
     """
     require_key_headers(raw)
     is_state = F.col(c.STATE).rlike(rf"\A{STATE_CODE}\z")
@@ -39,28 +46,32 @@ def load_each_state(raw: DataFrame, root: str) -> DataFrame:
     accepted = [state for state, _, malformed in verdicts if not malformed]
 
     lines = type_measures(fields.where(F.col("state").isin(accepted)))
-    written = _publish_by_state(lines, accepted, root)
+    loaded, written = _publish_by_state(lines, accepted, root)
 
     columns = "state string, lines bigint, malformed_values bigint"
     figures = [status_table(raw.sparkSession, verdicts, columns)] + [
-        written[name].select("state", F.lit(1).alias(label))
+        written[name].where(F.col("state").isin(loaded)).select("state", F.lit(1).alias(label))
         for name, label in _REPORTED_TABLES.items()
     ]
-    malformed_values = total("malformed_values")
     return (
         union_all(figures)
         .groupBy("state")
         .agg(
             total("lines").alias("lines"),
-            malformed_values.alias("malformed_values"),
-            F.when(malformed_values == 0, "loaded").otherwise("refused").alias("status"),
+            total("malformed_values").alias("malformed_values"),
+            F.when(F.col("state").isin(loaded), "loaded").otherwise("refused").alias("status"),
             *(F.count(label).alias(label) for label in _REPORTED_TABLES.values()),
         )
     )
 
 
-def _publish_by_state(lines: DataFrame, states: list[str], root: str) -> dict[str, DataFrame]:
-    """Write each table once, divided by state, and publish each division as that state's table."""
+def _publish_by_state(
+    lines: DataFrame, states: list[str], root: str
+) -> tuple[list[str], dict[str, DataFrame]]:
+    """Write each table once, divided by state, and publish each sound division as that state's table.
+
+    Returns the states that were published, and the tables as written.
+    """
     spark = lines.sparkSession
     warehouses = {state: Warehouse.for_scope(spark, root, state) for state in states}
     bases = {state: warehouses[state].snapshot_to_load(Scope.of(state)) for state in states}
@@ -82,14 +93,31 @@ def _publish_by_state(lines: DataFrame, states: list[str], root: str) -> dict[st
     }
     run_together(spark, writes)
 
-    def publish(state: str) -> None:
+    written = {
+        name: files.read_parquet(spark, f"{folder}/{name}", schema=tables[name].schema) for name in tables
+    }
+    all_are_sound = not examine_keys(_keyed_by_state(written)).violations
+
+    def publish(state: str) -> bool:
         paths = {name: f"{folder}/{name}/state={state}" for name in tables}
         # Spark makes no folder for a state none of whose lines can be benchmarked.
         files.make_folder(spark, paths[BENCHMARKS])
-        warehouses[state].publish(bases[state], paths, Scope.of(state))
+        draft = replace(bases[state].with_tables(paths), scope=Scope.of(state))
+        if not all_are_sound and (violations := examine_keys(draft.tables()).violations):
+            log.error("Refusing %s, whose tables would violate %s.", state, describe_violations(violations))
+            return False
+        warehouses[state].commit(draft)
+        return True
 
-    run_together(spark, {state: partial(publish, state) for state in states})
-    return {
-        name: spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
-        for name in _REPORTED_TABLES
-    }
+    outcomes = run_together(spark, {state: partial(publish, state) for state in states})
+    return [state for state, is_published in outcomes.items() if is_published], written
+
+
+def _keyed_by_state(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """With the state in front of every text key, one check of these tables covers all states."""
+
+    def keyed(table: DataFrame) -> DataFrame:
+        keys = {*DIMENSION_KEYS.values()}.intersection(table.columns)
+        return table.withColumns({key: F.concat("state", key) for key in keys}).drop("state")
+
+    return {name: keyed(table) for name, table in tables.items()}

@@ -1,12 +1,11 @@
 """Bringing a warehouse's derived objects up to date. Facts and dimensions are never rewritten."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from chargelens.operators import peers
+from chargelens.quality.census import Census, take_census
 from chargelens.schema import BENCHMARKS, FACTS, PROVIDERS, TABLE_SCHEMAS
-from chargelens.warehouse.store import Snapshot, Warehouse
-from chargelens.warehouse.views import register_views
+from chargelens.warehouse.snapshot import Snapshot
+from chargelens.warehouse.store import Warehouse
+from chargelens.warehouse.views import STANDARD_VIEWS, register_views, with_views
 
 
 def refresh_benchmarks(warehouse: Warehouse) -> Snapshot:
@@ -16,13 +15,20 @@ def refresh_benchmarks(warehouse: Warehouse) -> Snapshot:
     return warehouse.publish(base, {BENCHMARKS: warehouse.write_table(BENCHMARKS, fresh)})
 
 
-def complete_tables(warehouse: Warehouse) -> Snapshot:
-    """Create the missing tables empty and rebuild the benchmarks, as one new version."""
+def complete_tables(warehouse: Warehouse, *, for_checks: bool = False) -> Snapshot:
+    """Create the missing tables empty, rebuild the benchmarks and store the standard views, as one version.
+
+    If health checks of the result follow, ``for_checks`` takes the benchmarks from the `census` that they
+    need anyway, so the facts are joined to their providers only once.
+    """
     base = warehouse.snapshot()
-    changed = {name: _empty_table(warehouse, name) for name in TABLE_SCHEMAS if name not in base}
-    facts, providers = (base[name] if name in base else changed[name] for name in (FACTS, PROVIDERS))
-    changed[BENCHMARKS] = peers.star_benchmark_table(facts, providers)
-    return warehouse.publish(base, warehouse.write_tables(changed))
+    if for_checks and FACTS in base and PROVIDERS in base:
+        groups = census(base).benchmarks()
+    else:
+        groups = peers.benchmarks_from_star(base.table_or_empty(FACTS), base.table_or_empty(PROVIDERS))
+    missing = {name: base.table_or_empty(name) for name in TABLE_SCHEMAS if name not in base}
+    paths = warehouse.write_tables(missing | {BENCHMARKS: peers.as_benchmark_table(groups)})
+    return warehouse.publish(with_views(base, STANDARD_VIEWS), paths)
 
 
 def reconcile(warehouse: Warehouse) -> Snapshot:
@@ -32,6 +38,10 @@ def reconcile(warehouse: Warehouse) -> Snapshot:
     return snapshot
 
 
-def _empty_table(warehouse: Warehouse, name: str) -> DataFrame:
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in TABLE_SCHEMAS[name])
-    return warehouse.spark.range(0).select(*columns)
+def census(snapshot: Snapshot) -> Census:
+    """The census of a snapshot's facts, taken once for all who ask."""
+    return snapshot.derived(_take_census, FACTS, PROVIDERS)
+
+
+def _take_census(snapshot: Snapshot) -> Census:
+    return take_census(snapshot[FACTS], snapshot[PROVIDERS])

@@ -1,72 +1,27 @@
 """A warehouse folder, in which the five tables and their scope are published together."""
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chargelens.errors import ScopeMismatch, WarehouseNotFound
-from chargelens.frames import union_all
-from chargelens.quality.constraints import check_schema
-from chargelens.schema import TABLE_SCHEMAS
+from chargelens.errors import READ_FAILURES, ScopeMismatch, WarehouseNotFound, describe_violations, first_line
+from chargelens.quality.constraints import check_schema, examine_keys
 from chargelens.scope import Scope
 from chargelens.session import run_together
 from chargelens.storage import files
 from chargelens.storage.scratch import scratch_path
 from chargelens.storage.versions import VersionedFolder
+from chargelens.warehouse.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
 
 DEFAULT_ROOT = "warehouses"
 
 
-def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The warehouse table ``name`` as stored at ``path``."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a warehouse. It never changes, so all reads from it agree with each other.
-
-    Version 0 has not been published: it is an empty warehouse, or tables that lie outside of one.
-    """
-
-    spark: SparkSession
-    version: int
-    paths: Mapping[str, str]
-    scope: Scope | None = None
-    published_at: datetime | None = None
-    _views: dict = field(default_factory=dict, init=False, repr=False, compare=False)
-
-    def __contains__(self, name: str) -> bool:
-        return name in self.paths
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise WarehouseNotFound(f"The warehouse has no table {name}.")
-        return read_table(self.spark, name, self.paths[name])
-
-    def view(self, define: Callable[["Snapshot"], DataFrame]) -> DataFrame:
-        """The view that ``define`` builds, shared by all its users: on large tables that runs jobs."""
-        if define not in self._views:
-            self._views[define] = define(self)
-        return self._views[define]
-
-    def row_counts(self) -> DataFrame:
-        """``table_name`` and ``row_count`` of the five tables; a missing one has no rows."""
-        return union_all(
-            (self[name] if name in self else self.spark.range(0)).agg(
-                F.lit(name).alias("table_name"), F.count("*").alias("row_count")
-            )
-            for name in TABLE_SCHEMAS
-        )
-
-
 class Warehouse:
     """Readers take a `snapshot`. A writer calls `write_tables` and then `publish`."""
 
@@ -86,10 +41,12 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     @classmethod
-    def working_copy(cls, original: Snapshot) -> "Warehouse":
-        """A warehouse in scratch that starts out as ``original``, without copying its files."""
-        warehouse = cls.in_scratch(original.spark)
-        warehouse.adopt(original.paths, original.scope)
+    def working_copy(cls, original: Snapshot, folder: str | None = None) -> "Warehouse":
+        """A new warehouse, by default in scratch, that starts out as ``original`` and shares its files."""
+        spark = original.spark
+        warehouse = cls(spark, folder) if folder else cls.in_scratch(spark)
+        paths = {name: files.qualified(spark, path) for name, path in original.paths.items()}
+        warehouse.commit(replace(original, version=0, paths=paths))
         return warehouse
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -98,13 +55,17 @@ class Warehouse:
             version = self._versions.latest_version()
         if version == 0:
             return Snapshot(self.spark, 0, {})
-        manifest = self._versions.manifest(version)
+        manifest, absolute = self._versions.manifest(version), self._versions.absolute
         return Snapshot(
             self.spark,
             version,
-            {name: self._versions.absolute(path) for name, path in manifest["tables"].items()},
+            {name: absolute(path) for name, path in manifest["tables"].items()},
             None if manifest["states"] is None else Scope(tuple(manifest["states"])),
             datetime.fromisoformat(manifest["published_at"]),
+            {name: tuple(map(absolute, parts)) for name, parts in manifest.get("appended", {}).items()},
+            frozenset(manifest.get("typed", ())),
+            manifest.get("views", {}),
+            manifest.get("offered_keys", {}),
         )
 
     def snapshot_to_load(self, scope: Scope) -> Snapshot:
@@ -126,39 +87,60 @@ class Warehouse:
         writes = {name: partial(self.write_table, name, table) for name, table in tables.items()}
         return run_together(self.spark, writes)
 
-    def publish(
-        self, base: Snapshot, paths: Mapping[str, str], scope: Scope | None = None
-    ) -> Snapshot:
-        """Follow ``base`` with a version in which the tables at ``paths`` replace its own.
+    def publish(self, base: Snapshot, paths: Mapping[str, str]) -> Snapshot:
+        """Follow ``base`` with a version in which the tables written to ``paths`` replace its own."""
+        return self.commit(base.with_tables(paths))
+
+    def commit(self, draft: Snapshot) -> Snapshot:
+        """Make a changed snapshot the next version.
 
-        Raises `ConcurrentUpdate` if ``base`` is no longer the newest version.
+        Raises `ConcurrentUpdate` if the snapshot that it was drafted from is no longer the newest.
         """
-        paths = {**base.paths, **paths}
-        scope = scope or base.scope
-        now = datetime.now(timezone.utc)
+        published = replace(draft, version=draft.version + 1, published_at=datetime.now(timezone.utc))
+        relative = self._versions.relative
         manifest = {
-            "states": scope and scope.states,
-            "published_at": now.isoformat(),
-            "tables": {name: self._versions.relative(path) for name, path in paths.items()},
+            "states": draft.scope and draft.scope.states,
+            "published_at": published.published_at.isoformat(),
+            "tables": {name: relative(path) for name, path in draft.paths.items()},
+            "appended": {name: list(map(relative, parts)) for name, parts in draft.appended.items()},
+            "typed": sorted(draft.typed),
+            "views": draft.views,
+            "offered_keys": draft.offered_keys,
         }
-        self._versions.publish(base.version + 1, manifest)
-        log.info("Published version %d of %s", base.version + 1, self.folder)
-        return Snapshot(self.spark, base.version + 1, paths, scope, now)
+        self._versions.publish(published.version, manifest)
+        log.info("Published version %d of %s", published.version, self.folder)
+        return published
 
     def adopt(self, paths: Mapping[str, str], scope: Scope | None = None) -> Snapshot:
-        """Publish Parquet tables that lie elsewhere. They are not copied, and never written to."""
+        """Publish Parquet tables that lie elsewhere as they are, and warn of whatever is wrong with them.
+
+        They are not copied, and never written to.
+        """
+        base = self.snapshot()
         located = {name: files.qualified(self.spark, path) for name, path in paths.items()}
-        return self.publish(self.snapshot(), located, scope)
+        draft = replace(base.with_tables(located, typed=False), scope=scope or base.scope)
+        return self._commit_with_warnings(draft, list(paths))
 
     def replace_table(self, name: str, table: DataFrame) -> Snapshot:
-        """Publish a version that differs from the newest in one table."""
-        base = self.snapshot()
-        return self.publish(base, {name: self.write_table(name, table)})
+        """Publish a version that differs from the newest in one table, and warn of the keys that it breaks.
+
+        `chargelens.warehouse.writes.replace_rows` refuses such a table instead.
+        """
+        draft = self.snapshot().with_tables({name: self.write_table(name, table)})
+        return self._commit_with_warnings(draft, [name])
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """See `VersionedFolder.unused_paths`."""
         return self._versions.unused_paths(keep_versions)
 
+    def _commit_with_warnings(self, draft: Snapshot, changed: list[str]) -> Snapshot:
+        try:
+            if violations := examine_keys(draft.tables(), changed).violations:
+                log.warning("The tables of %s now violate %s.", self.folder, describe_violations(violations))
+        except READ_FAILURES as error:
+            log.warning("The keys of %s could not be checked: %s", self.folder, first_line(error))
+        return self.commit(draft)
+
 
 def find_warehouse(
     spark: SparkSession,

@@ -1,8 +1,13 @@
-"""The three scoring views over a snapshot of the warehouse."""
+"""Scoring views, which are stored with the warehouse as a rule and its thresholds, and never as rows.
 
-from collections.abc import Callable, Iterable
+Every later version keeps the definitions. Opening a view only builds its plan over the tables of one
+snapshot, so no job runs until it is queried.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import asdict, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
@@ -10,62 +15,102 @@ from chargelens.frames import union_all
 from chargelens.functions.legacy_names import canonical_text
 from chargelens.functions.numbers import total
 from chargelens.operators import scoring
+from chargelens.rules import MARKUP_RULE, UPCODING_RULE, VARIANCE_RULE, MarkupRule, UpcodingRule, VarianceRule
 from chargelens.schema import BENCHMARKS, FACTS, PROCEDURES, PROVIDERS, TABLE_SCHEMAS
-from chargelens.warehouse.store import Snapshot
+from chargelens.warehouse.snapshot import Snapshot
+from chargelens.warehouse.store import Warehouse, find_warehouse
 
+Rule = MarkupRule | UpcodingRule | VarianceRule
 
-def billing_elasticity_anomalies(snapshot: Snapshot) -> DataFrame:
-    """Lines marked up far above the warehouse's stored benchmarks."""
-    return scoring.markup_anomalies(snapshot[FACTS], snapshot[PROVIDERS], snapshot[BENCHMARKS])
+STANDARD_VIEWS: Mapping[str, Rule] = {
+    "v_billing_elasticity_anomalies": MARKUP_RULE,
+    "v_em_upcoding_anomalies": UPCODING_RULE,
+    "v_provider_peer_benchmark": VARIANCE_RULE,
+}
+_POINTS = {MarkupRule: c.MARKUP_POINTS, UpcodingRule: c.UPCODING_POINTS, VarianceRule: c.VARIANCE_POINTS}
 
 
-def em_upcoding_anomalies(snapshot: Snapshot) -> DataFrame:
-    """Providers who bill most office visits at the top level."""
-    return scoring.upcoding_anomalies(snapshot[FACTS], snapshot[PROVIDERS])
+def store_views(warehouse: Warehouse, views: Mapping[str, Rule] = STANDARD_VIEWS) -> Snapshot:
+    """Publish a version that defines these views, in place of any with the same names."""
+    return warehouse.commit(with_views(warehouse.snapshot(), views))
 
 
-def provider_peer_benchmark(snapshot: Snapshot) -> DataFrame:
-    """Every line's amounts beside its peers' means."""
-    return scoring.peer_variance(snapshot[FACTS], snapshot[PROVIDERS], snapshot[PROCEDURES])
+def with_views(snapshot: Snapshot, views: Mapping[str, Rule]) -> Snapshot:
+    """A draft of the next version that also defines these views."""
+    added = {name: {"rule": type(rule).__name__, "settings": asdict(rule)} for name, rule in views.items()}
+    return replace(snapshot, views={**snapshot.views, **added})
 
 
-VIEWS: dict[str, Callable[[Snapshot], DataFrame]] = {
-    "v_billing_elasticity_anomalies": billing_elasticity_anomalies,
-    "v_em_upcoding_anomalies": em_upcoding_anomalies,
-    "v_provider_peer_benchmark": provider_peer_benchmark,
-}
-_POINTS_COLUMNS = dict(zip(VIEWS, (c.MARKUP_POINTS, c.UPCODING_POINTS, c.VARIANCE_POINTS)))
+def views_of(snapshot: Snapshot) -> dict[str, Rule]:
+    """The rule of each view: the stored ones, and the standard ones that aren't stored."""
+    kinds = {kind.__name__: kind for kind in _POINTS}
+    stored = {name: kinds[view["rule"]](**view["settings"]) for name, view in snapshot.views.items()}
+    return {**STANDARD_VIEWS, **stored}
+
 
+def open_warehouse(spark: SparkSession, folder: str) -> Snapshot:
+    """`register_views` for the newest version in ``folder``. Open it again to see a later one."""
+    snapshot = find_warehouse(spark, folder).snapshot()
+    register_views(snapshot)
+    return snapshot
 
-def register_views(snapshot: Snapshot, views: Iterable[str] = VIEWS) -> None:
-    """Let `spark.sql` in this session find the snapshot's five tables and its ``views`` by name."""
-    for name in TABLE_SCHEMAS:
-        snapshot[name].createOrReplaceTempView(name)
-    for name in views:
-        snapshot.view(VIEWS[name]).createOrReplaceTempView(name)
+
+def register_views(snapshot: Snapshot) -> None:
+    """Let `spark.sql` in this session find the snapshot's five tables and its views by name."""
+    tables = {name: snapshot.scan(name) for name in TABLE_SCHEMAS}
+    views = {name: _plan(tables, rule) for name, rule in views_of(snapshot).items()}
+    for name, frame in (tables | views).items():
+        frame.createOrReplaceTempView(name)
 
 
 def run_sql(snapshot: Snapshot, statement: str) -> DataFrame:
     """Run Spark SQL over the snapshot's tables and views. It may still use legacy column names."""
     spark = snapshot.spark
-    register_views(snapshot, [name for name in VIEWS if name in statement.lower()])
+    for name in snapshot.paths.keys() - snapshot.typed:
+        snapshot.check_columns(name)
+    register_views(snapshot)
     return spark.sql(spark.range(1).select(canonical_text(F.lit(statement))).first()[0])
 
 
+def billing_elasticity_anomalies(snapshot: Snapshot) -> DataFrame:
+    """The rows of the view of that name, for a job that is about to read them."""
+    rule = views_of(snapshot)["v_billing_elasticity_anomalies"]
+    return scoring.markup_anomalies(snapshot[FACTS], snapshot[PROVIDERS], snapshot[BENCHMARKS], rule)
+
+
 def registered_objects(snapshot: Snapshot) -> DataFrame:
     """What a query on each registered name gives: its rows and, for a view, its risk points."""
 
-    def summary(name: str, kind: str, *figures) -> DataFrame:
-        return snapshot.spark.table(name).agg(
-            F.lit(name).alias("object_name"),
-            F.lit(kind).alias("object_kind"),
-            F.count("*").alias("row_count"),
-            *figures,
-        )
+    def summary(name: str, kind: str, *figures: Column) -> DataFrame:
+        labels = F.lit(name).alias("object_name"), F.lit(kind).alias("object_kind")
+        return snapshot.spark.table(name).agg(*labels, F.count("*").alias("row_count"), *figures)
 
     tables = [summary(name, "table") for name in TABLE_SCHEMAS]
-    views = [
-        summary(name, "view", total(points).alias("total_points"))
-        for name, points in _POINTS_COLUMNS.items()
-    ]
+    views = [summary(name, "view", _total_points(rule)) for name, rule in views_of(snapshot).items()]
     return union_all(tables + views)
+
+
+def view_totals(snapshot: Snapshot) -> DataFrame:
+    """Each registered view's rows, distinct providers and risk points, by a query on its name."""
+    return union_all(
+        snapshot.spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": name}).agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(c.NPI).alias("providers"),
+            _total_points(rule),
+        )
+        for name, rule in views_of(snapshot).items()
+    )
+
+
+def _total_points(rule: Rule) -> Column:
+    return total(_POINTS[type(rule)]).alias("total_points")
+
+
+def _plan(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
+    facts, providers = tables[FACTS], tables[PROVIDERS]
+    if isinstance(rule, MarkupRule):
+        return scoring.markup_anomalies(facts, providers, tables[BENCHMARKS], rule, lazy=True)
+    if isinstance(rule, VarianceRule):
+        return scoring.peer_variance(facts, providers, tables[PROCEDURES], rule, lazy=True)
+    return scoring.upcoding_anomalies(facts, providers, rule)

@@ -7,12 +7,17 @@ from pyspark.sql import SparkSession
 
 from chargelens.session import local_session_builder
 from tests.odd_tables import write_odd_tables
+from tests.recording import event_log_settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    builder = local_session_builder("chargelens-tests", cores=8)
-    session = builder.config("spark.sql.ui.retainedExecutions", "10").getOrCreate()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.ui.retainedExecutions": "10",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
+    }
+    session = local_session_builder("chargelens-tests", cores=8).config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,11 +8,13 @@ import pytest
 
 from chargelens import columns as c
 from chargelens.errors import ChargeLensError
-from chargelens.plans import extracts, scoring, targeting
+from chargelens.plans import extracts, health, scoring, targeting
 from chargelens.plans.index import all_jobs
 from chargelens.plans.inputs import DataFolder
-from chargelens.storage import scratch
+from chargelens.storage import files, scratch
 from chargelens.storage.scratch import source_bytes
+from chargelens.warehouse.views import register_views
+from tests.recording import recording
 
 
 @pytest.fixture
@@ -60,9 +62,33 @@ def test_top_rows_per_state_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .* Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "job, most", [(health.diagnostics_report, 5), (scoring.billing_elasticity_anomalies, 3)]
+)
+def test_large_facts_are_scanned_few_times(spark, data_dir, configure, job, most):
+    configure("spark.sql.autoBroadcastJoinThreshold", source_bytes(DataFolder(spark, data_dir).providers) - 1)
+    with recording(spark) as work:
+        job(spark, data_dir).collect()
+    assert 0 < work.scans_of("stored_facts") <= most
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_registering_the_views_runs_no_job(spark, data_dir, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    with recording(spark) as work:
+        register_views(DataFolder(spark, data_dir).stored)
+    assert work.jobs == 0
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
-    path = scratch.scratch_path(spark, "anything")
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in path
+    assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_path(spark, "anything")
+
+
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    temporary, kept = scratch.materialize(spark.range(3)), scratch.keep(spark.range(3), tmp_path / "kept")
+    paths = [table.inputFiles()[0] for table in (temporary, kept)]
+    scratch.release(temporary, kept)
+    assert [files.exists(spark, path) for path in paths] == [False, True]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -14,7 +14,7 @@ from chargelens.quality.constraints import check_constraints, enforce_constraint
 from chargelens.schema import BENCHMARKS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS, TABLE_SCHEMAS
 from chargelens.scope import ALL_STATES, Scope
 from chargelens.storage.files import locate_in_task
-from chargelens.warehouse.diagnostics import diagnose
+from chargelens.warehouse.diagnostics import diagnose, run_checks, table_checks
 from chargelens.warehouse.export import export_warehouse, read_export
 from chargelens.warehouse.load import load_release, merge_release, run_load_requests
 from chargelens.warehouse.load_states import load_each_state
@@ -186,6 +186,55 @@ def test_checks_go_on_when_reconciling_fails(spark, warehouse, tmp_path):
     assert (findings[FACTS], findings["rows"], findings["Heart"]) == ("ERROR", "ERROR", "OK")
 
 
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        (PROCEDURES, f"{c.CODE} string, {c.DESCRIPTION} int"),
+        (GEOGRAPHY, "other string"),
+        (FACTS, TABLE_SCHEMAS[FACTS].simpleString().replace(c.SUBMITTED, "charge")),
+    ],
+    ids=["wrong type", "missing columns", "renamed column"],
+)
+def test_a_table_with_other_columns_is_an_error(spark, warehouse, tmp_path, name, columns):
+    paths = stored(tmp_path, **{table_name: [{}] for table_name in TABLE_SCHEMAS})
+    snapshot = warehouse.adopt(paths | {name: write_parquet(tmp_path / "other.parquet", [{}], columns)})
+    expected = {table_name: table_name == name for table_name in TABLE_SCHEMAS}
+    for findings in (diagnose(spark, warehouse.folder), run_checks(spark, table_checks(snapshot))):
+        counts = findings.where("check_name = 'table_rows'").collect()
+        assert {row.subject: row.status == "ERROR" for row in counts} == expected
+    with pytest.raises(errors.SchemaMismatch):
+        snapshot[name]
+
+
+def test_a_folder_name_is_not_taken_as_a_pattern(spark, tmp_path):
+    snapshot = load_release(raw_table(spark, raw_line()), Warehouse(spark, tmp_path / "wh[2025] {a,b}"))
+    export_warehouse(snapshot, str(tmp_path / "out[1]"))
+    assert read_export(spark, str(tmp_path / "out[1]"), "FL").count() == 1
+
+
+def test_a_release_without_lines_is_reported_or_refused(spark, warehouse, caplog):
+    load_release(raw_table(spark, raw_line()), warehouse)
+    with pytest.raises(errors.UnusableSource, match="no loadable line"):
+        load_release(raw_table(spark), warehouse, allow_empty=False)
+    assert warehouse.snapshot()[FACTS].count() == 1
+    assert load_release(raw_table(spark), warehouse)[FACTS].isEmpty() and "has no facts" in caplog.text
+
+
+def test_replacing_a_table_reports_its_orphans(spark, warehouse, caplog):
+    load_release(raw_table(spark, raw_line(npi="1")), warehouse)
+    replaced = warehouse.replace_table(FACTS, fact_table(spark, [fact(), fact(npi="2"), fact(npi="3")]))
+    assert replaced[FACTS].count() == 3 and "violate fk_provider (2 rows)." in caplog.text
+
+
+def test_a_state_whose_keys_are_broken_is_refused_alone(spark, tmp_path):
+    root = str(tmp_path / "states")
+    georgia = Warehouse.for_scope(spark, root, "GA")
+    georgia.adopt(stored(tmp_path, dim_procedures=[("A", "one"), ("A", "two")]))
+    verdicts = load_each_state(raw_table(spark, raw_line(), raw_line(state="GA")), root)
+    assert sorted(verdicts.collect()) == [("FL", 1, 0, "loaded", 1, 1, 1), ("GA", 1, 0, "refused", 0, 0, 0)]
+    assert georgia.snapshot().version == 1
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_every_constraint_notices_its_violation(spark, configure, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
@@ -214,6 +263,7 @@ def test_every_constraint_notices_its_violation(spark, configure, broadcast_limi
         enforce_constraints(tables)
     named = dict(re.findall(r"(\w+) \((\d+) rows", str(refusal.value)))
     assert named == {row[0]: str(row[2]) for row in check_constraints(tables).collect() if not row.passed}
+    assert refusal.value.rows == 3 + 1 + 3 + 3
 
     retyped = tables[FACTS].withColumn(c.ZIP, F.col(c.ZIP).cast("int"))
     with pytest.raises(errors.SchemaMismatch, match=c.ZIP):
