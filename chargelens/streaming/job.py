@@ -3,8 +3,9 @@
 import math
 import posixpath
 import threading
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from chargelens.errors import ConcurrentUpdate
 from chargelens.session import shuffle_partitions
-from chargelens.storage.files import escape_glob
-from chargelens.storage.scratch import scratch_path, source_bytes
+from chargelens.storage import files
+from chargelens.storage.files import escape_glob, read_parquet
+from chargelens.storage.scratch import releasing_scratch, scratch_path, source_bytes
 
 # State grows with the keys seen, so it is kept on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -51,7 +54,7 @@ class StreamJob(ABC):
     def read_feed(self, folder: str, **options) -> DataFrame:
         """The Parquet files that land in ``folder``, as a stream. No file is too old to be read."""
         reader = self.spark.readStream.schema(self.FEED_SCHEMA)
-        return reader.options(maxFileAge="36500d", **options).parquet(folder)
+        return reader.options(maxFileAge="36500d", **options).parquet(escape_glob(folder))
 
     def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is that of `DataStreamWriter.trigger`."""
@@ -80,7 +83,7 @@ class StreamJob(ABC):
         fails at once, and not at its first restart hours later.
         """
         table = self._in_enough_files(table, batches)
-        stored = self.spark.read.schema(self.FEED_SCHEMA).parquet(table)
+        stored = read_parquet(self.spark, table, schema=self.FEED_SCHEMA)
 
         # Every batch commits every state partition, so a small table gets only one for each core.
         cores = self.spark.sparkContext.defaultParallelism
@@ -96,7 +99,7 @@ class StreamJob(ABC):
 
     def _in_enough_files(self, table: str, batches: int) -> str:
         """A batch takes whole files, so a table that has too few is first cut into more."""
-        stored = self.spark.read.schema(self.FEED_SCHEMA).parquet(table)
+        stored = read_parquet(self.spark, table, schema=self.FEED_SCHEMA)
         if len(stored.inputFiles()) >= batches:
             return table
         rows_per_file = math.ceil(stored.count() / (batches * _CUT_FILES_PER_BATCH))
@@ -108,8 +111,30 @@ class StreamJob(ABC):
         """Spark's file sink, whose own log makes each batch appear exactly once."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
+    def _append_batches(
+        self, name: str, feed: DataFrame, compute: Callable[[DataFrame], DataFrame]
+    ) -> DataStreamWriter:
+        """Append what ``compute`` makes of each batch, for work that has to look at a batch first.
+
+        A batch is written under a hidden name and then renamed to its number, so it appears exactly once.
+        """
+
+        def append(batch: DataFrame, number: int) -> None:
+            target = f"{self.folder}/{name}/batch={number}"
+            if not files.exists(self.spark, target):
+                draft = f"{self.folder}/{name}/_draft-{uuid.uuid4().hex}"
+                compute(batch).write.parquet(draft)
+                if not files.rename_if_absent(self.spark, draft, target):
+                    raise ConcurrentUpdate(f"{target} could not be published.")
+
+        return feed.writeStream.foreachBatch(releasing_scratch(append))
+
     def _appended(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        path = f"{self.folder}/{name}"
+        if files.exists(self.spark, f"{path}/_spark_metadata"):
+            # Spark finds a sink's log only under the plain path, and then doesn't take it as a pattern.
+            return self.spark.read.schema(schema).parquet(path)
+        return read_parquet(self.spark, path, schema=schema).drop("batch")
 
 
 @contextmanager

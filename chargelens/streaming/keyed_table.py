@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chargelens.errors import WarehouseNotFound
 from chargelens.frames import union_all
+from chargelens.operators.joins import lookup
+from chargelens.storage.files import read_parquet
 from chargelens.storage.scratch import source_bytes
 from chargelens.storage.versions import VersionedFolder
 
@@ -29,13 +31,17 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._versions.latest_version() > 0
 
-    def read(self) -> DataFrame:
-        """One row per key, as of the last finished upsert."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """One row per key, as of the last finished upsert.
+
+        ``only`` is a stored table of distinct values of some key columns. Each layer is then filtered to
+        those before the layers are merged, so the rest of the table is not shuffled.
+        """
         version = self._versions.latest_version()
         if not version:
             raise WarehouseNotFound(f"No batch has been written to {self._versions.folder}.")
         manifest = self._versions.manifest(version)
-        return self._merged(manifest["layers"], manifest["columns"])
+        return self._merged(manifest["layers"], manifest["columns"], only)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, whose keys are unique, and return them as written."""
@@ -74,16 +80,15 @@ class KeyedTable:
         return {"path": self._versions.relative(path), "bytes": source_bytes(self._scan(path, columns))}
 
     def _scan(self, path: str, columns: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(self._versions.absolute(path))
+        return read_parquet(self.spark, self._versions.absolute(path), schema=columns)
 
-    def _merged(self, layers: list[dict], columns: str) -> DataFrame:
+    def _merged(self, layers: list[dict], columns: str, only: DataFrame | None = None) -> DataFrame:
         scans = [self._scan(layer["path"], columns) for layer in layers]
-        if len(scans) == 1:
-            return scans[0]
         names = scans[0].columns
-        return (
-            union_all(scan.withColumn("_layer", F.lit(age)) for age, scan in enumerate(scans))
-            .groupBy(*self.keys)
-            .agg(*(F.max_by(name, "_layer").alias(name) for name in names if name not in self.keys))
-            .select(*names)
-        )
+        rows = union_all(scan.withColumn("_layer", F.lit(age)) for age, scan in enumerate(scans))
+        if only is not None:
+            rows = lookup(rows, only, only.columns, "left_semi")
+        if len(scans) > 1:
+            newest = (F.max_by(name, "_layer").alias(name) for name in names if name not in self.keys)
+            rows = rows.groupBy(*self.keys).agg(*newest)
+        return rows.select(*names)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chargelens import columns as c
 from chargelens.operators import peers, scoring
-from chargelens.operators.joins import lookup
+from chargelens.operators.joins import lookup, narrowed
 from chargelens.operators.standardize import clean_fields, is_loadable, loadable_lines
 from chargelens.rules import MARKUP_RULE, UPCODING_RULE, MarkupRule, UpcodingRule
 from chargelens.sources.tables import raw_schema_for
+from chargelens.storage.scratch import is_small, materialize, releasing_scratch
 from chargelens.streaming.job import StreamJob
 from chargelens.streaming.keyed_table import KeyedTable
 
@@ -43,27 +44,26 @@ class MarkupAlerts(StreamJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         lines = peers.priced_lines(loadable_lines(feed, keep=[c.RECEIVED_AT]))
+        return {"alerts": self._append_batches("alerts", lines, self.score)}
+
+    def alerts(self) -> DataFrame:
+        return self._appended("alerts", _ALERT_COLUMNS)
+
+    def score(self, batch: DataFrame) -> DataFrame:
+        """The alerts of one batch of priced lines. Only its own providers take part in its join."""
+        day = F.to_date(c.RECEIVED_AT).alias("received_day")
+        lines = batch.select(c.NPI, *c.PEER_KEY, day, c.MARKUP)
+        if not is_small(self.providers):
+            lines = materialize(lines, "batch")
         # Wrapped in a struct, a stored null differs from no stored row.
         stored = self.providers.select(c.NPI, F.struct(c.SPECIALTY).alias("stored"))
         specialty = F.coalesce("stored", F.struct(c.SPECIALTY))[c.SPECIALTY]
-        attributed = lookup(lines, stored, [c.NPI], "left").withColumn(c.SPECIALTY, specialty)
-        alerts = (
-            scoring.score_markups(attributed, self.benchmarks, self.rule)
+        known = lookup(lines, narrowed(stored, lines, [c.NPI]), [c.NPI], "left")
+        return (
+            scoring.score_markups(known.withColumn(c.SPECIALTY, specialty), self.benchmarks, self.rule)
             .where(c.FLAGGED)
-            .select(
-                c.NPI,
-                *c.PEER_KEY,
-                F.to_date(c.RECEIVED_AT).alias("received_day"),
-                c.MARKUP,
-                c.BASELINE,
-                c.PEER_COUNT,
-                F.lit(self.rule.points).alias(c.MARKUP_POINTS),
-            )
+            .select(*lines.columns, c.BASELINE, c.PEER_COUNT, F.lit(self.rule.points).alias(c.MARKUP_POINTS))
         )
-        return {"alerts": self._append_to("alerts", alerts)}
-
-    def alerts(self) -> DataFrame:
-        return self._appended("alerts", _ALERT_COLUMNS)
 
 
 class UpcodingMonitor(StreamJob):
@@ -86,19 +86,19 @@ class UpcodingMonitor(StreamJob):
         lines = loadable_lines(feed, keep=[c.RECEIVED_AT])
         dated = lines.withColumn("day", F.to_date(c.RECEIVED_AT))
         volumes = scoring.visit_volumes(dated, [c.NPI, "day"], self.rule)
-        return {"verdicts": volumes.writeStream.outputMode("update").foreachBatch(self._reassess)}
+        changes = volumes.writeStream.outputMode("update")
+        return {"verdicts": changes.foreachBatch(releasing_scratch(self._reassess))}
 
     def watch_list(self) -> DataFrame:
         return self._verdicts.read().where(F.isnotnull("first_flagged_day"))
 
     def _reassess(self, changed_days: DataFrame, batch_id: int) -> None:
         """Reassess only the providers that this batch has touched."""
-        touched = self._days.upsert(changed_days).select(c.NPI)
+        touched = self._days.upsert(changed_days).select(c.NPI).distinct()
         so_far = Window.partitionBy(c.NPI).orderBy("day")
         top_visits, all_visits = F.sum(c.TOP_VISITS), F.sum(c.ALL_VISITS)
         self._verdicts.upsert(
-            self._days.read()
-            .join(touched, c.NPI, "left_semi")
+            self._days.read(only=touched)
             .withColumn(c.FLAGGED, self.rule.fires(top_visits.over(so_far), all_visits.over(so_far)))
             .groupBy(c.NPI)
             .agg(

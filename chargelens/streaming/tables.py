@@ -1,6 +1,6 @@
 """Streams that keep a table current.
 
-Each is a streaming aggregate whose changed rows are upserted. Aggregates combine before their
+Each is an aggregate whose changed rows are upserted. Aggregates combine before their
 shuffle and don't depend on the order of arrival, so hot keys and late rows need no special care.
 """
 
@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chargelens import columns as c
+from chargelens.frames import union_all
 from chargelens.functions.choosing import first_sorted
 from chargelens.operators import peers
 from chargelens.operators.facts import VERSION_ORDER, current_versions
 from chargelens.operators.standardize import loadable_lines
 from chargelens.sources.tables import raw_schema_for
+from chargelens.storage.scratch import materialize, releasing_scratch
 from chargelens.streaming.job import StreamJob
 from chargelens.streaming.keyed_table import KeyedTable
 
+_FIRST_SEEN = "first_seen_at"
+
 
 class LatestLines(StreamJob):
     """Keeps the current version of every service line. A late older version never replaces it."""
@@ -48,7 +52,8 @@ class RunningBenchmarks(StreamJob):
 class ProviderRegistry(StreamJob):
     """Grows a copy of the ``stored`` provider dimension by each unknown provider, as first seen.
 
-    Stored providers never change, and have no ``first_seen_day``.
+    Stored providers never change, and have no ``first_seen_day``. The table is all the state that the job
+    has: a batch reads the rows of its own providers from it, and writes back those that it may change.
     """
 
     FEED_SCHEMA = raw_schema_for(*c.PROVIDER_ATTRIBUTES, c.RECEIVED_AT)
@@ -60,23 +65,26 @@ class ProviderRegistry(StreamJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         if not self.table.exists():
-            self.table.upsert(self.stored.withColumn("first_seen_day", F.lit(None).cast("date")))
-        first_seen = (
-            loadable_lines(feed, keep=[c.RECEIVED_AT])
-            .groupBy(c.NPI)
-            .agg(first_sorted(c.RECEIVED_AT, *c.PROVIDER_ATTRIBUTES).alias("line"))
-            .select(
-                c.NPI,
-                *(f"line.{name}" for name in c.PROVIDER_ATTRIBUTES),
-                F.to_date(f"line.{c.RECEIVED_AT}").alias("first_seen_day"),
-            )
-        )
-
-        def register(changed: DataFrame, batch_id: int) -> None:
-            self.table.upsert(changed.join(self.stored, c.NPI, "left_anti"))
-
-        return {"providers": first_seen.writeStream.outputMode("update").foreachBatch(register)}
+            self.table.upsert(_dated(self.stored.withColumn(_FIRST_SEEN, F.lit(None).cast("timestamp_ntz"))))
+        lines = loadable_lines(feed, keep=[c.RECEIVED_AT]).withColumnRenamed(c.RECEIVED_AT, _FIRST_SEEN)
+        return {"providers": lines.writeStream.foreachBatch(releasing_scratch(self._register))}
 
     def registered(self) -> DataFrame:
         """The providers that the stream has added."""
-        return self.table.read().where(F.isnotnull("first_seen_day"))
+        return self.table.read().where(F.isnotnull(_FIRST_SEEN)).drop(_FIRST_SEEN)
+
+    def _register(self, lines: DataFrame, batch_id: int) -> None:
+        def earliest(rows: DataFrame) -> DataFrame:
+            line = first_sorted(_FIRST_SEEN, *c.PROVIDER_ATTRIBUTES).alias("line")
+            chosen = rows.groupBy(c.NPI).agg(line, F.bool_or("is_stored").alias("is_stored"))
+            attributes = (f"line.{name}" for name in (*c.PROVIDER_ATTRIBUTES, _FIRST_SEEN))
+            return chosen.select(c.NPI, *attributes, "is_stored")
+
+        offered = materialize(earliest(lines.withColumn("is_stored", F.lit(False))), "batch")
+        known = self.table.read(only=offered.select(c.NPI)).withColumn("is_stored", F.isnull(_FIRST_SEEN))
+        unknown = earliest(union_all([offered, known])).where(~F.col("is_stored")).drop("is_stored")
+        self.table.upsert(_dated(unknown))
+
+
+def _dated(providers: DataFrame) -> DataFrame:
+    return providers.withColumn("first_seen_day", F.to_date(_FIRST_SEEN))

@@ -4,9 +4,12 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens.schema import BENCHMARKS, TABLE_SCHEMAS
+from chargelens.storage.scratch import source_bytes
 from chargelens.streaming.ingest import LineIngest, ResendFilter
 from chargelens.streaming.job import StreamJob
 from chargelens.streaming.keyed_table import KeyedTable
@@ -14,6 +17,7 @@ from chargelens.streaming.monitors import DailyIntake, MarkupAlerts, UpcodingMon
 from chargelens.streaming.tables import LatestLines, ProviderRegistry, RunningBenchmarks
 from tests.builders import deliver, provider_table, raw_line, table
 from tests.comparing import assert_same_rows
+from tests.recording import recording
 
 
 def march(day: int) -> datetime:
@@ -124,6 +128,58 @@ def test_a_late_row_can_undo_an_upcoding_flag(spark, feed, tmp_path):
     assert job.watch_list().collect() == [("recovered", date(2025, 3, 5), 50, 100, False)]
 
 
+@pytest.fixture
+def many_providers(spark, configure) -> DataFrame:
+    """Five thousand providers, which are too many to broadcast."""
+    providers = provider_table(spark, {f"{number:010d}": "Heart" for number in range(5000)})
+    configure("spark.sql.autoBroadcastJoinThreshold", source_bytes(providers) - 1)
+    return providers
+
+
+def markup_alerts(spark, folder: Path, providers: DataFrame) -> MarkupAlerts:
+    group = {c.SPECIALTY: "Heart", c.CODE: "99213", c.BASELINE: 1.0, c.PEER_COUNT: 10}
+    return MarkupAlerts(spark, folder, providers, table(spark, [group], TABLE_SCHEMAS[BENCHMARKS]))
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [markup_alerts, ProviderRegistry, lambda spark, folder, _: UpcodingMonitor(spark, folder)],
+    ids=["alerts", "providers", "upcoding"],
+)
+def test_a_small_batch_shuffles_no_history_or_dimension(spark, feed, tmp_path, many_providers, make_job):
+    job = make_job(spark, tmp_path / "job[1]", many_providers)
+    feed(job, *(raw_line(npi=f"{number:010d}") for number in range(3000, 6000)))
+    with recording(spark) as work:
+        feed(job, raw_line(npi="0000004000"), raw_line(npi="0000005500"), raw_line(npi="new"))
+    assert work.jobs and work.shuffled_rows < 50
+
+
+def test_registering_providers_keeps_no_state(spark, feed, tmp_path, many_providers):
+    job = ProviderRegistry(spark, tmp_path / "job", many_providers)
+    feed(job, raw_line(), raw_line(npi="new"))
+    forget_last_commit(job)
+    feed(job, raw_line(npi="new", received_at=march(9)))
+    assert job.registered().select(c.NPI, "first_seen_day").collect() == [("new", date(2025, 3, 3))]
+    assert job.table.read().count() == 5001 and not list(tmp_path.rglob("state"))
+
+
+def test_a_provider_with_a_third_of_a_batch_is_spread_over_tasks(spark, feed, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job = markup_alerts(spark, tmp_path / "job[1]", provider_table(spark, {"0": "Heart"}))
+    feed(job, *(raw_line(npi=str(n * bool(n % 3)), submitted=str(200 + n)) for n in range(3000)))
+    per_task = [row["count"] for row in job.alerts().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) < 750
+
+
+def test_a_file_sink_is_read_by_its_log_whatever_its_folder_is_called(spark, feed, tmp_path):
+    job = LineIngest(spark, tmp_path / "job[1]")
+    feed(job, raw_line())
+    written = next((tmp_path / "job[1]/clean").glob("part-*"))
+    written.with_name("part-of-a-failed-batch.parquet").write_bytes(written.read_bytes())
+    assert job.clean().count() == 1
+
+
 def test_intake_revises_old_days_whatever_the_time_zone(spark, configure, feed, tmp_path):
     # Clocks there go forward on March 9, which must not shorten a delay.
     configure("spark.sql.session.timeZone", "America/New_York")
