@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from chargelens import columns as c
 from chargelens.audit import run_audit
 from chargelens.functions import formatting
-from chargelens.plans.inputs import DataFolder, markup_anomalies, working_copy
+from chargelens.plans.inputs import DataFolder, markup_anomalies, output_folder, working_copy
 from chargelens.reports import context, layout, narratives, worklist
-from chargelens.reports.hosted_model import HostedModel
+from chargelens.reports.drafts import CallLimits, NarrativeModel
 from chargelens.reports.memos import report_warehouse
-from chargelens.storage.scratch import materialize, scratch_path
+from chargelens.storage.scratch import keep, scratch_path
 from chargelens.warehouse.maintenance import refresh_benchmarks
 from chargelens.warehouse.store import Warehouse
 
@@ -21,6 +21,7 @@ MEMO_TIME = datetime(2026, 3, 4, 15, 5)
 WORKLIST_TIME = datetime(2026, 3, 4, 0, 5)
 
 _MEMO_FIGURES = (c.CODE, c.SHOWN_MARKUP, c.SHOWN_BASELINE, c.GROUP_SIZE)
+_NARRATED = (c.FACT_ID, c.NPI, "narrative", *narratives.PROVENANCE, "narrative_note")
 
 
 def audit_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = MEMO_TIME) -> DataFrame:
@@ -35,18 +36,26 @@ def audit_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = ME
 
 
 def memo_batch(
-    spark: SparkSession, data_dir: str, limit: int = 10, run_time: datetime = MEMO_TIME
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 10,
+    run_time: datetime = MEMO_TIME,
+    destination: str | None = None,
 ) -> DataFrame:
     """Write a named text memo for each of the highest markup anomalies."""
-    memos = _write_memos(spark, data_dir, limit=limit, run_time=run_time)
+    memos = _write_memos(spark, data_dir, destination, limit=limit, run_time=run_time)
     return memos.select("memo_rank", "memo_name", c.FACT_ID, c.NPI, *_MEMO_FIGURES, "memo_text")
 
 
 def memo_pdf_export(
-    spark: SparkSession, data_dir: str, limit: int = 10, run_time: datetime = MEMO_TIME
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 10,
+    run_time: datetime = MEMO_TIME,
+    destination: str | None = None,
 ) -> DataFrame:
     """Write a one-page PDF memo for each of the highest markup anomalies, and list the files."""
-    memos = _write_memos(spark, data_dir, limit=limit, run_time=run_time, file_format="pdf")
+    memos = _write_memos(spark, data_dir, destination, limit=limit, run_time=run_time, file_format="pdf")
     return memos.select("memo_rank", "memo_name", c.FACT_ID, c.NPI, "file_name", "file_bytes")
 
 
@@ -90,17 +99,28 @@ def audit_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_narratives(
-    spark: SparkSession, data_dir: str, model: narratives.NarrativeModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: NarrativeModel | None = None,
+    limits: CallLimits = CallLimits(),
+    drafts_folder: str | None = None,
+    destination: str | None = None,
 ) -> DataFrame:
-    """Have ``model``, or the one set in the environment, draft every anomaly's narrative.
+    """Have ``model`` draft every anomaly's narrative. Nothing is sent anywhere unless one is given.
 
     The template stands in where there is no draft. The result is written, so that reading it does
     not call the model again.
     """
     anomalies = markup_anomalies(DataFolder(spark, data_dir))
-    drafted = narratives.with_model_narrative(anomalies, model or HostedModel.from_environment())
-    columns = (c.FACT_ID, c.NPI, "narrative", *narratives.PROVENANCE, "narrative_note")
-    return materialize(drafted.select(*columns), "narratives")
+    drafted = narratives.with_model_narrative(anomalies, model, limits, drafts_folder)
+    return keep(drafted.select(*_NARRATED), destination, "narratives")
+
+
+def recorded_narratives(spark: SparkSession, data_dir: str, model_name: str = "drafter-2") -> DataFrame:
+    """Every anomaly's narrative from a model's recorded replies, or from the template where those fail."""
+    data = DataFolder(spark, data_dir)
+    narrated = narratives.with_recorded_narrative(markup_anomalies(data), data.replies, model_name)
+    return narrated.select(*_NARRATED)
 
 
 def latin1_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +140,7 @@ def latin1_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_memos(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def _write_memos(spark: SparkSession, data_dir: str, destination: str | None, **options) -> DataFrame:
     warehouse = working_copy(DataFolder(spark, data_dir))
     refresh_benchmarks(warehouse)
-    return report_warehouse(spark, scratch_path(spark, "reports"), warehouse.folder, **options)
+    return report_warehouse(spark, output_folder(spark, destination, "reports"), warehouse.folder, **options)

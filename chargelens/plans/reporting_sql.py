@@ -100,3 +100,16 @@ SELECT source_kind, source_key, {latin1("original")} AS safe_text,
            AS lost_chars
 FROM texts
 """
+
+RECORDED_PROVENANCE = f"""
+WITH {SCORED},
+latest AS (
+    SELECT rndrg_npi AS npi, hcpcs_cd AS code, model,
+           error_message IS NULL AND regexp_matches(reply_text, '[^ \\t\\r\\n]') AS has_draft
+    FROM model_replies WHERE model = 'drafter-2'
+    QUALIFY reply_id = max(reply_id) OVER (PARTITION BY npi, code))
+SELECT fact_id, npi AS rndrg_npi, if(has_draft, 'ai', 'benchmark') AS narrative_source,
+       true AS ai_requested, model IS NOT NULL AS ai_attempted, has_draft IS TRUE AS ai_success,
+       coalesce(model, 'N/A') AS model
+FROM scored LEFT JOIN latest USING (npi, code) WHERE flagged
+"""

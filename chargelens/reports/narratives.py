@@ -1,15 +1,14 @@
 """A paragraph that explains each anomaly, and a record of who wrote it."""
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from typing import Protocol
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelens import columns as c
+from chargelens.frames import record
 from chargelens.functions.formatting import NOT_AVAILABLE
+from chargelens.operators.joins import lookup_summary
 from chargelens.reports.context import context_columns, display_values, fill
+from chargelens.reports.drafts import CallLimits, NarrativeModel, with_drafts
 
 PROVENANCE = ("narrative_source", "ai_requested", "ai_attempted", "ai_success", "model")
 
@@ -19,15 +18,6 @@ _TEMPLATE = (
     "{points} points for this, which is risk tier {tier}. Next step: obtain the billing records "
     "for this code and establish why the charge departs from its peers."
 )
-_CALLS_PER_TASK = 4
-
-
-class NarrativeModel(Protocol):
-    """Anything that drafts a narrative from an anomaly's JSON. It is copied to the executors."""
-
-    name: str
-
-    def __call__(self, context_json: str) -> str: ...
 
 
 def with_template_narrative(anomalies: DataFrame) -> DataFrame:
@@ -46,48 +36,54 @@ def with_template_narrative(anomalies: DataFrame) -> DataFrame:
 
 
 def with_model_narrative(
-    anomalies: DataFrame, model: NarrativeModel | None, concurrent_calls: int = 32
+    anomalies: DataFrame,
+    model: NarrativeModel | None,
+    limits: CallLimits = CallLimits(),
+    drafts_folder: str | None = None,
 ) -> DataFrame:
-    """Like `with_template_narrative`, but ask ``model`` first.
+    """Like `with_template_narrative`, but ask ``model`` first; see `with_drafts` for how.
 
     The template stands in for each draft that fails, and for all if no model is configured.
-    ``concurrent_calls`` limits the load on the model's host, however large the cluster is.
     """
-    templated = with_template_narrative(anomalies).withColumn("ai_requested", F.lit(True))
     if model is None:
-        return templated.withColumn("narrative_note", F.lit("No model is configured."))
+        unconfigured = {"ai_requested": F.lit(True), "narrative_note": F.lit("No model is configured.")}
+        return with_template_narrative(anomalies).withColumns(unconfigured)
+    drafted = with_drafts(anomalies, F.to_json(F.struct(*context_columns())), model, limits, drafts_folder)
+    return _preferring_drafts(drafted, model.name, attempted=F.lit(True))
 
-    tasks = max(1, concurrent_calls // _CALLS_PER_TASK)
-    drafted = templated.repartition(tasks).withColumn(
-        "draft", _draft(model, threads=min(concurrent_calls, _CALLS_PER_TASK))
-    )
-    succeeded = F.isnotnull("draft.text")
-    failure = F.concat(F.lit("The model gave no draft: "), "draft.failure")
-    return drafted.withColumns(
-        {
-            "narrative": F.coalesce("draft.text", "narrative"),
-            "narrative_source": F.when(succeeded, "ai").otherwise("benchmark"),
-            "ai_attempted": F.lit(True),
-            "ai_success": succeeded,
-            "model": F.lit(model.name),
-            "narrative_note": F.coalesce(failure, F.lit("Drafted by a model; check before use.")),
-        }
-    ).drop("draft")
 
+def with_recorded_narrative(anomalies: DataFrame, replies: DataFrame, model_name: str) -> DataFrame:
+    """Like `with_model_narrative`, but from recorded ``replies``, so that nothing is sent anywhere.
 
-def _draft(model: NarrativeModel, threads: int) -> Column:
-    def attempt(context_json: str) -> tuple[str | None, str | None]:
-        try:
-            text = model(context_json).strip()
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
-        return (text, None) if text else (None, "its reply was empty")
+    The model's latest recording on a provider and code counts. One with an error is a failure, even
+    beside the start of a reply. Where there is none, the model counts as not attempted.
+    """
+    text = F.nullif(F.btrim("reply_text", F.lit(" \t\r\n")), F.lit(""))
+    draft = record(text=F.when(F.isnull("error_message"), text), failure=F.col("error_message"))
+    latest = (
+        replies.where(F.col("model") == model_name)
+        .groupBy(c.NPI, c.CODE)
+        .agg(F.max_by(draft, "reply_id").alias("draft"))
+    )
+    drafted = lookup_summary(anomalies, latest, [c.NPI, c.CODE], "left")
+    return _preferring_drafts(drafted, model_name, attempted=F.isnotnull("draft"))
 
-    @F.pandas_udf("text string, failure string")
-    def drafts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(threads) as pool:
-            for contexts in batches:
-                yield pd.DataFrame(pool.map(attempt, contexts), columns=["text", "failure"])
 
-    # Marked so that Spark never repeats a call in order to push a filter down.
-    return drafts.asNondeterministic()(F.to_json(F.struct(*context_columns())))
+def _preferring_drafts(drafted: DataFrame, model_name: str, attempted: Column) -> DataFrame:
+    succeeded = F.isnotnull("draft.text")
+    reason = F.coalesce("draft.failure", F.lit("its reply was empty"))
+    note = (
+        F.when(succeeded, "Drafted by a model; check before use.")
+        .when(attempted, F.concat(F.lit("The model gave no draft: "), reason))
+        .otherwise("The model was not asked.")
+    )
+    outcome = {
+        "narrative": F.coalesce("draft.text", "narrative"),
+        "narrative_source": F.when(succeeded, "ai").otherwise("benchmark"),
+        "ai_requested": F.lit(True),
+        "ai_attempted": attempted,
+        "ai_success": succeeded,
+        "model": F.when(attempted, model_name).otherwise(NOT_AVAILABLE),
+        "narrative_note": note,
+    }
+    return with_template_narrative(drafted).withColumns(outcome).drop("draft")

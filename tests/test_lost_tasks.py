@@ -1,8 +1,11 @@
 """Tasks that die midway and are run again must neither lose nor repeat anything."""
 
+import time
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +14,16 @@ from chargelens import columns as c
 from chargelens.operators.facts import with_dense_ids
 from chargelens.operators.joins import lookup
 from chargelens.plans.inputs import DataFolder, markup_anomalies
+from chargelens.reports.drafts import CallLimits, with_drafts
 from chargelens.reports.memos import write_memos
 from chargelens.reports.narratives import with_template_narrative
 from chargelens.scope import ALL_STATES
+from chargelens.sources import extracts
+from chargelens.storage.files import locate_in_task
 from chargelens.streaming.ingest import LineIngest
 from chargelens.warehouse.load import contents, load_release
 from chargelens.warehouse.store import Warehouse
-from tests.builders import deliver, raw_line, table
+from tests.builders import archive, deliver, raw_line, table
 from tests.comparing import assert_same_rows
 
 
@@ -72,3 +78,44 @@ def test_a_stream_appends_each_line_once(spark, tmp_path):
     job.catch_up(dying_once(job.read_feed(str(tmp_path / "feed"))))
     assert job.clean().select(c.NPI).collect() == [("1",), ("1",)]
     assert job.quarantine().count() == 1
+
+
+def test_no_saved_draft_is_asked_for_again(spark, tmp_path):
+    # A made-up model that leaves a note of each call.
+    def model(request: str) -> str:
+        (tmp_path / f"call-{uuid.uuid4().hex}").write_text(f"{TaskContext.get().partitionId()} {time.time()}")
+        return f"On {request}."
+
+    model.name = "made-up"
+    limits = CallLimits(per_second=20, concurrent=2)
+    for _ in range(2):
+        drafted = with_drafts(spark.range(12), F.col("id").cast("string"), model, limits, tmp_path / "drafts")
+        texts = dying_once(drafted.select("id", "draft.text"))
+        assert dict(texts.collect()) == {number: f"On {number}." for number in range(12)}
+    calls = [path.read_text().split() for path in tmp_path.glob("call-*")]
+    times = [float(moment) for _, moment in calls]
+    assert len(calls) == 12 and len({task for task, _ in calls}) == 2 and max(times) - min(times) > 0.45
+
+
+@pytest.mark.parametrize("failing", ["read", "write"])
+def test_a_storage_fault_is_retried_and_not_taken_for_damage(spark, tmp_path, monkeypatch, failing):
+    class Faulty:
+        """A file system, or a file of it, that fails on purpose in a task's first attempt."""
+
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name: str):
+            if name in (f"{failing}into", failing) and TaskContext.get().attemptNumber() == 0:
+                raise OSError("The connection was reset.")
+            member = getattr(self.inner, name)
+            return (lambda path: Faulty(member(path))) if name.startswith("open_") else member
+
+    def locate_faulty(path: str) -> tuple:
+        system, inner_path = locate_in_task(path)
+        return Faulty(system), inner_path
+
+    monkeypatch.setattr(extracts, "locate_in_task", locate_faulty)
+    text = b"rndrg_npi,hcpcs_cd,rndrg_prvdr_zip5,rndrg_prvdr_state_abrvtn\n01,A,00501,FL\n"
+    (tmp_path / "release.zip").write_bytes(archive({"lines.csv": text}))
+    assert extracts.read_extracts(spark, str(tmp_path)).select(c.NPI).collect() == [("01",)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
+from chargelens.frames import status_table
 from chargelens.operators.ranking import POSITION
 from chargelens.operators.scoring import markup_anomalies
 from chargelens.plans import reporting
@@ -89,6 +90,16 @@ def test_text_memos_are_written_under_their_names(anomalies, tmp_path, caplog):
     assert "1/2 [HIGH]" in caplog.text and "2/2 [HIGH]" in caplog.text
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_every_anomaly_in_memory_gets_its_own_rank_and_file(spark, anomalies, configure, tmp_path, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    one = anomalies.first()
+    eight = status_table(spark, [(number, *one[1:]) for number in range(8)], anomalies.schema.toDDL())
+    memos = write_memos(eight, tmp_path, None)
+    assert sorted(memo.memo_rank for memo in memos.collect()) == list(range(1, 9))
+    assert len(list(tmp_path.iterdir())) == 8
+
+
 def test_no_anomalies_no_memos(anomalies, tmp_path, caplog):
     assert write_memos(anomalies.where("fact_id < 0"), tmp_path, None).count() == 0
     assert not list(tmp_path.iterdir())
@@ -137,8 +148,10 @@ def test_the_template_stands_in_when_the_model_fails(anomalies):
     assert provenance == ["benchmark", True, True, False, "made-up"]
 
 
-def test_without_a_model_nothing_is_attempted(spark, data_dir, monkeypatch):
-    monkeypatch.delenv("CHARGELENS_MODEL_URL", raising=False)
+def test_a_model_in_the_environment_is_not_called_unless_asked_for(spark, data_dir, monkeypatch):
+    # The address and the key are made up.
+    for part, value in {"URL": "file:///nowhere", "NAME": "m", "KEY": "not-a-key"}.items():
+        monkeypatch.setenv(f"CHARGELENS_MODEL_{part}", value)
     drafted = reporting.model_narratives(spark, data_dir)
     provenance = drafted.select(*narratives.PROVENANCE).distinct().collect()
     assert provenance == [("benchmark", True, False, False, "N/A")]
