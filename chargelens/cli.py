@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from chargelens.audit import run_audit
 from chargelens.errors import ChargeLensError, first_line
 from chargelens.plans.index import all_jobs
+from chargelens.reports.drafts import CallLimits
 from chargelens.reports.hosted_model import HostedModel
 from chargelens.reports.memos import FORMATS, report_warehouse
 from chargelens.reports.narratives import with_model_narrative, with_template_narrative
-from chargelens.schema import BENCHMARKS, PROVIDERS
+from chargelens.schema import BENCHMARKS, PROVIDERS, TABLE_SCHEMAS
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
 from chargelens.session import local_session_builder, session_builder
 from chargelens.sources.catalog import EXTRACT_TITLE
@@ -27,6 +28,7 @@ from chargelens.sources.fetch import fetch_extract
 from chargelens.sources.tables import DOWNLOAD_SCHEMA
 from chargelens.storage.scratch import materialize
 from chargelens.streaming import ingest, monitors, tables
+from chargelens.warehouse import writes
 from chargelens.warehouse.diagnostics import diagnose
 from chargelens.warehouse.export import export_warehouse
 from chargelens.warehouse.load import contents, load_release, merge_release
@@ -72,8 +74,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load an extract into the warehouse of a scope."""
     warehouse = _target(spark, options)
-    source = _source(spark, options)
-    contents(load_release(source, warehouse, options.states, strict=options.strict)).show()
+    checks = {"strict": options.strict, "allow_empty": options.allow_empty}
+    contents(load_release(_source(spark, options), warehouse, options.states, **checks)).show()
 
 
 def _load_states(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,7 +88,8 @@ def _load_states(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_downloads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a table of downloaded files as one release, reporting the bad ones instead of failing."""
     downloads = spark.read.schema(DOWNLOAD_SCHEMA).parquet(options.table)
-    _deliver(load_downloads(downloads, _target(spark, options), options.states), options)
+    warehouse = _target(spark, options)
+    _deliver(load_downloads(downloads, warehouse, options.states, allow_empty=options.allow_empty), options)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -94,6 +97,17 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     contents(merge_release(spark.read.parquet(options.table), _existing(spark, options))).show()
 
 
+def _write(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append to, replace or delete from one table, unless that would break the warehouse's keys or types."""
+    warehouse = _existing(spark, options)
+    if options.delete_where:
+        snapshot = writes.delete_rows(warehouse, options.table, F.expr(options.delete_where))
+    else:
+        write = writes.append_rows if options.append else writes.replace_rows
+        snapshot = write(warehouse, options.table, spark.read.parquet(options.append or options.replace))
+    snapshot.row_counts().show(truncate=False)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load, reconcile and check a warehouse, and write memos, in one go."""
     audit = run_audit(
@@ -102,13 +116,14 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
         options.reports,
         options.states,
         strict=options.strict,
+        allow_empty=options.allow_empty,
         **_memo_options(options),
     )
     return _show_health(audit.health)
 
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Create missing tables and rebuild the benchmarks by the providers' specialties."""
+    """Create missing tables, rebuild the benchmarks by the providers' specialties and store the views."""
     registered_objects(reconcile(_existing(spark, options))).show(truncate=False)
 
 
@@ -139,8 +154,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made jobs over a warehouse or a folder of Parquet tables."""
-    folder = options.data or _existing(spark, options).folder
-    _deliver(all_jobs()[options.name](spark, folder), options)
+    job = all_jobs()[options.name]
+    arguments = _model_options(options)
+    if options.destination:
+        arguments["destination"] = options.destination
+    if unknown := arguments.keys() - inspect.signature(job).parameters.keys():
+        raise ChargeLensError(f"The job {options.name} takes no {', '.join(sorted(unknown))}.")
+    _deliver(job(spark, options.data or _existing(spark, options).folder, **arguments), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -187,8 +207,16 @@ def _existing(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return find_warehouse(spark, options.warehouse, options.states, options.root)
 
 
+def _model_options(options: argparse.Namespace) -> dict:
+    """The hosted model and how to call it; nothing unless it was asked for."""
+    if not options.use_model:
+        return {}
+    limits = CallLimits(options.calls_per_second, options.concurrent_calls)
+    return {"model": HostedModel.from_environment(), "limits": limits, "drafts_folder": options.drafts}
+
+
 def _memo_options(options: argparse.Namespace) -> dict:
-    by_model = partial(with_model_narrative, model=HostedModel.from_environment())
+    by_model = partial(with_model_narrative, **_model_options(options))
     return {
         "limit": options.limit,
         "run_time": options.run_time,
@@ -237,6 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_merge, _warehouse_arguments).add_argument(
         "--table", required=True, metavar="PATH", help="Parquet table of raw lines with their timestamps"
     )
+    add(_write, _write_arguments, _warehouse_arguments)
     add(_reconcile, _warehouse_arguments)
     add(_diagnose, _warehouse_arguments).add_argument(
         "--definitions", metavar="PATH", help="Parquet table of SQL to scan for legacy names"
@@ -265,6 +294,15 @@ def _target_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--states", type=_scope, default=DEFAULT_SCOPE, help="'FL, GA' or 'all'")
     parser.add_argument("--warehouse", metavar="FOLDER", help="default: the scope's under --root")
     parser.add_argument("--root", default=DEFAULT_ROOT, metavar="FOLDER")
+    parser.add_argument("--allow-empty", action="store_true", help="load a release that leaves no facts")
+
+
+def _write_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", choices=list(TABLE_SCHEMAS))
+    change = parser.add_mutually_exclusive_group(required=True)
+    change.add_argument("--append", metavar="PATH", help="Parquet table of rows to add")
+    change.add_argument("--replace", metavar="PATH", help="Parquet table to put in its place")
+    change.add_argument("--delete-where", metavar="CONDITION", help="in Spark SQL")
 
 
 def _strict_argument(parser: argparse.ArgumentParser) -> None:
@@ -283,6 +321,8 @@ def _warehouse_arguments(parser: argparse.ArgumentParser, *, or_data: bool = Fal
 def _job_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
     _warehouse_arguments(parser, or_data=True)
+    parser.add_argument("--destination", metavar="FOLDER", help="keep what the job writes there")
+    _model_arguments(parser)
 
 
 def _memo_arguments(parser: argparse.ArgumentParser) -> None:
@@ -290,7 +330,14 @@ def _memo_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--limit", type=int, default=10, help="number of memos")
     parser.add_argument("--format", choices=FORMATS, default="pdf")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; default: now")
+    _model_arguments(parser)
+
+
+def _model_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--use-model", action="store_true", help="let a hosted model draft narratives")
+    parser.add_argument("--calls-per-second", type=float, default=CallLimits.per_second)
+    parser.add_argument("--concurrent-calls", type=int, help="default: one for each core")
+    parser.add_argument("--drafts", metavar="FOLDER", help="save drafts there, and reuse those that it has")
 
 
 def _stream_arguments(parser: argparse.ArgumentParser) -> None:

@@ -9,7 +9,7 @@ from chargelens.quality import profiling
 from chargelens.schema import header_positions
 from chargelens.scope import DEFAULT_SCOPE, Scope
 from chargelens.sources import catalog, downloads
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import keep
 
 
 def catalog_pick(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,10 @@ def standardize_legacy_lines(
     return standardize.loadable_lines(DataFolder(spark, data_dir).legacy_lines, scope)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Quarantine the rows with a missing key or bad number; list their keys, measures and reasons."""
     raw = DataFolder(spark, data_dir).raw_lines
-    quarantine = materialize(standardize.rejected_lines(raw), "quarantine")
+    quarantine = keep(standardize.rejected_lines(raw), destination, "quarantine")
     positions = header_positions(raw.columns)
     checked = [raw.columns[positions[name]] for name in c.REQUIRED + c.MEASURES if name in positions]
     return quarantine.select(*checked, "reasons")

@@ -6,14 +6,14 @@ from chargelens.analysis import releases
 from chargelens.operators.standardize import loadable_lines
 from chargelens.operators.star import with_providers
 from chargelens.plans.inputs import DataFolder
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import keep
 
 
-def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_history(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the versions of every provider: the changes that an insert-only dimension loses."""
     data = DataFolder(spark, data_dir)
     in_order = [loadable_lines(data.legacy_lines), data.providers, loadable_lines(data.raw_lines)]
-    return materialize(releases.provider_history(in_order), "provider_history")
+    return keep(releases.provider_history(in_order), destination, "provider_history")
 
 
 def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

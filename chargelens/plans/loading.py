@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from chargelens import columns as c
 from chargelens.operators import dimensions, facts
 from chargelens.operators.standardize import loadable_lines
-from chargelens.plans.inputs import DataFolder, working_copy
+from chargelens.plans.inputs import DataFolder, output_folder, working_copy
 from chargelens.schema import DIMENSION_KEYS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS
 from chargelens.scope import ALL_STATES, DEFAULT_SCOPE, Scope
-from chargelens.storage.scratch import materialize, scratch_path
+from chargelens.storage.scratch import keep
 from chargelens.warehouse.export import export_warehouse, read_export
 from chargelens.warehouse.load import contents, load_changes, load_release
 from chargelens.warehouse.load_downloads import load_downloads, load_from_catalogs
@@ -20,43 +20,44 @@ from chargelens.warehouse.store import Warehouse
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, scope: Scope | str = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, scope: Scope | str = DEFAULT_SCOPE, destination: str | None = None
 ) -> DataFrame:
     """Load a scope into a new warehouse, load it again as a rerun would, and say what it holds."""
     raw = DataFolder(spark, data_dir).raw_lines
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = _warehouse(spark, destination)
     load_release(raw, warehouse, scope)
     return contents(load_release(raw, warehouse, scope))
 
 
-def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_reload(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Load the latest release on top of the stored warehouse, and account for each table's rows."""
     data = DataFolder(spark, data_dir)
-    warehouse = working_copy(data)
+    warehouse = working_copy(data, destination)
     before = warehouse.snapshot()
     return load_changes(before, load_release(data.raw_lines, warehouse, ALL_STATES))
 
 
-def strict_state_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_state_loads(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Build a warehouse for every state, refusing each state that has a malformed number."""
-    return load_each_state(DataFolder(spark, data_dir).raw_lines, scratch_path(spark, "warehouses"))
+    root = output_folder(spark, destination, "warehouses")
+    return load_each_state(DataFolder(spark, data_dir).raw_lines, root)
 
 
-def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_load(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Load all downloaded CSV files and archives into one warehouse, and log each file's outcome."""
-    return load_downloads(DataFolder(spark, data_dir).downloads, Warehouse.in_scratch(spark))
+    return load_downloads(DataFolder(spark, data_dir).downloads, _warehouse(spark, destination))
 
 
-def catalog_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_to_warehouse(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Find the extract in each catalog, and load the downloads that they name into one warehouse."""
     data = DataFolder(spark, data_dir)
-    return load_from_catalogs(data.catalogs, data.downloads, Warehouse.in_scratch(spark))
+    return load_from_catalogs(data.catalogs, data.downloads, _warehouse(spark, destination))
 
 
-def release_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_backfill(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Load the old release and then the latest; list each provider as it was first loaded."""
     data = DataFolder(spark, data_dir)
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = _warehouse(spark, destination)
     legacy = load_release(data.legacy_lines, warehouse, ALL_STATES)
     latest = load_release(data.raw_lines, warehouse, ALL_STATES)
     origins = legacy[PROVIDERS].select(c.NPI, F.lit("legacy").alias("first_release"))
@@ -69,43 +70,49 @@ def release_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def provider_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_insert_new(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """The stored providers plus the unknown ones of the latest release."""
-    return _insert_new(DataFolder(spark, data_dir), PROVIDERS, dimensions.build_providers)
+    return _insert_new(DataFolder(spark, data_dir), PROVIDERS, dimensions.build_providers, destination)
 
 
-def procedure_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def procedure_insert_new(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """The stored procedures plus the unknown codes of the latest release."""
-    return _insert_new(DataFolder(spark, data_dir), PROCEDURES, dimensions.build_procedures)
+    return _insert_new(DataFolder(spark, data_dir), PROCEDURES, dimensions.build_procedures, destination)
 
 
-def geography_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_insert_new(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """The stored ZIPs plus the unknown ones of the latest release."""
-    return _insert_new(DataFolder(spark, data_dir), GEOGRAPHY, dimensions.build_geography)
+    return _insert_new(DataFolder(spark, data_dir), GEOGRAPHY, dimensions.build_geography, destination)
 
 
-def fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the facts of a working copy with the latest release's lines."""
+def fact_reload(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replace the facts of a working copy with the latest release's lines, warning of orphans."""
     data = DataFolder(spark, data_dir)
     reloaded = facts.build_facts(loadable_lines(data.raw_lines))
-    return working_copy(data).replace_table(FACTS, reloaded)[FACTS]
+    return working_copy(data, destination).replace_table(FACTS, reloaded)[FACTS]
 
 
-def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_upsert(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Merge the latest release, corrections included, into a new copy of the stored facts."""
     data = DataFolder(spark, data_dir)
     lines = loadable_lines(data.raw_lines, keep=(c.PUBLISHED_AT, c.RECEIVED_AT))
-    return materialize(facts.upsert_facts(data.facts, lines), FACTS).drop(c.FACT_ID)
+    return keep(facts.upsert_facts(data.facts, lines), destination, FACTS).drop(c.FACT_ID)
 
 
-def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_flat_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the facts with their dimensions and stored baselines as one wide table, by state."""
-    folder = scratch_path(spark, "export")
+    folder = output_folder(spark, destination, "export")
     export_warehouse(DataFolder(spark, data_dir).stored, folder)
     return read_export(spark, folder)
 
 
-def _insert_new(data: DataFolder, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _warehouse(spark: SparkSession, destination: str | None) -> Warehouse:
+    return Warehouse(spark, output_folder(spark, destination, "warehouse"))
+
+
+def _insert_new(
+    data: DataFolder, name: str, build: Callable[[DataFrame], DataFrame], destination: str | None
+) -> DataFrame:
     offered = build(loadable_lines(data.raw_lines))
     merged = dimensions.insert_new(data.stored[name], offered, [DIMENSION_KEYS[name]])
-    return materialize(merged, name)
+    return keep(merged, destination, name)

@@ -7,7 +7,7 @@ import pytest
 from chargelens import columns as c
 from chargelens.cli import main
 from chargelens.schema import FACTS
-from chargelens.sources.tables import DOWNLOAD_SCHEMA
+from chargelens.sources.tables import DOWNLOAD_SCHEMA, RAW_LINE_SCHEMA
 from chargelens.warehouse.export import read_export
 from chargelens.warehouse.store import Warehouse
 from tests.builders import archive, deliver, raw_line, write_parquet
@@ -89,6 +89,21 @@ def test_mistakes_end_in_one_line_and_status_two(spark, tmp_path, caplog):
     assert main([*load, "--root", f"{tmp_path}/warehouses"]) == 0
     assert "no_such_column" in refusal("sql", "SELECT no_such_column FROM dim_providers")
     assert "service_lines_raw" in refusal("job", "standardize_lines")
+    assert "takes no destination" in refusal("job", "peer_stats", "--destination", f"{tmp_path}/kept")
+    assert "fk_provider (1 rows)" in refusal("write", "dim_providers", "--delete-where", "true")
+
+    (tmp_path / "headers.csv").write_bytes(EXTRACT.splitlines()[0])
+    empty = ("load", "--files", f"{tmp_path}/headers.csv")
+    assert "no loadable line" in refusal(*empty)
+    assert main([*empty, "--allow-empty", "--root", f"{tmp_path}/warehouses"]) == 0
+    assert main(["write", "dim_providers", "--delete-where", "true", "--root", f"{tmp_path}/warehouses"]) == 0
+
+
+def test_a_job_keeps_what_it_writes_at_its_destination(spark, data_dir, tmp_path):
+    assert main(["job", "rejected_lines", "--data", data_dir, "--destination", f"{tmp_path}/kept"]) == 0
+    quarantine = spark.read.parquet(f"{tmp_path}/kept")
+    assert quarantine.columns == [*RAW_LINE_SCHEMA.names, "reasons"] and len(quarantine.columns) == 20
+    assert quarantine.first().reasons
 
 
 def test_a_ready_made_job_by_name(spark, data_dir, capsys):

@@ -18,6 +18,7 @@ LAYOUTS = {
     tables.DOWNLOADS: tables.DOWNLOAD_SCHEMA,
     tables.CATALOGS: tables.CATALOG_SCHEMA,
     tables.DEFINITIONS: tables.DEFINITION_SCHEMA,
+    tables.REPLIES: tables.REPLY_SCHEMA,
     **{stored: TABLE_SCHEMAS[name] for name, stored in tables.STORED_TABLES.items()},
 }
 # The reports that have rows even then. All other jobs have none.
@@ -27,6 +28,7 @@ FIXED_ROWS = {
     "diagnostics_report": 14,
     "fairness_verdict": 1,
     "raw_column_profile": 17,
+    "stored_views": 9,
     "table_counts": 5,
     "threshold_sweep": 20,
     "view_counts": 3,

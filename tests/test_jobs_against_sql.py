@@ -25,6 +25,7 @@ PARTLY_STATED = {
     "anomaly_worklist": (reporting_sql.WORKLIST_WITHOUT_SUMMARIES, "summary"),
     "audit_narrative": (reporting_sql.NARRATIVE_FIGURES, "narrative"),
     "memo_fields": (reporting_sql.MEMO_FIELDS_WITHOUT_LABELS, "label"),
+    "recorded_narratives": (reporting_sql.RECORDED_PROVENANCE, "narrative", "narrative_note"),
 }
 # These are run again with broadcasts off, to take the paths that they take on large tables.
 WITH_LARGE_JOINS = (
@@ -35,6 +36,9 @@ WITH_LARGE_JOINS = (
     "duplicate_facts",
     "provider_risk_profile",
     "stream_markup_alerts",
+    "stream_provider_insert",
+    "diagnostics_report",
+    "warehouse_reconcile",
 )
 # And these with a limit that only the providers exceed, so that facts are screened before the join.
 WITH_SCREENING = ("billing_elasticity_anomalies", "escalation_queue", "view_counts")
