@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +16,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def constants(values: Iterable[float]) -> Column:
-    """An array of doubles as one literal; `lit` would call the JVM once for each."""
-    return F.split(F.lit(" ".join(repr(float(value)) for value in values)), " ").cast("array<double>")
+    """An array of doubles as one literal. From a list, `lit` would make an expression of each."""
+    return F.lit(np.fromiter(values, np.float64))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
