@@ -8,27 +8,25 @@ import numpy as np
 
 from chargelens.llm.learning import logit, sigmoid
 
-PRIOR_ACCURACY = 0.9
-
-# The prior counts as this many votes, so a labeler that seldom meets another stays near it.
+# A labeler's expected accuracy counts as this many votes, so one that seldom meets another stays near it.
 _PRIOR_VOTES = 50
 _ACCURACY_RANGE = (0.5, 0.98)
 _MAX_PASSES = 500
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each labeler's accuracy, by expectation-maximisation.
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Each labeler's accuracy, by expectation-maximisation from the ``expected`` ones.
 
     ``votes`` has a row for each pattern of votes, which was seen ``counts`` times. A lone vote says
     nothing about who is right and takes no part.
     """
     is_informative = np.count_nonzero(votes, axis=1) > 1
     votes, counts = votes[is_informative], counts[is_informative]
-    accuracies, positive_share = np.full(votes.shape[1], PRIOR_ACCURACY), 0.5
+    accuracies, positive_share = expected, 0.5
     for _ in range(_MAX_PASSES):
         positives = counts * posterior(votes, accuracies, positive_share)
         right = positives @ (votes == 1) + (counts - positives) @ (votes == -1)
-        updated = (right + PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        updated = (right + expected * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
         earlier, accuracies = accuracies, updated.clip(*_ACCURACY_RANGE)
         positive_share = (positives.sum() + 1) / (counts.sum() + 2)
         if np.allclose(earlier, accuracies, rtol=0, atol=1e-8):

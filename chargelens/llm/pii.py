@@ -43,7 +43,7 @@ def fit_pii_model(docs: DataFrame, prior: float = 0.15) -> PiiModel:
 
     ``prior`` is the chance that a candidate on which nobody votes is personal data. The counts that
     are collected have a row per combination of features, so their number doesn't grow with the
-    corpus. Without candidates, the classifier is a plain vote of equally reliable labelers.
+    corpus. Without candidates, the classifier weighs the votes by their expected accuracy.
     """
     described = docs.select(F.explode(_candidates()["features"]).alias("features"))
     combinations = sorted(described.groupBy("features").count().collect())
@@ -51,10 +51,11 @@ def fit_pii_model(docs: DataFrame, prior: float = 0.15) -> PiiModel:
     counts = np.array([row["count"] for row in combinations], float)
 
     votes = features[:, : len(LABELERS)]
-    accuracies = label_model.estimate_accuracies(votes, counts)
+    expected = np.array([labeler.expected for labeler in LABELERS.values()])
+    accuracies = label_model.estimate_accuracies(votes, counts, expected)
     soft_labels = label_model.posterior(votes, accuracies, prior)
-    plain_vote = [logit(label_model.PRIOR_ACCURACY)] * len(LABELERS) + [0] * len(_TRAITS) + [logit(prior)]
-    weights, _ = fit_logistic(features, soft_labels, counts, np.array(plain_vote), pull=1.0)
+    weighted_vote = np.concatenate([logit(expected), np.zeros(len(_TRAITS)), [logit(prior)]])
+    weights, _ = fit_logistic(features, soft_labels, counts, weighted_vote, pull=1.0)
     return PiiModel(dict(zip(LABELERS, accuracies.tolist())), dict(zip(FEATURES, weights.tolist())))
 
 
@@ -90,8 +91,9 @@ def _candidates() -> Column:
     """Every proposer's matches in the text, each with its values of `FEATURES`."""
 
     def describe(one: Column) -> Column:
-        values = (feature(one).cast("int") for feature in (*LABELERS.values(), *_TRAITS.values()))
-        return one.withField("features", F.array(*values, F.lit(1)))
+        votes = (F.coalesce(labeler.vote(one), F.lit(0)) for labeler in LABELERS.values())
+        traits = (trait(one).cast("int") for trait in _TRAITS.values())
+        return one.withField("features", F.array(*votes, *traits, F.lit(1)))
 
     proposed = let(whole_text(), lambda text: F.concat(*(_propose(text, one) for one in PROPOSERS)))
     return F.transform(proposed, describe)

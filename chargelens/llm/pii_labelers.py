@@ -2,7 +2,7 @@
 
 A candidate is a struct with a ``kind``, its ``value``, the text ``before`` and ``after`` it, and
 ``is_valid``, the outcome of its pattern's check if there is one. A labeler votes 1 for personal data,
--1 against, or 0 to abstain. The patterns are written so that no text makes them backtrack or recurse.
+-1 against, or null to abstain. The patterns are written so that no text makes them slow or recurse.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -58,6 +58,13 @@ class Proposer(NamedTuple):
     needs: str = ""
 
 
+class Labeler(NamedTuple):
+    """A way to ``vote`` on a candidate, and how often it is ``expected`` to be right before any is seen."""
+
+    vote: Callable[[Column], Column]
+    expected: float
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -162,33 +169,39 @@ _CUES_AFTER = {
     "name": r"^,? (?:said|says|wrote|was born|lives|aged|\(born)\b",
     "address": r"^,? (?:Apt|Suite|Unit)\b|^, [\p{L} ]++, [A-Z]{2} [0-9]{5}",
 }
-_IMPERSONAL_CUE = r"(?i)\b(?:build|invoice|isbn|order|part|release|serial|sku|version)(?: no| number)?\W*$"
+_THING_CUE = r"(?i)\b(?:build|invoice|isbn|order|part|release|serial|sku|version)(?: no| number)?\W*$"
+
+
+def _pattern_by_kind(field: str, patterns: Mapping[str, str]) -> Callable[[Column], Column]:
+    """Votes for candidates in whose ``field`` the pattern of their own kind is found."""
 
+    def label(candidate: Column) -> Column:
+        found = ((candidate["kind"] == kind) & candidate[field].rlike(one) for kind, one in patterns.items())
+        return F.coalesce(*(F.when(is_found, 1) for is_found in found))
 
-def _vote(condition: Column, vote: int) -> Column:
-    return F.when(condition, vote).otherwise(0)
+    return label
 
 
-def _fits_its_kind(candidate: Column, field: str, patterns: Mapping[str, str]) -> Column:
-    fits = (F.when(candidate["kind"] == kind, candidate[field].rlike(one)) for kind, one in patterns.items())
-    return F.coalesce(*fits)
+def _gazetteer(kinds: Sequence[str], known: Sequence[str], vote: int = 1) -> Callable[[Column], Column]:
+    """Votes on candidates of these ``kinds`` that hold one of the ``known`` words."""
 
+    def label(candidate: Column) -> Column:
+        words = F.regexp_extract_all(F.lower(candidate["value"]), F.lit(r"\p{L}+"), 0)
+        return F.when(candidate["kind"].isin(*kinds) & F.exists(words, lambda word: word.isin(*known)), vote)
 
-def _holds_word(candidate: Column, kinds: Sequence[str], gazetteer: Sequence[str]) -> Column:
-    words = F.regexp_extract_all(F.lower(candidate["value"]), F.lit(r"\p{L}+"), 0)
-    return candidate["kind"].isin(*kinds) & F.exists(words, lambda word: word.isin(*gazetteer))
+    return label
 
 
-LABELERS: Mapping[str, Callable[[Column], Column]] = {
-    "regex_check": lambda one: F.when(one["is_valid"], 1).when(~one["is_valid"], -1).otherwise(0),
-    "regex_usual_layout": lambda one: _vote(_fits_its_kind(one, "value", _USUAL_LAYOUTS), 1),
-    "regex_placeholder": lambda one: _vote(one["value"].rlike(_PLACEHOLDER), -1),
-    "gazetteer_given_name": lambda one: _vote(_holds_word(one, ["name", "email"], GIVEN_NAMES), 1),
-    "gazetteer_family_name": lambda one: _vote(_holds_word(one, ["name", "email"], FAMILY_NAMES), 1),
-    "gazetteer_mail_host": lambda one: _vote(_holds_word(one, ["email"], MAIL_HOSTS), 1),
-    "gazetteer_street": lambda one: _vote(_holds_word(one, ["address"], STREET_WORDS), 1),
-    "gazetteer_no_person": lambda one: _vote(_holds_word(one, ["name"], IMPERSONAL_WORDS + STREET_WORDS), -1),
-    "context_before": lambda one: _vote(_fits_its_kind(one, "before", _CUES_BEFORE), 1),
-    "context_after": lambda one: _vote(_fits_its_kind(one, "after", _CUES_AFTER), 1),
-    "context_impersonal": lambda one: _vote(one["before"].rlike(_IMPERSONAL_CUE), -1),
+LABELERS = {
+    "regex_check": Labeler(lambda candidate: 2 * candidate["is_valid"].cast("int") - 1, 0.95),
+    "regex_usual_layout": Labeler(_pattern_by_kind("value", _USUAL_LAYOUTS), 0.9),
+    "regex_placeholder": Labeler(lambda candidate: F.when(candidate["value"].rlike(_PLACEHOLDER), -1), 0.9),
+    "gazetteer_given_name": Labeler(_gazetteer(["name", "email"], GIVEN_NAMES), 0.8),
+    "gazetteer_family_name": Labeler(_gazetteer(["name", "email"], FAMILY_NAMES), 0.75),
+    "gazetteer_mail_host": Labeler(_gazetteer(["email"], MAIL_HOSTS), 0.9),
+    "gazetteer_street": Labeler(_gazetteer(["address"], STREET_WORDS), 0.9),
+    "gazetteer_impersonal": Labeler(_gazetteer(["name"], IMPERSONAL_WORDS + STREET_WORDS, -1), 0.9),
+    "context_before": Labeler(_pattern_by_kind("before", _CUES_BEFORE), 0.9),
+    "context_after": Labeler(_pattern_by_kind("after", _CUES_AFTER), 0.8),
+    "context_impersonal": Labeler(lambda candidate: F.when(candidate["before"].rlike(_THING_CUE), -1), 0.9),
 }
