@@ -70,10 +70,11 @@ class _Windows(NamedTuple):
         return np.bincount(pairs >> 32, minlength=len(self.distinct))
 
     def evidence(self, is_marked: np.ndarray) -> np.ndarray:
-        """For each text, the logarithm of 1 plus its number of different marked windows."""
+        """For each text, the logarithm of 1 plus its marked windows. Repeats of one count ever less."""
         chosen = is_marked[self.window]
-        pairs = _distinct(self.text[chosen].astype(np.int64) << 32 | self.window[chosen])
-        return np.log1p(np.bincount(pairs >> 32, minlength=self.text_count))
+        marked = self.text[chosen].astype(np.int64) << 32 | self.window[chosen]
+        pairs, repeats = np.unique(marked, return_counts=True)
+        return np.log1p(np.bincount(pairs >> 32, 2 - 1 / repeats, self.text_count))
 
     def baseline(self) -> list[np.ndarray]:
         """The features that need no dictionary: a constant, and the logarithm of 1 plus the length."""
@@ -91,7 +92,7 @@ class ToxicityModel:
         windows = _split(texts)
         toxic = _compressed_lengths(windows.distinct, self.toxic_dictionary)
         # A window above every ceiling is unmarked whatever its other length.
-        is_short = toxic <= max(threshold.ceiling for threshold in self.thresholds)
+        is_short = toxic <= max((threshold.ceiling for threshold in self.thresholds), default=0)
         ordinary = np.zeros_like(toxic)
         ordinary[is_short] = _compressed_lengths(windows.distinct.filter(is_short), self.ordinary_dictionary)
         constant, length = windows.baseline()
@@ -161,7 +162,10 @@ def _train(windows: _Windows, is_toxic: np.ndarray, weights: np.ndarray) -> Toxi
 
     kept: tuple[Threshold, ...] = ()
     for _ in range(_THRESHOLDS_KEPT):
-        kept = min(((*kept, one) for one in evidence if one not in kept), key=lambda more: calibrate(more)[1])
+        fits = {(*kept, one): calibrate((*kept, one)) for one in evidence if one not in kept}
+        # A mark must never speak for a text, or padding would hide an insult.
+        sound = [more for more, (slopes, _) in fits.items() if (slopes[len(baseline) :] > 0).all()]
+        kept = min(sound, key=lambda more: fits[more][1], default=kept)
     return ToxicityModel(*_dictionaries(windows, is_toxic), kept, tuple(calibrate(kept)[0].tolist()))
 
 
@@ -238,8 +242,11 @@ def _compressed_lengths(windows: pa.Array, content: bytes) -> np.ndarray:
 
 
 def _encoded(windows: pa.Array) -> list[bytes]:
-    """Two bytes a character make even a short word long enough for the compressor to look it up."""
-    return [f" {window} ".encode("utf-16-le") for window in windows.to_numpy(zero_copy_only=False)]
+    """Two bytes a character make even a short word long enough for the compressor to look it up.
+
+    The brackets make a part of a known word cost clearly more than the whole word.
+    """
+    return [f"[({window})]".encode("utf-16-le") for window in windows.to_numpy(zero_copy_only=False)]
 
 
 def _split(texts: pa.Array) -> _Windows:
