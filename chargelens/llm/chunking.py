@@ -21,7 +21,7 @@ _IDEOGRAPH_LEADS = (0xE3, 0xE9)
 
 
 class Cuts(NamedTuple):
-    """Where chunks begin and texts end: the ``text``, the ``place`` in all bytes, and the ``words`` before."""
+    """Where chunks begin and texts end: the ``text``, the ``place`` in all bytes, the ``words`` before."""
 
     text: np.ndarray
     place: np.ndarray

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chargelens.llm import pigeonhole
 from chargelens.operators.graphs import connected_components
 from chargelens.operators.joins import lookup
-from chargelens.storage.scratch import materialize, materialize_and_measure
+from chargelens.storage.scratch import materialize, materialize_and_measure, release
 
 POSTINGS_PER_SHARD = 512
 
@@ -58,7 +58,9 @@ def hamming_components(
         .select("code", F.filter("members", is_near).alias("near"))
     )
     forests = verified.mapInArrow(_spanning_forests, "node long, target long")
-    return connected_components(forests).withColumnRenamed("node", "code")
+    components = connected_components(forests)
+    release(distinct, crowded, postings)
+    return components.withColumnRenamed("node", "code")
 
 
 def plan_probes(distinct: DataFrame, count: int, max_distance: int) -> pigeonhole.ProbePlan:

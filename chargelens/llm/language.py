@@ -140,7 +140,7 @@ def fit_language_model(
 def language_of(model: LanguageModel, text: Column | str = TEXT) -> Column:
     """A struct of the whole text's likeliest ``language`` and that language's probability, ``score``.
 
-    A text that is null or has no letter is 'und' with the score 0. A tie goes to the name that sorts first.
+    A text that is null or has no letter is 'und' with the score 0. Ties go to the name that sorts first.
     """
     return per_text(model.predict, "struct<language: string, score: double>", text)
 
@@ -151,7 +151,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def byte_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """What the widest filter sees, by position and window. It reaches into the next window, up to ``ends``."""
+    """What the widest filter sees, by position and window. It reaches past its window, up to ``ends``."""
     places = starts + np.arange(WINDOW_BYTES + _WIDEST - 1)[:, None]
     symbols = np.where(places < ends, data.take(places, mode="clip"), np.intp(_PADDING))
     return sliding_window_view(symbols, _WIDEST, axis=0)

@@ -105,7 +105,7 @@ class ProbePlan:
                     yield (own[part, None] ^ flips).ravel(), np.repeat(codes[part], len(flips))
 
     def thresholds(self, codes: np.ndarray) -> np.ndarray:
-        return allocate([self._costs(codes, group, tables) for group, tables in zip(self.groups, self.tables)])
+        return allocate([self._costs(codes, *partition) for partition in zip(self.groups, self.tables)])
 
     def _costs(self, codes: np.ndarray, group: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
         """Probes plus estimated candidates by threshold, taking a partition's pieces as independent."""

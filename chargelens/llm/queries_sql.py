@@ -34,7 +34,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
-    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_dot_product(query.vector, other.vector)::BIGINT AS score
     FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 50 = 0
 )

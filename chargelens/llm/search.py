@@ -74,7 +74,7 @@ class Segment(NamedTuple):
 
 
 class Level(NamedTuple):
-    """The segments of one quantised magnitude, and the length of what each vector has ``unread`` after them."""
+    """The segments of one quantised magnitude, and the length of each vector's ``unread`` rest."""
 
     segments: list[Segment]
     unread: np.ndarray

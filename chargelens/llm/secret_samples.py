@@ -41,7 +41,8 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 2_000, program_names
     `PROGRAM_WORDS` give ``program_names`` more identifiers, so an empty corpus still has samples.
     """
     start = F.pmod(F.xxhash64(TEXT), F.greatest(F.length(TEXT) - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = docs.select(F.substring(whole_text(), start, _EXCERPT_CHARS).alias(TEXT), F.lit(0).alias("all"))
+    excerpt = whole_text(F.substring(TEXT, start, _EXCERPT_CHARS))
+    excerpts = docs.select(excerpt.alias(TEXT), F.lit(0).alias("all"))
     phrase = " ".join(["[A-Za-z]{2,}"] * _WORDS_PER_IDENTIFIER)
     from_corpus = balanced_sample(excerpts, "all", max_documents).select(
         F.explode(F.regexp_extract_all(F.lower(TEXT), F.lit(phrase), 0)).alias("phrase")

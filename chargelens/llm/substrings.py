@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from chargelens.llm.batches import raw_bytes, sliced
 from chargelens.llm.chunking import digest_runs
 from chargelens.llm.corpus import DOC_ID, ROW_KEY, TEXT, join_findings, recount, row_key, whole_text
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import materialize, release
 
 MIN_WORDS = 25
 
@@ -42,7 +42,7 @@ def deduplicate_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with the texts that `deduplicate_passages` leaves, less the rows of which it leaves nothing."""
+    """``docs`` with the texts that `deduplicate_passages` leaves, less the rows that it empties."""
     is_emptied = F.coalesce(~F.col(f"edit.{TEXT}").rlike(r"\S"), F.lit(False))
     return recount(_edited(docs, min_words).where(~is_emptied).select("doc.*"))
 
@@ -75,13 +75,15 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     across_batches = runs.where(~F.col("is_later")).withColumns(
         {"is_shared": F.col("is_shared") | comes_again, "is_later": F.rank().over(same) > 1}
     )
-    return materialize(
+    repeats = materialize(
         runs.where("is_later")
         .unionByName(across_batches.where("is_shared OR is_later"))
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("start", "size", "is_later")).alias("runs")),
         "repeats",
     )
+    release(runs)
+    return repeats
 
 
 def _digest_batch(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:

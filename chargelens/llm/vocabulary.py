@@ -71,7 +71,7 @@ def load_vocabulary(name: str, folder: str | None = None) -> "Vocabulary":
 
 
 class Vocabulary:
-    """Truncation, padding and post-processing are not applied. Any other kind of tokenizer is a ValueError."""
+    """Truncation, padding and post-processing are not applied. Other kinds of tokenizer are refused."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
@@ -96,8 +96,8 @@ class Vocabulary:
         content_of = _to_bytes if self._decodes_bytes else str.encode
         self._tokens = pa.array([content_of(token) for token in tokens], pa.large_binary())
 
-    def encode(self, texts: pa.Array, look_up: Callable[[pa.Array], Tokens] | None = None) -> pa.LargeListArray:
-        """The ids of texts without nulls. Words that ``look_up`` gives ids for are not merged again."""
+    def encode(self, texts: pa.Array, look_up: Callable[[pa.Array], Tokens] | None = None) -> pa.Array:
+        """A list of ids for each text, which must not be null. Words that ``look_up`` knows aren't merged."""
         words = self.split(texts)
         is_open = np.ones(len(words.distinct), bool)
         found = []
@@ -259,7 +259,7 @@ def _word_pattern(spec: dict[str, Any]) -> str:
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ] if not any(regex.search(r"\s", word) for word in regex.findall(pattern, "a b\n1 .\n \t")):
             return pattern
-    raise ValueError("The tokenizer must split in the byte-level way, or by a pattern that drops white space.")
+    raise ValueError("The tokenizer must split at byte level, or by a pattern that drops white space.")
 
 
 def _check_supported(spec: dict[str, Any]) -> None:
@@ -268,10 +268,10 @@ def _check_supported(spec: dict[str, Any]) -> None:
     if model["type"] != "BPE" or any(model.get(option) for option in options):
         raise ValueError(f"The tokenizer must be BPE without any of {options}.")
     if any(step not in _SUPPORTED_NORMALIZERS for step in _steps(spec["normalizer"], "normalizers")):
-        raise ValueError("The tokenizer may only compose characters, collapse white space and lower the case.")
+        raise ValueError("The tokenizer may only compose characters, collapse white space and lower case.")
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         raise ValueError("The tokenizer's decoder must be byte-level or absent.")
     for token in spec["added_tokens"]:
         is_loose = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
         if is_loose or not regex.fullmatch("[!-~]+", token["content"]):
-            raise ValueError(f"The added token {token['content']!r} must be visible ASCII and match as it is.")
+            raise ValueError(f"The added token {token['content']!r} must be plain visible ASCII.")

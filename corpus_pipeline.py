@@ -8,7 +8,7 @@ docstrings say what becomes of nulls, empty texts and repeated rows; no document
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.llm import pii, queries, simhash, substrings, toxicity
-from chargelens.storage.scratch import materialize
+from chargelens.storage.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read again."""
+    """Apply the stages to ``documents``. Each result lies in shared scratch until the next is written."""
     table = queries.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        table = materialize(stage(spark, table, sf_dir), name)
+        given, table = table, materialize(stage(spark, table, sf_dir), name)
+        release(given)
     return table
