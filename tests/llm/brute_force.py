@@ -57,7 +57,8 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     """The unsigned SimHash."""
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
     starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
-    hashes = [xxh64_intdigest(" ".join(words[start : start + shingle_words]).encode(), 42) for start in starts]
+    shingles = (" ".join(words[start : start + shingle_words]) for start in starts)
+    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     votes = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
     return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
 

@@ -56,6 +56,7 @@ def test_base_spans_are_exact_and_clean_documents_get_no_others(spark, data_dir,
         assert row[1:-2] == tuple(sum(span[0] == kind for span in spans) for kind in rules)
         assert row.base_sha256 == digest(brute_force.listing(spans))
         assert set(brute_force.listing(spans).split(",")) <= set(row.spans.split(","))
+        assert spans or not row.spans
 
 
 def test_toxic_documents_are_told_from_clean_ones_that_were_held_out(spark, data_dir, docs, labels):
