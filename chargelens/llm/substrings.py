@@ -21,7 +21,12 @@ from chargelens.storage.scratch import materialize, release
 
 MIN_WORDS = 25
 
-_RUN = "id_key long, text_key long, digest long, start int, size int, is_shared boolean, is_later boolean"
+# A run ``is_shared`` if another document has its digest, and ``is_later`` if an earlier one does. The first
+# run of a batch with each digest ``is_asking`` the other batches about it.
+_RUN = (
+    "id_key long, text_key long, digest long, start int, size int, "
+    "is_shared boolean, is_later boolean, is_asking boolean"
+)
 _COUNTS = ("repeated_chars", "removed_chars", "removed_passages")
 _EDIT = pa.struct([(TEXT, pa.string()), *((name, pa.int64()) for name in _COUNTS)])
 
@@ -29,10 +34,10 @@ _EDIT = pa.struct([(TEXT, pa.string()), *((name, pa.int64()) for name in _COUNTS
 def deduplicate_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """For every row: ``doc_id``, the ``text`` that is left, and how much was found and removed.
 
-    A passage of at least ``min_words`` words stays where it occurs first, by id with nulls last and then by
-    position, and goes everywhere else, also later in the same document. Only whole chunks go, so about six
+    A passage of at least ``min_words`` words stays in the first document that has it, by id with nulls last,
+    and goes from all others. What only repeats within one document stays. Only whole chunks go, so about six
     words stay at either end, and a passage needs twice ``min_words`` to be found for certain in practice.
-    ``repeated_chars`` counts first occurrences too; ``removed_chars`` and ``removed_passages`` don't.
+    ``repeated_chars`` counts what a first document shares too; the other two counts don't.
 
     Null and shorter texts are unchanged. Rows with the same id and text are one document, and get the
     same result.
@@ -67,19 +72,19 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
         return (_digest_batch(batch, min_words) for batch in sliced(batches))
 
     runs = materialize(docs.select(*row_key(), whole_text().alias(TEXT)).mapInArrow(digest, _RUN), "runs")
-    # A batch has settled its own repeats, and sends on each digest once. So even a passage that is
-    # in every document makes up only one of the many thousand rows that a batch shuffles.
-    same = Window.partitionBy("digest", "size").orderBy(*ROW_KEY, "start")
-    place = F.struct(*ROW_KEY, "start")
-    comes_again = F.lead(place).over(same) != place
-    across_batches = runs.where(~F.col("is_later")).withColumns(
-        {"is_shared": F.col("is_shared") | comes_again, "is_later": F.rank().over(same) > 1}
+    # A batch asks about each digest once. So even a passage that is in every document makes up only one
+    # of the many thousand rows that a batch shuffles.
+    same, document = Window.partitionBy("digest", "size").orderBy(*ROW_KEY), F.struct(*ROW_KEY)
+    is_later = F.rank().over(same) > 1
+    comes_again = (F.lead(document).over(same) != document).eqNullSafe(True)
+    answers = runs.where("is_asking").withColumns(
+        {"is_shared": F.col("is_shared") | is_later | comes_again, "is_later": is_later}
     )
     repeats = materialize(
-        runs.where("is_later")
-        .unionByName(across_batches.where("is_shared OR is_later"))
+        runs.where(~F.col("is_asking"))
+        .unionByName(answers.where("is_shared"))
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("start", "size", "is_later")).alias("runs")),
+        .agg(F.collect_set(F.struct("digest", "start", "size", "is_shared", "is_later")).alias("runs")),
         "repeats",
     )
     release(runs)
@@ -87,19 +92,23 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _digest_batch(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """The batch's runs, marked where it holds their digest again, and where it holds it earlier."""
+    """The batch's runs, with what the batch itself shows about them."""
     keys = np.column_stack([batch[name].to_numpy() for name in ROW_KEY])
     keys, rows = np.unique(keys, axis=0, return_index=True)
     runs = digest_runs(*raw_bytes(batch[TEXT].take(rows)), min_words)
-    digests = pd.Index(runs.digest)
+    group, digests = pd.factorize(runs.digest)
+    first, last = np.full(len(digests), len(group)), np.zeros(len(digests), np.int64)
+    np.minimum.at(first, group, np.arange(len(group)))
+    np.maximum.at(last, group, np.arange(len(group)))
     return pa.record_batch(
         {
             **{name: column[runs.text] for name, column in zip(ROW_KEY, keys.T)},
             "digest": runs.digest,
             "start": runs.start,
             "size": runs.end - runs.start,
-            "is_shared": digests.duplicated(keep=False),
-            "is_later": digests.duplicated(keep="first"),
+            "is_shared": (runs.text[first] != runs.text[last])[group],
+            "is_later": runs.text[first][group] != runs.text,
+            "is_asking": first[group] == np.arange(len(group)),
         }
     )
 
@@ -113,8 +122,10 @@ def _cut(content: bytes, runs: pa.StructArray) -> tuple[str | None, int, int, in
     def characters(stretches: Iterable[tuple[int, int]]) -> str:
         return b"".join(content[start:end] for start, end in stretches).decode()
 
-    starts, sizes, is_later = (field.to_numpy(zero_copy_only=False) for field in runs.flatten())
-    repeated, removed = _merged(starts, sizes), _merged(starts[is_later], sizes[is_later])
+    digests, starts, sizes, *marks = map(np.asarray, runs.flatten())
+    # What one run has learnt holds for all the document's runs with its digest.
+    is_shared, is_later = (np.isin(digests, digests[is_marked]) for is_marked in marks)
+    repeated, removed = (_merged(starts[chosen], sizes[chosen]) for chosen in (is_shared, is_later))
     edges = [0, *(edge for stretch in removed for edge in stretch), len(content)]
     left = characters(zip(edges[::2], edges[1::2])) if removed else None
     return left, len(characters(repeated)), len(characters(removed)), len(removed)

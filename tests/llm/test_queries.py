@@ -104,7 +104,7 @@ def test_long_passages_stay_once_and_unique_documents_stay_whole(spark, data_dir
         text = docs[row.doc_id]["text"]
         assert len(text or "") - len(row.text or "") == row.removed_chars <= row.repeated_chars
         short = windows(text, 25)
-        if said.isdisjoint(short) and len(set(short)) == len(short):
+        if said.isdisjoint(short):
             assert row.text == text
         said.update(short)
         survivors = set(windows(row.text, 51)) & set(windows(text, 51))

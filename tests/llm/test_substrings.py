@@ -58,11 +58,19 @@ def test_short_phrases_stay_even_where_they_follow_each_other(spark):
 
 
 def test_copies_repeated_rows_and_null_ids(spark, nothing_is_small):
-    text, other, refrain = prose(1, 200), prose(2, 200), prose(3, 80)
+    text, other = prose(1, 200), prose(2, 200)
     ideographs = prose(4, 100, "".join(map(chr, range(0x4E00, 0x4F00)))).replace(" ", "")
-    texts = [text, text, text.replace(" ", "\n"), text, other, f"{refrain} and {refrain}"]
-    texts += [ideographs, ideographs]
-    docs = documents(spark, texts, [1, 1, 2, None, None, 3, 4, 5]).repartition(8)
+    texts = [text, text, text.replace(" ", "\n"), text, other, ideographs, ideographs]
+    docs = documents(spark, texts, [1, 1, 2, None, None, 4, 5]).repartition(8)
     kept = drop_repeated_passages(docs).orderBy("doc_id").collect()
-    assert [row for row in kept if row.doc_id != 3] == [(None, other), (1, text), (1, text), (4, ideographs)]
-    assert kept[3].text.startswith(refrain) and kept[3].text.count(middle(refrain)) == 1
+    assert kept == [(None, other), (1, text), (1, text), (4, ideographs)]
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_a_refrain_stays_in_its_own_document_and_goes_wholly_from_a_later_one(spark, partitions):
+    refrain, own = prose(0, 80), prose(1, 80)
+    texts = [f"{own} and {own}", f"{refrain} and {refrain}", f"{refrain} {prose(2, 40)} {refrain}"]
+    alone, first, later = sorted(deduplicate_passages(documents(spark, texts).coalesce(partitions)).collect())
+    assert (alone.text, alone.repeated_chars, first.text) == (texts[0], 0, texts[1])
+    assert first.repeated_chars > 1.5 * len(refrain)
+    assert later.removed_passages == 2 and middle(refrain) not in later.text and prose(2, 40) in later.text
