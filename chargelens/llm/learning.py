@@ -1,7 +1,7 @@
 """Drawing bounded training samples, and fitting small models to them."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.operators.joins import lookup
@@ -12,21 +12,24 @@ _NEWTON_STEPS = 50
 _HALVINGS = 40
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, drawn by a hash of their content, whatever the partitioning."""
+    draw = _draw(rows)
+    return _thinned(rows, draw, F.lit(rows.count()), max_rows).orderBy(draw).limit(max_rows)
+
+
 def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, shared evenly among the values of ``label`` that aren't null.
+    """A `bounded_sample` that is shared evenly among the values of ``label`` that aren't null.
 
-    Rows are drawn by a hash of their content, so the sample doesn't depend on the partitioning.
     The added ``weight`` is the number of rows that each stands for.
     """
     sizes, totals = materialize_and_measure(
         rows.where(F.isnotnull(label)).groupBy(label).agg(F.count("*").alias("_size")), labels=F.count("*")
     )
-    quota = max_rows // max(totals["labels"], 1)
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
-    # Thinned before the shuffle, so that a label's task gets about twice its quota whatever its size.
-    thinned = lookup(rows, sizes, [label]).where(draw * F.col("_size") <= 2 * quota + 16).distinct()
+    draw, quota = _draw(rows), max_rows // max(totals["labels"], 1)
     return (
-        thinned.withColumn("_place", F.row_number().over(Window.partitionBy(label).orderBy(draw)))
+        _thinned(lookup(rows, sizes, [label]), draw, F.col("_size"), quota)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(label).orderBy(draw)))
         .where(F.col("_place") <= quota)
         .select(*rows.columns, F.greatest(F.col("_size") / max(quota, 1), F.lit(1.0)).alias("weight"))
     )
@@ -66,3 +69,12 @@ def fit_logistic(
             break
         coefficients, loss = better, loss_at(better)
     return coefficients, loss
+
+
+def _draw(rows: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
+
+
+def _thinned(rows: DataFrame, draw: Column, size: Column, quota: int) -> DataFrame:
+    """About twice the ``quota`` out of ``size`` rows, so that no more than those are ever shuffled."""
+    return rows.where(draw * size <= 2 * quota + 16).distinct()

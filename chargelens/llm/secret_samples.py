@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chargelens.frames import fan_out, record
 from chargelens.llm.corpus import TEXT, whole_text
-from chargelens.llm.learning import balanced_sample
+from chargelens.llm.learning import bounded_sample
 
 # Words that are common in the names of variables, functions and files.
 PROGRAM_WORDS = """
@@ -41,10 +41,9 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 2_000, program_names
     `PROGRAM_WORDS` give ``program_names`` more identifiers, so an empty corpus still has samples.
     """
     start = F.pmod(F.xxhash64(TEXT), F.greatest(F.length(TEXT) - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpt = whole_text(F.substring(TEXT, start, _EXCERPT_CHARS))
-    excerpts = docs.select(excerpt.alias(TEXT), F.lit(0).alias("all"))
+    excerpts = docs.select(whole_text(F.substring(TEXT, start, _EXCERPT_CHARS)).alias(TEXT))
     phrase = " ".join(["[A-Za-z]{2,}"] * _WORDS_PER_IDENTIFIER)
-    from_corpus = balanced_sample(excerpts, "all", max_documents).select(
+    from_corpus = bounded_sample(excerpts, max_documents).select(
         F.explode(F.regexp_extract_all(F.lower(TEXT), F.lit(phrase), 0)).alias("phrase")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chargelens.frames import status_table
 from chargelens.llm import language, toxicity
-from chargelens.llm.learning import balanced_sample
+from chargelens.llm.learning import balanced_sample, bounded_sample
 from tests.llm.builders import documents, prose
 
 INSULTS = ["grumblewort", "snarg", "flörp", "dunderpate"]
@@ -72,5 +72,5 @@ def test_the_networks_gradient_equals_finite_differences():
 def test_a_sample_is_bounded_even_and_independent_of_the_partitioning(spark):
     rows = spark.range(10_000).select("id", F.when(F.col("id") > 0, F.col("id") <= 7).alias("is_rare"))
     first, second = (sorted(balanced_sample(rows.repartition(n), "is_rare", 100).collect()) for n in (1, 5))
-    assert first == second
+    assert first == second and bounded_sample(rows, 100).count() == 100
     assert [row[1:] for row in first] == [(True, 1.0)] * 7 + [(False, 9992 / 50)] * 50
