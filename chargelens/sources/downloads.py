@@ -23,6 +23,7 @@ MISSING_HEADER = "missing_header"
 LOADED = "loaded"
 
 _BATCH_BYTES = 8 * BLOCK_BYTES
+_HELD_BYTES = 64 * BLOCK_BYTES
 _BLOCK_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -105,10 +106,7 @@ def _open_download(content: bytes) -> tuple[dict[str, Any], BinaryIO | None]:
         if body is None:
             return {"status": NO_CSV}, None
         if member_name:
-            # The checksum is only tested at the member's end, and a damaged one must give no lines.
-            while body.read(BLOCK_BYTES):
-                pass
-            body.seek(0)
+            body = _tested(body)
     except DAMAGE:
         return {"status": UNREADABLE}, None
 
@@ -124,6 +122,20 @@ def _open_download(content: bytes) -> tuple[dict[str, Any], BinaryIO | None]:
     return about, body
 
 
+def _tested(member: BinaryIO) -> BinaryIO:
+    """The member from its start, once its end has shown the right checksum: a damaged one gives no lines.
+
+    Only a member that is too large to hold is inflated a second time.
+    """
+    head = member.read(_HELD_BYTES)
+    if len(head) < _HELD_BYTES:
+        return io.BytesIO(head)
+    while member.read(BLOCK_BYTES):
+        pass
+    member.seek(0)
+    return member
+
+
 def _text_blocks(body: BinaryIO) -> Iterator[str]:
     """At least one block of whole lines, each ended by a plain line feed."""
     while True:

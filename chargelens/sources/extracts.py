@@ -3,6 +3,7 @@
 import io
 import shutil
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from os import PathLike
@@ -10,7 +11,6 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,7 +32,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_INVENTORY_SCHEMA = pa.schema(
+_INVENTORY = pa.schema(
     {"path": pa.string(), "headers": pa.list_(pa.string()), "problem": pa.string()}
 )
 
@@ -52,7 +52,7 @@ def read_extracts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     any of which would otherwise replace a warehouse's facts with too few.
     """
     scans = []
-    for headers, problem, csv_paths in _layouts(spark, _as_list(paths)).collect():
+    for (headers, problem), csv_paths in _layouts(spark, _as_list(paths)).items():
         if problem is None and missing_keys(headers):
             problem = f"no header for {', '.join(missing_keys(headers))}"
         if problem:
@@ -69,25 +69,25 @@ def _text_schema(headers: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per header layout or problem, with its files. It is as large as the file listing."""
+def _layouts(spark: SparkSession, paths: list[str]) -> dict[tuple, list[str]]:
+    """The files by their headers and their problem, if any. It is as large as Spark's own file listing."""
     listing = [(unquote(uri),) for uri in spark.read.format("binaryFile").load(paths).inputFiles()]
     if not listing:
         raise UnusableSource(f"There are no files at {', '.join(paths)}.")
     staging = scratch_path(spark, "extracted")
     make_folder(spark, staging)
-    return (
-        spark.createDataFrame(listing, "path string")
-        .mapInArrow(partial(_inspect_files, staging=staging), from_arrow_schema(_INVENTORY_SCHEMA))
-        .groupBy("headers", "problem")
-        .agg(F.collect_list("path"))
-    )
+    inspect = partial(_inspect_files, staging=staging)
+    found = spark.createDataFrame(listing, "path string").mapInArrow(inspect, from_arrow_schema(_INVENTORY))
+    layouts = defaultdict(list)
+    for path, headers, problem in found.collect():
+        layouts[tuple(headers or ()), problem].append(path)
+    return layouts
 
 
 def _inspect_files(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [_inspect_file(path, staging) for path in batch["path"].to_pylist()]
-        yield pa.RecordBatch.from_pylist(found, _INVENTORY_SCHEMA)
+        yield pa.RecordBatch.from_pylist(found, _INVENTORY)
 
 
 def _inspect_file(path: str, staging: str) -> dict:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -13,6 +14,7 @@ from chargelens.errors import SchemaMismatch, WarehouseNotFound
 from chargelens.frames import status_table, union_all
 from chargelens.schema import TABLE_SCHEMAS
 from chargelens.scope import Scope
+from chargelens.session import run_together
 from chargelens.storage.files import read_parquet
 
 Result = TypeVar("Result")
@@ -60,12 +62,13 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         """The table. One from elsewhere is first checked, since a missing column would read as null."""
         if name not in self.typed:
-            self._memory.recall((name, self.locations(name)), lambda: self.check_columns(name))
+            self._memory.recall(("columns", name, self.locations(name)), partial(self.check_columns, name))
         return self.scan(name)
 
     def scan(self, name: str) -> DataFrame:
-        """The table under the columns that it should have. No file is opened yet."""
-        return read_parquet(self.spark, *self.locations(name), schema=TABLE_SCHEMAS[name])
+        """The table under the columns that it should have. Its files are listed once, and none is opened."""
+        read = partial(read_parquet, self.spark, *self.locations(name), schema=TABLE_SCHEMAS[name])
+        return self._memory.recall(("scan", name, self.locations(name)), read)
 
     def locations(self, name: str) -> tuple[str, ...]:
         if name not in self:
@@ -87,7 +90,7 @@ class Snapshot:
 
     def tables(self) -> dict[str, DataFrame]:
         """All five tables by name; a missing one has no rows."""
-        return {name: self.table_or_empty(name) for name in TABLE_SCHEMAS}
+        return run_together(self.spark, {name: partial(self.table_or_empty, name) for name in TABLE_SCHEMAS})
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of the five tables; a missing one has no rows."""
