@@ -8,7 +8,7 @@ hands on all others untouched, so no column's name can clash with an operator's
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.operators.joins import lookup
+from chargelens.operators.joins import Skew, lookup
 
 DOC_ID = "doc_id"
 TEXT = "text"
@@ -36,7 +36,11 @@ def row_key() -> list[Column]:
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Each document as the struct ``doc``, beside its row of a stored table with a unique `ROW_KEY`."""
-    return lookup(docs.select(*row_key(), F.struct("*").alias("doc")), findings, ROW_KEY, how)
+    keyed = docs.select(*row_key(), F.struct("*").alias("doc"))
+    # If no id is hot then no row is, which spares reading the texts just to count them.
+    by_id = Skew(keyed, ROW_KEY[:1])
+    _, hot_ids = by_id.for_join(ROW_KEY)
+    return lookup(keyed, findings, ROW_KEY, how, by_id if hot_ids is None else None)
 
 
 def recount(docs: DataFrame) -> DataFrame:
