@@ -95,8 +95,14 @@ def _candidates() -> Column:
         traits = (trait(one).cast("int") for trait in _TRAITS.values())
         return one.withField("features", F.array(*votes, *traits, F.lit(1)))
 
-    proposed = let(whole_text(), lambda text: F.concat(*(_propose(text, one) for one in PROPOSERS)))
-    return F.transform(proposed, describe)
+    def propose_all(text: Column) -> Column:
+        groups = (
+            F.when(may_match(text), F.concat(*(_propose(text, one) for one in group))).otherwise(F.array())
+            for may_match, group in PROPOSERS
+        )
+        return F.concat(*groups)
+
+    return F.transform(let(whole_text(), propose_all), describe)
 
 
 def _propose(text: Column, proposer: Proposer) -> Column:
@@ -108,5 +114,4 @@ def _propose(text: Column, proposer: Proposer) -> Column:
         outcome = proposer.check(match["value"]) if proposer.check else F.lit(None).cast("boolean")
         return let(outcome, with_outcome)
 
-    found = F.transform(spans.matches(text, proposer.pattern), as_candidate)
-    return F.when(text.contains(proposer.needs), found).otherwise(F.array())
+    return F.transform(spans.matches(text, proposer.pattern), as_candidate)

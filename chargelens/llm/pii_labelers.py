@@ -42,20 +42,15 @@ MAIL_HOSTS = "aol gmail gmx hotmail icloud mail orange outlook proton protonmail
 # Capitalised words that often stand right before a name and are no part of it.
 _OPENERS = "Ask|Call|Contact|Dear|Dr|Email|Frau|From|Hello|Herr|Hi|Madame|Monsieur|Mrs?|Ms|Patient|Prof|The"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
-_SPELLED_DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 
 
 class Proposer(NamedTuple):
-    """A pattern whose matches are candidates. If it ``is_base``, those that pass ``check`` always count.
-
-    It is only tried on texts that hold the literal ``needs``.
-    """
+    """A pattern whose matches are candidates. If it ``is_base``, those that pass ``check`` always count."""
 
     kind: str
     pattern: str
     check: Callable[[Column], Column] | None = None
     is_base: bool = False
-    needs: str = ""
 
 
 class Labeler(NamedTuple):
@@ -96,54 +91,42 @@ def _is_bank_account(value: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1
 
 
-PROPOSERS = (
-    Proposer(
-        "email",
-        r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        F.isnotnull,
-        is_base=True,
-        needs="@",
-    ),
-    Proposer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip_address, is_base=True),
-    Proposer("card", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card_number, is_base=True),
-    Proposer(
-        "phone",
-        r"\+[0-9][ ().0-9-]+[0-9]",
-        lambda value: F.length(_digits(value)).between(9, 15),
-        is_base=True,
-        needs="+",
-    ),
-    *(
-        Proposer(
-            "email",
-            rf"(?<![\w.%+-])[\w.%+-]++ ?\Q{spelled_at}\E ?[\w-]++(?:{_SPELLED_DOT}[\w-]++)++",
-            needs=spelled_at,
-        )
-        for spelled_at in ("[at]", "(at)")
-    ),
-    Proposer(
-        "phone",
-        r"(?=[0-9(])(?<![\w+(])(?<![0-9)][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"
-        r"(?!\w|[ .-][0-9])",
-    ),
-    Proposer(
-        "national_id",
-        r"(?=[0-9])(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-        lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$"),
-    ),
-    Proposer(
-        "account",
-        r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)",
-        _is_bank_account,
-    ),
-    Proposer(
-        "name",
-        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{_OPENERS}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
-    ),
-    Proposer("address", rf"(?=[0-9])(?<![\w.,-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}"),
-    Proposer(
-        "birth_date",
-        r"(?=[0-9])(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?!\w)",
+def _is_phone_number(value: Column) -> Column:
+    return F.length(_digits(value)).between(9, 15)
+
+
+_EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_SPELLED_EMAIL = r"(?<![\w.%+-])[\w.%+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++"
+_IP_ADDRESS = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
+_CARD_NUMBER = r"[0-9](?:[ -]?[0-9]){11,}+"
+_INTERNATIONAL_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+_LOCAL_PHONE = (
+    r"(?=[0-9(])(?<![\w+(])(?<![0-9)][ .-])"
+    r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?!\w|[ .-][0-9])"
+)
+_NATIONAL_ID = r"(?=[0-9])(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
+_BANK_ACCOUNT = r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"
+_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{_OPENERS}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}"
+_ADDRESS = rf"(?=[0-9])(?<![\w.,-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}"
+_DATE = r"(?=[0-9])(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?!\w)"
+
+# Groups of proposers, each after a quick test without which a text has no match for any of them.
+PROPOSERS: Sequence[tuple[Callable[[Column], Column], Sequence[Proposer]]] = (
+    (F.isnotnull, [Proposer("name", _NAME)]),
+    (lambda text: text.contains("@"), [Proposer("email", _EMAIL, F.isnotnull, is_base=True)]),
+    (lambda text: text.contains("[at") | text.contains("(at"), [Proposer("email", _SPELLED_EMAIL)]),
+    (
+        lambda text: text.rlike("[0-9]"),
+        [
+            Proposer("ip", _IP_ADDRESS, _is_ip_address, is_base=True),
+            Proposer("card", _CARD_NUMBER, _is_card_number, is_base=True),
+            Proposer("phone", _INTERNATIONAL_PHONE, _is_phone_number, is_base=True),
+            Proposer("phone", _LOCAL_PHONE),
+            Proposer("national_id", _NATIONAL_ID, lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$")),
+            Proposer("account", _BANK_ACCOUNT, _is_bank_account),
+            Proposer("address", _ADDRESS),
+            Proposer("birth_date", _DATE),
+        ],
     ),
 )
 
