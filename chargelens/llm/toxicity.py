@@ -199,7 +199,7 @@ def _telling_windows(toxic: _Windows, ordinary: _Windows) -> np.ndarray:
         surprise = hits * np.log(share / expected) + (total - hits) * np.log((1 - share) / (1 - expected))
         # By Chernoff's bound, chance lifts at most about one group over this.
         beyond_chance = surprise >= np.log(np.count_nonzero(total > 1) + 1)
-        return (beyond_chance & (hits > 1) & (share >= _MIN_TOXIC_SHARE))[group]
+        return (beyond_chance & (hits > 1) & (share >= max(_MIN_TOXIC_SHARE, expected)))[group]
 
     stems = (pc.utf8_slice_codeunits(toxic.distinct, 0, chars).dictionary_encode() for chars in _STEM_CHARS)
     groups = [np.arange(len(in_toxic)), *(stem.indices.to_numpy() for stem in stems)]
