@@ -99,12 +99,13 @@ def quality_report(
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:
+    spellings = sorted({case(word) for word in stop_words for case in (str.lower, str.capitalize, str.upper)})
     return record(
         n_words=F.size(words),
         word_chars=F.length(F.array_join(words, "")),
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)),
         n_capitals=F.regexp_count(text, F.lit(r"\p{Lu}")),
-        n_stop_words=F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
+        n_stop_words=F.size(F.filter(words, lambda word: word.isin(spellings))),
         n_repeat_words=_repeat_words(words),
         n_lines=F.size(lines),
         n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines)),
@@ -136,7 +137,7 @@ def _repeat_words(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
 
     def window(start: Column) -> Column:
-        return F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        return F.slice(words, start, REPEAT_WINDOW)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, index: Column) -> Column:
@@ -151,10 +152,8 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda one, index: record(window=one, start=index)))
-        # Most texts repeat nothing, which hashing shows sooner than sorting.
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(ordered, repeated_starts), covered)).otherwise(0)
-
-    return F.when(F.size(words) > REPEAT_WINDOW, let(F.transform(starts, window), count)).otherwise(0)
+    # Most texts repeat nothing, which the windows' hashes show sooner than sorting the windows does.
+    different = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (different <= F.size(words) - REPEAT_WINDOW)
+    spelled = F.transform(starts, lambda start: record(window=F.array_join(window(start), " "), start=start))
+    return F.when(may_repeat, let(let(F.sort_array(spelled), repeated_starts), covered)).otherwise(0)
