@@ -30,6 +30,8 @@ REJECT_FROM = 0.7
 
 _FOLDS = 4
 _THRESHOLDS_KEPT = 2
+# A higher ceiling is only taken if it lowers the loss by more than this many nats.
+_CHANCE_GAIN = 2
 _CEILINGS = range(10, 18)
 _MARGINS = range(1, 7)
 _TOXIC_DICTIONARY_BYTES = 128 << 10
@@ -164,8 +166,9 @@ def _train(windows: _Windows, is_toxic: np.ndarray, weights: np.ndarray) -> Toxi
     for _ in range(_THRESHOLDS_KEPT):
         fits = {(*kept, one): calibrate((*kept, one)) for one in evidence if one not in kept}
         # A mark must never speak for a text, or padding would hide an insult.
-        sound = [more for more, (slopes, _) in fits.items() if (slopes[len(baseline) :] > 0).all()]
-        kept = min(sound, key=lambda more: fits[more][1], default=kept)
+        losses = {more: loss for more, (slopes, loss) in fits.items() if (slopes[len(baseline) :] > 0).all()}
+        good = [more for more, loss in losses.items() if loss <= min(losses.values()) + _CHANCE_GAIN]
+        kept = min(good, key=lambda more: (more[-1].ceiling, losses[more]), default=kept)
     return ToxicityModel(*_dictionaries(windows, is_toxic), kept, tuple(calibrate(kept)[0].tolist()))
 
 
