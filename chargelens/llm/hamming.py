@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chargelens.llm import pigeonhole
 from chargelens.operators.graphs import connected_components
 from chargelens.operators.joins import lookup
+from chargelens.session import shuffle_partitions
 from chargelens.storage.scratch import materialize, materialize_and_measure, release
 
 POSTINGS_PER_SHARD = 512
@@ -44,7 +45,9 @@ def hamming_components(
         .groupBy("bucket", F.pmod(F.xxhash64("code"), shards).alias("shard"))
         .agg(F.collect_list("code").alias("members"))
     )
-    probes = lookup(_by_bucket(distinct, plan.probes), crowded, ["bucket"], "left").select(
+    # A code turns into dozens of probes, so its few bytes say too little about how many tasks they need.
+    spread = distinct.repartition(shuffle_partitions(codes.sparkSession), "code")
+    probes = lookup(_by_bucket(spread, plan.probes), crowded, ["bucket"], "left").select(
         "bucket", "code", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     )
 
