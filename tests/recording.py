@@ -53,7 +53,7 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 def recording(spark: SparkSession) -> Iterator[Work]:
     """The `Work` of the block, filled in at its end."""
     context = spark.sparkContext
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{context.applicationId}*")
+    (log,) = Path(context.getConf().get("spark.eventLog.dir")).glob(f"{context.applicationId}*")
 
     def flush() -> str:
         """Spark writes its log out at the end of a job, so run one that can be recognised."""
