@@ -30,10 +30,13 @@ REJECT_FROM = 0.7
 
 _FOLDS = 4
 _THRESHOLDS_KEPT = 2
-# A higher ceiling is only taken if it lowers the loss by more than this many nats.
+# A window that the dictionary holds whole takes up to 12 bytes, so a lower ceiling would lose known words.
+_CEILINGS = range(12, 18)
+# A higher one is only taken if it lowers the loss by more than this many nats.
 _CHANCE_GAIN = 2
-_CEILINGS = range(10, 18)
 _MARGINS = range(1, 7)
+# So large that the penalty spares the intercept. Otherwise length stands in for it and excuses long texts.
+_CONSTANT = 100.0
 _TOXIC_DICTIONARY_BYTES = 128 << 10
 _ORDINARY_DICTIONARY_BYTES = 16 << 10
 _MAX_DICTIONARY_SAMPLES = 50_000
@@ -80,7 +83,8 @@ class _Windows(NamedTuple):
 
     def baseline(self) -> list[np.ndarray]:
         """The features that need no dictionary: a constant, and the logarithm of 1 plus the length."""
-        return [np.ones(self.text_count), np.log1p(np.bincount(self.text, minlength=self.text_count))]
+        lengths = np.bincount(self.text, minlength=self.text_count)
+        return [np.full(self.text_count, _CONSTANT), np.log1p(lengths)]
 
 
 @dataclass(frozen=True)
