@@ -5,13 +5,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens.llm.corpus import TEXT, whole_text
 
 SLICE_BYTES = 8 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the session has set a size of its own.
+
+    An executor holds several copies of a batch outside of its heap, and Spark's default is ten times this.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows that hold at most ``max_bytes`` of text. A longer text is a run by itself."""
@@ -21,6 +33,8 @@ def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
         stop = max(start + 1, int(np.searchsorted(before, before[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    # Idle workers stay alive, and would keep what Arrow has pooled.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -19,11 +19,12 @@ from chargelens.llm import (
     substrings,
     toxicity,
 )
+from chargelens.llm.batches import use_small_batches
 from chargelens.llm.corpus import DOC_ID, in_fold
 from chargelens.llm.secret_samples import bootstrap_samples
 from chargelens.llm.spans import span_summary
 from chargelens.llm.vocabulary import load_vocabulary
-from chargelens.storage.files import escape_glob
+from chargelens.storage.files import read_parquet
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -36,7 +37,9 @@ _LANGUAGE_HELD_OUT = (0, 5)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(escape_glob(f"{sf_dir}/{name}.parquet"))
+    """A table of the folder. Every job starts here, so this also readies the session for long rows."""
+    use_small_batches(spark)
+    return read_parquet(spark, f"{sf_dir}/{name}.parquet")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
