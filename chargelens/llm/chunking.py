@@ -1,8 +1,8 @@
 """Content-defined chunking with a gear rolling hash (Xia et al., 2016).
 
-A text is cut before a word where the hash of the preceding bytes is greater than at the neighbouring
-words. A cut thus depends only on the few words around it: an insertion moves the cuts next to it and no
-others, and no cut splits a word or a character. Chunks hold five words on average.
+Every window of nine words chooses a cut: before the word where the hash of the preceding bytes is greatest
+(winnowing; Schleimer et al., 2003). So an insertion moves the cuts next to it and no others, and no cut
+splits a word or a character. Chunks hold five words on average, and never more than nine.
 """
 
 from typing import NamedTuple
@@ -10,10 +10,10 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
+MAX_CHUNK_WORDS = 9
 GEAR_WINDOW = 16
 GEAR = np.array([xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 
-_NEIGHBOURS = 2
 _SPACE = ord(" ")
 _WHITE_SPACE_TO_SPACE = np.array([_SPACE if 9 <= byte <= 13 else byte for byte in range(256)], np.uint8)
 # The first bytes of Chinese and Japanese characters, each of which counts as a word.
@@ -21,11 +21,15 @@ _IDEOGRAPH_LEADS = (0xE3, 0xE9)
 
 
 class Cuts(NamedTuple):
-    """Where chunks begin and texts end: the ``text``, the ``place`` in all bytes, the ``words`` before."""
+    """Where chunks begin and texts end: the ``text``, the ``place`` in all bytes, the ``words`` before.
+
+    ``last_window`` is the first word of the last window that chose the cut; at a text's edges, ``words``.
+    """
 
     text: np.ndarray
     place: np.ndarray
     words: np.ndarray
+    last_window: np.ndarray
 
 
 class Runs(NamedTuple):
@@ -57,19 +61,17 @@ def find_cuts(data: np.ndarray, offsets: np.ndarray) -> Cuts:
     texts = np.arange(len(offsets) - 1)
     text = np.repeat(texts, np.diff(first_words))
 
-    is_peak = word_starts - offsets[text] >= GEAR_WINDOW
-    height = np.where(is_peak, gear_hashes(data)[word_starts - 1], np.int32(-1))
-    for step in range(1, _NEIGHBOURS + 1):
-        apart = text[step:] != text[:-step]
-        rises = height[step:] > height[:-step]
-        is_peak[step:] &= apart | rises
-        is_peak[:-step] &= apart | ~rises
+    has_own_hash = word_starts - offsets[text] >= GEAR_WINDOW
+    heights = np.where(has_own_hash, gear_hashes(data)[word_starts - 1], np.int32(-1))
+    windows = np.flatnonzero(text[MAX_CHUNK_WORDS - 1 :] == text[: 1 - MAX_CHUNK_WORDS])
+    chosen = _highest_ahead(heights)[windows]
+    is_last = np.diff(chosen, append=-1) != 0
 
-    peaks = np.flatnonzero(is_peak)
+    peaks = chosen[is_last]
     columns = zip(
-        (texts, offsets[:-1], first_words[:-1]),
-        (text[peaks], word_starts[peaks], peaks),
-        (texts, offsets[1:], first_words[1:]),
+        (texts, offsets[:-1], first_words[:-1], first_words[:-1]),
+        (text[peaks], word_starts[peaks], peaks, windows[is_last]),
+        (texts, offsets[1:], first_words[1:], first_words[1:]),
     )
     cuts = Cuts(*map(np.concatenate, columns))
     order = np.argsort(cuts.text, kind="stable")
@@ -77,15 +79,18 @@ def find_cuts(data: np.ndarray, offsets: np.ndarray) -> Cuts:
 
 
 def digest_runs(data: np.ndarray, offsets: np.ndarray, min_words: int) -> Runs:
-    """Digest every chunk together with as few of the following ones as make ``min_words`` words.
+    """Digest the chunks from every cut up to the cut that the window ``min_words`` words later chooses.
+
+    Texts that share a passage of ``min_words`` + 26 words always share a run: at most nine words fill the
+    hash, the next window chooses a start within eight more, and the window of the end takes nine.
 
     A text's last run is also digested up to the end of the text, so that the runs cover all of it. A
-    text with fewer words has none. The kinds of ASCII white space count as equal.
+    text of under ``min_words`` words has none. The kinds of ASCII white space count as equal.
     """
     data = _WHITE_SPACE_TO_SPACE[data]
     cuts = find_cuts(data, offsets)
     text_end = np.searchsorted(cuts.text, cuts.text, "right") - 1
-    reach = np.searchsorted(cuts.words, cuts.words + min_words)
+    reach = np.searchsorted(cuts.last_window, cuts.words + min_words)
     fits = reach <= text_end
     stops_short = fits & ~np.roll(fits, -1) & (reach < text_end)
 
@@ -95,6 +100,26 @@ def digest_runs(data: np.ndarray, offsets: np.ndarray, min_words: int) -> Runs:
     text, starts, ends = cuts.text[first[order]], cuts.place[first[order]], cuts.place[last[order]]
 
     content = data.tobytes()
-    digests = (xxh3_64_intdigest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
+    digests = (xxh3_64_intdigest(content[start:end]) for start, end in zip(starts.data, ends.data))
     digest = np.fromiter(digests, np.uint64, len(text)).view(np.int64)
-    return Runs(text, *((places - offsets[text]).astype(np.int32) for places in (starts, ends)), digest)
+    runs = Runs(text, *((places - offsets[text]).astype(np.int32) for places in (starts, ends)), digest)
+    return _thinned(runs)
+
+
+def _highest_ahead(heights: np.ndarray) -> np.ndarray:
+    """For each word, the number of the highest word in the window that it opens; of equals, the last."""
+    keys = heights.astype(np.int64) << 32 | np.arange(len(heights))
+    best = keys.copy()
+    for step in range(1, MAX_CHUNK_WORDS):
+        np.maximum(best[:-step], keys[step:], out=best[:-step])
+    return best & 0xFFFFFFFF
+
+
+def _thinned(runs: Runs) -> Runs:
+    """A refrain gives the same run at every turn. One in each half of its length covers just as much."""
+    is_echo = (runs.digest[1:] == runs.digest[:-1]) & (runs.text[1:] == runs.text[:-1])
+    inner = np.flatnonzero(is_echo[:-1] & is_echo[1:]) + 1
+    before, own, after = (runs.start[inner + step] for step in (-1, 0, 1))
+    half = np.maximum((runs.end[inner] - own) // 2, 1)
+    needless = inner[(before // half == own // half) & (after - own <= half)]
+    return Runs(*(np.delete(column, needless) for column in runs))

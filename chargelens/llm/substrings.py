@@ -36,7 +36,7 @@ def deduplicate_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     A passage of at least ``min_words`` words stays in the first document that has it, by id with nulls last,
     and goes from all others. What only repeats within one document stays. Only whole chunks go, so about six
-    words stay at either end, and a passage needs twice ``min_words`` to be found for certain in practice.
+    words stay at either end. One of ``min_words`` + 26 words, by default over fifty, is always found.
     ``repeated_chars`` counts what a first document shares too; the other two counts don't.
 
     Null and shorter texts are unchanged. Rows with the same id and text are one document, and get the

@@ -6,9 +6,19 @@ import pytest
 
 from chargelens.llm import chunking
 from chargelens.llm.batches import raw_bytes
-from chargelens.llm.substrings import deduplicate_passages, drop_repeated_passages
+from chargelens.llm.substrings import MIN_WORDS, deduplicate_passages, drop_repeated_passages
 from tests.llm.builders import documents, prose
 
+# Ways to make up a passage of 51 words.
+PASSAGES = {
+    "prose": lambda draw: prose(draw.getrandbits(32), 51),
+    "digits": lambda draw: " ".join(draw.choices("0123456789", k=51)),
+    "bits": lambda draw: " ".join(draw.choices("01", k=51)),
+    "one_word": lambda draw: " ".join([prose(draw.getrandbits(32), 1)] * 51),
+    "two_words": lambda draw: " ".join((prose(draw.getrandbits(32), 2).split() * 26)[:51]),
+    "ideographs": lambda draw: "".join(map(chr, draw.choices(range(0x4E00, 0x4F00), k=51))),
+}
+
 
 def cuts_of(*texts: str) -> list[list[int]]:
     data, offsets = raw_bytes(pa.array(texts))
@@ -16,6 +26,10 @@ def cuts_of(*texts: str) -> list[list[int]]:
     return [(cuts.place[cuts.text == number] - offsets[number]).tolist() for number in range(len(texts))]
 
 
+def runs_of(*texts: str) -> chunking.Runs:
+    return chunking.digest_runs(*raw_bytes(pa.array(texts)), MIN_WORDS)
+
+
 def middle(passage: str) -> str:
     words = passage.split()
     return " ".join(words[len(words) // 2 - 4 : len(words) // 2 + 4])
@@ -38,6 +52,34 @@ def test_cuts_depend_only_on_the_words_around_them():
     assert {place + 10 * (place > 1000) for place in far} <= set(shifted)
 
 
+@pytest.mark.parametrize("kind", PASSAGES)
+def test_texts_that_share_over_fifty_words_share_a_run_whatever_the_words(kind):
+    draw = random.Random(kind)
+    for seed in range(1000):
+        passage = PASSAGES[kind](draw)
+        runs = runs_of(*(f"{prose(n, n % 12)} {passage} {prose(n + 9000, n % 7)}" for n in (seed, seed + 1)))
+        assert set(runs.digest[runs.text == 0]) & set(runs.digest[runs.text == 1])
+
+
+@pytest.mark.parametrize("kind", PASSAGES)
+def test_chunks_are_short_and_runs_cover_the_whole_text(kind):
+    draw = random.Random(kind)
+    text = " ".join(PASSAGES[kind](draw) for _ in range(50))
+    content, (places,), runs = text.encode(), cuts_of(text), runs_of(text)
+    chunks = [content[start:end].decode() for start, end in zip(places, places[1:])]
+    assert max(len(chunk.split()) for chunk in chunks) <= chunking.MAX_CHUNK_WORDS
+    assert (runs.start[0], runs.end[-1]) == (0, len(content)) and (runs.start[1:] <= runs.end[:-1]).all()
+
+
+def test_an_endless_refrain_takes_few_runs_and_goes_in_one_piece(spark):
+    assert len(runs_of("la " * 100_000).text) < 10_000
+    texts = [f"{prose(seed, 30)} {'tra la ' * 50_000}{prose(seed + 2, 30)}" for seed in (0, 1)]
+    first, later = sorted(deduplicate_passages(documents(spark, texts)).collect())
+    assert first.text == texts[0]
+    assert later.removed_passages == 1 and later.text.count("tra la") < 12
+    assert later.text.startswith(prose(1, 30)) and later.text.endswith(prose(3, 30))
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_every_passage_of_over_fifty_words_stays_only_where_it_came_first(spark, partitions):
     passages = [prose(-1000 - number, 51, "abcdefghijklmnöß𝐀") for number in range(200)]
