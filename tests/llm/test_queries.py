@@ -108,7 +108,7 @@ def test_long_passages_stay_once_and_unique_documents_stay_whole(spark, data_dir
             assert row.text == text
         said.update(short)
         survivors = set(windows(row.text, 51)) & set(windows(text, 51))
-        assert left.isdisjoint(survivors) or len(set(text.split())) < len(text.split()) / 5
+        assert left.isdisjoint(survivors)
         left |= survivors
 
 
