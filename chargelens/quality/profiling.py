@@ -1,12 +1,22 @@
 """What an extract holds, before it is loaded."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
+from chargelens.errors import ChargeLensError
 from chargelens.frames import fan_out, record, status_table, union_all
 from chargelens.functions.choosing import most_frequent
 from chargelens.functions.numbers import total, total_if
+from chargelens.storage.scratch import tasks_for
+
+# A scanning task counts this much text at a time.
+_BLOCK_BYTES = 32 << 20
+# One task adds up the counts of this much stored input. Distinct values take far more room in memory.
+_STORED_BYTES_PER_TASK = 4 << 20
 
 # Each attribute of a dimension: the key that should determine it, and its column.
 _ATTRIBUTES = {
@@ -20,22 +30,32 @@ _ATTRIBUTES = {
 
 
 def profile_text_columns(raw: DataFrame) -> DataFrame:
-    """Gaps, padding, variety and the dominant value of every string column, from one scan."""
+    """Gaps, padding, variety and the dominant value of every string column, from one scan.
+
+    A column may have as many values as rows. So cells are counted block by block, and the counts are
+    added up by more tasks the larger the table is, which keeps a task's memory level.
+    """
     names = [name for name, kind in raw.dtypes if kind == "string"]
-    value = F.trim("cell")
+    if not names:
+        raise ChargeLensError("The table has no text column to profile.")
+    rows, is_filled = F.col("rows"), F.isnotnull("filled")
     counts = (
-        raw.unpivot([], names, "column_name", "cell")
-        .groupBy("column_name", value.alias("value"))
-        .agg(F.count("*").alias("rows"), F.count_if(value != F.col("cell")).alias("padded"))
+        raw.select(names)
+        .mapInArrow(_count_cells, "position long, cell string, rows long")
+        .withColumn("value", F.trim("cell"))
+        .select("position", "value", rows, (F.col("value") != F.col("cell")).alias("is_padded"))
+        .repartition(tasks_for(raw, _STORED_BYTES_PER_TASK), "position", "value")
+        .groupBy("position", "value")
+        .agg(F.sum(rows).alias("rows"), total_if(F.col("is_padded"), rows).alias("padded"))
     )
-    # An empty table has no cells, yet its columns are to be reported.
-    every_column = status_table(raw.sparkSession, [(name,) for name in names], "column_name string")
-    rows, is_filled = F.col("rows"), F.isnotnull("filled")
+    # An empty table has no cells, yet its columns are to be reported. These rows also bring the names.
+    every_column = status_table(raw.sparkSession, enumerate(names), "position long, column_name string")
     return (
         union_all([counts, every_column])
         .withColumn("filled", F.nullif("value", F.lit("")))
-        .groupBy("column_name")
+        .groupBy("position")
         .agg(
+            F.max("column_name").alias("column_name"),
             total_if(F.isnull("value"), rows).alias("null_rows"),
             total_if(F.col("value") == "", rows).alias("blank_rows"),
             total_if(is_filled, rows).alias("filled_rows"),
@@ -45,6 +65,7 @@ def profile_text_columns(raw: DataFrame) -> DataFrame:
             most_frequent("filled", "rows").alias("top_value"),
             F.max(F.when(is_filled, rows).otherwise(0)).alias("top_rows"),
         )
+        .drop("position")
     )
 
 
@@ -82,3 +103,23 @@ def control_totals(lines: DataFrame) -> DataFrame:
         total(F.length(c.DESCRIPTION)).alias("description_chars"),
         total(c.PAYMENT).alias("total_payment"),
     )
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block and the position of each column, how often every cell occurs, null included."""
+    for block in _blocks(batches):
+        for position, column in enumerate(block.columns):
+            cells, rows = column.value_counts().flatten()
+            yield pa.record_batch({"position": pa.repeat(position, len(cells)), "cell": cells, "rows": rows})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

@@ -15,9 +15,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chargelens.errors import ChargeLensError
-from chargelens.session import broadcast_limit
+from chargelens.session import broadcast_limit, shuffle_partitions
 from chargelens.storage import files
 
+# What Spark gives as the size of a source without statistics, such as an RDD.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _OF_THIS_CALL: ContextVar[list[DataFrame]] = ContextVar("tables_of_this_call")
 
@@ -101,6 +104,17 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(size for _, size in tables)
 
 
+def tasks_for(frame: DataFrame, bytes_per_task: int) -> int:
+    """One task per ``bytes_per_task`` of `source_bytes`, and at least one per core.
+
+    Where the size is unknown, it is the session's number of shuffle partitions.
+    """
+    spark, size = frame.sparkSession, source_bytes(frame)
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    return max(spark.sparkContext.defaultParallelism, size // bytes_per_task)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

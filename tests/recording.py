@@ -22,6 +22,10 @@ class Work:
         writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._of("TaskEnd"))
         return sum(write["Shuffle Records Written"] for write in writes)
 
+    @property
+    def peak_task_bytes(self) -> int:
+        return max(task["Task Metrics"]["Peak Execution Memory"] for task in self._of("TaskEnd"))
+
     def scans_of(self, table: str) -> int:
         """How often a stage ran a scan of a path that holds the name ``table``."""
         nodes = [event["sparkPlanInfo"] for event in self.events if "sparkPlanInfo" in event]
