Look for hot keys once per query in stored_views

Symptom: A query on the three scoring views scanned the facts eight times once providers were too many to broadcast.
Evidence: Four of those scans only counted hot keys, twice by NPI and twice by code. On 0.09 GB stored_views read 52,604,003 rows in 60 scans and 125 stages.
Fix: Total the hot-key counts with a window over the counts themselves, whose number depends only on the tasks. All joins then share one scan, and opening a view still runs no job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3489 -> 2262 s, shuffle 4.89 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.60 GB, longest task 57 -> 30 s, peak JVM execution memory of a task 441 -> 441 MB; at 6 GB of input CPU 12345 -> 5870 s, shuffle 30.24 -> 30.23 GB, spill 0.00 -> 0.00 GB, read 31.21 -> 27.62 GB, longest task 82 -> 33 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 5203 -> 1216 s, shuffle 4.83 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.63 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 441 -> 441 MB.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ class Skew:
 
     All are counted in one scan, when a join first has to shuffle. They then serve every join of these rows,
     or of rows that derive from them, whose keys include one of the sets. A ``lazy`` one runs no job of its
-    own: the count becomes part of the join's plan, and is repeated whenever that plan is run.
+    own: the count becomes part of the joins' plans, and is taken once by each query that runs them.
     """
 
     def __init__(self, rows: DataFrame, *key_sets: Sequence[str], lazy: bool = False) -> None:
@@ -40,7 +40,7 @@ class Skew:
         loads, load = loads.where(F.col("_set") == number), F.col("count")
         shares = shuffle_partitions(self.rows.sparkSession) * _SHARES_PER_TASK
         if self.lazy:
-            share = F.greatest(F.lit(1.0), loads.agg(F.sum(load)).scalar() / shares)
+            share = F.greatest(F.lit(1.0), F.col("_rows") / shares)
         else:
             share = max(1.0, (totals["rows"] or 0) / shares)
             if (totals[f"heaviest_{number}"] or 0) <= share:
@@ -59,7 +59,9 @@ class Skew:
         loads = self.rows.select(F.posexplode(F.array(*self._slots)).alias("_set", "_slot"))
         loads = loads.groupBy("_set", "_slot").count()
         if self.lazy:
-            return loads, {}
+            # A total per set would give each join a scan of its own. The window holds only the slots' counts.
+            rows = F.sum("count").over(Window.partitionBy()) / len(self.key_sets)
+            return loads.withColumn("_rows", rows), {}
         heaviest = {
             f"heaviest_{number}": F.max(F.when(F.col("_set") == number, F.col("count")))
             for number in range(len(self.key_sets))

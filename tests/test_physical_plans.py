@@ -13,7 +13,7 @@ from chargelens.plans.index import all_jobs
 from chargelens.plans.inputs import DataFolder
 from chargelens.storage import files, scratch
 from chargelens.storage.scratch import source_bytes
-from chargelens.warehouse.views import register_views
+from chargelens.warehouse.views import register_views, view_totals
 from tests.recording import recording
 
 
@@ -80,6 +80,15 @@ def test_registering_the_views_runs_no_job(spark, data_dir, configure, broadcast
     assert work.jobs == 0
 
 
+def test_a_query_on_all_views_looks_for_hot_keys_once(spark, data_dir, nothing_is_small):
+    stored = DataFolder(spark, data_dir).stored
+    register_views(stored)
+    with recording(spark) as work:
+        view_totals(stored).collect()
+    # Hot keys, upcoding and markup take one scan each, and variance two.
+    assert 0 < work.scans_of("stored_facts") <= 5
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_path(spark, "anything")
 

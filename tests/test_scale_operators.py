@@ -17,6 +17,7 @@ from chargelens.operators.ranking import top_rows, with_descending_rank, with_po
 from chargelens.operators.similarity import similar_sets
 from tests.builders import table
 from tests.comparing import assert_same_rows
+from tests.recording import recording
 
 VALUES = "id long, kind string, value double"
 EDGES = "node string, target string"
@@ -66,6 +67,26 @@ def test_salted_lookup_spreads_a_hot_key(spark, nothing_is_small, many_tasks, la
     assert len(tasks) == 8000 and max(Counter(tasks).values()) < 8000 / 4
 
 
+@pytest.mark.parametrize("key", ["first", "second"])
+def test_a_lazy_count_spreads_the_hot_key_of_each_set(spark, nothing_is_small, many_tasks, key):
+    values = [(n, n if n % 2 else 0, 1 if n % 2 else n) for n in range(8000)]
+    rows = table(spark, values, "id long, first long, second long")
+    other = table(spark, [(n,) for n in range(8000)], f"{key} long")
+    joined = lookup(rows, other, [key], skew=Skew(rows, ["first"], ["second"], lazy=True))
+    with recording(spark) as work:
+        tasks = joined.select(F.spark_partition_id()).collect()
+    assert len(tasks) == 8000 and max(Counter(tasks).values()) < 8000 / 4
+    assert work.scans_of(rows.inputFiles()[0].rpartition("/")[2]) == 2
+
+
+@pytest.mark.parametrize("keys", [[], [None] * 50, ["hot"] * 300 + [None, "", "absent", "rare"]])
+def test_a_lazy_lookup_takes_null_keys_copies_and_no_rows(spark, nothing_is_small, keys):
+    rows = table(spark, [(n // 2, key) for n, key in enumerate(keys)], "id long, key string")
+    other = table(spark, [("hot", 0), (None, 1), ("", 2), ("rare", 3), ("rare", 3)], "key string, name int")
+    found = lookup(rows, other, ["key"], "left", Skew(rows, ["id"], ["key"], lazy=True))
+    assert Counter(found.collect()) == Counter(rows.join(other, "key", "left").collect())
+
+
 def test_salted_lookup_spreads_exact_copies(spark, nothing_is_small, many_tasks):
     rows = spark.range(8000, numPartitions=40).select((F.col("id") % 2 * F.col("id")).alias("key"))
     other = table(spark, [(n,) for n in range(8000)], "key long")
