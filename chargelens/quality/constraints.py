Drop needless passes from the key check in guarded_writes

Symptom: Every write or load read the facts three times to test their keys, and a refused write up to four times more.
Evidence: One full pass only looked for nulls, and refusals recounted rows that had just been counted. On 0.09 GB guarded_writes read 83,394,527 rows in 135 scans and 232 stages, and shuffled 301 MB.
Fix: Read a table again only where that can change the answer. Nulls are found by a filter, so Parquet skips row groups without any, and a table that breaks one constraint is not recounted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4968 -> 915 s, shuffle 3.00 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.02 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 181 -> 282 MB; at 6 GB of input CPU 4455 -> 4163 s, shuffle 18.88 -> 15.02 GB, spill 0.00 -> 0.00 GB, read 30.87 -> 18.13 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1459 -> 1168 s, shuffle 3.10 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.08 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 181 -> 181 MB.

@@ -2,8 +2,9 @@
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -38,6 +39,11 @@ _NOT_NULL = {FACTS: "not_null_facts", BENCHMARKS: "not_null_benchmarks"}
 _REQUIRED = {FACTS: list(DIMENSION_KEYS.values()), BENCHMARKS: list(c.PEER_KEY)}
 _UNIQUE_PEER_KEY = "unique_peer_key"
 _ALL = (*_PRIMARY_KEYS.values(), *_FOREIGN_KEYS.values(), *_NOT_NULL.values(), _UNIQUE_PEER_KEY)
+_OF_TABLE = {
+    **{name: (_PRIMARY_KEYS[name],) for name in DIMENSION_KEYS},
+    FACTS: (_PRIMARY_KEYS[FACTS], _NOT_NULL[FACTS], *_FOREIGN_KEYS.values()),
+    BENCHMARKS: (_PRIMARY_KEYS[BENCHMARKS], _NOT_NULL[BENCHMARKS], _UNIQUE_PEER_KEY),
+}
 
 
 class KeyReport(NamedTuple):
@@ -95,7 +101,13 @@ def enforce_constraints(tables: Mapping[str, DataFrame]) -> KeyReport:
 
 
 def _unsound_rows(tables: Mapping[str, DataFrame], name: str, report: KeyReport) -> int:
-    """How many rows of the table ``name`` break at least one constraint. Only broken ones are tested."""
+    """How many rows of the table ``name`` break at least one constraint.
+
+    The table is read again only if it breaks several, since the ``report`` may then count a row twice.
+    """
+    counts = [rows for constraint, rows in report.violations.items() if constraint in _OF_TABLE[name]]
+    if len(counts) < 2:
+        return sum(counts)
     table = sound = tables[name]
     identifier = TABLE_SCHEMAS[name].names[:1]
 
@@ -111,7 +123,7 @@ def _unsound_rows(tables: Mapping[str, DataFrame], name: str, report: KeyReport)
     for dimension, key in DIMENSION_KEYS.items():
         if name == FACTS and _FOREIGN_KEYS[dimension] in report.violations:
             sound = lookup_summary(sound, tables[dimension].select(key).distinct(), [key], "left_semi")
-    return 0 if sound is table else report.rows[name] - sound.count()
+    return report.rows[name] - sound.count()
 
 
 def _tallies(
@@ -167,21 +179,28 @@ def _key_verdicts() -> Column:
         [
             record(constraint_name=of_dimension(_PRIMARY_KEYS), checked=rows, broken=not_unique),
             record(constraint_name=of_dimension(_FOREIGN_KEYS), checked=uses, broken=dangling),
+            *_rows_checked(FACTS, F.when(F.col("dimension") == 0, uses)),
         ]
     )
 
 
+def _rows_checked(name: str, rows: Column) -> list[Column]:
+    """Count ``rows`` for the table's id and required values, whose own tests see only the suspect rows."""
+    constraints = _PRIMARY_KEYS[name], _NOT_NULL[name]
+    return [record(constraint_name=constraint, checked=rows, broken=0) for constraint in constraints]
+
+
 def _nulls(table: DataFrame, name: str) -> DataFrame:
-    """All rows of the table, and those that lack their id or a required value."""
+    """The rows that lack their id or a required value. Parquet skips the row groups that have no null."""
     lacking = {
         _PRIMARY_KEYS[name]: F.isnull(TABLE_SCHEMAS[name].names[0]),
-        _NOT_NULL[name]: F.greatest(*map(F.isnull, _REQUIRED[name])),
+        _NOT_NULL[name]: reduce(or_, map(F.isnull, _REQUIRED[name])),
     }
     tallies = (
-        record(constraint_name=constraint, checked=F.count("*"), broken=F.count_if(is_null))
+        record(constraint_name=constraint, checked=0, broken=is_null.cast("int"))
         for constraint, is_null in lacking.items()
     )
-    return table.agg(fan_out(tallies))
+    return table.where(reduce(or_, lacking.values())).select(fan_out(tallies))
 
 
 def _shared_ids(ids: DataFrame, name: str) -> DataFrame:
@@ -194,7 +213,7 @@ def _shared_peer_keys(benchmarks: DataFrame) -> DataFrame:
     rows = F.col("count")
     shared = F.when(F.isnotnull(c.SPECIALTY) & F.isnotnull(c.CODE) & (rows > 1), rows)
     tally = record(constraint_name=_UNIQUE_PEER_KEY, checked=rows, broken=shared)
-    return benchmarks.groupBy(*c.PEER_KEY).count().select(fan_out([tally]))
+    return benchmarks.groupBy(*c.PEER_KEY).count().select(fan_out([tally, *_rows_checked(BENCHMARKS, rows)]))
 
 
 def _suspect_ids(facts: DataFrame) -> DataFrame:

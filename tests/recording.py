@@ -22,6 +22,10 @@ class Work:
         writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._of("TaskEnd"))
         return sum(write["Shuffle Records Written"] for write in writes)
 
+    @property
+    def rows_read(self) -> int:
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in self._of("TaskEnd"))
+
     @property
     def peak_task_bytes(self) -> int:
         return max(task["Task Metrics"]["Peak Execution Memory"] for task in self._of("TaskEnd"))
