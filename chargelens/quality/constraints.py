Test and count only changed tables in guarded_writes

Symptom: Each write tested the keys of all five tables and counted them all again, so even adding benchmarks read every fact three times.
Evidence: On 0.09 GB guarded_writes read 58,287,616 rows in 114 scans and 195 stages, and shuffled 261 MB.
Fix: A guarded write now publishes each table's row count and a fingerprint of its files. Later writes and counts read only the tables whose files differ, and the facts that refer to them. Unguarded changes are still caught, and older warehouses get the full test.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4968 -> 915 s, shuffle 3.00 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.02 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 181 -> 282 MB; at 6 GB of input CPU 4455 -> 4163 s, shuffle 18.88 -> 15.02 GB, spill 0.00 -> 0.00 GB, read 30.87 -> 18.13 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1459 -> 1168 s, shuffle 3.10 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.08 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 181 -> 181 MB.

@@ -86,14 +86,19 @@ def examine_keys(tables: Mapping[str, DataFrame], changed: Collection[str] = TAB
             counter[name] += amount
     return KeyReport(
         {name: violations[name] for name in _ALL if violations[name]},
-        {name: checked[_PRIMARY_KEYS[name]] for name in changed},
+        {name: checked[key] for name, key in _PRIMARY_KEYS.items() if name in changed or key in checked},
         {name: keys[constraint] for name, constraint in _FOREIGN_KEYS.items()},
     )
 
 
-def enforce_constraints(tables: Mapping[str, DataFrame]) -> KeyReport:
-    """`examine_keys`, raising `ConstraintViolation` if any of the eleven constraints is broken."""
-    report = examine_keys(tables)
+def enforce_constraints(
+    tables: Mapping[str, DataFrame], changed: Collection[str] = TABLE_SCHEMAS
+) -> KeyReport:
+    """`examine_keys`, raising `ConstraintViolation` if any of the eleven constraints is broken.
+
+    The tables that have not ``changed`` must have passed together before.
+    """
+    report = examine_keys(tables, changed)
     if report.violations:
         rows = sum(_unsound_rows(tables, name, report) for name in TABLE_SCHEMAS)
         raise ConstraintViolation(report.violations, rows)
@@ -133,8 +138,9 @@ def _tallies(
     for name in TABLE_SCHEMAS:
         check_schema(name, tables[name])
     facts, benchmarks = tables[FACTS], tables[BENCHMARKS]
+    dimensions = [name for name in DIMENSION_KEYS if name in changed or FACTS in changed]
     parts = [
-        ({FACTS, *DIMENSION_KEYS}, lambda: _dimension_keys(tables)),
+        ({FACTS, *DIMENSION_KEYS}, lambda: _dimension_keys(tables, dimensions)),
         ({FACTS}, lambda: _nulls(facts, FACTS)),
         ({FACTS}, lambda: _shared_ids(_suspect_ids(facts), FACTS)),
         ({BENCHMARKS}, lambda: _nulls(benchmarks, BENCHMARKS)),
@@ -149,28 +155,28 @@ def _summed(tallies: DataFrame, *more: Column) -> DataFrame:
     return tallies.groupBy("constraint_name").agg(*sums, *more)
 
 
-def _dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The dimensions' primary keys and the facts' foreign keys, from one scan of each table.
+def _dimension_keys(tables: Mapping[str, DataFrame], dimensions: Sequence[str]) -> DataFrame:
+    """The primary keys of ``dimensions`` and the facts' foreign keys to them, from one scan of each table.
 
     Counting each key's uses and definitions side by side replaces three joins of the facts.
     """
-    used = F.posexplode(F.array(*DIMENSION_KEYS.values())).alias("dimension", "key")
+    used = F.posexplode(F.array(*(DIMENSION_KEYS[name] for name in dimensions))).alias("dimension", "key")
     mentions = [tables[FACTS].select(used, F.lit(True).alias("is_use"))] + [
-        tables[name].selectExpr(f"{number} AS dimension", f"{key} AS key", "false AS is_use")
-        for number, (name, key) in enumerate(DIMENSION_KEYS.items())
+        tables[name].selectExpr(f"{number} AS dimension", f"{DIMENSION_KEYS[name]} AS key", "false AS is_use")
+        for number, name in enumerate(dimensions)
     ]
     return (
         union_all(mentions)
         .groupBy("dimension", "key")
         .agg(F.count_if("is_use").alias("uses"), F.count_if(~F.col("is_use")).alias("rows"))
-        .select(_key_verdicts())
+        .select(_key_verdicts(*dimensions))
     )
 
 
 @built_once
-def _key_verdicts() -> Column:
+def _key_verdicts(*dimensions: str) -> Column:
     def of_dimension(constraints: Mapping[str, str]) -> Column:
-        return F.get(F.lit([constraints[name] for name in DIMENSION_KEYS]), "dimension")
+        return F.get(F.lit([constraints[name] for name in dimensions]), "dimension")
 
     rows, uses = F.col("rows"), F.col("uses")
     not_unique = F.when(F.isnull("key") | (rows > 1), rows)

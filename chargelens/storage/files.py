@@ -1,5 +1,6 @@
 """Small file operations on whichever file system a path names (local, HDFS, object store)."""
 
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -45,6 +46,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time of each file at or under ``path``; none if it does not exist."""
+    system, location = locate(spark, path)
+    for entry in system.listStatus(location) if system.exists(location) else ():
+        if entry.isDirectory():
+            yield from files_under(spark, entry.getPath().toString())
+        else:
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = locate(spark, folder)
     system.mkdirs(location)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -15,7 +16,7 @@ from chargelens.frames import status_table, union_all
 from chargelens.schema import TABLE_SCHEMAS
 from chargelens.scope import Scope
 from chargelens.session import run_together
-from chargelens.storage.files import read_parquet
+from chargelens.storage.files import files_under, read_parquet
 
 Result = TypeVar("Result")
 
@@ -40,7 +41,8 @@ class Snapshot:
 
     A table lies at its entry of ``paths`` and in the parts ``appended`` to it since. The library has
     written those that are ``typed``; the others come from elsewhere. ``views`` are stored definitions,
-    and ``offered_keys`` the number of keys that the latest load offered each dimension.
+    and ``offered_keys`` the number of keys that the latest load offered each dimension. ``checked`` has the
+    ``fingerprint`` and ``rows`` that each table had when a guarded write last found all keys sound.
 
     Version 0 has not been published: it is an empty warehouse, or tables that lie outside of one.
     """
@@ -54,6 +56,7 @@ class Snapshot:
     typed: frozenset[str] = frozenset()
     views: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     offered_keys: Mapping[str, int] = field(default_factory=dict)
+    checked: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     _memory: _Memory = field(default_factory=_Memory, repr=False, compare=False)
 
     def __contains__(self, name: str) -> bool:
@@ -94,12 +97,33 @@ class Snapshot:
 
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of the five tables; a missing one has no rows."""
-        return union_all(
+        known = self.checked_rows()
+        counts = [
             (self.scan(name) if name in self else self.spark.range(0)).agg(
                 F.lit(name).alias("table_name"), F.count("*").alias("row_count")
             )
             for name in TABLE_SCHEMAS
-        )
+            if name not in known
+        ]
+        if known:
+            counts.append(status_table(self.spark, known.items(), "table_name string, row_count bigint"))
+        return union_all(counts)
+
+    def fingerprint(self, name: str) -> str:
+        """A digest that changes with the table's files. None of them is opened."""
+        parts = self.locations(name) if name in self else ()
+        if name not in self.typed:
+            # The library writes a folder only once, but the owner of a table from elsewhere may change it.
+            parts = sorted(file for path in parts for file in files_under(self.spark, path))
+        return sha256(repr(parts).encode()).hexdigest()
+
+    def checked_rows(self) -> dict[str, int]:
+        """The number of rows of each table that still has the files with which it was ``checked``."""
+        return {
+            name: table["rows"]
+            for name, table in self.checked.items()
+            if table["fingerprint"] == self.fingerprint(name)
+        }
 
     def derived(self, compute: Callable[["Snapshot"], Result], *names: str) -> Result:
         """``compute(self)``, worked out once for all users and later versions of the tables ``names``."""

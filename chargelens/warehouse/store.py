@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargelens.errors import READ_FAILURES, ScopeMismatch, WarehouseNotFound, describe_violations, first_line
 from chargelens.quality.constraints import check_schema, examine_keys
+from chargelens.schema import DIMENSION_KEYS
 from chargelens.scope import Scope
 from chargelens.session import run_together
 from chargelens.storage import files
@@ -66,6 +67,7 @@ class Warehouse:
             frozenset(manifest.get("typed", ())),
             manifest.get("views", {}),
             manifest.get("offered_keys", {}),
+            manifest.get("checked", {}),
         )
 
     def snapshot_to_load(self, scope: Scope) -> Snapshot:
@@ -106,6 +108,7 @@ class Warehouse:
             "typed": sorted(draft.typed),
             "views": draft.views,
             "offered_keys": draft.offered_keys,
+            "checked": draft.checked,
         }
         self._versions.publish(published.version, manifest)
         log.info("Published version %d of %s", published.version, self.folder)
@@ -134,6 +137,9 @@ class Warehouse:
         return self._versions.unused_paths(keep_versions)
 
     def _commit_with_warnings(self, draft: Snapshot, changed: list[str]) -> Snapshot:
+        if DIMENSION_KEYS.keys() & changed:
+            # The other dimensions may never have been tested, and the same scan of the facts serves them.
+            changed = [*changed, *DIMENSION_KEYS]
         try:
             if violations := examine_keys(draft.tables(), changed).violations:
                 log.warning("The tables of %s now violate %s.", self.folder, describe_violations(violations))

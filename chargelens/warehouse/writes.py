@@ -6,6 +6,7 @@ how many rows. A missing table counts as empty, and deletions never cascade.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from chargelens.errors import ConstraintViolation, SchemaMismatch
 from chargelens.frames import status_table
 from chargelens.operators.joins import lookup_summary
 from chargelens.quality.constraints import enforce_constraints
-from chargelens.schema import BENCHMARKS, FACTS, PROVIDERS
+from chargelens.schema import BENCHMARKS, FACTS, PROVIDERS, TABLE_SCHEMAS
 from chargelens.warehouse.snapshot import Snapshot
 from chargelens.warehouse.store import Warehouse
 
@@ -68,5 +69,10 @@ def run_writes(warehouse: Warehouse, writes: Sequence[Callable[[Warehouse], Snap
 
 
 def _publish_if_sound(warehouse: Warehouse, draft: Snapshot) -> Snapshot:
-    enforce_constraints(draft.tables())
-    return warehouse.commit(draft)
+    """Test the keys of every table that has changed since they last held, whoever changed it."""
+    # Taken first, so that a file that changes during the test is tested again by the next write.
+    fingerprints = {name: draft.fingerprint(name) for name in TABLE_SCHEMAS}
+    unchanged = draft.checked_rows()
+    rows = unchanged | enforce_constraints(draft.tables(), TABLE_SCHEMAS.keys() - unchanged).rows
+    checked = {name: {"fingerprint": fingerprints[name], "rows": rows[name]} for name in TABLE_SCHEMAS}
+    return warehouse.commit(replace(draft, checked=checked))

@@ -1,18 +1,21 @@
 """Writes that are refused whole if they break a key, and views that are stored with the warehouse."""
 
+from dataclasses import replace
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from chargelens import columns as c
 from chargelens import errors
 from chargelens.rules import MarkupRule
-from chargelens.schema import FACTS, PROVIDERS
+from chargelens.schema import BENCHMARKS, FACTS, GEOGRAPHY, PROCEDURES, PROVIDERS, TABLE_SCHEMAS
 from chargelens.warehouse.load import load_release
 from chargelens.warehouse.maintenance import reconcile
 from chargelens.warehouse.store import Warehouse
 from chargelens.warehouse.views import open_warehouse, store_views
-from chargelens.warehouse.writes import append_rows, delete_rows, replace_rows
-from tests.builders import fact, fact_table, provider_table, raw_line, raw_table, table
+from chargelens.warehouse.writes import append_rows, delete_rows, replace_rows, run_writes
+from tests.builders import fact, fact_table, provider_table, raw_line, raw_table, table, write_parquet
 from tests.recording import recording
 
 
@@ -56,6 +59,54 @@ def test_a_deletion_spares_unknown_conditions_and_never_cascades(spark, warehous
     assert sorted(row[c.NPI] for row in left[PROVIDERS].collect()) == ["1", "3"]
 
 
+def add_benchmark(warehouse: Warehouse, number: int):
+    rows = table(warehouse.spark, [(-number, "Skin", str(number))], TABLE_SCHEMAS[BENCHMARKS])
+    return append_rows(warehouse, BENCHMARKS, rows)
+
+
+def test_a_write_reads_only_the_tables_whose_keys_it_could_break(spark, warehouse):
+    add_benchmark(warehouse, 1)
+    writes = [
+        partial(add_benchmark, number=2),
+        partial(add_benchmark, number=2),
+        partial(append_rows, name=PROVIDERS, rows=provider_table(spark, {"2": None})),
+    ]
+    with recording(spark) as work:
+        outcomes = run_writes(Warehouse(spark, warehouse.folder), writes).drop("reason").collect()
+    assert outcomes == [
+        (1, "published", 0, 1, 10, 3),
+        (2, "refused", 2, 1, 10, 3),
+        (3, "published", 0, 2, 10, 3),
+    ]
+    assert [work.scans_of(name) for name in (FACTS, PROCEDURES, GEOGRAPHY)] == [1, 0, 0]
+
+
+def test_a_write_is_refused_for_what_unguarded_changes_broke(spark, warehouse):
+    checked = add_benchmark(warehouse, 1)
+    warehouse.replace_table(FACTS, fact_table(spark, [fact(), fact(fact_id=1), fact(npi=None), fact()]))
+    paths = {name: checked.paths[name] for name in (PROVIDERS, FACTS, BENCHMARKS)}
+    incomplete = Warehouse.working_copy(replace(checked, paths=paths))
+    for broken, violations, rows, facts in (
+        (warehouse, {"pk_facts": 2, "not_null_facts": 1}, 3, 4),
+        (incomplete, {"fk_procedure": 10, "fk_geography": 10}, 10, 10),
+    ):
+        with pytest.raises(errors.ConstraintViolation) as refusal:
+            add_benchmark(broken, 2)
+        assert (refusal.value.violations, refusal.value.rows) == (violations, rows)
+        assert dict(broken.snapshot().row_counts().collect())[FACTS] == facts
+
+
+def test_a_table_from_elsewhere_is_tested_again_once_its_owner_changes_it(warehouse, tmp_path):
+    file = tmp_path / "zips" / "part.parquet"
+    write_parquet(file, [("00501", "FL")], TABLE_SCHEMAS[GEOGRAPHY])
+    warehouse.adopt({GEOGRAPHY: str(file.parent)})
+    add_benchmark(warehouse, 1)
+    write_parquet(file, [], TABLE_SCHEMAS[GEOGRAPHY])
+    with pytest.raises(errors.ConstraintViolation, match=r"fk_geography \(10 rows\)"):
+        add_benchmark(warehouse, 2)
+    assert dict(warehouse.snapshot().row_counts().collect())[GEOGRAPHY] == 0
+
+
 def test_stored_views_cost_nothing_and_follow_the_tables(spark, warehouse, nothing_is_small):
     def flagged() -> int:
         reader = spark.newSession()
